@@ -103,9 +103,11 @@ def query_payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_schema_drift(inputs.spread(inputs.raw_games(spark, data_dir)))
 
 
-def query_bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_bronze_quality_report(
+    spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
     """Rejects and placeholder values in bronze, month by month."""
-    return bronze_quality_report(inputs.spread(inputs.raw_games(spark, data_dir)), defaults.RUN_TIME)
+    return bronze_quality_report(inputs.spread(inputs.raw_games(spark, data_dir)), run_time)
 
 
 def query_endings_by_time_control(spark: SparkSession, data_dir: str) -> DataFrame:

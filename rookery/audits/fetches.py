@@ -107,7 +107,7 @@ def query_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_outcomes(inputs.archive_requests(spark, data_dir), responses)
 
 
-def query_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_backfill_plan(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """The player-months that are missing, failed, or were fetched before they were over."""
     responses = inputs.spread(inputs.archive_responses(spark, data_dir))
-    return backfill_plan(inputs.archive_requests(spark, data_dir), responses, defaults.RUN_TIME)
+    return backfill_plan(inputs.archive_requests(spark, data_dir), responses, run_time)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.functions.json_values import comparable_text
+from rookery.functions.json_values import MEMBERS, comparable_text
 from rookery.operators.archives import decode_responses, fetched_games, game_sightings
 from rookery.operators.bronze import fetched_version, stored_version, versions_of
 from rookery.operators.keyed import matched_by_key
 from rookery.operators.ordered import OrderedBlocks
+from rookery.operators.projection import with_object
 from rookery.sources import inputs
-from rookery.sources.scratch import materialize, scratch_folder
+from rookery.sources.scratch import discard, materialize, scratch_folder
 from rookery.sources.tables import Table
 
 _DIGEST_BYTES = 32
@@ -21,18 +22,20 @@ def refetch_changes(documents: DataFrame, responses: DataFrame) -> DataFrame:
     A field is compared, as a JSON value, with the latest earlier version that carries it.
     """
     games = materialize(fetched_games(decode_responses(responses)).where(F.isnotnull("url")), "games")
-    text = comparable_text(F.col("value"))
+    versions = versions_of(matched_by_key(documents, games.select("url").distinct(), ["url"]), games)
     # Long values, above all the game records, are compared by digest, which keeps the shuffles small.
     content = F.when(F.octet_length("text") < _DIGEST_BYTES, F.col("text").cast("binary")).otherwise(
         F.unhex(F.sha2("text", 8 * _DIGEST_BYTES))
     )
     values = materialize(
-        versions_of(matched_by_key(documents, games, ["url"]), games)
+        with_object(versions, "fields", F.col("payload"), MEMBERS)
         .select("url", "version", F.explode_outer("fields").alias("field", "value"))
-        .withColumn("text", text)
+        .withColumn("text", F.to_json("value"))
+        .withColumn("text", comparable_text(F.col("text")))
         .select("url", "field", "version", content.alias("content")),
         "values",
     )
+    discard(games)
     first_versions = values.groupBy("url").agg(F.min("version").alias("version"))
 
     # The copies of a repeated response follow each other with equal values, so only the first can differ.

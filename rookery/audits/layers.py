@@ -117,10 +117,10 @@ def load_lag(games: DataFrame) -> DataFrame:
     )
 
 
-def query_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_layer_reconciliation(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Whether each game is rejected, not loaded, out of date, or in step between bronze and silver."""
     documents = inputs.spread(inputs.raw_games(spark, data_dir))
-    return layer_reconciliation(documents, inputs.silver_games(spark, data_dir), defaults.RUN_TIME)
+    return layer_reconciliation(documents, inputs.silver_games(spark, data_dir), run_time)
 
 
 def query_game_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

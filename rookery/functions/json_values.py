@@ -4,7 +4,7 @@ A variant tells an absent member (SQL null) from a JSON null and 1500 from ``"15
 which validation and merging both depend on.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MEMBERS = "map<string,variant>"
@@ -15,9 +15,26 @@ _JSON_TYPES = """map(
     'BOO', 'boolean', 'VOI', 'null', 'OBJ', 'object', 'ARR', 'array')"""
 
 _EMPTY_VALUES = ["null", "0", "0.0", "-0.0", "false", '""', "[]", "{}"]
+_END_MARK = "end of the text"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|[^"\d-]+'
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the last of a repeated member name count. Spark offers this only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_object(text: Column, shape: str) -> Column:
+    """The JSON object in ``text`` as the struct or map type ``shape``; null for any other text."""
+    # The parser stops after the first value. Inside an array, trailing text is an error instead.
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def unframed(frame: Column) -> Column:
+        return F.when(F.try_variant_get(frame, "$[1]", "string") == _END_MARK, F.try_variant_get(frame, "$[0]", shape))
+
+    return F.transform(F.array(framed), unframed)[0]
+
+
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``; null if absent."""
     return F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(value), 1, 3))
@@ -43,26 +60,16 @@ def is_empty(value: Column) -> Column:
     return value.isNull() | F.to_json(value).isin(_EMPTY_VALUES)
 
 
-def members_as_text(members: Column) -> Column:
-    """Each member's value as compact JSON, with sorted names and uniform escapes."""
-    return F.transform_values(members, lambda _, value: F.to_json(value))
-
-
-def member_text(name: Column, value_text: Column) -> Column:
-    """``"name":value``, ready to be joined into an object."""
-    quoted = F.btrim(F.to_json(F.array(name)), F.lit("[]"))
-    return F.concat(quoted, F.lit(":"), value_text)
-
-
 def comparable_text(value_text: Column) -> Column:
-    """Rewrite a value of ``members_as_text`` so that equal values have equal text.
+    """Rewrite the ``to_json`` of a variant so that equal values have equal text.
 
-    Only numbers that were written with an exponent still differ: ``1e3`` is ``1000.0`` there.
+    That text already has sorted names and uniform spacing and escapes. Only numbers that were
+    written with an exponent still differ: ``1e3`` is ``1000.0`` there.
     """
 
     def plain(token: Column) -> Column:
         exact = token.try_cast("decimal(38,18)")
-        digits = F.regexp_replace(F.to_char(exact, F.lit(f"S{'9' * 19}0.{'0' * 18}")), r"^[ +]+|\.?0*$", "")
+        digits = F.to_json(exact.cast("variant"))
         is_double = token.rlike(r"^-?\d+\.(0|\d+E-?\d+)$")
         return F.when(is_double & (exact.cast("double") == token.try_cast("double")), digits).otherwise(token)
 

@@ -11,7 +11,7 @@ _COMMENT = r"\{(?:\[%clk (\d+:\d\d:\d\d(?:\.\d+)?)\]\}|[^}]*+\}?)"
 # A move in standard algebraic notation.
 _MOVE = r"(?:[KQRBN]?[a-h]?[1-8]?x?[a-h][1-8](?:=[QRBN])?|O-O(?:-O)?)[+#]?"
 # A whole token: an optional move number, the move (group 1) and optional annotation marks.
-_MOVE_TOKEN = rf"(?<!\S)(?:\d++\.++)?({_MOVE})[!?]*+(?!\S)"
+_MOVE_TOKEN = rf"(?<!\S)(?:\d++\.++\s*+)?({_MOVE})[!?]*+(?!\S)"
 _MOVE_AND_CLOCK = rf"{_MOVE_TOKEN}(?:\s++\{{([^}}]*+)\}})?"
 
 
@@ -51,4 +51,5 @@ def clock_seconds(clock: Column) -> Column:
 
 
 def _move_text(pgn: Column, comments_as: str) -> Column:
-    return F.regexp_replace(F.regexp_replace(pgn, _TAG_LINE, ""), _COMMENT, comments_as)
+    text = F.regexp_replace(pgn, _TAG_LINE, "")
+    return F.when(pgn.contains("{"), F.regexp_replace(text, _COMMENT, comments_as)).otherwise(text)

@@ -43,7 +43,8 @@ def player_segments(games: DataFrame, centres: Table, segments: int = SEGMENTS)
     profiles, size = materialize_measured(playing_profiles(games), "profiles", players=F.count("*"))
     if size["players"]:
         points = profiles.withColumn("features", array_to_vector(F.array(*FEATURES)))
-        learners = [KMeans(k=segments, seed=seed, maxIter=200, tol=1e-4, predictionCol="segment") for seed in SEEDS]
+        # The default solver fails if there are fewer distinct profiles than segments.
+        learners = [KMeans(k=segments, seed=seed, maxIter=200, solver="row", predictionCol="segment") for seed in SEEDS]
         models = together(games.sparkSession, *(partial(learner.fit, points) for learner in learners))
         segmented = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
     else:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.functions.json_values import MEMBERS, json_type, members_as_text, string_value
+from rookery.functions.json_values import json_type, string_value
 from rookery.operators.projection import with_object
 from rookery.operators.requests import period
 from rookery.schemas import LINEAGE
@@ -13,6 +13,9 @@ from rookery.sources import inputs
 NO_GAMES_STATUS = 404
 FIRST_ERROR_STATUS = 400
 
+# The members of a game that are looked at before it is stored.
+_GAME = "struct<url: variant, game_id: variant, end_time: variant, time_class: variant>"
+
 
 def stamp_lineage(responses: DataFrame) -> DataFrame:
     """Name the player-month that each response is for and the time at which it came."""
@@ -34,7 +37,7 @@ def with_games(archives: DataFrame, text: Column) -> DataFrame:
     archive = F.col("archive")
     games = F.when(~F.map_contains_key(archive, "games"), F.array()).otherwise(archive["games"])
     return (
-        with_object(archives, "archive", text, f"map<string,array<{MEMBERS}>>")
+        with_object(archives, "archive", text, f"map<string,array<{_GAME}>>")
         .withColumns({"is_object": archive.isNotNull(), "games": games})
         .drop("archive")
     )
@@ -68,22 +71,29 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One row per game, and one row with a null ``position`` per response without games.
 
-    ``fields`` maps a game's top-level names to JSON text. Only a failed response keeps its ``body``.
+    ``payload`` is the game's whole document. Only a failed response keeps its ``body``.
     """
-    game = F.col("game")
-    games = judge_responses(responses).select(
-        "fetch_id",
-        *LINEAGE,
-        "http_status",
-        "error",
-        F.when(F.col("error").isNotNull(), F.col("body")).alias("body"),
-        F.posexplode_outer("games").alias("position", "game"),
-    )
+    texts = F.when(F.size("games") > 0, F.from_json("body", "games array<string>")["games"])
+    url = F.col("game.games.url").try_cast("string")
     return (
-        games.withColumn("url", game["url"].try_cast("string"))
-        .withColumn("game_id", derive_game_id(F.col("url"), string_value(game["game_id"])))
-        .withColumn("fields", members_as_text(game))
-        .drop("game")
+        judge_responses(responses)
+        .select(
+            "fetch_id",
+            *LINEAGE,
+            "http_status",
+            "error",
+            F.when(F.isnotnull("error"), F.col("body")).alias("body"),
+            F.arrays_zip("games", texts.alias("texts")).alias("pairs"),
+        )
+        .select("*", F.posexplode_outer("pairs").alias("position", "game"))
+        .withColumns(
+            {
+                "url": url,
+                "game_id": derive_game_id(url, string_value(F.col("game.games.game_id"))),
+                "payload": F.col("game.texts"),
+            }
+        )
+        .drop("pairs", "game")
     )
 
 
@@ -94,7 +104,7 @@ def derive_game_id(url: Column, own_id: Column) -> Column:
 
 def fetched_games(decoded: DataFrame) -> DataFrame:
     """The games among decoded responses, identified by ``fetch_id`` and ``position``."""
-    columns = ["fetch_id", "position", "url", "game_id", *LINEAGE, "fields"]
+    columns = ["fetch_id", "position", "url", "game_id", *LINEAGE, "payload"]
     return decoded.where(F.col("position").isNotNull()).select(*columns)
 
 
@@ -106,7 +116,7 @@ def failed_responses(decoded: DataFrame) -> DataFrame:
 
 def game_sightings(responses: DataFrame) -> DataFrame:
     """One row per game of each good response, with lineage and id; repeated responses count once."""
-    return fetched_games(decode_responses(responses)).drop("fields").distinct()
+    return fetched_games(decode_responses(responses)).drop("payload").distinct()
 
 
 def _is_absent_or_string(value: Column) -> Column:

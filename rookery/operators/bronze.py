@@ -2,17 +2,30 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from rookery.functions.json_values import MEMBERS, member, member_text, members_as_text, number_value, string_value
+from pyspark.sql.types import MapType
+
+from rookery.functions.json_values import (
+    MEMBERS,
+    accept_repeated_names,
+    member,
+    number_value,
+    parse_object,
+    string_value,
+)
+from rookery.operators.keyed import last_per_key, matched_by_key
 from rookery.operators.projection import with_object
-from rookery.schemas import INT, LINEAGE, LONG, TIME, struct
+from rookery.schemas import BRONZE, INT, LINEAGE, LONG, TEXT, TIME, struct
 
 # Orders the versions of a url. A stored document has no fetch time, so it comes before every fetch.
 VERSION = struct(fetched_at=TIME, id=LONG, position=INT)
 
+# A document that also says where its values came from: from ``version``, unless one of the other
+# two columns names an earlier one. Such documents can be merged further in any order.
+VERSIONED_BRONZE = struct(BRONZE, version=VERSION, game_id_version=VERSION, field_versions=MapType(TEXT, VERSION))
+
 
 def stored_version() -> Column:
-    """The ``VERSION`` of a bronze document."""
+    """The ``VERSION`` of a bronze document that does not carry one."""
     return F.struct(F.lit(None), "doc_id", F.lit(0)).cast(VERSION)
 
 
@@ -21,18 +34,10 @@ def fetched_version() -> Column:
     return F.struct("extraction_timestamp", "fetch_id", "position").cast(VERSION)
 
 
-def with_fields(documents: DataFrame) -> DataFrame:
-    """Replace ``payload`` by ``fields``, its top-level members as JSON text; null if it is no object."""
-    parsed = with_object(documents, "fields", F.col("payload"), MEMBERS)
-    return parsed.withColumn("fields", members_as_text(F.col("fields"))).drop("payload")
-
-
 def versions_of(documents: DataFrame, games: DataFrame) -> DataFrame:
-    """Bronze documents and fetched games as one table of ``fields``, ordered by ``version``."""
-    version = F.coalesce("version", stored_version()) if "version" in documents.columns else stored_version()
-    stored = with_fields(documents).withColumn("version", version)
-    fetched = games.withColumn("version", fetched_version()).drop("fetch_id", "position")
-    return stored.unionByName(fetched, allowMissingColumns=True)
+    """Bronze documents and fetched games as one table of ``VERSIONED_BRONZE``."""
+    stored = documents.to(VERSIONED_BRONZE).withColumn("version", F.coalesce("version", stored_version()))
+    return stored.unionByName(games.withColumn("version", fetched_version()).to(VERSIONED_BRONZE))
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:
@@ -42,55 +47,61 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     survive. Lineage is the last version's and ``game_id`` the last that is not null. A new document
     gets a hash of its url as ``doc_id``, as a handle only: the key of bronze is the url.
 
-    Each field's winner is picked by a partial aggregate, so a url that was fetched a million times
-    sends one candidate per field and task, and only the finished document is ever gathered.
-
-    The result says in ``version``, ``game_id_version`` and ``field_versions`` where its values came
-    from. Input that has these columns keeps them, so results can be merged again in any order.
+    A url's versions are gathered in one row, so pass those of a crowded url through ``drop_superseded``.
     """
-    version, name = F.col("version"), F.col("name")
-    id_version, field_version = version, version
-    if "field_versions" in versions.columns:
-        id_version = F.coalesce("game_id_version", version)
-        field_version = F.coalesce(F.col("field_versions")[name], version)
-
-    winners = (
-        versions.select("*", F.explode("fields").alias("name", "value"))
-        .groupBy("url", "name")
-        .agg(F.max(F.struct(field_version.alias("version"), "value")).alias("last"))
-        .select("url", F.struct("name", "last.version", "last.value").alias("field"))
-    )
-    headers = versions.select(
-        "url",
-        "doc_id",
-        F.struct(version, *LINEAGE).alias("lineage"),
-        F.when(F.col("game_id").isNotNull(), F.struct(id_version.alias("version"), "game_id")).alias("named"),
+    accept_repeated_names(versions.sparkSession)
+    gathered = versions.groupBy("url").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max(F.struct("version", *LINEAGE)).alias("last"),
+        F.max(F.when(F.isnotnull("game_id"), F.struct(_game_id_version().alias("version"), "game_id"))).alias("named"),
+        F.collect_list(F.struct("version", "field_versions", "payload")).alias("versions"),
     )
-    merged = (
-        headers.unionByName(winners, allowMissingColumns=True)
-        .groupBy("url")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("lineage").alias("lineage"),
-            F.max("named").alias("named"),
-            F.sort_array(F.collect_list("field")).alias("fields"),
+    fields = F.col("fields")
+    oldest_first = F.array_sort(F.flatten(F.transform("versions", _fields)), _by_name_and_version)
+    newest = F.filter(fields, lambda field, index: ~field["name"].eqNullSafe(F.get(fields, index + 1)["name"]))
+    # Most urls have a single version, whose text is kept without being parsed.
+    payload = F.coalesce(F.to_json(F.map_from_arrays("fields.name", "fields.value")), F.col("versions")[0]["payload"])
+    return (
+        gathered.withColumn("fields", F.when(F.size("versions") > 1, oldest_first))
+        .withColumn("fields", newest)
+        .select(
+            F.coalesce("doc_id", F.xxhash64("url")).alias("doc_id"),
+            "url",
+            "named.game_id",
+            "last.*",
+            payload.alias("payload"),
+            F.col("named.version").alias("game_id_version"),
+            F.map_from_arrays("fields.name", "fields.version").alias("field_versions"),
         )
     )
-    members = F.transform("fields", lambda field: member_text(field["name"], field["value"]))
-    return merged.select(
-        F.coalesce("doc_id", F.xxhash64("url")).alias("doc_id"),
-        "url",
-        "named.game_id",
-        "lineage.*",
-        F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("payload"),
-        F.col("named.version").alias("game_id_version"),
-        F.map_from_arrays("fields.name", "fields.version").alias("field_versions"),
-    )
 
 
-def repeated_urls(documents: DataFrame) -> DataFrame:
-    """The urls that more than one document has."""
-    return documents.groupBy("url").count().where(F.col("count") > 1).select("url")
+def drop_superseded(versions: DataFrame) -> DataFrame:
+    """Keep of each url only the versions that supply one of its fields, its lineage, its game id or its ``doc_id``.
+
+    They merge to the same document as all versions do. They are found by a partial aggregate,
+    so the work is spread over all tasks even for a url that was fetched a billion times.
+    """
+    accept_repeated_names(versions.sparkSession)
+
+    def claim(subject: Column, version: Column) -> Column:
+        return F.struct(subject.alias("subject"), version.alias("claimed_at"))
+
+    own_fields = _fields(F.struct("version", "field_versions", "payload"))
+    claims = F.concat(
+        F.transform(own_fields, lambda field: claim(F.concat(F.lit("."), field["name"]), field["version"])),
+        F.array(
+            claim(F.lit("lineage"), F.col("version")),
+            claim(F.lit("game_id"), F.when(F.isnotnull("game_id"), _game_id_version())),
+            claim(F.lit("doc_id"), stored_version()),
+        ),
+    )
+    winners = (
+        versions.select("url", "version", F.inline(claims))
+        .groupBy("url", "subject")
+        .agg(F.max_by("version", "claimed_at").alias("version"))
+    )
+    return last_per_key(matched_by_key(versions, winners, ["url", "version"]), ["url", "version"], ["doc_id"])
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
@@ -107,3 +118,22 @@ def describe_documents(documents: DataFrame) -> DataFrame:
         number_value(member(document["white"], "rating")).alias("white_rating"),
         number_value(member(document["black"], "rating")).alias("black_rating"),
     )
+
+
+def _game_id_version() -> Column:
+    return F.coalesce("game_id_version", "version")
+
+
+def _fields(document: Column) -> Column:
+    """The ``name``, ``version`` and ``value`` of each top-level field; none if the payload is no object."""
+
+    def versioned(entry: Column) -> Column:
+        version = F.coalesce(document["field_versions"][entry["key"]], document["version"])
+        return F.struct(entry["key"].alias("name"), version.alias("version"), entry["value"].alias("value"))
+
+    return F.coalesce(F.transform(F.map_entries(parse_object(document["payload"], MEMBERS)), versioned), F.array())
+
+
+def _by_name_and_version(left: Column, right: Column) -> Column:
+    left_key, right_key = (F.struct(field["name"], field["version"]) for field in (left, right))
+    return F.when(left_key < right_key, -1).when(left_key > right_key, 1).otherwise(0)

@@ -57,7 +57,8 @@ def judge_documents(documents: DataFrame, run_time: datetime | None) -> DataFram
     readings = [_read_texts(document), _read_players(document), _read_times(document, run_time)]
     columns = {name: column for reading in readings for name, column in reading.columns.items()}
     faults = {error: fault for reading in readings for error, fault in reading.faults.items()}
-    first_error = F.coalesce(*(F.when(faults[error], error) for error in ERRORS))
+    # A chain of conditions would compile to one method too large for the JVM to optimise; a list does not.
+    first_error = F.get(F.array_compact(F.array(*(F.when(faults[error], error) for error in ERRORS))), 0)
     return (
         with_object(documents, "document", F.col("payload"), _DOCUMENT)
         .withColumns(columns | {"error": first_error})

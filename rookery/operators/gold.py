@@ -57,7 +57,11 @@ def totals_difference(loaded: DataFrame, replaced: DataFrame) -> DataFrame:
 
 
 def stats_from_totals(totals: DataFrame) -> DataFrame:
-    """The gold measures, each rounded once from its exact value. A mean of nothing is 0."""
+    """The gold measures, each rounded once from its exact value. A mean of nothing is 0.
+
+    Silver accepts ratings whose mean gold's type cannot hold. Such a mean is null, so that one absurd
+    rating does not hold up everyone else's statistics.
+    """
     return totals.select("username", "total_games", *(_measure(name) for name in MEASURES))
 
 
@@ -87,4 +91,4 @@ def changed_players(before: DataFrame, after: DataFrame) -> DataFrame:
 def _measure(name: str) -> Column:
     total, count = MEASURES[name]
     stored_type = GOLD[name].dataType
-    return F.zeroifnull(ratio(F.col(total), F.col(count), stored_type.scale)).cast(stored_type).alias(name)
+    return F.zeroifnull(ratio(F.col(total), F.col(count), stored_type.scale)).try_cast(stored_type).alias(name)

@@ -20,13 +20,13 @@ def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: st
 
 
 def matched_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return join_on_keys(rows, other.select(*keys).distinct(), keys, "left_semi")
+    """The rows whose key occurs in ``other``, which should not repeat a key very often."""
+    return join_on_keys(rows, other.select(*keys), keys, "left_semi")
 
 
 def unmatched_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``."""
-    return join_on_keys(rows, other.select(*keys).distinct(), keys, "left_anti")
+    """The rows whose key does not occur in ``other``, which should not repeat a key very often."""
+    return join_on_keys(rows, other.select(*keys), keys, "left_anti")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of the text"
+from rookery.functions.json_values import accept_repeated_names, parse_object
 
 
 def with_computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -17,14 +17,6 @@ def with_computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
 
 
 def with_object(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
-    """Add column ``name``: the JSON object in ``text``, cast to the struct or map type ``shape``.
-
-    It is null if the text is anything but exactly one object. Of a repeated member name the last
-    counts; Spark offers that only as a session setting, which this function turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Inside an array, trailing text is an error instead.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    parsed = F.when(is_whole, F.try_variant_get(name, "$[0]", shape))
-    return with_computed_once(rows.withColumn(name, framed), **{name: parsed})
+    """Add ``parse_object(text, shape)`` as column ``name``."""
+    accept_repeated_names(rows.sparkSession)
+    return with_computed_once(rows, **{name: parse_object(text, shape)})

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from rookery import defaults
 from rookery.operators.archives import decode_responses, failed_responses, fetched_games
-from rookery.operators.bronze import describe_documents, merge_versions, repeated_urls, versions_of
+from rookery.operators.bronze import describe_documents, drop_superseded, merge_versions, versions_of
+from rookery.operators.keyed import matched_by_key, unmatched_by_key
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.schemas import PLAYER_MONTH
 from rookery.sources import inputs
-from rookery.sources.scratch import discard, materialize
+from rookery.sources.scratch import discard, materialize, materialize_measured
 from rookery.sources.tables import Table
 from rookery.threads import together
 
+# A url with more versions than this in one run has the superseded ones dropped before they are gathered.
+MAX_GATHERED_VERSIONS = 100
+
 
 def ingest_bronze(warehouse: Warehouse, run: Run, responses: DataFrame) -> None:
     """Merge the games of ``responses`` into bronze. Doing so again changes nothing.
@@ -30,13 +34,27 @@ def ingest_bronze(warehouse: Warehouse, run: Run, responses: DataFrame) -> None:
     discard(decoded)
 
 
-def merge_games(bronze: Table, games: DataFrame) -> None:
+def merge_games(bronze: Table, games: DataFrame, max_versions: int = MAX_GATHERED_VERSIONS) -> None:
     """Merge fetched games with the stored documents of their urls; no other document is parsed."""
-    urls = games.select("url")
+    mentions = games.select("url", F.lit(True).alias("is_fetched"))
     if not bronze.snapshot().version:
-        # Documents that are taken over from another store may repeat a url.
-        urls = urls.unionByName(repeated_urls(bronze.read()))
-    bronze.upsert(merge_versions(versions_of(bronze.lookup(urls, ["url"]), games)), ["url"])
+        # Documents that are taken over from another store may repeat a url, and are then merged too.
+        mentions = mentions.union(bronze.read().select("url", F.lit(False)))
+    is_crowded = F.col("versions") > max_versions
+    urls, measured = materialize_measured(
+        mentions.groupBy("url")
+        .agg(F.count("*").alias("versions"), F.bool_or("is_fetched").alias("is_fetched"))
+        .where("is_fetched OR versions > 1"),
+        "urls",
+        crowded=F.count_if(is_crowded),
+    )
+    versions = versions_of(bronze.lookup(urls), games)
+    if measured["crowded"]:
+        crowded = materialize(urls.where(is_crowded), "crowded-urls")
+        thinned = drop_superseded(versions_of(bronze.lookup(crowded), matched_by_key(games, crowded, ["url"])))
+        versions = unmatched_by_key(versions, crowded, ["url"]).unionByName(thinned)
+    bronze.upsert(merge_versions(versions))
+    discard(urls)
 
 
 def _ingested_counts(decoded: DataFrame) -> DataFrame:

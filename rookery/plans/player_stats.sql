@@ -8,10 +8,13 @@ WITH totals AS (
     FROM ${sides} GROUP BY username
 )
 SELECT username, n AS total_games,
-       coalesce(sign(rating_cents) * ((2 * abs(rating_cents) + rated) // nullif(2 * rated, 0)), 0) / 100 AS avg_rating,
+       CASE WHEN abs(mean_rating) < 1e8 THEN mean_rating END AS avg_rating,
        ((20000 * wins + n) // (2 * n)) / 10000 AS win_rate,
        ((20000 * losses + n) // (2 * n)) / 10000 AS loss_rate,
        ((20000 * draws + n) // (2 * n)) / 10000 AS draw_rate,
        coalesce(sign(minute_cents) * ((2 * abs(minute_cents) + timed) // nullif(2 * timed, 0)), 0) / 100 AS avg_duration_minutes,
        TIMESTAMP '2024-02-01' AS last_updated
-FROM totals
+FROM (
+    SELECT *, coalesce(sign(rating_cents) * ((2 * abs(rating_cents) + rated) // nullif(2 * rated, 0)), 0) / 100 AS mean_rating
+    FROM totals
+)

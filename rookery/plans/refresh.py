@@ -1,22 +1,27 @@
 """The whole refresh: requested archives to bronze, bronze to silver, silver to gold."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery import defaults
 from rookery.functions.exact import decimals_as_doubles
-from rookery.operators.archives import stamp_lineage
+from rookery.functions.times import instant
+from rookery.operators.archives import decode_responses, fetched_games, stamp_lineage
 from rookery.operators.keyed import matched_by_key
 from rookery.operators.requests import normalize_requests, requested_months
-from rookery.plans.ingest import ingest_bronze
-from rookery.plans.loading import load_silver
+from rookery.operators.silver import rows_to_load
+from rookery.plans.ingest import ingest_bronze, merge_games
+from rookery.plans.loading import check_batches
 from rookery.plans.staging import Validation, bronze_slices, validate_documents
 from rookery.plans.statistics import refresh_gold
 from rookery.plans.warehouse import Run, Warehouse
-from rookery.schemas import PLAYER_MONTH
+from rookery.schemas import PLAYER_MONTH, REQUESTS
 from rookery.sources import inputs
+from rookery.sources.scratch import discard
+from rookery.sources.service import GameService, download_archives
 from rookery.threads import together
 
 log = logging.getLogger(__name__)
@@ -59,16 +64,47 @@ def refresh_player_month(
     month: str = defaults.MONTH,
 ) -> DataFrame:
     """Refresh all layers for one player and month and return the run's one-row summary."""
-    if not (username and year and month):
-        raise ValueError("username, year and month must not be empty")
-    request = warehouse.spark.sql(
-        "SELECT 0L AS request_id, :username AS username, :year AS year, :month AS month",
-        args={"username": username, "year": year, "month": month},
-    )
+    request = _single_request(run, 0, username, year, month)
     refresh_layers(warehouse, run, request, responses.where((F.col("username") == username) & (F.col("year") == year)))
     return run.record("summary")
 
 
+def fetch_player_month(
+    warehouse: Warehouse, run: Run, service: GameService, username: str, year: str, month: str
+) -> DataFrame:
+    """Like ``refresh_player_month``, but first log the request and download its archive."""
+    request = _single_request(run, warehouse.requests.next_id("request_id"), username, year, month)
+    if not run.is_finished("download"):
+        warehouse.requests.append(request)
+    return refresh_player_month(warehouse, run, download_once(warehouse, run, request, service), username, year, month)
+
+
+def download_once(warehouse: Warehouse, run: Run, requests: DataFrame, service: GameService) -> DataFrame:
+    """The answers to ``requests``, which are downloaded unless an earlier start of this run did so."""
+    if not run.is_finished("download"):
+        run.keep("downloads", download_archives(requests, service, warehouse.responses).select("fetch_id"))
+        run.finish("download")
+    first, last = run.record("downloads").agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    return warehouse.responses.read().where(F.col("fetch_id").between(first, last))
+
+
+def adopt_layers(warehouse: Warehouse, run: Run, documents: DataFrame, games: DataFrame) -> None:
+    """Fill a new warehouse with the bronze documents and silver games of another store, and build gold."""
+    if warehouse.bronze.snapshot().version or warehouse.silver.snapshot().version:
+        raise FileExistsError(f"{warehouse.root} already holds games")
+    nothing_fetched = fetched_games(decode_responses(warehouse.responses.read().limit(0)))
+    merge_games(replace(warehouse.bronze, initial=documents), nothing_fetched)
+    warehouse.silver.replace(games)
+    refresh_gold(warehouse, run)
+
+
+def _single_request(run: Run, request_id: int, username: str, year: str, month: str) -> DataFrame:
+    if not (username and year and month):
+        raise ValueError("username, year and month must not be empty")
+    values = [*map(F.lit, (request_id, username, year, month)), instant(run.time)]
+    return run.spark.range(1, numPartitions=1).select(*values).toDF(*REQUESTS.names)
+
+
 def _ingest_requested(warehouse: Warehouse, run: Run, requests: DataFrame, responses: DataFrame) -> None:
     normalized = normalize_requests(requests)
     months = requested_months(normalized)
@@ -82,8 +118,13 @@ def _ingest_requested(warehouse: Warehouse, run: Run, requests: DataFrame, respo
 
 def _load_ingested(warehouse: Warehouse, run: Run) -> None:
     validation = validate_documents(run, bronze_slices(warehouse, run.record("ingested")))
-    load_silver(warehouse, run, validation.valid, _BATCH_ORDER)
-    run.keep("summary", _summary(run, validation))
+    accepted = check_batches(run, validation.valid, _BATCH_ORDER)
+    together(
+        warehouse.spark,
+        lambda: warehouse.silver.upsert(rows_to_load(accepted, run.time, _BATCH_ORDER)),
+        lambda: run.keep("summary", _summary(run, validation)),
+    )
+    discard(validation.judged)
 
 
 def _summary(run: Run, validation: Validation) -> DataFrame:
@@ -131,10 +172,9 @@ def query_refresh_player_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh January of the default player and year, and return that player-month's silver games."""
     warehouse = _warehouse_from(spark, data_dir)
     run = warehouse.run(defaults.RUN_TIME)
-    refresh_player_month(warehouse, run, inputs.archive_responses(spark, data_dir), month="1")
-    return decimals_as_doubles(warehouse.silver.read().join(run.record("requested"), PLAYER_MONTH, "left_semi")).select(
-        *warehouse.silver.schema.names
-    )
+    summary = refresh_player_month(warehouse, run, inputs.archive_responses(spark, data_dir), month="1").first()
+    is_refreshed = (F.col("source_username") == summary.username) & (F.col("source_period") == summary.period)
+    return decimals_as_doubles(warehouse.silver.read().where(is_refreshed))
 
 
 def query_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Validation:
-    """The two outputs of validating a set of documents, and their sizes."""
+    """The outputs of validating a set of documents. ``judged`` is scratch data, for the caller to discard."""
 
-    valid: DataFrame
+    judged: DataFrame
     rejected: DataFrame
     valid_count: int
     invalid_count: int
 
+    @property
+    def valid(self) -> DataFrame:
+        """The clean games."""
+        return valid_games(self.judged)
+
 
 def bronze_slices(warehouse: Warehouse, months: DataFrame) -> DataFrame:
     """The bronze documents that belong to the given player-months. Other months are not read."""
@@ -43,13 +48,13 @@ def validate_documents(run: Run, documents: DataFrame) -> Validation:
         invalid_count=F.count("error"),
     )
     log.info("%(valid_count)d valid and %(invalid_count)d invalid documents", counts)
-    return Validation(valid_games(judged), run.keep("rejected_documents", rejected_documents(judged)), **counts)
+    return Validation(judged, run.keep("rejected_documents", rejected_documents(judged)), **counts)
 
 
 def stage_games(warehouse: Warehouse, run: Run, documents: DataFrame) -> Validation:
     """Validate ``documents``; each player-month with valid games has its staged rows replaced by them."""
     validation = validate_documents(run, documents)
-    warehouse.staging.upsert(validation.valid, PLAYER_MONTH)
+    warehouse.staging.upsert(validation.valid)
     return validation
 
 

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery import schemas
+from rookery.schemas import BRONZE, CLEAN, GOLD, LONG, PLAYER_MONTH, REQUESTS, RESPONSES, SILVER, struct
 from rookery.sources import files
 from rookery.sources.scratch import scratch_folder
 from rookery.sources.tables import Table
 
-STAGING = schemas.struct(schemas.CLEAN, doc_id=schemas.LONG)
+STAGING = struct(CLEAN, doc_id=LONG)
 
 
 def month_part(period: Column) -> Column:
@@ -67,12 +67,14 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = root
+        self.requests = Table(spark, f"{root}/archive_requests", REQUESTS)
+        self.responses = Table(spark, f"{root}/archive_responses", RESPONSES)
         layout = {"part": month_part(F.col("source_period")), "sort_by": ["source_username"]}
-        self.bronze = Table(spark, f"{root}/raw_games", schemas.BRONZE, initial=raw_games, **layout)
-        self.staging = Table(spark, f"{root}/staging", STAGING, **layout)
-        self.silver = Table(spark, f"{root}/silver_games", schemas.SILVER, initial=silver_games, **layout)
-        self.gold = Table(spark, f"{root}/gold_player_stats", schemas.GOLD)
-        self.player_totals = Table(spark, f"{root}/player_totals")
+        self.bronze = Table(spark, f"{root}/raw_games", BRONZE, ["url"], initial=raw_games, **layout)
+        self.staging = Table(spark, f"{root}/staging", STAGING, PLAYER_MONTH, is_key_unique=False, **layout)
+        self.silver = Table(spark, f"{root}/silver_games", SILVER, ["game_id"], initial=silver_games, **layout)
+        self.gold = Table(spark, f"{root}/gold_player_stats", GOLD, ["username"])
+        self.player_totals = Table(spark, f"{root}/player_totals", key=["username"])
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, **existing: DataFrame) -> "Warehouse":

@@ -65,24 +65,24 @@ class GameService:
         return self.get(f"{self.base_url.rstrip('/')}/player/{username}/games/{year}/{month}", self.timeout_seconds)
 
 
-def download_archives(requests: DataFrame, service: GameService, responses: Table) -> None:
-    """Fetch every requested archive and add each answer, good or not, to ``responses``.
+def download_archives(requests: DataFrame, service: GameService, responses: Table) -> DataFrame:
+    """Fetch every requested archive, add each answer, good or not, to ``responses``, and return the answers.
 
     An archive that was requested many times is fetched once, for its highest request id. Each pass
-    is saved before its failures are tried again, so no task sleeps and a stop loses one pass at most.
+    is saved before its failures are tried again, so no task sleeps and no answer is lost to a later stop.
     """
     valid = normalize_requests(requests).where("valid")
     pending = valid.groupBy(*_ARCHIVE).agg(F.max("request_id").alias("request_id"))
-    for retries_left in range(service.retries, -1, -1):
-        first_id = responses.read().agg(F.zeroifnull(F.max("fetch_id")) + 1).first()[0]
-        answers = responses.append(_fetch_once(pending, service, first_id))
-        if not retries_left:
-            return
-        failed = judge_responses(answers).where(F.col("error").isNotNull()).select("request_id", *_ARCHIVE)
+    first_id = responses.next_id("fetch_id")
+    answers = responses.append(_fetch_once(pending, service, first_id))
+    for _ in range(service.retries):
+        failed = judge_responses(answers).where(F.isnotnull("error")).select("request_id", *_ARCHIVE)
         pending, measured = materialize_measured(failed, "retries", archives=F.count("*"))
         if not measured["archives"]:
-            return
+            break
         time.sleep(service.retry_wait_seconds)
+        answers = responses.append(_fetch_once(pending, service, responses.next_id("fetch_id")))
+    return responses.read().where(F.col("fetch_id") >= first_id)
 
 
 def _fetch_once(archives: DataFrame, service: GameService, first_id: int) -> DataFrame:

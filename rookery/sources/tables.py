@@ -43,16 +43,19 @@ class Table:
 
     Attributes:
         schema: the declared columns; without it, those of the rows that were last written.
+        key: the columns by which ``lookup`` and ``upsert`` match rows.
+        is_key_unique: false if a key names a whole group of rows, which are replaced together.
         part: names each row's part, out of a small fixed set of names that are safe in a path.
             An upsert rewrites only the parts in which it replaces rows.
-        sort_by: if given, files are evenly sized and sorted by these columns, so that filters on
-            them skip most of a file.
+        sort_by: files are sorted by these columns, so that filters on them skip most of a file.
         initial: the rows of the table until its first write, for taking over existing data.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
+    key: Sequence[str] = ()
+    is_key_unique: bool = True
     part: Column | None = None
     sort_by: Sequence[str] = ()
     initial: DataFrame | None = None
@@ -83,15 +86,19 @@ class Table:
             return {_ONLY_PART}
         return {part for (part,) in rows.select(self.part).distinct().collect()}
 
-    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``wanted``.
 
         A scan of the keys alone finds the parts that hold any, and only those are read in full.
         """
-        found = matched_by_key(self.read(), wanted, keys)
+        found = matched_by_key(self.read(), wanted, self.key)
         if len(self.snapshot().folders) <= 1:
             return found
-        return matched_by_key(self.read(self.parts_of(found)), wanted, keys)
+        return matched_by_key(self.read(self.parts_of(found)), wanted, self.key)
+
+    def next_id(self, column: str) -> int:
+        """A number above every value of an id column."""
+        return self.read().agg(F.zeroifnull(F.max(column)) + 1).first()[0]
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> None:
         """Make ``rows`` the whole table. ``mark`` is published with them, to say what they reflect."""
@@ -108,24 +115,26 @@ class Table:
         self._publish(before, rows.schema, None, stored, added)
         return self._scan(added, rows.schema)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], mark: int | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows that share a key with one of them."""
         before = self.snapshot()
         rows = self._conform(rows)
         added = self._write(rows)
-        incoming = self._scan(added, rows.schema)
+        incoming = self._scan(added, rows.schema).select(*self.key)
+        if not self.is_key_unique:
+            incoming = incoming.distinct()
 
         if before.version:
             # A new version of a row may belong to another part, so keys are looked up in all of them.
-            stale = self.parts_of(matched_by_key(self._scan(before.folders, rows.schema), incoming, keys))
+            stale = self.parts_of(matched_by_key(self._scan(before.folders, rows.schema), incoming, self.key))
             stale |= {part for part, names in before.folders.items() if len(names) >= MAX_FOLDERS_PER_PART}
             untouched = {part: names for part, names in before.folders.items() if part not in stale}
             affected = self._scan({part: before.folders[part] for part in stale}, rows.schema) if stale else None
         else:
             untouched, affected = {}, self.initial
 
-        kept = {} if affected is None else self._write(unmatched_by_key(self._conform(affected), incoming, keys))
-        self._publish(before, rows.schema, mark, untouched, kept, added)
+        kept = {} if affected is None else self._write(unmatched_by_key(self._conform(affected), incoming, self.key))
+        self._publish(before, rows.schema, None, untouched, kept, added)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
@@ -143,7 +152,7 @@ class Table:
         if split:
             rows = rows.withColumn(_PART, self.part)
         if self.sort_by:
-            rows = rows.hint("rebalance", *split).sortWithinPartitions(*split, *self.sort_by)
+            rows = rows.sortWithinPartitions(*split, *self.sort_by)
         rows.write.partitionBy(*split).parquet(target)
         if not split:
             return {_ONLY_PART: [name]}

@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import MapType
 
 from rookery import schemas
 from rookery.operators.archives import decode_responses, failed_responses, fetched_games
-from rookery.operators.bronze import VERSION, describe_documents
+from rookery.operators.bronze import VERSIONED_BRONZE, describe_documents
 from rookery.operators.cleaning import judge_documents, rejected_documents, valid_games
 from rookery.operators.silver import broken_rules, conform, rows_to_load
 from rookery.plans.ingest import merge_games
@@ -33,9 +32,8 @@ class BronzeStream(MergingJob):
 
     def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
         super().__init__(warehouse, run_time)
-        versions = {"version": VERSION, "game_id_version": VERSION, "field_versions": MapType(TEXT, VERSION)}
-        self.bronze = replace(warehouse.bronze, schema=schemas.struct(schemas.BRONZE, **versions))
-        self.failures = Table(self.spark, f"{self.folder}/failed_responses")
+        self.bronze = replace(warehouse.bronze, schema=VERSIONED_BRONZE)
+        self.failures = Table(self.spark, f"{self.folder}/failed_responses", key=["fetch_id"])
 
     def result(self) -> DataFrame:
         return describe_documents(self.bronze.read())
@@ -47,7 +45,7 @@ class BronzeStream(MergingJob):
         together(
             self.spark,
             lambda: merge_games(self.bronze, fetched_games(rows)),
-            lambda: self.failures.upsert(failed_responses(rows), ["fetch_id"]),
+            lambda: self.failures.upsert(failed_responses(rows)),
         )
 
 
@@ -100,7 +98,7 @@ class SilverStream(MergingJob):
     def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
         super().__init__(warehouse, run_time)
         self.silver = replace(warehouse.silver, schema=schemas.struct(schemas.SILVER, batch_id=LONG))
-        self.quarantine = Table(self.spark, f"{self.folder}/quarantine")
+        self.quarantine = Table(self.spark, f"{self.folder}/quarantine", key=self._PRECEDENCE)
 
     def result(self) -> DataFrame:
         return self.silver.read()
@@ -113,11 +111,11 @@ class SilverStream(MergingJob):
         together(
             self.spark,
             lambda: self._load(conform(rows.where(is_sound))),
-            lambda: self.quarantine.upsert(rows.where(~is_sound).distinct(), self._PRECEDENCE),
+            lambda: self.quarantine.upsert(rows.where(~is_sound).distinct()),
         )
 
     def _load(self, sound: DataFrame) -> None:
         precedence = F.struct(*self._PRECEDENCE)
         stored = self.silver.read().where(F.isnotnull("batch_id")).select("game_id", precedence.alias("stored"))
         newest = rows_to_load(sound, self.run_time, self._PRECEDENCE).join(stored, "game_id", "left")
-        self.silver.upsert(newest.where(F.isnull("stored") | (precedence > F.col("stored"))), ["game_id"])
+        self.silver.upsert(newest.where(F.isnull("stored") | (precedence > F.col("stored"))))

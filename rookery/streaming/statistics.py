@@ -39,7 +39,7 @@ class PlayerStatsStream(MergingJob):
         return player_stats(stream)
 
     def _merge(self, rows: DataFrame, delivery: int) -> None:
-        self.gold.upsert(rows.withColumn("last_updated", clock(self.run_time)), ["username"])
+        self.gold.upsert(rows.withColumn("last_updated", clock(self.run_time)))
 
 
 class HourlyGamesStream(MergingJob):
@@ -53,7 +53,7 @@ class HourlyGamesStream(MergingJob):
     def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
         super().__init__(warehouse, run_time)
         schema = schemas.struct(hour_start=TIME, time_class=TEXT, games=LONG, sightings=LONG)
-        self.counts = Table(self.spark, f"{self.folder}/counts", schema)
+        self.counts = Table(self.spark, f"{self.folder}/counts", schema, self._CELL)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -80,7 +80,7 @@ class HourlyGamesStream(MergingJob):
         )
 
     def _merge(self, rows: DataFrame, delivery: int) -> None:
-        self.counts.upsert(rows, self._CELL)
+        self.counts.upsert(rows)
 
 
 class CurrentRatingsStream(MergingJob):
