@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from rookery.operators.keyed import matched_by_key, unmatched_by_key
 from rookery.sources import files
+from rookery.sources.scratch import discard, materialize_measured
 
 # A part that has gathered this many folders is rewritten as one by the next upsert.
 MAX_FOLDERS_PER_PART = 16
@@ -120,21 +121,34 @@ class Table:
         before = self.snapshot()
         rows = self._conform(rows)
         added = self._write(rows)
-        incoming = self._scan(added, rows.schema).select(*self.key)
-        if not self.is_key_unique:
-            incoming = incoming.distinct()
-
-        if before.version:
-            # A new version of a row may belong to another part, so keys are looked up in all of them.
-            stale = self.parts_of(matched_by_key(self._scan(before.folders, rows.schema), incoming, self.key))
-            stale |= {part for part, names in before.folders.items() if len(names) >= MAX_FOLDERS_PER_PART}
-            untouched = {part: names for part, names in before.folders.items() if part not in stale}
-            affected = self._scan({part: before.folders[part] for part in stale}, rows.schema) if stale else None
-        else:
-            untouched, affected = {}, self.initial
-
-        kept = {} if affected is None else self._write(unmatched_by_key(self._conform(affected), incoming, self.key))
-        self._publish(before, rows.schema, None, untouched, kept, added)
+        has_rows = before.version or self.initial is not None
+        kept = self._without_keys_of(self._scan(added, rows.schema), before) if has_rows else {}
+        self._publish(before, rows.schema, None, kept, added)
+
+    def _without_keys_of(self, incoming: DataFrame, before: Snapshot) -> Folders:
+        """Folders that hold the stored rows, less those which ``incoming`` replaces.
+
+        Only the keys are matched at first, in all parts, since a row's new version may belong to
+        another part. Most incoming rows are new, so few keys remain. Written down, they have a size
+        that lets Spark filter the wide stored rows in place instead of shuffling them.
+        """
+
+        def keys_of(rows: DataFrame, *more: Column) -> DataFrame:
+            keys = rows.select(*self.key, *more)
+            return keys if self.is_key_unique else keys.distinct()
+
+        part = (F.lit(_ONLY_PART) if self.part is None else self.part).alias(_PART)
+        matches = keys_of(matched_by_key(self.read(), keys_of(incoming), self.key), part)
+        replaced, found = materialize_measured(matches, "replaced", parts=F.collect_set(_PART))
+        untouched = {
+            name: folders
+            for name, folders in before.folders.items()
+            if name not in found["parts"] and len(folders) < MAX_FOLDERS_PER_PART
+        }
+        stale = before.folders.keys() - untouched.keys() if before.version else None
+        rewritten = {} if stale == set() else self._write(unmatched_by_key(self.read(stale), replaced, self.key))
+        discard(replaced)
+        return untouched | rewritten
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
