@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rookery.functions.json_values import MEMBERS, comparable_text
 from rookery.operators.archives import decode_responses, fetched_games, game_sightings
 from rookery.operators.bronze import fetched_version, stored_version, versions_of
-from rookery.operators.keyed import matched_by_key
-from rookery.operators.ordered import OrderedBlocks
+from rookery.operators.keyed import join_on_keys
+from rookery.operators.ordered import OrderedRows
 from rookery.operators.projection import with_object
 from rookery.sources import inputs
 from rookery.sources.scratch import discard, materialize, scratch_folder
@@ -19,32 +19,39 @@ _DIGEST_BYTES = 32
 def refetch_changes(documents: DataFrame, responses: DataFrame) -> DataFrame:
     """The top-level fields that each later fetch of a known game has ``added`` or ``changed``.
 
-    A field is compared, as a JSON value, with the latest earlier version that carries it.
+    A field is compared, as a JSON value, with the latest earlier version that carries it. Only the
+    documents of urls with several versions are taken apart.
     """
-    games = materialize(fetched_games(decode_responses(responses)).where(F.isnotnull("url")), "games")
-    versions = versions_of(matched_by_key(documents, games.select("url").distinct(), ["url"]), games)
+    games = materialize(fetched_games(decode_responses(responses)), "games")
+    versions = versions_of(documents, games).where(F.isnotnull("url"))
+    refetched = materialize(
+        versions.groupBy("url")
+        .agg(F.min("version").alias("first"), F.max("version").alias("last"))
+        .where((F.col("first") != F.col("last")) & F.isnotnull("last.fetched_at"))
+        .drop("last"),
+        "refetched",
+    )
     # Long values, above all the game records, are compared by digest, which keeps the shuffles small.
     content = F.when(F.octet_length("text") < _DIGEST_BYTES, F.col("text").cast("binary")).otherwise(
         F.unhex(F.sha2("text", 8 * _DIGEST_BYTES))
     )
+    is_refetch = (F.col("version") != F.col("first")) & F.isnotnull("version.fetched_at")
     values = materialize(
-        with_object(versions, "fields", F.col("payload"), MEMBERS)
-        .select("url", "version", F.explode_outer("fields").alias("field", "value"))
+        with_object(join_on_keys(versions, refetched, ["url"]), "fields", F.col("payload"), MEMBERS)
+        .select("url", "version", is_refetch.alias("is_refetch"), F.explode("fields").alias("field", "value"))
         .withColumn("text", F.to_json("value"))
         .withColumn("text", comparable_text(F.col("text")))
-        .select("url", "field", "version", content.alias("content")),
+        .select("url", "field", "version", "is_refetch", content.alias("content")),
         "values",
     )
-    discard(games)
-    first_versions = values.groupBy("url").agg(F.min("version").alias("version"))
+    discard(games, refetched)
 
     # The copies of a repeated response follow each other with equal values, so only the first can differ.
     earlier = F.col("earlier.content")
     return (
-        OrderedBlocks.cut(values.where(F.isnotnull("field")), ["url", "field"], ["version"])
+        OrderedRows.of(values, ["url", "field"], ["version"])
         .with_preceding(maxima={"earlier": F.struct("version", "content")})
-        .rows.where(~F.col("content").eqNullSafe(earlier))
-        .join(first_versions, ["url", "version"], "left_anti")
+        .rows.where(F.col("is_refetch") & ~F.col("content").eqNullSafe(earlier))
         .select(
             F.col("version.id").alias("fetch_id"),
             "version.position",
@@ -68,7 +75,7 @@ def ownership_history(documents: DataFrame, responses: DataFrame) -> DataFrame:
     same_owner = F.isnotnull("previous") & F.col("previous.source_username").eqNullSafe(F.col("source_username"))
     takes_over = (~same_owner).cast("int")
     numbered = (
-        OrderedBlocks.cut(sightings, ["url"], ["version"])
+        OrderedRows.of(sightings, ["url"], ["version"])
         .with_preceding(maxima={"previous": F.struct("version", "source_username")})
         .with_preceding(sums={"earlier_spells": takes_over})
         .rows.withColumns({"opens": ~same_owner, "own_spell": F.col("earlier_spells") + takes_over})

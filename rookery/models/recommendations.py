@@ -19,7 +19,7 @@ from rookery.functions.results import is_dated, is_standard
 from rookery.functions.times import instant
 from rookery.models.quality import report_quality
 from rookery.openings.records import with_opening
-from rookery.operators.ordered import OrderedBlocks
+from rookery.operators.ordered import OrderedRows
 from rookery.operators.sides import player_sides
 from rookery.sources import inputs
 from rookery.sources.scratch import materialize, materialize_measured, scratch_folder
@@ -65,7 +65,7 @@ def _choices(games: DataFrame, cutoff: datetime) -> DataFrame:
 def _by_popularity(choices: DataFrame) -> DataFrame:
     """Each known ``eco`` with its ``rank``, counted from 0 for the opening with the most players."""
     openings = choices.where("is_known").groupBy("eco").agg((-F.count("*")).alias("rarity"))
-    numbered = OrderedBlocks.cut(openings, [], ["rarity", "eco"]).with_preceding(sums={"rank": F.lit(1)})
+    numbered = OrderedRows.of(openings, [], ["rarity", "eco"]).with_preceding(sums={"rank": F.lit(1)})
     return numbered.rows.select("eco", F.col("rank").cast("int"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.graphs import both_directions, undirected, with_end_values
-from rookery.operators.ordered import OrderedBlocks
+from rookery.operators.ordered import OrderedRows
 from rookery.sources.scratch import discard, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def _adjacent_pairs(sets: DataFrame, number: int) -> DataFrame:
     signatures = F.expr(f"array({', '.join(f'array({order})' for order in orders)})")
     keyed = minima.select("node", F.posexplode(signatures).alias("order", "signature"))
     return (
-        OrderedBlocks.cut(keyed, ["order"], ["signature", "node"])
+        OrderedRows.of(keyed, ["order"], ["signature", "node"])
         .with_preceding(maxima={"previous": F.struct("signature", "node")})
         .rows.where(F.isnotnull("previous"))
         .groupBy(*undirected("node", "previous.node"))

@@ -1,40 +1,54 @@
 """Running totals over each key's rows in order, however many rows one key has.
 
-A window partitioned by player puts all of a busy player's games into one task. Here the rows are
-instead cut into evenly sized blocks along (key, order), so a busy key spans many blocks. Windows
-run inside the blocks, and one small row per block carries over what came before it.
+A window partitioned by player puts all of a player's games into one task, which is right for
+nearly everyone. The rows of the few crowded keys are instead cut into evenly sized blocks along
+(key, order). Windows run inside the blocks, and one small row per block carries over what came
+before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rookery.operators.keyed import join_on_keys
 from rookery.sources.scratch import materialize
 
+# A key is crowded if it holds over half of one task's share of the rows, and more rows than this.
+MIN_CROWDED_ROWS = 10_000
+
+_SLOTS_PER_TASK = 32
 _BLOCK = "block"
 
 
 @dataclass(frozen=True, eq=False)
-class OrderedBlocks:
-    """Rows that are cut into blocks along ``keys`` and ``order``. Null is a key like any other."""
+class OrderedRows:
+    """``rows`` in ``order`` within each of their ``keys``. Null is a key like any other.
+
+    If it ``has_blocks``, the rows of the crowded keys carry the number of their ``block``, and all others null.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_blocks: bool = False
 
     @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedBlocks":
-        """Cut ``rows`` by range partitioning, which reads them twice: write costly input first."""
-        blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Cut the crowded keys of ``rows`` into blocks. This reads them more than once: write costly input first."""
+        is_crowded = _crowding(rows, keys)
+        if is_crowded is None:
+            return cls(rows, keys, order)
+        cut = rows.where(is_crowded).repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
         # The bounds come from a sample, so the cut is written down for all later steps to share.
-        return cls(materialize(blocks, "blocks"), keys, order)
+        everyone = materialize(cut, "blocks").unionByName(rows.where(~is_crowded), allowMissingColumns=True)
+        return cls(everyone, keys, order, has_blocks=True)
 
     def with_preceding(
         self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
-    ) -> "OrderedBlocks":
+    ) -> Self:
         """Add columns that aggregate, for each row, all earlier rows of its key.
 
         On a key's first row a sum is 0 and a maximum null. The maximum of a struct that starts with
@@ -44,27 +58,33 @@ class OrderedBlocks:
             *(_Measure(name, value, F.sum, _add) for name, value in (sums or {}).items()),
             *(_Measure(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()),
         ]
-        earlier_rows = _preceding(Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order))
-        local = self.rows.withColumns({m.name: m.aggregate(m.value).over(earlier_rows) for m in measures})
-        # Only a block's first key can have begun in an earlier block: one carry per block at most.
-        carried = join_on_keys(local, F.broadcast(self._carries(measures)), [_BLOCK, *self.keys], "left")
-        combined = carried.withColumns({m.name: m.combine(F.col("carry")[m.name], F.col(m.name)) for m in measures})
-        return replace(self, rows=combined.drop("carry"))
+        group = [*self.keys, _BLOCK] if self.has_blocks else self.keys
+        earlier_rows = _preceding(Window.partitionBy(*group).orderBy(*self.order))
+        rows = self.rows.withColumns({m.name: m.aggregate(m.value).over(earlier_rows) for m in measures})
+        if self.has_blocks:
+            # There is at most one carry for each block, and so for each shuffle partition.
+            rows = rows.join(F.broadcast(self._carries(measures)), _BLOCK, "left")
+        combined = {m.name: m.combine(self._carried(m.name), F.col(m.name)) for m in measures}
+        return replace(self, rows=rows.withColumns(combined).drop("carried_key", "carry"))
 
     def _carries(self, measures: list["_Measure"]) -> DataFrame:
-        totals = self.rows.groupBy(*self.keys, _BLOCK).agg(*(m.aggregate(m.value).alias(m.name) for m in measures))
+        """What came before each block. Only a block's first key can have begun in an earlier one."""
         earlier_blocks = _preceding(Window.partitionBy(*self.keys).orderBy(_BLOCK))
+        carry = F.struct(*(m.aggregate(m.name).over(earlier_blocks).alias(m.name) for m in measures))
         return (
-            totals.select(
-                *self.keys,
-                _BLOCK,
-                F.struct(*(m.aggregate(m.name).over(earlier_blocks).alias(m.name) for m in measures)).alias("carry"),
-                F.count("*").over(earlier_blocks).alias("earlier_blocks"),
-            )
-            .where(F.col("earlier_blocks") > 0)
-            .drop("earlier_blocks")
+            self.rows.where(F.isnotnull(_BLOCK))
+            .groupBy(*self.keys, _BLOCK)
+            .agg(*(m.aggregate(m.value).alias(m.name) for m in measures))
+            .withColumn("carry", F.when(F.count("*").over(earlier_blocks) > 0, carry))
+            .where(F.isnotnull("carry"))
+            .select(_BLOCK, F.struct(*self.keys).alias("carried_key"), "carry")
         )
 
+    def _carried(self, name: str) -> Column:
+        if not self.has_blocks:
+            return F.lit(None)
+        return F.when(F.col("carried_key") == F.struct(*self.keys), F.col("carry")[name])
+
 
 def with_trailing(
     rows: DataFrame,
@@ -72,7 +92,7 @@ def with_trailing(
     number: str,
     length: int,
     aggregates: Mapping[str, Column],
-    chunk_rows: int = 50_000,
+    chunk_rows: int = 10_000,
 ) -> DataFrame:
     """Add ``aggregates`` over the ``length`` rows before each row; ``number`` counts a key's rows from 1.
 
@@ -90,8 +110,23 @@ def with_trailing(
     )
 
 
+def _crowding(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of all crowded keys and few others; None if there is no such key.
+
+    Rows are counted in a fixed number of hash slots, so the counts stay small however many keys there are.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(tasks * _SLOTS_PER_TASK))
+    counts = dict(rows.groupBy(slot).count().collect())
+    limit = max(sum(counts.values()) / (2 * tasks), MIN_CROWDED_ROWS)
+    crowded = sorted(number for number, count in counts.items() if count > limit)
+    return slot.isin(crowded) if crowded else None
+
+
 @dataclass(frozen=True, eq=False)
 class _Measure:
+    """``aggregate`` reduces the rows of a group, and ``combine`` the results of two groups, null or not."""
+
     name: str
     value: Column
     aggregate: Callable[[Column | str], Column]
@@ -102,5 +137,5 @@ def _add(first: Column, second: Column) -> Column:
     return F.zeroifnull(first) + F.zeroifnull(second)
 
 
-def _preceding(window):
+def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.results import OUTCOMES, is_dated, is_finished
 from rookery.functions.times import DAY_MICROS, MINUTE_MICROS, SECOND_MICROS, epoch_micros, micros_between
-from rookery.operators.ordered import OrderedBlocks, with_trailing
+from rookery.operators.ordered import OrderedRows, with_trailing
 from rookery.operators.sides import SIDE_ORDER, player_sides
 from rookery.sources import inputs
 
@@ -34,7 +34,7 @@ def recent_form(games: DataFrame) -> DataFrame:
     events = _finished_sides(games).select("username", *of_game, F.inline(timeline)).withColumns(of_game)
 
     numbered = (
-        OrderedBlocks.cut(events, ["username"], ["at", "is_game", "game_id", "is_black"])
+        OrderedRows.of(events, ["username"], ["at", "is_game", "game_id", "is_black"])
         .with_preceding(sums={"games_before": F.col("is_game").cast("int"), "games_last_week": F.col("step")})
         .rows.where("is_game")
         .withColumn("game_number", F.col("games_before") + 1)
@@ -52,9 +52,10 @@ def result_streaks(games: DataFrame) -> DataFrame:
     The games of one run have had the same number of run-breaking games before them, which names the run.
     """
     outcome, kind, length = F.col("outcome"), F.col("kind"), F.col("length")
-    blocks = OrderedBlocks.cut(_finished_sides(games).select("username", *SIDE_ORDER, "outcome"), ["username"], SIDE_ORDER)
+    results = _finished_sides(games).select("username", *SIDE_ORDER, "outcome")
     breaks = {name: (~outcome.isin(continuing)).cast("int") for name, continuing in _RUN_KINDS.items()}
-    sides = blocks.with_preceding(sums=breaks | {"games_before": F.lit(1)}).rows
+    counters = breaks | {"games_before": F.lit(1)}
+    sides = OrderedRows.of(results, ["username"], SIDE_ORDER).with_preceding(sums=counters).rows
 
     memberships = F.array(
         *(
@@ -95,7 +96,7 @@ def play_sessions(games: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> D
     opening_time = F.when(continues, None).otherwise(F.col("end_time"))
     after_loss = continues & (previous["score"] == 0)
     return (
-        OrderedBlocks.cut(sides.select("username", *details), ["username"], SIDE_ORDER)
+        OrderedRows.of(sides.select("username", *details), ["username"], SIDE_ORDER)
         .with_preceding(maxima={"previous": F.struct(*details)})
         .with_preceding(maxima={"opened": opening_time})
         .rows.groupBy("username", F.coalesce(opening_time, "opened").alias("first_end"))

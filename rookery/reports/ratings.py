@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.results import is_dated, is_real_name
 from rookery.functions.times import DAY_MICROS, micros_between, month_label, month_start
-from rookery.operators.ordered import OrderedBlocks
+from rookery.operators.ordered import OrderedRows
 from rookery.operators.sides import SIDE_ORDER, player_sides, rated_sides
 from rookery.sources import inputs
 from rookery.sources.scratch import materialize
@@ -71,8 +71,8 @@ def daily_rating_history(games: DataFrame) -> DataFrame:
 
 def peak_and_drawdown(games: DataFrame) -> DataFrame:
     """Each player's highest rating per time class and deepest fall from an earlier high, with their times."""
-    blocks = OrderedBlocks.cut(rated_sides(games), _LADDER, SIDE_ORDER)
-    sides = blocks.with_preceding(maxima={"earlier_peak": F.col("rating")}).rows
+    ordered = OrderedRows.of(rated_sides(games), _LADDER, SIDE_ORDER)
+    sides = ordered.with_preceding(maxima={"earlier_peak": F.col("rating")}).rows
     drawdown = F.greatest("earlier_peak", "rating") - F.col("rating")
 
     def first_time_of_highest(value: Column) -> Column:
@@ -99,16 +99,16 @@ def fill_missing_ratings(games: DataFrame, max_days: int = MAX_DONOR_DAYS) -> Da
     )
     # At one instant the unrated sides come first, which keeps simultaneous games from donating.
     order = ["end_time", "is_known", "game_id", "is_black"]
-    blocks = OrderedBlocks.cut(sides.select(*ladder, *order, "colour", "rating"), ladder, order)
+    ordered = OrderedRows.of(sides.select(*ladder, *order, "colour", "rating"), ladder, order)
 
-    can_donate = F.col("is_known") & is_dated() & is_real_name("username") & F.isnotnull("time_class") & F.isnotnull("rules")
+    is_one_ladder = is_real_name("username") & F.isnotnull("time_class") & F.isnotnull("rules")
+    can_donate = F.col("is_known") & is_dated() & is_one_ladder
     donor = F.when(micros_between(F.col("donor.end_time"), F.col("end_time")) <= max_days * DAY_MICROS, F.col("donor"))
     return (
-        blocks.with_preceding(maxima={"donor": F.when(can_donate, _rating_in_order())})
+        ordered.with_preceding(maxima={"donor": F.when(can_donate, _rating_in_order())})
         .rows.where(~F.col("is_known"))
-        .select(
-            "game_id", "colour", "username", donor["rating"].alias("filled_rating"), donor["game_id"].alias("donor_game_id")
-        )
+        .withColumns({"filled_rating": donor["rating"], "donor_game_id": donor["game_id"]})
+        .select("game_id", "colour", "username", "filled_rating", "donor_game_id")
     )
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from rookery.operators import ordered
 from rookery.plans.warehouse import Warehouse
 from rookery.session import build_session
 from tests.awkward import awkward_tables
@@ -24,8 +25,9 @@ def spark():
 
 
 @pytest.fixture
-def cluster_like(spark):
+def cluster_like(spark, monkeypatch):
     """Make small tables take the paths of large ones: real shuffles, and keys that span several blocks."""
+    monkeypatch.setattr(ordered, "MIN_CROWDED_ROWS", 0)
     with settings(
         spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):

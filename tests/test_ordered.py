@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rookery.operators.ordered import OrderedBlocks, with_trailing
+from rookery.operators.ordered import OrderedRows, with_trailing
 from rookery.operators.quantiles import exact_percentiles
 from rookery.schemas import LONG, TEXT, struct
 from tests.support import frame, values
@@ -24,14 +24,18 @@ def rows(spark):
 
 
 def test_a_busy_key_is_spread_over_even_blocks(rows):
-    blocks = OrderedBlocks.cut(rows, ["key"], ["step"]).rows
+    blocks = OrderedRows.of(rows, ["key"], ["step"]).rows
     assert blocks.where("key = 'hot'").select("block").distinct().count() >= 4
-    assert max(values(blocks.groupBy("block").count(), "count")) < 100
+    assert max(values(blocks.groupBy("key", "block").count(), "count")) < 100
+
+
+def test_without_a_crowded_key_nothing_is_cut(rows):
+    assert OrderedRows.of(rows, ["step"], ["key"]).rows is rows
 
 
 def test_preceding_aggregates_equal_one_window_per_key(rows):
     known = F.when(F.isnotnull("amount"), F.struct("step", "amount"))
-    blocks = OrderedBlocks.cut(rows, ["key"], ["step"])
+    blocks = OrderedRows.of(rows, ["key"], ["step"])
     found = blocks.with_preceding(sums={"total": F.col("amount")}, maxima={"known": known}).rows
 
     earlier = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
