@@ -4,6 +4,8 @@ A variant tells an absent member (SQL null) from a JSON null and 1500 from ``"15
 which validation and merging both depend on.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ _JSON_TYPES = """map(
     'BOO', 'boolean', 'VOI', 'null', 'OBJ', 'object', 'ARR', 'array')"""
 
 _EMPTY_VALUES = ["null", "0", "0.0", "-0.0", "false", '""', "[]", "{}"]
-_END_MARK = "end of the text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end_of_the_text"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|[^"\d-]+'
 
 
@@ -24,15 +27,38 @@ def accept_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_object(text: Column, shape: str) -> Column:
-    """The JSON object in ``text`` as the struct or map type ``shape``; null for any other text."""
-    # The parser stops after the first value. Inside an array, trailing text is an error instead.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    """The JSON object in ``text`` as ``shape``, a struct or map of variants; null for any other text."""
 
     def unframed(frame: Column) -> Column:
-        return F.when(F.try_variant_get(frame, "$[1]", "string") == _END_MARK, F.try_variant_get(frame, "$[0]", shape))
+        is_whole = member(frame, f"frame[1].{_END_MARK}").isNotNull()
+        return F.when(is_whole, F.try_variant_get(frame, "$.frame[0]", shape))
+
+    return let(F.try_parse_json(_framed(text)), unframed)
 
-    return F.transform(F.array(framed), unframed)[0]
+
+def parse_typed(text: Column, members: str) -> Column:
+    """The JSON object in ``text`` as a struct of ``members``; null for any other text and if a member does not fit.
+
+    This is much cheaper than ``parse_object``, but a JSON null looks absent, and any value fits a string.
+    """
+    schema = f"frame array<struct<{members}, `{_END_MARK}`: boolean>>, fault string"
+
+    def unframed(parsed: Column) -> Column:
+        is_whole = parsed["fault"].isNull() & F.get(parsed["frame"], 1)[_END_MARK]
+        return F.when(is_whole, parsed["frame"][0].dropFields(_END_MARK))
+
+    return let(F.from_json(_framed(text), schema, _STRICT | {"columnNameOfCorruptRecord": "fault"}), unframed)
+
+
+def is_object(text: Column) -> Column:
+    """The text is one whole JSON object."""
+    return parse_typed(text, "url: string").isNotNull()
 
 
 def json_type(value: Column) -> Column:
@@ -76,3 +102,8 @@ def comparable_text(value_text: Column) -> Column:
     tokens = F.regexp_extract_all(value_text, F.lit(_TOKEN), 0)
     may_hold_double = ~value_text.startswith('"') & value_text.rlike(r"\dE|\.0(?!\d)")
     return F.when(may_hold_double, F.array_join(F.transform(tokens, plain), "")).otherwise(value_text)
+
+
+def _framed(text: Column) -> Column:
+    """Spark's parsers stop after the first value. Inside an array, trailing text is an error instead."""
+    return F.concat(F.lit('{"frame":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType
 
 from rookery.functions.json_values import (
     MEMBERS,
     accept_repeated_names,
-    member,
+    is_object,
     number_value,
     parse_object,
     string_value,
@@ -19,9 +19,12 @@ from rookery.schemas import BRONZE, INT, LINEAGE, LONG, TEXT, TIME, struct
 # Orders the versions of a url. A stored document has no fetch time, so it comes before every fetch.
 VERSION = struct(fetched_at=TIME, id=LONG, position=INT)
 
-# A document that also says where its values came from: from ``version``, unless one of the other
-# two columns names an earlier one. Such documents can be merged further in any order.
-VERSIONED_BRONZE = struct(BRONZE, version=VERSION, game_id_version=VERSION, field_versions=MapType(TEXT, VERSION))
+# A document with the ``version`` that it is or, if several contributed to it, all of them as ``sources``.
+# Such documents can be merged with further versions in any order.
+_SOURCE = struct(version=VERSION, game_id=TEXT, payload=TEXT)
+VERSIONED_BRONZE = struct(BRONZE, version=VERSION, sources=ArrayType(_SOURCE))
+
+_DESCRIBED = "struct<pgn: variant, white: struct<username: variant, rating: variant>, black: struct<rating: variant>>"
 
 
 def stored_version() -> Column:
@@ -35,13 +38,28 @@ def fetched_version() -> Column:
 
 
 def versions_of(documents: DataFrame, games: DataFrame) -> DataFrame:
-    """Bronze documents and fetched games as one table of ``VERSIONED_BRONZE``."""
-    stored = documents.to(VERSIONED_BRONZE).withColumn("version", F.coalesce("version", stored_version()))
-    return stored.unionByName(games.withColumn("version", fetched_version()).to(VERSIONED_BRONZE))
+    """Bronze documents and fetched games as bronze rows with a ``version``.
+
+    Every payload is a JSON object; a stored one that is not counts as an empty object.
+    """
+    payload = F.when(is_object(F.col("payload")), F.col("payload")).otherwise("{}")
+    stored = (
+        documents.to(VERSIONED_BRONZE)
+        .withColumn("source", F.explode_outer("sources"))
+        .withColumns(
+            {
+                "version": F.coalesce("source.version", "version", stored_version()),
+                "game_id": F.when(F.isnull("source"), F.col("game_id")).otherwise(F.col("source.game_id")),
+                "payload": F.coalesce("source.payload", payload),
+            }
+        )
+    )
+    columns = struct(BRONZE, version=VERSION)
+    return stored.to(columns).union(games.withColumn("version", fetched_version()).to(columns))
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:
-    """Merge the versions of each url into one document; games without a url share the null url.
+    """Merge the versions of each url into one ``VERSIONED_BRONZE`` row; games without a url share the null url.
 
     A later top-level field replaces the earlier one whole, even with JSON null, and omitted fields
     survive. Lineage is the last version's and ``game_id`` the last that is not null. A new document
@@ -52,54 +70,44 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     accept_repeated_names(versions.sparkSession)
     gathered = versions.groupBy("url").agg(
         F.max("doc_id").alias("doc_id"),
-        F.max(F.struct("version", *LINEAGE)).alias("last"),
-        F.max(F.when(F.isnotnull("game_id"), F.struct(_game_id_version().alias("version"), "game_id"))).alias("named"),
-        F.collect_list(F.struct("version", "field_versions", "payload")).alias("versions"),
+        F.sort_array(F.collect_list(F.struct(*_SOURCE.names, *LINEAGE)), asc=False).alias("newest_first"),
     )
-    fields = F.col("fields")
-    oldest_first = F.array_sort(F.flatten(F.transform("versions", _fields)), _by_name_and_version)
-    newest = F.filter(fields, lambda field, index: ~field["name"].eqNullSafe(F.get(fields, index + 1)["name"]))
-    # Most urls have a single version, whose text is kept without being parsed.
-    payload = F.coalesce(F.to_json(F.map_from_arrays("fields.name", "fields.value")), F.col("versions")[0]["payload"])
+    claims, sources = F.col("claims"), F.col("sources")
+
+    def contributes(_: Column, index: Column) -> Column:
+        return (index == 0) | (F.size(F.array_except(claims[index], F.flatten(F.slice(claims, 1, index)))) > 0)
+
+    # As a rule the last version has all the fields of the earlier ones, and its text is kept as it is.
+    is_mixed = F.size(sources) > 1
     return (
-        gathered.withColumn("fields", F.when(F.size("versions") > 1, oldest_first))
-        .withColumn("fields", newest)
+        gathered.withColumn("claims", F.when(F.size("newest_first") > 1, F.transform("newest_first", _claims)))
+        .withColumn("sources", F.filter("newest_first", contributes))
         .select(
             F.coalesce("doc_id", F.xxhash64("url")).alias("doc_id"),
             "url",
-            "named.game_id",
-            "last.*",
-            payload.alias("payload"),
-            F.col("named.version").alias("game_id_version"),
-            F.map_from_arrays("fields.name", "fields.version").alias("field_versions"),
+            F.get(F.array_compact("sources.game_id"), 0).alias("game_id"),
+            *(sources[0][name].alias(name) for name in (*LINEAGE, "version")),
+            F.when(is_mixed, _merged_text(sources["payload"])).otherwise(sources[0]["payload"]).alias("payload"),
+            F.when(is_mixed, F.transform(sources, lambda source: source.dropFields(*LINEAGE))).alias("sources"),
         )
     )
 
 
 def drop_superseded(versions: DataFrame) -> DataFrame:
-    """Keep of each url only the versions that supply one of its fields, its lineage, its game id or its ``doc_id``.
+    """Keep of each url only the versions that supply one of its fields, its game id, lineage or ``doc_id``.
 
     They merge to the same document as all versions do. They are found by a partial aggregate,
     so the work is spread over all tasks even for a url that was fetched a billion times.
     """
-    accept_repeated_names(versions.sparkSession)
-
-    def claim(subject: Column, version: Column) -> Column:
-        return F.struct(subject.alias("subject"), version.alias("claimed_at"))
-
-    own_fields = _fields(F.struct("version", "field_versions", "payload"))
-    claims = F.concat(
-        F.transform(own_fields, lambda field: claim(F.concat(F.lit("."), field["name"]), field["version"])),
-        F.array(
-            claim(F.lit("lineage"), F.col("version")),
-            claim(F.lit("game_id"), F.when(F.isnotnull("game_id"), _game_id_version())),
-            claim(F.lit("doc_id"), stored_version()),
-        ),
-    )
+    identity = F.array(F.lit("lineage"), F.when(F.isnotnull("doc_id"), "doc_id"))
+    claims = F.concat(_claims(F.struct("game_id", "payload")), identity)
+    # Most versions make the same claims, and are reduced to one before their claims are taken singly.
     winners = (
-        versions.select("url", "version", F.inline(claims))
-        .groupBy("url", "subject")
-        .agg(F.max_by("version", "claimed_at").alias("version"))
+        versions.groupBy("url", claims.alias("claims"))
+        .agg(F.max("version").alias("version"))
+        .select("url", "version", F.explode_outer("claims").alias("claim"))
+        .groupBy("url", "claim")
+        .agg(F.max("version").alias("version"))
     )
     return last_per_key(matched_by_key(versions, winners, ["url", "version"]), ["url", "version"], ["doc_id"])
 
@@ -107,33 +115,28 @@ def drop_superseded(versions: DataFrame) -> DataFrame:
 def describe_documents(documents: DataFrame) -> DataFrame:
     """A flat view of bronze: lineage, each document's field names, and a few fields as they are."""
     document = F.col("document")
-    names = F.array_except(F.map_keys(document), F.lit(["game_id", *LINEAGE]))
-    return with_object(documents, "document", F.col("payload"), MEMBERS).select(
+    names = F.when(document.isNotNull(), F.array_except(F.json_object_keys("payload"), F.lit(["game_id", *LINEAGE])))
+    return with_object(documents, "document", F.col("payload"), _DESCRIBED).select(
         "url",
         "game_id",
         *LINEAGE,
         F.concat_ws(",", F.sort_array(names)).alias("field_names"),
         string_value(document["pgn"]).alias("pgn"),
-        string_value(member(document["white"], "username")).alias("white_username"),
-        number_value(member(document["white"], "rating")).alias("white_rating"),
-        number_value(member(document["black"], "rating")).alias("black_rating"),
+        string_value(document["white"]["username"]).alias("white_username"),
+        number_value(document["white"]["rating"]).alias("white_rating"),
+        number_value(document["black"]["rating"]).alias("black_rating"),
     )
 
 
-def _game_id_version() -> Column:
-    return F.coalesce("game_id_version", "version")
-
-
-def _fields(document: Column) -> Column:
-    """The ``name``, ``version`` and ``value`` of each top-level field; none if the payload is no object."""
-
-    def versioned(entry: Column) -> Column:
-        version = F.coalesce(document["field_versions"][entry["key"]], document["version"])
-        return F.struct(entry["key"].alias("name"), version.alias("version"), entry["value"].alias("value"))
+def _claims(version: Column) -> Column:
+    """What a version has a value for: each top-level field, as ``.name``, and ``game_id`` if it has one."""
+    fields = F.transform(F.json_object_keys(version["payload"]), lambda name: F.concat(F.lit("."), name))
+    return F.concat(fields, F.when(version["game_id"].isNull(), F.array()).otherwise(F.lit(["game_id"])))
 
-    return F.coalesce(F.transform(F.map_entries(parse_object(document["payload"], MEMBERS)), versioned), F.array())
 
+def _merged_text(newest_first: Column) -> Column:
+    def add_missing(fields: Column, payload: Column) -> Column:
+        missing = F.map_filter(parse_object(payload, MEMBERS), lambda name, _: ~F.map_contains_key(fields, name))
+        return F.map_concat(fields, missing)
 
-def _by_name_and_version(left: Column, right: Column) -> Column:
-    left_key, right_key = (F.struct(field["name"], field["version"]) for field in (left, right))
-    return F.when(left_key < right_key, -1).when(left_key > right_key, 1).otherwise(0)
+    return F.to_json(F.aggregate(newest_first, F.create_map().cast(MEMBERS), add_missing))

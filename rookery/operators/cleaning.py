@@ -4,48 +4,20 @@ Everything here is a projection: it needs no shuffle, works on streams as well a
 no document, however malformed, can fail the job.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.json_values import is_empty, json_type, member, string_value
+from rookery.functions.documents import integer_in, read_document
+from rookery.functions.json_values import accept_repeated_names
 from rookery.functions.times import clock, from_epoch_seconds
-from rookery.operators.projection import with_object
+from rookery.operators.projection import with_computed_once
 from rookery.schemas import BRONZE, CLEAN, GAME_DEFAULTS, NULL_TEXT
 
-_DOCUMENT = """struct<
-    pgn: variant, time_class: variant, rules: variant, time_control: variant,
-    start_time: variant, end_time: variant, white: variant, black: variant>"""
-
 # Epoch seconds of the start of year 1 and of year 10000.
 _FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
 
-_INTEGER_TEXT = r"(?U)\A\s*([+-]?[0-9]+)\s*\z"
-_NUMERIC_TYPES = ["number", "boolean"]
-
-
-@dataclass(frozen=True, eq=False)
-class _Reading:
-    """What one aspect of a document yields: game columns, and the conditions that reject it."""
-
-    columns: dict[str, Column]
-    faults: dict[str, Column]
-
-
-# Why a document is rejected. Of several reasons, the first in this list is reported.
-ERRORS = [
-    "missing_end_time",
-    "bad_player",
-    "bad_rating",
-    "bad_end_time",
-    "future_end_time",
-    "bad_result",
-    "bad_start_time",
-    "bad_time_control",
-]
-
 
 def judge_documents(documents: DataFrame, run_time: datetime | None) -> DataFrame:
     """Add to each bronze document its typed game columns and ``error``, null if it is valid.
@@ -53,28 +25,20 @@ def judge_documents(documents: DataFrame, run_time: datetime | None) -> DataFram
     Only rejected documents keep their ``payload``. Pass the result to ``valid_games`` and
     ``rejected_documents``; write it first if both are needed, so that the JSON is parsed once.
     """
-    document = F.col("document")
-    readings = [_read_texts(document), _read_players(document), _read_times(document, run_time)]
-    columns = {name: column for reading in readings for name, column in reading.columns.items()}
-    faults = {error: fault for reading in readings for error, fault in reading.faults.items()}
-    # A chain of conditions would compile to one method too large for the JVM to optimise; a list does not.
-    first_error = F.get(F.array_compact(F.array(*(F.when(faults[error], error) for error in ERRORS))), 0)
+    accept_repeated_names(documents.sparkSession)
+    game = F.col("game")
     return (
-        with_object(documents, "document", F.col("payload"), _DOCUMENT)
-        .withColumns(columns | {"error": first_error})
-        .withColumns(
-            {
-                "rating_diff": F.try_subtract("white_rating", "black_rating"),
-                "payload": F.when(F.col("error").isNotNull(), F.col("payload")),
-            }
-        )
-        .drop("document")
+        with_computed_once(documents, game=read_document(F.col("payload")))
+        .withColumns(_game_columns(game))
+        .withColumn("error", _first_error(game["faults"], run_time))
+        .withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
+        .drop("game")
     )
 
 
 def valid_games(judged: DataFrame) -> DataFrame:
     """The documents that passed, as ``doc_id`` and the clean columns."""
-    return with_default_keys(judged.where(F.col("error").isNull()).select("doc_id", *CLEAN.names))
+    return with_default_keys(judged.where(F.isnull("error")).select("doc_id", *CLEAN.names))
 
 
 def with_default_keys(judged: DataFrame) -> DataFrame:
@@ -84,81 +48,54 @@ def with_default_keys(judged: DataFrame) -> DataFrame:
 
 def rejected_documents(judged: DataFrame) -> DataFrame:
     """The documents that failed, whole and with their lineage and error."""
-    return judged.where(F.col("error").isNotNull()).select(*BRONZE.names, "error")
-
-
-def _read_texts(document: Column) -> _Reading:
-    texts = {name: _text(document[name], GAME_DEFAULTS[name]) for name in ("pgn", "time_class", "rules")}
-    return _Reading(texts | {"time_class": F.lower(texts["time_class"])}, {})
-
-
-def _read_players(document: Column) -> _Reading:
-    """Names, ratings and the outcome, which is always from White's view."""
-    white, black = _read_side(document, "white"), _read_side(document, "black")
-
-    def won(colour: str) -> Column:
-        return F.lower(string_value(member(document[colour], "result"))) == "win"
-
-    outcome = F.when(won("white"), "win").when(won("black"), "loss").otherwise("draw")
-    return _Reading(
-        white.columns | black.columns | {"outcome": outcome},
-        {error: fault | black.faults[error] for error, fault in white.faults.items()},
-    )
-
-
-def _read_side(document: Column, colour: str) -> _Reading:
-    side = document[colour]
-    name_column, rating_column = f"{colour}_username", f"{colour}_rating"
-    given = member(side, "rating")
-    rating = (
-        F.when(given.isNull(), GAME_DEFAULTS[rating_column])
-        .when(json_type(given) == "string", _integer_in(given.try_cast("string"), "bigint"))
-        .otherwise(given.try_cast("bigint"))
-    )
-    return _Reading(
-        {name_column: _text(member(side, "username"), GAME_DEFAULTS[name_column]), rating_column: rating},
-        {
-            "bad_player": (json_type(side) != "object") & ~is_empty(side),
-            "bad_rating": rating.isNull(),
-            "bad_result": json_type(member(side, "result")) != "string",
-        },
-    )
-
-
-def _read_times(document: Column, run_time: datetime | None) -> _Reading:
-    """The end time, and the duration: time played if a start is known, else the base clock, else 0."""
-    end, start = document["end_time"], document["start_time"]
-    seconds = end.try_cast("decimal(18,6)")
-    is_time = json_type(end).isin(_NUMERIC_TYPES) & (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
-    end_time = from_epoch_seconds(F.when(is_time, seconds))
-
-    has_start = F.coalesce(start.try_cast("double") > 0, F.lit(False))
-    elapsed = F.round((end.try_cast("double") - start.try_cast("double")) / 60, 2)
-    control = string_value(document["time_control"])
-    base_clock = _integer_in(F.substring_index(control, "+", 1), "double") / 60
-    duration = F.when(has_start, elapsed).when(control.contains("+"), base_clock).otherwise(0.0)
-    return _Reading(
-        {"end_time": end_time, "duration_minutes": duration},
-        {
-            "missing_end_time": is_empty(end),
-            "bad_end_time": end_time.isNull(),
-            "future_end_time": end_time > clock(run_time),
-            "bad_start_time": json_type(start).isin("string", "array", "object"),
-            "bad_time_control": ~has_start & control.contains("+") & base_clock.isNull(),
-        },
-    )
-
-
-def _text(value: Column, default: str) -> Column:
-    """Any JSON value as text: ``None``, ``True``, ``False``, a string's content or compact JSON."""
-    text = value.try_cast("string")
-    return (
-        F.when(value.isNull(), default)
-        .when(json_type(value) == "boolean", F.initcap(text))
-        .otherwise(F.coalesce(text, F.lit(NULL_TEXT)))
-    )
-
-
-def _integer_in(text: Column, sql_type: str) -> Column:
-    """Optionally signed digits between optional white space, as ``sql_type``; else null."""
-    return F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast(sql_type)
+    return judged.where(F.isnotnull("error")).select(*BRONZE.names, "error")
+
+
+def _game_columns(game: Column) -> dict[str, Column]:
+    """The flat columns of a game. One that cannot be derived is null, and a rule then rejects the game."""
+    white, black = game["white"], game["black"]
+    return {
+        "pgn": game["pgn"],
+        "white_username": white["username"],
+        "black_username": black["username"],
+        "white_rating": white["rating"],
+        "black_rating": black["rating"],
+        "time_class": F.lower(game["time_class"]),
+        "rules": game["rules"],
+        "end_time": _end_time(game["end_time"]),
+        "rating_diff": F.try_subtract(white["rating"], black["rating"]),
+        "outcome": _outcome(white["result"], black["result"]),
+        "duration_minutes": _duration_minutes(game["start_time"], game["end_time"], game["time_control"]),
+    }
+
+
+def _first_error(faults: Column, run_time: datetime | None) -> Column:
+    """The first rule, in this order, that a document breaks."""
+    rules = {
+        "missing_end_time": faults["missing_end_time"],
+        "bad_player": faults["bad_player"],
+        "bad_rating": F.isnull("white_rating") | F.isnull("black_rating"),
+        "bad_end_time": F.isnull("end_time"),
+        "future_end_time": F.col("end_time") > clock(run_time),
+        "bad_result": faults["bad_result"],
+        "bad_start_time": faults["bad_start_time"],
+        "bad_time_control": F.isnull("duration_minutes"),
+    }
+    return F.coalesce(*(F.when(is_broken, error) for error, is_broken in rules.items()))
+
+
+def _end_time(seconds: Column) -> Column:
+    is_in_calendar = (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
+    return from_epoch_seconds(F.when(is_in_calendar, seconds).cast("decimal(18,6)"))
+
+
+def _outcome(white_result: Column, black_result: Column) -> Column:
+    """The result from White's view. A game that nobody is said to have won is a draw."""
+    return F.when(F.lower(white_result) == "win", "win").when(F.lower(black_result) == "win", "loss").otherwise("draw")
+
+
+def _duration_minutes(start: Column, end: Column, control: Column) -> Column:
+    """The time played if the start is known, else the base of a ``base+increment`` clock, else 0."""
+    played = F.round((end.cast("double") - start) / 60, 2)
+    base_clock = integer_in(F.substring_index(control, "+", 1), "double") / 60
+    return F.when(start > 0, played).when(control.contains("+"), base_clock).otherwise(0.0)

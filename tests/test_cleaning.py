@@ -1,5 +1,6 @@
 """Each default and each rule of validation, on documents that are made up and broken on purpose."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -26,6 +27,10 @@ VALID = [
     ({"time_class": ABSENT, "rules": ABSENT, "pgn": ABSENT}, {"time_class": "blitz", "rules": "chess", "pgn": ""}),
     ({"time_class": None, "rules": None}, {"time_class": "none", "rules": "None"}),
     ({"rules": ["a", {"b": None}]}, {"rules": '["a",{"b":null}]'}),
+    ({"rules": {"b": 1.0, "a": 2}}, {"rules": '{"b":1.0,"a":2}'}),
+    ({"rules": {"b": 1.0, "a": 2}, "white": None}, {"rules": '{"b":1.0,"a":2}'}),
+    ({"white": [], "black_username": 12.0}, {"black_username": "12.0"}),
+    ({"time_control": ["60+1"]}, {"duration_minutes": 0.0}),
     ({"url": ABSENT}, {"url": "None", "game_id": ""}),
     ({"start_time": END_SECONDS - 100}, {"duration_minutes": 1.67}),
     ({"start_time": END_SECONDS + 90}, {"duration_minutes": -1.5}),
@@ -44,6 +49,9 @@ VALID = [
 REJECTED = [
     *(({"end_time": empty}, "missing_end_time") for empty in (ABSENT, None, 0, 0.0, False, "", [], {})),
     *((text, "missing_end_time") for text in ("", "[1]", '{"end_time": 6', '{"end_time": 6} x', '{"end_time": 6}]')),
+    *((json.dumps(document()) + rest, "missing_end_time") for rest in (" x", "]", ",{}", "}")),
+    (json.dumps(document()).replace('"', "'"), "missing_end_time"),
+    (json.dumps(document(accuracy=float("nan"))), "missing_end_time"),
     ({"end_time": 0, "white_rating": None}, "missing_end_time"),
     ({"white": "Ann"}, "bad_player"),
     ({"black": [1], "white_rating": None}, "bad_player"),
@@ -51,7 +59,7 @@ REJECTED = [
     *(({"end_time": time}, "bad_end_time") for time in ("1704067800", [1], 99999999999999999, -62135596801)),
     ({"end_time": END_SECONDS * 1000}, "bad_end_time"),
     ({"end_time": 1706745601, "black_result": None}, "future_end_time"),
-    ({"black_result": None}, "bad_result"),
+    *(({"black_result": result}, "bad_result") for result in (None, True, 0, ["win"])),
     ({"white_result": 1, "start_time": "x"}, "bad_result"),
     *(({"start_time": time}, "bad_start_time") for time in ("1704067200", "", [], {})),
     *(({"time_control": control}, "bad_time_control") for control in ("+2", "1.5+1")),
