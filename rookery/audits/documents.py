@@ -92,7 +92,11 @@ def endings_by_time_control(documents: DataFrame) -> DataFrame:
         .dropna(subset=["time_control", "white", "black"])
         .withColumns({"ending": F.expr("if(white = 'win', black, white)"), "accuracy": accuracy})
         .groupBy("time_control", "ending")
-        .agg(F.count("*").alias("games"), F.count("accuracy").alias("reviewed"), F.avg("accuracy").alias("avg_accuracy"))
+        .agg(
+            F.count("*").alias("games"),
+            F.count("accuracy").alias("reviewed"),
+            F.avg("accuracy").alias("avg_accuracy"),
+        )
     )
     share = F.col("games") / F.sum("games").over(Window.partitionBy("time_control"))
     return endings.select("time_control", "ending", "games", share.alias("share"), "reviewed", "avg_accuracy")

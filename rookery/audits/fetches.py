@@ -1,4 +1,4 @@
-"""What became of the requests, and what is still to be fetched."""
+"""What became of the requests, how the service behaves, and what is still to be fetched."""
 
 from datetime import datetime
 
@@ -10,9 +10,11 @@ from rookery.functions.times import instant, month_label, month_start
 from rookery.operators.archives import judge_responses
 from rookery.operators.keyed import top_per_key
 from rookery.operators.requests import normalize_requests
+from rookery.schemas import PLAYER_MONTH
 from rookery.sources import inputs
 
 MAX_ATTEMPTS = 3
+THROTTLED_STATUS = 429
 
 # A real month from the year 2000 on; there are no earlier archives.
 _ARCHIVE_MONTH = r"\A[2-9]\d{3}-(0[1-9]|1[0-2])\z"
@@ -66,6 +68,30 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def fetch_health(responses: DataFrame) -> DataFrame:
+    """Per day, the attempts to fetch and the ways in which they failed; repeated rows count once.
+
+    Many ``throttled`` attempts call for a lower concurrency, and many ``bad_bodies`` for a look at the source.
+    """
+    error, is_throttled = F.col("error"), F.col("http_status") == THROTTLED_STATUS
+    return (
+        judge_responses(responses)
+        .select("fetch_id", *PLAYER_MONTH, "fetched_at", "http_status", error, F.array_size("games").alias("games"))
+        .distinct()
+        .groupBy(F.col("fetched_at").cast("date").alias("day"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_distinct(*PLAYER_MONTH).alias("archives"),
+            F.count_if(error == "no_answer").alias("timeouts"),
+            F.count_if(is_throttled).alias("throttled"),
+            F.count_if((error == "http_error") & ~is_throttled).alias("http_errors"),
+            F.count_if(error.isin("bad_json", "bad_games")).alias("bad_bodies"),
+            (F.count(error) / F.count("*")).alias("failure_rate"),
+            F.zeroifnull(F.sum("games")).alias("games"),
+        )
+    )
+
+
 def backfill_plan(requests: DataFrame, responses: DataFrame, run_time: datetime) -> DataFrame:
     """The player-months still to fetch, from each player's first requested month to the last full month.
 
@@ -107,6 +133,11 @@ def query_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_outcomes(inputs.archive_requests(spark, data_dir), responses)
 
 
+def query_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably the game service answered, day by day."""
+    return fetch_health(inputs.spread(inputs.archive_responses(spark, data_dir)))
+
+
 def query_backfill_plan(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """The player-months that are missing, failed, or were fetched before they were over."""
     responses = inputs.spread(inputs.archive_responses(spark, data_dir))

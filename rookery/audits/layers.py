@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery import defaults
 from rookery.functions.results import is_dated
 from rookery.functions.times import HOUR_MICROS, SECOND_MICROS, micros_between, month_label, month_start
+from rookery.operators.archives import derive_game_id
 from rookery.operators.cleaning import judge_documents, with_default_keys
 from rookery.operators.quantiles import exact_percentiles
 from rookery.sources import inputs
@@ -91,6 +92,35 @@ def game_id_collisions(documents: DataFrame, staged: DataFrame, games: DataFrame
     )
 
 
+def silver_contradictions(games: DataFrame) -> DataFrame:
+    """Per month, the games whose columns contradict each other, which no constraint on one column can see."""
+    white, black, ended = F.col("white_username"), F.col("black_username"), F.col("end_time")
+    fetched = F.col("extraction_timestamp")
+    contradictions = {
+        "wrong_rating_diff": F.col("rating_diff") != F.col("white_rating").cast("bigint") - F.col("black_rating"),
+        "ended_in_another_month": month_label(ended) != F.col("source_period"),
+        "owner_did_not_play": ~F.lower("source_username").isin(F.lower(white), F.lower(black)),
+        "same_name_on_both_sides": white == black,
+        "id_not_from_url": F.col("game_id") != derive_game_id(F.col("url"), F.col("game_id")),
+        "fetched_before_it_ended": fetched < ended,
+        "loaded_before_it_was_fetched": F.col("updated_at") < fetched,
+        "ended_before_it_started": F.col("duration_minutes") < 0,
+    }
+
+    def finding(name: str, applies: Column) -> Column:
+        return F.struct(F.lit(name), F.count_if(applies), F.min(F.when(applies, F.col("game_id"))))
+
+    findings = F.array(*(finding(name, applies) for name, applies in contradictions.items()))
+    return (
+        games.groupBy("source_period")
+        .agg(F.count("*").alias("all_games"), findings.alias("findings"))
+        .select("*", F.inline("findings").alias("contradiction", "games", "example_game_id"))
+        .where(F.col("games") > 0)
+        .withColumn("share", F.col("games") / F.col("all_games"))
+        .select("source_period", "contradiction", "games", "share", "example_game_id")
+    )
+
+
 def load_lag(games: DataFrame) -> DataFrame:
     """Per month, the exact median, 95th percentile and maximum of the hours from a game's end to its load.
 
@@ -130,6 +160,11 @@ def query_game_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_silver_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many silver games contradict themselves, by month and kind."""
+    return silver_contradictions(inputs.silver_games(spark, data_dir))
+
+
 def query_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each month's games took to reach silver."""
     return load_lag(inputs.silver_games(spark, data_dir))

@@ -2,21 +2,28 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery import defaults
-from rookery.plans.loading import expose_layers, load_silver
+from rookery.operators.silver import BATCH_ID, PLAYER_MONTH_BATCH
+from rookery.plans.export import batches_table, export_batches, publish_layers
+from rookery.plans.loading import expose_layers, load_silver, log_changes
 from rookery.plans.refresh import adopt_layers, download_once, fetch_player_month, refresh_layers
-from rookery.plans.statistics import refresh_gold
+from rookery.plans.staging import restage_requested_months
+from rookery.plans.statistics import load_incrementally, refresh_gold
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.queries import all_queries
 from rookery.session import build_session
 from rookery.sources import inputs
+from rookery.sources.archive_files import as_responses, read_archive_files
+from rookery.sources.relational import Database
 from rookery.sources.service import GameService
 from rookery.sources.staged_files import read_staged_files
 from rookery.streaming.latency import RequestLatencyStream
@@ -72,18 +79,57 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     else:
         responses = download_once(warehouse, run, requests, GameService(options.base_url, options.concurrency))
     refresh_layers(warehouse, run, requests, responses)
-    totals = F.count("*").alias("player_months"), F.sum("inserted").alias("games_loaded")
-    run.record("summary").groupBy("status", "load_status").agg(*totals).show()
+    _show_totals(run)
+
+
+def _import(spark: SparkSession, options: Options) -> None:
+    """Refresh all layers from a folder tree of saved archives."""
+    warehouse, run = _open(spark, options)
+    responses = as_responses(read_archive_files(spark, options.folder))
+    refresh_layers(warehouse, run, requests=responses, responses=responses)
+    _show_totals(run)
+
+
+def _stage(spark: SparkSession, options: Options) -> None:
+    """Validate the bronze documents of the requested player-months and stage the valid games."""
+    warehouse, run = _open(spark, options)
+    _deliver(restage_requested_months(warehouse, run, inputs.archive_requests(spark, options.data)), options)
 
 
 def _load(spark: SparkSession, options: Options) -> None:
-    """Load a folder of staged files into silver and refresh gold."""
+    """Load a folder of staged files, or by default the warehouse's own staging, into silver and gold."""
     warehouse, run = _open(spark, options)
-    load_silver(warehouse, run, read_staged_files(spark, options.folder))
-    refresh_gold(warehouse, run)
+    if options.folder is None:
+        staged, batch = warehouse.staging.read(), PLAYER_MONTH_BATCH
+    else:
+        staged, batch = read_staged_files(spark, options.folder), BATCH_ID
+
+    if options.dry_run:
+        log_changes(warehouse, run, staged, batch).groupBy("action", "changed_columns").count().show(truncate=False)
+    elif options.incremental:
+        load_incrementally(warehouse, run, staged, batch).groupBy("change").count().show()
+    else:
+        load_silver(warehouse, run, staged, batch)
+        refresh_gold(warehouse, run)
     run.record("refused_batches").show()
 
 
+def _export(spark: SparkSession, options: Options) -> None:
+    """Insert the sound batches of a folder of staged files into a table of a relational database."""
+    export_batches(read_staged_files(spark, options.folder), batches_table(_connect(spark, options), options.table))
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Upsert silver and gold into a relational database."""
+    publish_layers(Warehouse(spark, options.warehouse), _connect(spark, options), options.since)
+
+
+def _obsolete(spark: SparkSession, options: Options) -> None:
+    """List the data folders that the tables no longer use."""
+    for folder in Warehouse(spark, options.warehouse).obsolete_folders(options.kept_versions):
+        print(folder)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job over the files that are delivered to folders."""
     job = STREAMS[options.name](Warehouse(spark, options.warehouse))
@@ -110,6 +156,16 @@ def _open(spark: SparkSession, options: Options) -> tuple[Warehouse, Run]:
     return warehouse, warehouse.run(options.run_time or _utc(datetime.now(UTC)), options.run_id)
 
 
+def _connect(spark: SparkSession, options: Options) -> Database:
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    return Database(spark, options.jdbc_url, properties, options.connections)
+
+
+def _show_totals(run: Run) -> None:
+    totals = F.count("*").alias("player_months"), F.sum("inserted").alias("games_loaded")
+    run.record("summary").groupBy("status", "load_status").agg(*totals).show()
+
+
 def _deliver(rows: DataFrame, options: Options) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -126,13 +182,16 @@ def _time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, data, clock, run, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, data, clock, run, output, database = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the layers")
     data.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
     clock.add_argument("--run-time", type=_time, help="ISO time to use as now; UTC unless it has an offset")
     run.add_argument("--run-id", help="name of the run; a refresh that was stopped continues under its name")
     output.add_argument("--output", help="new folder to write the result to, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")
+    database.add_argument("--jdbc-url", required=True, help="address of the database")
+    database.add_argument("--jdbc-properties", type=Path, help="JSON file with the user, password and the like")
+    database.add_argument("--connections", type=int, default=Database.connections, help="most connections at a time")
 
     parser = argparse.ArgumentParser(prog="rookery", description="Layered storage and analytics for chess archives.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -155,7 +214,23 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--base-url", help="download from this game service instead of using saved responses")
     refresh.add_argument("--concurrency", type=int, default=GameService.concurrency, help="most downloads at a time")
 
-    add(_load, warehouse, clock, run).add_argument("folder", help="folder of staged Parquet files")
+    add(_import, warehouse, clock, run).add_argument("folder", help="root of year-*/month-*/player-*.json")
+    add(_stage, warehouse, data, clock, run, output)
+
+    load = add(_load, warehouse, clock, run)
+    load.add_argument("folder", nargs="?", help="folder of staged Parquet files")
+    mode = load.add_mutually_exclusive_group()
+    mode.add_argument("--dry-run", action="store_true", help="only log what the load would change")
+    mode.add_argument("--incremental", action="store_true", help="update gold from the loaded games alone")
+
+    export = add(_export, database)
+    export.add_argument("folder", help="folder of staged Parquet files")
+    export.add_argument("--table", default="exported_games")
+
+    publish = add(_publish, warehouse, database)
+    publish.add_argument("--since", type=_time, help="only the rows that were updated at this ISO time or later")
+
+    add(_obsolete, warehouse).add_argument("--kept-versions", type=int, default=2, help="versions to keep readable")
 
     stream = add(_stream, warehouse)
     stream.add_argument("name", choices=STREAMS)

@@ -36,25 +36,19 @@ def fitted_strengths(games: DataFrame, tolerance: float = POINTS_TOLERANCE) -> D
     """
     value = F.col("value")
     anchored_points = F.col("points") + ANCHOR_DRAWS / 2
-    with Links(_results(games, F.col("opponent").alias("source"), F.col("username").alias("target"))) as links:
+    pairs = _results(games, F.col("username").alias("source"), F.col("opponent").alias("target"))
+    with Links(pairs.where("source < target")) as links:
         odds = anchored_points / (F.col("games") + ANCHOR_DRAWS - anchored_points)
-        players = materialize(
-            links.edges.groupBy(F.col("target").alias("node"))
-            .agg(F.sum("games").alias("games"), F.sum("points").alias("points"))
-            .withColumn("value", START_RATING + RATING_SCALE * F.log10(odds)),
-            "players",
-        )
+        start = START_RATING + RATING_SCALE * F.log10(odds)
+        players = materialize(_per_player(links.edges).withColumn("value", start), "players")
 
         def update(rows: DataFrame) -> DataFrame:
             strengths = rows.select("node", "value")
-            expectations = (
-                links.send(strengths.withColumnRenamed("value", "opposing"))
-                .join(strengths, "node")
-                .groupBy("node")
-                .agg(F.sum(F.col("games") * expected_score(value - F.col("opposing"))).alias("expected"))
-            )
+            rated = links.send(strengths.toDF("node", "source_value")).join(strengths, "node")
+            predicted = F.col("games") * expected_score(F.col("source_value") - value)
+            expectations = _per_player(rated.withColumns({"target": F.col("node"), "points": predicted}))
             excess = (F.col("expected") + ANCHOR_DRAWS * expected_score(value - START_RATING)) / anchored_points
-            return rows.join(expectations, "node").withColumns(
+            return rows.join(expectations.select("node", F.col("points").alias("expected")), "node").withColumns(
                 {"proposal": value - RATING_SCALE * F.log10(excess), "misfit": F.abs(excess - 1), "scale": F.lit(1.0)}
             )
 
@@ -112,6 +106,14 @@ def _results(games: DataFrame, *keys: Column | str) -> DataFrame:
     return sides.groupBy(*keys).agg(F.count("*").alias("games"), F.sum("score").alias("points"))
 
 
+def _per_player(pairs: DataFrame) -> DataFrame:
+    """The ``games`` and ``points`` of each ``node``, from those of pairs, whose points are the source's."""
+    source = F.struct(F.col("source").alias("node"), "points")
+    target = F.struct(F.col("target").alias("node"), (F.col("games") - F.col("points")).alias("points"))
+    sides = pairs.select("games", F.inline(F.array(source, target)))
+    return sides.groupBy("node").agg(F.sum("games").alias("games"), F.sum("points").alias("points"))
+
+
 def query_fitted_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's strength, fitted to all results at once."""
     return fitted_strengths(inputs.silver_games(spark, data_dir))

@@ -27,16 +27,20 @@ def win_graph_rank(games: DataFrame, relative_error: float = STANDING_ERROR) ->
     with Links(_wins(games)) as links:
         start = _records(links.edges).withColumn("value", F.lit(1.0))
         players, size = materialize_measured(start, "players", players=F.count("*"))
+        chain_length = _mean_chain_length(size["players"])
 
         def update(rows: DataFrame) -> DataFrame:
             shares = rows.select("node", F.try_divide("value", "losses").alias("share"))
             gains = links.send(shares).groupBy("node").agg(F.sum(F.col("share") * F.col("games")).alias("gain"))
             proposal = 1 + DAMPING * F.zeroifnull("gain")
+            scale = 1 / (1 + F.col("value") / chain_length)
             return rows.join(gains, "node", "left").withColumns(
-                {"proposal": proposal, "misfit": F.abs(proposal / F.col("value") - 1), "scale": 1 / proposal}
+                {"proposal": proposal, "misfit": F.abs(proposal - F.col("value")) * scale, "scale": scale}
             )
 
-        solved = solve_fixed_point(players, update, _step_tolerance(size["players"], relative_error), (1.0, math.inf))
+        # Steps of at most m leave a relative error of m at most, and so do steps of m * value / chain_length.
+        # The misfit allows both at once, and scaling to a sum of 1 can double the error again.
+        solved = solve_fixed_point(players, update, relative_error / 4, (1.0, math.inf))
     total = solved.agg(F.sum("value")).first()[0]
     return solved.select(F.col("node").alias("username"), "wins", "losses", (F.col("value") / total).alias("standing"))
 
@@ -65,14 +69,9 @@ def _records(wins: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(won.alias("wins"), (F.sum("games") - won).alias("losses"))
 
 
-def _step_tolerance(players: int, relative_error: float) -> float:
-    """How small every relative step must be for every standing to be within ``relative_error``.
-
-    A standing's error is at most the largest relative step times the mean length of the chains that
-    feed it, and damping bounds that length. Scaling to a sum of 1 can double the error.
-    """
-    chain_length = math.log(max(players, 1) / (1 - DAMPING), 1 / DAMPING) + 2 / (1 - DAMPING)
-    return relative_error / (2 * chain_length)
+def _mean_chain_length(players: int) -> float:
+    """A bound on the mean length of the chains of wins that feed a standing, which damping keeps short."""
+    return math.log(max(players, 1) / (1 - DAMPING), 1 / DAMPING) + 2 / (1 - DAMPING)
 
 
 def query_win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:

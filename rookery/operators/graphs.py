@@ -58,9 +58,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for level in itertools.count():
-        candidates = (F.struct(F.xxhash64(end, F.lit(level)), F.col(end).alias("name")) for end in ENDS)
-        lowest = F.min(F.least(*candidates))["name"].alias("label")
-        levels.append(materialize(both_directions(edges).groupBy(F.col("source").alias("node")).agg(lowest), "labels"))
+        own, neighbour = (F.struct(F.xxhash64(end, F.lit(level)), F.col(end).alias("name")) for end in ENDS)
+        label = F.min(F.least(own, neighbour))["name"]
+        if level % 2:
+            # All leaves of a hub merge at once. Two lone nodes would only swap names, hence not in every pass.
+            label = F.when(F.count("*") == 1, F.min("target")).otherwise(label)
+        labels = both_directions(edges).groupBy(F.col("source").alias("node")).agg(label.alias("label"))
+        levels.append(materialize(labels, "labels"))
 
         contracted = relabel(edges, levels[-1]).select(*undirected(*ENDS)).distinct()
         previous = edges

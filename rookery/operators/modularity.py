@@ -64,7 +64,7 @@ def _move(links: Links, labels: DataFrame, whole_volume: int, towards_larger: bo
     gain = F.col("weight") - volume / whole_volume * others
     best = F.max(F.struct(gain, stays.alias("stays"), offer))
     return (
-        pulls.join(members, "node")
+        join_on_keys(pulls, members, ["node"])
         .where(offer >= own if towards_larger else offer <= own)
         .groupBy("node", volume)
         .agg(best["offer"]["label"].alias("label"), (~best["stays"]).alias("has_moved"))

@@ -13,7 +13,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rookery.operators.keyed import join_on_keys
 from rookery.sources.scratch import materialize
 
 # A key is crowded if it holds over half of one task's share of the rows, and more rows than this.

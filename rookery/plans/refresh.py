@@ -10,9 +10,10 @@ from rookery import defaults
 from rookery.functions.exact import decimals_as_doubles
 from rookery.functions.times import instant
 from rookery.operators.archives import decode_responses, fetched_games, stamp_lineage
+from rookery.operators.cleaning import rejected_documents
 from rookery.operators.keyed import matched_by_key
 from rookery.operators.requests import normalize_requests, requested_months
-from rookery.operators.silver import rows_to_load
+from rookery.operators.silver import PLAYER_MONTH_BATCH, rows_to_load
 from rookery.plans.ingest import ingest_bronze, merge_games
 from rookery.plans.loading import check_batches
 from rookery.plans.staging import Validation, bronze_slices, validate_documents
@@ -28,9 +29,6 @@ log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "gold")
 
-# Each player-month is one batch. Where two batches hold the same game id, the later in this order wins.
-_BATCH_ORDER = ("source_period", "source_username")
-
 
 def refresh_layers(
     warehouse: Warehouse, run: Run, requests: DataFrame, responses: DataFrame, until: str = "gold"
@@ -118,10 +116,11 @@ def _ingest_requested(warehouse: Warehouse, run: Run, requests: DataFrame, respo
 
 def _load_ingested(warehouse: Warehouse, run: Run) -> None:
     validation = validate_documents(run, bronze_slices(warehouse, run.record("ingested")))
-    accepted = check_batches(run, validation.valid, _BATCH_ORDER)
+    accepted = check_batches(run, validation.valid, PLAYER_MONTH_BATCH)
     together(
         warehouse.spark,
-        lambda: warehouse.silver.upsert(rows_to_load(accepted, run.time, _BATCH_ORDER)),
+        lambda: warehouse.silver.upsert(rows_to_load(accepted, run.time, PLAYER_MONTH_BATCH)),
+        lambda: validation.quarantine(run),
         lambda: run.keep("summary", _summary(run, validation)),
     )
     discard(validation.judged)
@@ -134,7 +133,11 @@ def _summary(run: Run, validation: Validation) -> DataFrame:
     failure of the run: players do take months off.
     """
     mentions = run.record("requested").unionByName(run.record("ingested"), allowMissingColumns=True)
-    marked = {"valid": validation.valid, "rejected": validation.rejected, "violation": run.record("refused_batches")}
+    marked = {
+        "valid": validation.valid,
+        "rejected": rejected_documents(validation.judged),
+        "violation": run.record("refused_batches"),
+    }
     for mark, rows in marked.items():
         mentions = mentions.unionByName(rows.select(*PLAYER_MONTH, F.lit(1).alias(mark)), allowMissingColumns=True)
 

@@ -14,16 +14,16 @@ from rookery.plans.warehouse import Run, Warehouse
 from rookery.schemas import CLEAN, PLAYER_MONTH
 from rookery.sources import inputs
 from rookery.sources.scratch import materialize_measured
+from rookery.threads import together
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True, eq=False)
 class Validation:
-    """The outputs of validating a set of documents. ``judged`` is scratch data, for the caller to discard."""
+    """Documents that have been judged. ``judged`` is scratch data, for the caller to discard."""
 
     judged: DataFrame
-    rejected: DataFrame
     valid_count: int
     invalid_count: int
 
@@ -32,6 +32,10 @@ class Validation:
         """The clean games."""
         return valid_games(self.judged)
 
+    def quarantine(self, run: Run) -> None:
+        """Have the run keep the ``rejected_documents``, whole and with their errors."""
+        run.keep("rejected_documents", rejected_documents(self.judged))
+
 
 def bronze_slices(warehouse: Warehouse, months: DataFrame) -> DataFrame:
     """The bronze documents that belong to the given player-months. Other months are not read."""
@@ -40,7 +44,7 @@ def bronze_slices(warehouse: Warehouse, months: DataFrame) -> DataFrame:
 
 
 def validate_documents(run: Run, documents: DataFrame) -> Validation:
-    """Judge each document once. The run keeps the ``rejected_documents``, whole and with their errors."""
+    """Judge each document once, by the run's clock, and count the valid and the invalid ones."""
     judged, counts = materialize_measured(
         judge_documents(documents, run.time),
         "documents",
@@ -48,13 +52,16 @@ def validate_documents(run: Run, documents: DataFrame) -> Validation:
         invalid_count=F.count("error"),
     )
     log.info("%(valid_count)d valid and %(invalid_count)d invalid documents", counts)
-    return Validation(judged, run.keep("rejected_documents", rejected_documents(judged)), **counts)
+    return Validation(judged, **counts)
 
 
 def stage_games(warehouse: Warehouse, run: Run, documents: DataFrame) -> Validation:
-    """Validate ``documents``; each player-month with valid games has its staged rows replaced by them."""
+    """Validate ``documents`` and quarantine the rejected ones.
+
+    Each player-month with valid games has its staged rows replaced by them.
+    """
     validation = validate_documents(run, documents)
-    warehouse.staging.upsert(validation.valid)
+    together(warehouse.spark, lambda: warehouse.staging.upsert(validation.valid), lambda: validation.quarantine(run))
     return validation
 
 

@@ -81,6 +81,11 @@ class Warehouse:
         """A new warehouse in the shared checkpoint folder, for running a job without touching its input."""
         return cls(spark, scratch_folder(spark, "warehouse"), **existing)
 
+    def obsolete_folders(self, kept_versions: int = 2) -> list[str]:
+        """The data folders that the last versions of the tables no longer use. No job deletes them."""
+        tables = (table for table in vars(self).values() if isinstance(table, Table))
+        return [folder for table in tables for folder in table.obsolete_folders(kept_versions)]
+
     def run(self, time: datetime, run_id: str | None = None) -> Run:
         """A new run, or, given the id of an earlier one, that run again."""
         name = run_id or f"{time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -1,4 +1,4 @@
-"""The three standard reports on one player, and the best wins of all tracked players."""
+"""The three standard reports on one player, and two of them for all tracked players at once."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ def player_summary(gold: DataFrame, username: str) -> DataFrame:
     )
 
 
-def time_class_stats(games: DataFrame) -> DataFrame:
-    """Games, result shares, duration and rating per time class, with ``place`` 1 for the most played.
+def time_class_report_all_players(games: DataFrame) -> DataFrame:
+    """Games, result shares, duration and rating per fetched name and time class; ``place`` 1 is the most played.
 
     The figures describe the games as they are stored, from White's view: the rates are White's and
     ``avg_opponent_rating`` is White's mean rating. ``time_class_records`` takes each player's own view.
@@ -37,19 +37,21 @@ def time_class_stats(games: DataFrame) -> DataFrame:
         percent_text(ratio(F.count_if(F.col("outcome") == outcome), F.count("*"), 3)).alias(f"{outcome}_rate")
         for outcome in OUTCOMES
     )
-    classes = games.groupBy("time_class").agg(
+    fetched = games.where(F.isnotnull("source_username"))
+    classes = fetched.groupBy("source_username", "time_class").agg(
         F.count("*").alias("total_games"),
         *rates,
         _mean("duration_minutes", 1).cast("double").alias("avg_duration_minutes"),
         _mean("white_rating", 0).cast("bigint").alias("avg_opponent_rating"),
     )
-    place = F.row_number().over(Window.orderBy(F.desc("total_games"), F.asc_nulls_last("time_class")))
-    return classes.select("time_class", place.alias("place"), *classes.columns[1:]).orderBy("place")
+    most_played = Window.partitionBy("source_username").orderBy(F.desc("total_games"), F.asc_nulls_last("time_class"))
+    return classes.select(*classes.columns[:2], F.row_number().over(most_played).alias("place"), *classes.columns[2:])
 
 
 def time_class_report(games: DataFrame, source_username: str) -> DataFrame:
-    """``time_class_stats`` of the games that were last fetched for exactly this name."""
-    return time_class_stats(games.where(F.col("source_username") == source_username))
+    """The report above, in order, on the games that were last fetched for exactly this name."""
+    own_games = games.where(F.col("source_username") == source_username)
+    return time_class_report_all_players(own_games).drop("source_username").orderBy("place")
 
 
 def player_wins(games: DataFrame, player: str) -> DataFrame:
@@ -110,6 +112,11 @@ def query_time_class_report(spark: SparkSession, data_dir: str, player: str = de
     return time_class_report(inputs.silver_games(spark, data_dir), player)
 
 
+def query_time_class_report_all_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games fetched for each tracked player, broken down by time class."""
+    return time_class_report_all_players(inputs.silver_games(spark, data_dir))
+
+
 def query_best_wins(spark: SparkSession, data_dir: str, player: str = defaults.USERNAME) -> DataFrame:
     """One player's ten wins against the highest-rated opponents."""
     return best_wins(inputs.silver_games(spark, data_dir), player)

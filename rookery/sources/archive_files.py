@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators.archives import with_games
+from rookery.schemas import RESPONSES
 from rookery.sources import files
 
 _PATH = r"/year-([^/]*)/month-([^/]*)/player-([^/]*)\.json$"
@@ -68,6 +69,13 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def as_responses(archives: DataFrame) -> DataFrame:
+    """Files as answers that came when they were saved. Each is also its own request, and both get a hash as id."""
+    number = F.xxhash64("username", "year", "month")
+    answer = {"fetch_id": number, "request_id": number, "fetched_at": F.col("saved_at"), "http_status": F.lit(200)}
+    return archives.withColumns(answer).select(*RESPONSES.names)
+
+
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """The number of games and characters in each archive; a corrupt one is reported, not an error."""
     return with_games(archives, F.col("body")).select(

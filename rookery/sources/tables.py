@@ -63,10 +63,17 @@ class Table:
 
     def snapshot(self) -> Snapshot:
         """What the table consists of now."""
-        pointers = [name for name in files.list_names(self.spark, f"{self.path}/versions") if name[0] != "."]
-        if not pointers:
-            return Snapshot()
-        return Snapshot(**json.loads(files.read_text(self.spark, f"{self.path}/versions/{pointers[-1]}")))
+        return next(iter(self._last_snapshots(1)), Snapshot())
+
+    def obsolete_folders(self, kept_versions: int = 2) -> list[str]:
+        """The data folders that none of the last versions uses: outdated ones, and those of failed writes.
+
+        A write in progress looks like a failed one, so delete them only if this ran while no job was writing.
+        """
+        snapshots = self._last_snapshots(max(kept_versions, 1))
+        used = {name for snapshot in snapshots for names in snapshot.folders.values() for name in names}
+        written = (self._folders_of(f"data/{entry}") for entry in files.list_names(self.spark, f"{self.path}/data"))
+        return [f"{self.path}/{name}" for folders in written for (name,) in folders.values() if name not in used]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the named ones. Later writes do not affect them."""
@@ -150,6 +157,11 @@ class Table:
         discard(replaced)
         return untouched | rewritten
 
+    def _last_snapshots(self, count: int) -> list[Snapshot]:
+        folder = f"{self.path}/versions"
+        pointers = [name for name in files.list_names(self.spark, folder) if not name.startswith(".")]
+        return [Snapshot(**json.loads(files.read_text(self.spark, f"{folder}/{name}"))) for name in pointers[-count:]]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
 
@@ -161,17 +173,20 @@ class Table:
 
     def _write(self, rows: DataFrame) -> Folders:
         name = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{name}"
         split = [] if self.part is None else [_PART]
         if split:
             rows = rows.withColumn(_PART, self.part)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*split, *self.sort_by)
-        rows.write.partitionBy(*split).parquet(target)
-        if not split:
-            return {_ONLY_PART: [name]}
-        written = (entry for entry in files.list_names(self.spark, target) if entry.startswith(f"{_PART}="))
-        return {entry.removeprefix(f"{_PART}="): [f"{name}/{entry}"] for entry in written}
+        rows.write.partitionBy(*split).parquet(f"{self.path}/{name}")
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> Folders:
+        """The folder of each part that one write has produced."""
+        if self.part is None:
+            return {_ONLY_PART: [write]}
+        prefix, entries = f"{_PART}=", files.list_names(self.spark, f"{self.path}/{write}")
+        return {entry.removeprefix(prefix): [f"{write}/{entry}"] for entry in entries if entry.startswith(prefix)}
 
     def _publish(self, before: Snapshot, schema: StructType, mark: int | None, *groups: Folders) -> None:
         folders: Folders = {}

@@ -15,7 +15,12 @@ NAMES = ["zorvantide", "Ann", "ann", " Ann ", "Bob", "unknown", "None", "", "007
 OWNERS = ["zorvantide", "Zorvantide", "ann", "007", "7", "a/b c", "øy"]
 
 # The first is an hour that does not exist in New York.
-_STARTS = [datetime(2023, 3, 12, 2, 30), datetime(2023, 11, 30, 23, 30), datetime(2023, 9, 2), datetime(2023, 10, 31, 23)]
+_STARTS = [
+    datetime(2023, 3, 12, 2, 30),
+    datetime(2023, 11, 30, 23, 30),
+    datetime(2023, 9, 2),
+    datetime(2023, 10, 31, 23),
+]
 _STEPS = [
     timedelta(0),
     timedelta(minutes=30),
@@ -55,7 +60,10 @@ _CLOCKS = ["{[%clk 0:00:18]}", "{[%clk 0:00:17.9]}", "{[%clk 0:02:59.9]}", "{[%c
 _ASIDES = ["{d4}", "$1", "{[%clk 0:1:00]}", "{a\n[b}\nc4}", "}d4", "(1... c5)", "{x} {[%clk 0:00:09]}", "\x0b", "1-0"]
 
 _ODD_FIELDS = {
-    "end_time": [ABSENT, None, 0, "", [], {}, False, True, -60, "1704067800", END_SECONDS + 0.25, 1706745600, 1706745601, 1e17, [1]],
+    "end_time": [
+        *(ABSENT, None, 0, "", [], {}, False),
+        *(True, -60, "1704067800", END_SECONDS + 0.25, 1706745600, 1706745601, 1e17, [1]),
+    ],
     "start_time": [None, 0, -5, True, END_SECONDS - 100, END_SECONDS + 90, "yesterday", []],
     "time_control": [ABSENT, None, 600, "600", "+2", " 60 +1", "-60+1", "1.5+1", "10+1+1", "1/86400"],
     "time_class": [ABSENT, None, "RAPID", "Blitz ", 5, True],
@@ -144,7 +152,8 @@ def _game(chance, game_id):
 
 def _planted_games():
     """A pair that hands over wins, stored as copies of one game, and a game that agrees with its document."""
-    handed_over = [game("Farmer", "Seed", game_id=f"farm{n}", updated_at=_STARTS[n % 2] if n else None) for n in range(6)]
+    load_times = [_STARTS[n % 2] if n else None for n in range(6)]
+    handed_over = [game("Farmer", "Seed", game_id=f"farm{n}", updated_at=time) for n, time in enumerate(load_times)]
     return [*handed_over, game(game_id="")]
 
 
@@ -183,7 +192,8 @@ def _response(chance, number):
     urls = [ABSENT, "no-slash", f"{URL}9/", *(f"{URL}{n}" for n in range(200, 300))]
     games = [_document(chance, _often(chance, f"{URL}7", urls)) for _ in range(chance.randrange(7))]
     body = _json(chance, {"games": [_seldom(chance, whole, [dict(list(whole.items())[:5]), {}]) for whole in games]})
-    broken = [None, "", "{}", "[]", "<html>", body[:-2], body + "}", '{"games":null}', '{"games":[1]}', '{"games":[{"url":null}]}']
+    broken = [None, "", "{}", "[]", "<html>", body[:-2], body + "}"]
+    broken += ['{"games":null}', '{"games":[1]}', '{"games":[{"url":null}]}']
     return {
         "fetch_id": number,
         "request_id": _often(chance, 1, [None, *range(70)]),

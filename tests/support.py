@@ -55,7 +55,8 @@ def document(number=1, **changes):
 
 
 def request(username="ann", year="2024", month="01", **changes):
-    return {"request_id": next(_ids), "username": username, "year": year, "month": month, "requested_at": END_TIME} | changes
+    archive = {"username": username, "year": year, "month": month}
+    return {"request_id": next(_ids), "requested_at": END_TIME} | archive | changes
 
 
 def response(*games, day=2, **changes):

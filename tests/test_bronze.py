@@ -93,7 +93,8 @@ def test_dropping_superseded_versions_does_not_change_the_merge(spark, warehouse
 
 
 def test_refetched_fields_compare_as_json_values(spark):
-    before = '{"url": "u", "a": 1500, "b": {"x": [1.7e9, 0.0001], "y": "é"}, "c": 1500, "d": null, "e": [12345678901234567]}'
+    before = '{"url": "u", "a": 1500, "b": {"x": [1.7e9, 0.0001], "y": "é"}, "c": 1500, "d": null,'
+    before += '"e": [12345678901234567]}'
     after = '{"url": "u", "a": 15e2, "b": {"y": "\\u00e9", "x": [1700000000, 1e-4]}, "c": "1500", "d": null, "f": null,'
     after += '"e": [12345678901234568]}'
     documents = frame(spark, BRONZE, [stored(before, url="u")])

@@ -4,9 +4,12 @@ from functools import partial
 import pytest
 
 from rookery import cli
-from rookery.schemas import STAGED
+from rookery.plans.export import batches_table, gold_table
+from rookery.schemas import BRONZE, RESPONSES, STAGED
+from rookery.sources.archive_files import write_archive_files
+from rookery.sources.relational import Database
 from rookery.sources.service import GameService
-from tests.support import document, game, request, response, staged, stored, values, write_file, write_tables
+from tests.support import document, frame, game, request, response, staged, stored, values, write_file, write_tables
 
 
 @pytest.fixture
@@ -21,8 +24,11 @@ def command(spark, capsys):
 @pytest.fixture
 def offline(monkeypatch):
     """A made-up game service that has one game for ann and fails for everyone else."""
-    body = json.dumps({"games": [document(5)]})
-    service = partial(GameService, retry_wait_seconds=0, get=lambda url, _: (200, body) if "/ann/" in url else (500, ""))
+
+    def get(url, timeout_seconds):
+        return (200, json.dumps({"games": [document(5)]})) if "/ann/" in url else (500, "")
+
+    service = partial(GameService, retry_wait_seconds=0, get=get)
     service.concurrency = 2
     monkeypatch.setattr(cli, "GameService", service)
 
@@ -68,3 +74,33 @@ def test_stream_runs_until_the_folder_is_worked_off(command, warehouse, tmp_path
     write_file(tmp_path / "inbox/batch.parquet", STAGED, [staged(1, "1")])
     command(f"stream silver --warehouse {warehouse.root} {tmp_path}/inbox")
     assert values(warehouse.silver.read(), "game_id") == ["1"]
+
+
+def test_import_saved_archives_and_publish_the_layers(spark, command, warehouse, tmp_path):
+    archives = [response(document(1), document(2)), response(username="bob", body="<html>")]
+    write_archive_files(frame(spark, RESPONSES, archives), f"{tmp_path}/archives")
+    totals = command(f"import --warehouse {warehouse.root} {tmp_path}/archives")
+    assert "success" in totals and "not_run" in totals
+
+    database = Database.embedded(spark)
+    command(f"publish --warehouse {warehouse.root} --jdbc-url {database.url}")
+    assert values(gold_table(database).read(), "username", "total_games") == [("Ann", 2), ("Bob", 2)]
+
+
+def test_stage_then_try_and_make_an_incremental_load(spark, command, warehouse, tmp_path):
+    warehouse.bronze.replace(frame(spark, BRONZE, [stored(document(1)), stored(document(2), source_username="bob")]))
+    data = write_tables(tmp_path / "data", archive_requests=[request()])
+    assert "written" in command(f"stage --warehouse {warehouse.root} --data {data}")
+
+    assert "insert" in command(f"load --warehouse {warehouse.root} --dry-run")
+    assert warehouse.silver.snapshot().version == 0
+    command(f"load --warehouse {warehouse.root} --incremental")
+    assert values(warehouse.gold.read(), "username", "total_games") == [("Ann", 1), ("Bob", 1)]
+    assert "/player_totals/data/" in command(f"obsolete --warehouse {warehouse.root} --kept-versions 1")
+
+
+def test_export_staged_files(spark, command, tmp_path):
+    write_file(tmp_path / "staged/batch.parquet", STAGED, [staged(1, "3")])
+    database = Database.embedded(spark)
+    command(f"export --jdbc-url {database.url} --table games {tmp_path}/staged")
+    assert values(batches_table(database, "games").read(), "batch_id", "game_id") == [(1, "3")]

@@ -42,7 +42,8 @@ def test_active_players_are_close(spark, data_dir):
 def test_later_loads_extend_summaries_of_bounded_size(spark, tmp_path):
     summaries = Table(spark, str(tmp_path / "activity"))
     for first, day in [(0, 1), (30_000, 1), (60_000, 2)]:
-        columns = ["string(id) AS white_username", "'' AS black_username", f"TIMESTAMP_NTZ '2024-01-0{day}' AS end_time"]
+        columns = ["string(id) AS white_username", "'' AS black_username"]
+        columns.append(f"TIMESTAMP_NTZ '2024-01-0{day}' AS end_time")
         unused = ["0 AS white_rating", "0 AS black_rating", "'win' AS outcome"]
         extend_activity(summaries, spark.range(first, first + 50_000).selectExpr(*columns, *unused))
 

@@ -20,8 +20,8 @@ def games(spark):
         ("Dee", 0, "ann", 1490, "blitz", "win", 0),
     ]
     rows = [
-        game(white, black, outcome, white_rating=one, black_rating=other, time_class=kind, duration_minutes=Decimal(time))
-        for white, one, black, other, kind, outcome, time in played
+        game(white, black, outcome, white_rating=one, black_rating=two, time_class=kind, duration_minutes=Decimal(time))
+        for white, one, black, two, kind, outcome, time in played
     ]
     return frame(spark, SILVER, rows)
 
@@ -77,6 +77,7 @@ def test_a_renamed_player_keeps_their_old_gold_row(spark, warehouse, run):
 def assert_totals_equal_a_rebuild(warehouse):
     rebuilt = player_totals(warehouse.silver.read())
     assert values(stats_from_totals(warehouse.player_totals.read())) == values(stats_from_totals(rebuilt))
+    assert set(values(warehouse.gold.read().drop("last_updated"))) >= set(values(stats_from_totals(rebuilt)))
 
 
 def test_incremental_load_takes_back_replaced_games_and_is_repeatable(spark, warehouse, run):

@@ -108,7 +108,9 @@ def test_recommendations_are_new_and_hit_as_often_as_popular_openings(spark, gam
     for name, _, opening in recommended:
         model[name].append(opening)
     assert set(model) == {name for name, openings in known.items() if len(openings) >= 3}
-    assert all(len(set(openings) & players.keys() - known[name]) == 5 for name, openings in model.items() if len(known[name]) <= len(players) - 5)
+    for name, openings in model.items():
+        unplayed = players.keys() - known[name]
+        assert len(openings) == len(set(openings) & unplayed) == min(5, len(unplayed))
 
     baseline = {name: [opening for opening in popular if opening not in known[name]][:5] for name in model}
     testable = [name for name in model if later[name] - known[name]]
@@ -139,7 +141,8 @@ def test_neighbours_are_nearly_the_most_similar(spark, large_data):
 
     found = by(query_similar_repertoires(spark, large_data), "username")
     assert {name: row.entries for name, row in found.items()} == {name: len(entries) for name, entries in sets.items()}
-    assert all(row.neighbour != name and row.similarity == similarity(name, row.neighbour) for name, row in found.items())
+    for name, row in found.items():
+        assert row.neighbour != name and row.similarity == similarity(name, row.neighbour)
     best = {name: max(similarity(name, other) for other in sets if other != name) for name in sets}
     assert np.mean([found[name].similarity >= best[name] - 0.1 for name in sets]) >= 0.95
 

@@ -134,7 +134,8 @@ def test_the_core_is_what_peeling_leaves(games, rows):
 def test_a_long_chain_is_one_pool(spark):
     chain = [game(f"n{number:03d}", f"n{number + 1:03d}") for number in range(300)]
     pools = player_pools(frame(spark, SILVER, [*chain, game("b", "a"), game("a", "unknown"), game("unknown", "n005")]))
-    assert values(pools.groupBy("pool", "pool_players", "pool_games").count()) == [("a", 2, 1, 2), ("n000", 301, 300, 301)]
+    members = pools.groupBy("pool", "pool_players", "pool_games").count()
+    assert values(members) == [("a", 2, 1, 2), ("n000", 301, 300, 301)]
 
 
 def test_clubs_that_are_linked_by_single_games_are_told_apart(spark):

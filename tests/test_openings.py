@@ -80,7 +80,8 @@ def test_moves_and_clocks_are_read_around_comments_and_junk(spark):
 def test_the_first_whole_tag_line_counts(spark):
     record = '[Event "a \\"b\\" \\\\"]\r\n[Event "second"]\n[ECO ""]\n[Date "2024\n[Result "0-1"]'
     tags = record_tags(frame(spark, SILVER, [game(pgn=record)]))
-    assert values(tags, "event", "eco", "game_date", "result", "result_agrees") == [('a "b" \\', "", None, "0-1", False)]
+    shown = "event", "eco", "game_date", "result", "result_agrees"
+    assert values(tags, *shown) == [('a "b" \\', "", None, "0-1", False)]
 
 
 def test_move_orders_that_reach_one_position_are_counted_together(spark):

@@ -1,23 +1,19 @@
-"""The game service, archive files and the relational export. The service and its answers are made up."""
+"""The game service and archive files. The service and its answers are made up."""
 
 import io
 import json
 import urllib.error
 import urllib.request
-from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 from urllib.response import addinfourl
 
 import pytest
 
 from rookery.audits.fetches import request_outcomes
-from rookery.schemas import REQUESTS, RESPONSES, STAGED
-from rookery.sources import relational
+from rookery.schemas import REQUESTS, RESPONSES
 from rookery.sources.archive_files import inspect_archives, read_archive_files, write_archive_files
-from rookery.sources.relational import Database, export_games, read_games, table_definition
 from rookery.sources.service import GameService, download_archives, http_get
-from tests.support import frame, request, response, staged, values
+from tests.support import frame, request, response, values
 
 
 def test_downloads_retry_twice_and_save_every_answer(spark, warehouse, tmp_path):
@@ -71,7 +67,7 @@ def test_http_get_turns_every_ending_into_an_answer(monkeypatch, reply, answer):
 
 def test_archive_files_give_back_their_request_and_text_exactly(spark, tmp_path):
     names = ["007", "Ann", "ann", " a b+c ", "_x", "..", "a/b=/=c", "%41~*", "øж😀" * 60, "x" * 200, "line\nbreak"]
-    rows = [response(username=name, month="1", body=f'{{\r\n"games": [{number}]}}\n') for number, name in enumerate(names)]
+    rows = [response(username=name, month="1", body=f'{{\r\n"games": [{n}]}}\n') for n, name in enumerate(names)]
     rows += [response(year="é", body=body, month=month) for month, body in zip("abc", ["{}", '{"games":null}', "<é"])]
     archives = frame(spark, RESPONSES, rows)
     folder = str(tmp_path / "saved archives")
@@ -85,39 +81,3 @@ def test_archive_files_give_back_their_request_and_text_exactly(spark, tmp_path)
     assert values(inspected) == [("a", False, 0, 2), ("b", True, None, 14), ("c", True, None, 2)]
     with pytest.raises(FileExistsError):
         write_archive_files(archives, folder)
-
-
-def test_export_keeps_values_and_doubles_nothing(spark):
-    odd = {"pgn": "é" * 70_000, "white_username": "😀" * 128, "rules": "", "end_time": datetime(1969, 1, 1, 0, 0, 0, 1)}
-    rows = [staged(1, "7", **odd), staged(1, "7 ", source_username=None), *[staged(2, "twice")] * 2]
-    database = Database.embedded(spark)
-    export_games(frame(spark, STAGED, rows), database, "games")
-    export_games(frame(spark, STAGED, [*rows, staged(9, "7", duration_minutes=1.005)]), database, "games")
-
-    exported = read_games(spark, database, "games")
-    assert values(exported, "batch_id", "game_id", "source_username", "duration_minutes") == [
-        (1, "7", "ann", 3),
-        (1, "7 ", None, 3),
-        (9, "7", "ann", Decimal("1.01")),
-    ]
-    assert tuple(odd.values()) in values(exported, *odd)
-
-
-def test_export_survives_a_task_that_is_repeated_after_its_commit(spark, monkeypatch):
-    insert = relational._insert
-
-    def repeat_a_task(rows, database, table):
-        monkeypatch.setattr(relational, "_insert", insert)
-        insert(rows.where("game_id = '1'"), database, table)
-        insert(rows, database, table)
-
-    monkeypatch.setattr(relational, "_insert", repeat_a_task)
-    database = Database.embedded(spark)
-    export_games(frame(spark, STAGED, [staged(1, "1"), staged(1, "2")]), database, "games")
-    assert values(read_games(spark, database, "games"), "game_id") == ["1", "2"]
-
-
-def test_a_server_database_gets_silvers_exact_limits():
-    definition = table_definition(Database("jdbc:postgresql://db.example.test/games"), "games")
-    for part in ("game_id VARCHAR(64) NOT NULL", "pgn TEXT", "DECIMAL(10,2)", "PRIMARY KEY (batch_id, game_id)"):
-        assert part in definition

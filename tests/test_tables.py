@@ -77,6 +77,16 @@ def test_a_reader_keeps_its_rows_while_the_table_changes(table, rows):
     assert values(reader, "amount") == [1]
 
 
+def test_the_table_is_whole_without_its_obsolete_folders(table, rows):
+    table.replace(rows(("a", "x", 1), ("b", "y", 2)))
+    table.upsert(rows(("a", "x", 10)))
+    assert table.obsolete_folders(kept_versions=2) == []
+
+    (outdated,) = table.obsolete_folders(kept_versions=1)
+    assert values(table.spark.read.parquet(outdated)) == [("a", "x", 1)]
+    assert not any(outdated in path for path in table.read().inputFiles())
+
+
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "pointer")
     files.create_text(spark, path, "première")
