@@ -54,6 +54,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options.command(spark or build_session(), options)
 
 
+def _create(spark: SparkSession, options: Options) -> None:
+    """Set up a large warehouse, whose months are split by player. A small one needs no setting up."""
+    Warehouse.create(spark, options.warehouse, options.player_buckets)
+
+
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Start a warehouse from existing bronze and silver tables."""
     warehouse, run = _open(spark, options)
@@ -202,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
+    add(_create, warehouse).add_argument("--player-buckets", type=int, required=True, help="parts per month")
     add(_adopt, warehouse, data, clock, run)
 
     fetch = add(_fetch, warehouse, clock, run)

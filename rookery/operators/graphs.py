@@ -9,6 +9,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.operators.cascades import follow_cascade, is_short_cut_due
 from rookery.operators.links import Links
 from rookery.sources.scratch import discard, materialize, materialize_measured
 
@@ -81,15 +82,23 @@ def shortest_paths(links: Links, starts: DataFrame) -> DataFrame:
     ``via`` is the node before it on a shortest path, the smallest if there are several.
     """
     reached = materialize(starts.withColumns({"distance": F.lit(0), "via": F.lit(None).cast("string")}), "paths")
-    for distance in itertools.count():
-        frontier = reached.where(F.col("distance") == distance).select("node")
-        offers = links.send(frontier).select("node", F.lit(distance + 1), "source")
+    for distance in itertools.count(1):
+        frontier = reached.where(F.col("distance") == distance - 1).select("node")
+        offers = links.send(frontier).select("node", F.lit(distance), "source")
         best = reached.union(offers).groupBy("node").agg(F.min(F.struct("distance", "via")).alias("best"))
         previous = reached
         reached, measured = materialize_measured(best.select("node", "best.*"), "paths", farthest=F.max("distance"))
         discard(previous)
-        if measured["farthest"] != distance + 1:
+        if measured["farthest"] != distance:
             return reached
+        if is_short_cut_due(distance) and (rest := _remaining_paths(links, reached)) is not None:
+            return reached.union(rest.withColumn("step", F.col("step") + distance))
+
+
+def _remaining_paths(links: Links, reached: DataFrame) -> DataFrame | None:
+    onward = links.edges.join(reached.select(F.col("node").alias("target")), "target", "left_anti")
+    started = onward.join(reached.select(F.col("node").alias("source"), "distance"), "source", "left")
+    return follow_cascade(started.withColumns({"is_start": F.isnotnull("distance"), "needed": F.lit(1)}))
 
 
 def core_degrees(links: Links, k: int) -> DataFrame:
@@ -98,21 +107,34 @@ def core_degrees(links: Links, k: int) -> DataFrame:
     The k-core is what remains when nodes with fewer than ``k`` neighbours are peeled off for as long as
     there are any. Only the nodes peeled in a pass send anything.
     """
-    is_short = F.col("core_degree") < k
-    is_due = is_short & ~F.col("peeled")
-    degrees = links.edges.groupBy(F.col("source").alias("node")).agg(
-        F.count("*").alias("degree"), F.count("*").alias("core_degree"), F.lit(False).alias("peeled")
-    )
-    nodes, measured = materialize_measured(degrees, "core", due=F.count_if(is_due))
-    while measured["due"]:
-        losses = links.send(nodes.where(is_due).select("node")).groupBy("node").count()
+    degrees = links.edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
+    start = degrees.withColumns({"core_degree": F.col("degree"), "is_due": F.col("degree") < k, "peeled": F.lit(False)})
+    nodes, measured = materialize_measured(start, "core", due=F.count_if("is_due"))
+    for passes in itertools.count(1):
+        if not measured["due"]:
+            return nodes.select("node", "degree", "core_degree")
+        previous = nodes
+        if is_short_cut_due(passes):
+            nodes = _with_doomed_due(links, nodes, k)
+        losses = links.send(nodes.where("is_due").select("node")).groupBy("node").count()
+        left, peeled = F.col("core_degree") - F.zeroifnull("count"), F.col("peeled") | F.col("is_due")
         updated = nodes.join(losses, "node", "left").withColumns(
-            {"core_degree": F.col("core_degree") - F.zeroifnull("count"), "peeled": is_short}
+            {"core_degree": left, "is_due": (left < k) & ~peeled, "peeled": peeled}
         )
-        previous = nodes
-        nodes, measured = materialize_measured(updated.drop("count"), "core", due=F.count_if(is_due))
+        nodes, measured = materialize_measured(updated.drop("count"), "core", due=F.count_if("is_due"))
         discard(previous)
-    return nodes.drop("peeled")
+
+
+def _with_doomed_due(links: Links, nodes: DataFrame, k: int) -> DataFrame:
+    """Make every node due that peeling will reach by way of weakly held nodes alone."""
+    weak = nodes.where(~F.col("peeled") & (F.col("core_degree") <= 4 * k))
+    thresholds = weak.where(~F.col("is_due")).select("node", (F.col("core_degree") - k + 1).alias("needed"))
+    edges = links.send(weak.select("node", F.col("is_due").alias("is_start"))).join(thresholds, "node")
+    doomed = follow_cascade(edges.withColumnRenamed("node", "target"))
+    if doomed is None:
+        return nodes
+    marked = nodes.join(doomed, "node", "left").withColumn("is_due", F.col("is_due") | F.isnotnull("step"))
+    return marked.select(*nodes.columns)
 
 
 def triangles(edges: DataFrame) -> DataFrame:

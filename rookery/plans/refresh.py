@@ -71,19 +71,25 @@ def fetch_player_month(
     warehouse: Warehouse, run: Run, service: GameService, username: str, year: str, month: str
 ) -> DataFrame:
     """Like ``refresh_player_month``, but first log the request and download its archive."""
-    request = _single_request(run, warehouse.requests.next_id("request_id"), username, year, month)
-    if not run.is_finished("download"):
-        warehouse.requests.append(request)
-    return refresh_player_month(warehouse, run, download_once(warehouse, run, request, service), username, year, month)
+    if not run.is_finished("request"):
+        request = _single_request(run, warehouse.requests.next_id("request_id"), username, year, month)
+        run.keep("request", warehouse.requests.append(request))
+        run.finish("request")
+    responses = download_once(warehouse, run, run.record("request"), service)
+    return refresh_player_month(warehouse, run, responses, username, year, month)
 
 
 def download_once(warehouse: Warehouse, run: Run, requests: DataFrame, service: GameService) -> DataFrame:
-    """The answers to ``requests``, which are downloaded unless an earlier start of this run did so."""
-    if not run.is_finished("download"):
-        run.keep("downloads", download_archives(requests, service, warehouse.responses).select("fetch_id"))
-        run.finish("download")
-    first, last = run.record("downloads").agg(F.min("fetch_id"), F.max("fetch_id")).first()
-    return warehouse.responses.read().where(F.col("fetch_id").between(first, last))
+    """The answers to ``requests``. What an earlier start of this run has downloaded is not fetched again."""
+    responses = warehouse.responses
+    first_id = run.remember("first_fetch_id", lambda: responses.next_id("fetch_id"))
+
+    def download() -> int:
+        download_archives(requests, service, responses, first_id)
+        return responses.next_id("fetch_id") - 1
+
+    last_id = run.remember("last_fetch_id", download)
+    return responses.read().where(F.col("fetch_id").between(first_id, last_id))
 
 
 def adopt_layers(warehouse: Warehouse, run: Run, documents: DataFrame, games: DataFrame) -> None:

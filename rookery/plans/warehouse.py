@@ -1,8 +1,10 @@
 """Where the layers and the records of each run are kept."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,19 @@ from rookery.sources.tables import Table
 
 STAGING = struct(CLEAN, doc_id=LONG)
 
+_BUCKETS_FILE = "player_buckets"
 
-def month_part(period: Column) -> Column:
-    """The table part of a period: itself if it is a month of this century, else ``other``.
 
-    Periods come from unchecked parameters; this keeps the parts to 1,201 safe names at most.
+def archive_part(player_buckets: int) -> Column:
+    """The table part of a game: the month of its archive and, if there are several, its player's bucket.
+
+    Periods come from unchecked parameters. Those that are no month of this century share ``other``,
+    which keeps the parts to 1,201 safe names per bucket.
     """
-    return F.when(period.rlike(r"\A20\d\d-(0[1-9]|1[0-2])\z"), period).otherwise("other")
+    period = F.col("source_period")
+    month = F.when(period.rlike(r"\A20\d\d-(0[1-9]|1[0-2])\z"), period).otherwise("other")
+    bucket = F.pmod(F.xxhash64("source_username"), F.lit(player_buckets))
+    return month if player_buckets == 1 else F.concat_ws(".", month, bucket)
 
 
 @dataclass(frozen=True)
@@ -40,6 +48,13 @@ class Run:
         """A record that this run has kept."""
         return Table(self.spark, f"{self.folder}/{name}").read()
 
+    def remember(self, name: str, compute: Callable[[], int]) -> int:
+        """A number that is computed by the first start of this run, and stays the same for later ones."""
+        path = f"{self.folder}/{name}"
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, str(compute()))
+        return int(files.read_text(self.spark, path))
+
     def is_finished(self, stage: str) -> bool:
         """Whether the stage has been completed, by this process or an earlier one."""
         return files.exists(self.spark, f"{self.folder}/finished/{stage}")
@@ -52,8 +67,8 @@ class Run:
 class Warehouse:
     """The layers under one root folder.
 
-    Game tables are split by the month of their archive, so a refresh rewrites only the months in
-    which it corrects games, and sorted by player, so a report on one player skips most files.
+    Game tables are split by ``archive_part``, so a refresh rewrites only the parts in which it corrects
+    games, and each file is sorted by player, so a report on one player skips most of it.
     ``raw_games`` and ``silver_games`` give existing data to start from; the first write takes it over.
     """
 
@@ -69,7 +84,9 @@ class Warehouse:
         self.root = root
         self.requests = Table(spark, f"{root}/archive_requests", REQUESTS)
         self.responses = Table(spark, f"{root}/archive_responses", RESPONSES)
-        layout = {"part": month_part(F.col("source_period")), "sort_by": ["source_username"]}
+        buckets_file = f"{root}/{_BUCKETS_FILE}"
+        buckets = int(files.read_text(spark, buckets_file)) if files.exists(spark, buckets_file) else 1
+        layout = {"part": archive_part(buckets), "has_many_parts": buckets > 1, "sort_by": ["source_username"]}
         self.bronze = Table(spark, f"{root}/raw_games", BRONZE, ["url"], initial=raw_games, **layout)
         self.staging = Table(spark, f"{root}/staging", STAGING, PLAYER_MONTH, is_key_unique=False, **layout)
         self.silver = Table(spark, f"{root}/silver_games", SILVER, ["game_id"], initial=silver_games, **layout)
@@ -77,7 +94,20 @@ class Warehouse:
         self.player_totals = Table(spark, f"{root}/player_totals", key=["username"])
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, **existing: DataFrame) -> "Warehouse":
+    def create(cls, spark: SparkSession, root: str, player_buckets: int) -> Self:
+        """A new warehouse that splits each month further by player. The number of buckets cannot change later.
+
+        Without this, a warehouse has one bucket. Choose enough for a part to hold a few gigabytes.
+        """
+        if player_buckets < 1:
+            raise ValueError("there must be at least one bucket")
+        if files.list_names(spark, root):
+            raise FileExistsError(f"{root} is not empty")
+        files.create_text(spark, f"{root}/{_BUCKETS_FILE}", str(player_buckets))
+        return cls(spark, root)
+
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, **existing: DataFrame) -> Self:
         """A new warehouse in the shared checkpoint folder, for running a job without touching its input."""
         return cls(spark, scratch_folder(spark, "warehouse"), **existing)
 

@@ -2,6 +2,7 @@
 
 import http.client
 import itertools
+import math
 import time
 import urllib.error
 import urllib.request
@@ -18,9 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rookery import __version__
 from rookery.operators.archives import judge_responses
+from rookery.operators.keyed import unmatched_by_key
 from rookery.operators.requests import normalize_requests
 from rookery.schemas import RESPONSES
-from rookery.sources.scratch import materialize_measured
+from rookery.sources.scratch import discard, materialize_measured
 from rookery.sources.tables import Table
 
 Answer = tuple[int | None, str | None]
@@ -48,12 +50,15 @@ class GameService:
 
     Attributes:
         concurrency: the most requests that are open at a time, over the whole cluster.
+        archives_per_task: answers are saved after about this many per task, which is the most that is
+            downloaded again if an executor is lost.
         retry_wait_seconds: the pause before the archives that failed are tried again.
         get: makes one request; replace it to add authentication or a proxy.
     """
 
     base_url: str
     concurrency: int = 8
+    archives_per_task: int = 2000
     timeout_seconds: float = 30
     retries: int = 2
     retry_wait_seconds: float = 300
@@ -65,24 +70,46 @@ class GameService:
         return self.get(f"{self.base_url.rstrip('/')}/player/{username}/games/{year}/{month}", self.timeout_seconds)
 
 
-def download_archives(requests: DataFrame, service: GameService, responses: Table) -> DataFrame:
+def download_archives(
+    requests: DataFrame, service: GameService, responses: Table, first_id: int | None = None
+) -> DataFrame:
     """Fetch every requested archive, add each answer, good or not, to ``responses``, and return the answers.
 
     An archive that was requested many times is fetched once, for its highest request id. Each pass
-    is saved before its failures are tried again, so no task sleeps and no answer is lost to a later stop.
+    is saved before its failures are tried again, so no task sleeps. To continue a download that was
+    stopped, give the ``fetch_id`` with which it began: archives with a good answer since then are skipped.
     """
+
+    def answers_from(fetch_id: int) -> DataFrame:
+        return responses.read().where(F.col("fetch_id") >= fetch_id)
+
     valid = normalize_requests(requests).where("valid")
     pending = valid.groupBy(*_ARCHIVE).agg(F.max("request_id").alias("request_id"))
-    first_id = responses.next_id("fetch_id")
-    answers = responses.append(_fetch_once(pending, service, first_id))
-    for _ in range(service.retries):
-        failed = judge_responses(answers).where(F.isnotnull("error")).select("request_id", *_ARCHIVE)
-        pending, measured = materialize_measured(failed, "retries", archives=F.count("*"))
-        if not measured["archives"]:
+    next_id = responses.next_id("fetch_id")
+    first_id = next_id if first_id is None else first_id
+    if first_id < next_id:
+        pending = unmatched_by_key(pending, judge_responses(answers_from(first_id)).where(F.isnull("error")), _ARCHIVE)
+
+    for attempt in range(1 + service.retries):
+        archives, size = materialize_measured(pending, "archives", archives=F.count("*"))
+        if not size["archives"]:
             break
-        time.sleep(service.retry_wait_seconds)
-        answers = responses.append(_fetch_once(pending, service, responses.next_id("fetch_id")))
-    return responses.read().where(F.col("fetch_id") >= first_id)
+        if attempt:
+            time.sleep(service.retry_wait_seconds)
+        pass_id, next_id = next_id, _fetch_in_waves(archives, size["archives"], service, responses, next_id)
+        discard(archives)
+        pending = judge_responses(answers_from(pass_id)).where(F.isnotnull("error")).select("request_id", *_ARCHIVE)
+    return answers_from(first_id)
+
+
+def _fetch_in_waves(archives: DataFrame, count: int, service: GameService, responses: Table, next_id: int) -> int:
+    """Try each of the ``count`` archives once, saving as it goes, and return the next free ``fetch_id``."""
+    waves = math.ceil(count / (service.concurrency * service.archives_per_task))
+    for wave in range(waves):
+        due = archives.where(F.pmod(F.xxhash64(*_ARCHIVE), F.lit(waves)) == wave)
+        (last_id,) = responses.append(_fetch_once(due, service, next_id)).agg(F.max("fetch_id")).first()
+        next_id = next_id if last_id is None else last_id + 1
+    return next_id
 
 
 def _fetch_once(archives: DataFrame, service: GameService, first_id: int) -> DataFrame:

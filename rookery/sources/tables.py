@@ -46,8 +46,9 @@ class Table:
         schema: the declared columns; without it, those of the rows that were last written.
         key: the columns by which ``lookup`` and ``upsert`` match rows.
         is_key_unique: false if a key names a whole group of rows, which are replaced together.
-        part: names each row's part, out of a small fixed set of names that are safe in a path.
+        part: names each row's part, out of a fixed set of names that are safe in a path.
             An upsert rewrites only the parts in which it replaces rows.
+        has_many_parts: rows are brought together by part before a write, or each task would write to every part.
         sort_by: files are sorted by these columns, so that filters on them skip most of a file.
         initial: the rows of the table until its first write, for taking over existing data.
     """
@@ -58,6 +59,7 @@ class Table:
     key: Sequence[str] = ()
     is_key_unique: bool = True
     part: Column | None = None
+    has_many_parts: bool = False
     sort_by: Sequence[str] = ()
     initial: DataFrame | None = None
 
@@ -99,7 +101,7 @@ class Table:
 
         A scan of the keys alone finds the parts that hold any, and only those are read in full.
         """
-        found = matched_by_key(self.read(), wanted, self.key)
+        found = self._matches(wanted)
         if len(self.snapshot().folders) <= 1:
             return found
         return matched_by_key(self.read(self.parts_of(found)), wanted, self.key)
@@ -145,7 +147,7 @@ class Table:
             return keys if self.is_key_unique else keys.distinct()
 
         part = (F.lit(_ONLY_PART) if self.part is None else self.part).alias(_PART)
-        matches = keys_of(matched_by_key(self.read(), keys_of(incoming), self.key), part)
+        matches = keys_of(self._matches(keys_of(incoming)), part)
         replaced, found = materialize_measured(matches, "replaced", parts=F.collect_set(_PART))
         untouched = {
             name: folders
@@ -157,6 +159,15 @@ class Table:
         discard(replaced)
         return untouched | rewritten
 
+    def _matches(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows with a wanted key. Game ids grow with time, so their range rules out most older files."""
+        stored = self.read()
+        if len(self.snapshot().folders) > 1:
+            key = F.col(self.key[0])
+            low, high = wanted.agg(F.min(key), F.max(key)).first()
+            stored = stored.where(key.between(low, high) | key.isNull())
+        return matched_by_key(stored, wanted, self.key)
+
     def _last_snapshots(self, count: int) -> list[Snapshot]:
         folder = f"{self.path}/versions"
         pointers = [name for name in files.list_names(self.spark, folder) if not name.startswith(".")]
@@ -176,6 +187,9 @@ class Table:
         split = [] if self.part is None else [_PART]
         if split:
             rows = rows.withColumn(_PART, self.part)
+        if self.has_many_parts:
+            # Unlike repartitioning, rebalancing splits a crowded part over several tasks.
+            rows = rows.hint("rebalance", _PART)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*split, *self.sort_by)
         rows.write.partitionBy(*split).parquet(f"{self.path}/{name}")

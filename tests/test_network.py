@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rookery.network.groups import established_players, player_communities, player_pools
 from rookery.network.strength import fitted_strengths, monthly_elo_replay
 from rookery.network.wins import win_chain_distance, win_graph_rank
+from rookery.operators import cascades
 from rookery.operators.links import Links
 from rookery.schemas import SILVER
 from rookery.sources import inputs
@@ -22,12 +23,13 @@ SCORES = {"win": 1.0, "draw": 0.5, "loss": 0.0}
 
 @pytest.fixture(scope="module")
 def rows():
-    """A hub, a crowd, a chain of wins, a closed circle, a pair that hands over wins, and games that do not count."""
+    """A hub, a crowd, a chain of wins, a band, a circle, a pair that hands over wins, and games that do not count."""
     chance = random.Random(5)
     crowd = [f"p{number}" for number in range(40)]
     pairings = [("Hub", name, chance.choice(list(SCORES))) for name in crowd * 3]
     pairings += [(*chance.sample(crowd, 2), chance.choice([*SCORES, None])) for _ in range(140)]
     pairings += [(winner, loser, "win") for loser, winner in itertools.pairwise(["Hub", *"abcdef"])]
+    pairings += [(f"band{number}", f"band{number + ahead}", "draw") for number in range(8) for ahead in (1, 2, 3)]
     pairings += [("x", "y", "win"), ("y", "z", "win"), ("z", "x", "win"), ("x", "p1", "win")]
     pairings += [("Farmer", "", "win")] * 60 + [("Hub", "Hub", "win"), ("unknown", "p1", "win"), ("q", "None", "loss")]
     times = [None, datetime(1969, 12, 31), datetime(2023, 1, 31, 23, 59), datetime(2023, 2, 1), datetime(2023, 5, 5)]
@@ -39,6 +41,14 @@ def games(spark, rows):
     return frame(spark, SILVER, rows)
 
 
+@pytest.fixture(params=["not due", "taken", "too large"])
+def short_cut(request, monkeypatch):
+    if request.param != "not due":
+        monkeypatch.setattr(cascades, "PASSES_BETWEEN_SHORT_CUTS", 2)
+    if request.param == "too large":
+        monkeypatch.setattr(cascades, "MAX_TAIL_EDGES", 0)
+
+
 def sides(rows):
     """(player, opponent, score, game) for both sides of the games between real, different names."""
     for row in rows:
@@ -80,6 +90,7 @@ def test_standings_solve_their_equation(games, rows):
 
 
 @pytest.mark.parametrize("target", ["Hub", "nobody"])
+@pytest.mark.usefixtures("short_cut")
 def test_win_chains_are_shortest(games, rows, target):
     wins = [(player, opponent) for player, opponent, score, _ in sides(rows) if score == 1]
     chains = {target: (0, None)}
@@ -119,6 +130,7 @@ def test_elo_replay_equals_a_month_by_month_calculation(games, rows):
     assert_same_rows(values(monthly_elo_replay(games)), expected)
 
 
+@pytest.mark.usefixtures("short_cut")
 def test_the_core_is_what_peeling_leaves(games, rows):
     met = defaultdict(set)
     for player, opponent, *_ in sides(rows):
@@ -138,6 +150,14 @@ def test_a_long_chain_is_one_pool(spark):
     assert values(members) == [("a", 2, 1, 2), ("n000", 301, 300, 301)]
 
 
+def test_a_band_of_thousands_is_searched_and_peeled_to_its_end(spark):
+    band = [game(f"n{number + ahead:04d}", f"n{number:04d}") for number in range(3000) for ahead in (1, 2, 3)]
+    games = frame(spark, SILVER, band)
+    chains = by(win_chain_distance(games, "n0000"), "username")
+    assert all(chains[f"n{number:04d}"][1:] == (-(-number // 3), f"n{number - 3:04d}") for number in range(3, 3003))
+    assert set(values(established_players(games), "core_opponents", "in_core")) == {(0, False)}
+
+
 def test_clubs_that_are_linked_by_single_games_are_told_apart(spark):
     clubs = [[f"{club}{member}" for member in range(6)] for club in "abcd"]
     inside = [game(*pair) for club in clubs for pair in itertools.combinations(club, 2)]

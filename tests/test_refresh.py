@@ -95,3 +95,20 @@ def test_gold_is_refreshed_even_if_nothing_was_loaded(spark, warehouse, run, res
     summary = refresh_player_month(warehouse, run, responses, "idle", month="1")
     assert values(summary) == [("idle", "2024-01", "success", 0, 0, 0, "error", 0)]
     assert values(warehouse.gold.read(), "username") == ["Ann", "Bob"]
+
+
+def test_with_player_buckets_a_refetch_rewrites_only_the_owners_parts(spark, tmp_path):
+    names = [f"player{number}" for number in range(12)]
+    first = frame(spark, RESPONSES, [response(document(number), username=name) for number, name in enumerate(names)])
+    created = Warehouse.create(spark, str(tmp_path / "large"), player_buckets=64)
+    refresh_layers(created, created.run(RUN_TIME), frame(spark, REQUESTS, map(request, names)), first)
+
+    warehouse = Warehouse(spark, created.root)
+    before = {table: set(table.read().inputFiles()) for table in (warehouse.bronze, warehouse.silver)}
+    refetch = frame(spark, RESPONSES, [response(document(0), document(1), day=3, username="player0")])
+    refresh_player_month(warehouse, warehouse.run(RUN_TIME), refetch, "player0")
+    for table, earlier_files in before.items():
+        assert len(earlier_files) > 8 and len(earlier_files - set(table.read().inputFiles())) == 2
+        assert values(table.read(), "source_username") == sorted(["player0", "player0", *names[2:]])
+    with pytest.raises(FileExistsError):
+        Warehouse.create(spark, warehouse.root, player_buckets=2)

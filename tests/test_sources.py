@@ -10,9 +10,11 @@ from urllib.response import addinfourl
 import pytest
 
 from rookery.audits.fetches import request_outcomes
+from rookery.plans.refresh import download_once
 from rookery.schemas import REQUESTS, RESPONSES
 from rookery.sources.archive_files import inspect_archives, read_archive_files, write_archive_files
 from rookery.sources.service import GameService, download_archives, http_get
+from rookery.sources.tables import Table
 from tests.support import frame, request, response, values
 
 
@@ -46,6 +48,27 @@ def test_downloads_retry_twice_and_save_every_answer(spark, warehouse, tmp_path)
     assert len(set(values(warehouse.responses.read(), "fetch_id"))) == 8
 
 
+def test_a_stopped_download_continues_with_the_archives_that_are_left(spark, warehouse, run, monkeypatch):
+    names = [f"player{number}" for number in range(12)]
+    requests = frame(spark, REQUESTS, map(request, names))
+    service = GameService("https://example.test", concurrency=2, archives_per_task=2, get=lambda *_: (200, "{}"))
+    append = Table.append
+
+    def stop_after_one_wave(table, rows):
+        append(table, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "append", stop_after_one_wave)
+        download_once(warehouse, run, requests, service)
+    assert 0 < warehouse.responses.read().count() < len(names)
+
+    for _ in range(2):
+        answers = download_once(warehouse, run, requests, service)
+        assert values(answers, "username") == values(warehouse.responses.read(), "username") == sorted(names)
+    assert len(set(values(answers, "fetch_id"))) == len(names)
+
+
 @pytest.mark.parametrize(
     ("reply", "answer"),
     [
