@@ -26,7 +26,7 @@ def vanished_games(responses: DataFrame) -> DataFrame:
     fetch = F.struct(F.col("extraction_timestamp").alias("time"), "fetch_id")
     # A response without games leaves a row with a null url, so it too can be an archive's latest.
     listings = materialize(
-        decode_responses(responses)
+        decode_responses(responses, with_payloads=False)
         .where(F.isnull("error"))
         .groupBy(*PLAYER_MONTH, "url")
         .agg(F.min("extraction_timestamp").alias("first_seen"), F.max(fetch).alias("listed")),

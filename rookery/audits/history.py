@@ -41,7 +41,8 @@ def refetch_changes(documents: DataFrame, responses: DataFrame) -> DataFrame:
         .select("url", "version", is_refetch.alias("is_refetch"), F.explode("fields").alias("field", "value"))
         .withColumn("text", F.to_json("value"))
         .withColumn("text", comparable_text(F.col("text")))
-        .select("url", "field", "version", "is_refetch", content.alias("content")),
+        .select("url", "field", "version", "is_refetch", content.alias("content"))
+        .withColumn("copy", F.monotonically_increasing_id()),
         "values",
     )
     discard(games, refetched)
@@ -49,7 +50,7 @@ def refetch_changes(documents: DataFrame, responses: DataFrame) -> DataFrame:
     # The copies of a repeated response follow each other with equal values, so only the first can differ.
     earlier = F.col("earlier.content")
     return (
-        OrderedRows.of(values, ["url", "field"], ["version"])
+        OrderedRows.of(values, ["url", "field"], ["version", "copy"])
         .with_preceding(maxima={"earlier": F.struct("version", "content")})
         .rows.where(F.col("is_refetch") & ~F.col("content").eqNullSafe(earlier))
         .select(
@@ -101,9 +102,9 @@ def query_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return refetch_changes(inputs.raw_games(spark, data_dir), responses)
 
 
-def query_ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_ownership_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the table of which archive owned each game when, and return it."""
     responses = inputs.spread(inputs.archive_responses(spark, data_dir))
-    history = Table(spark, scratch_folder(spark, "ownership-history"))
+    history = Table(spark, folder or scratch_folder(spark, "ownership-history"))
     history.replace(ownership_history(inputs.raw_games(spark, data_dir), responses))
     return history.read()

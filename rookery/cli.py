@@ -43,6 +43,9 @@ STREAMS = {
     )
 }
 
+# Each query takes those of these options for which its function has a parameter.
+QUERY_OPTIONS = ["player", "run_time", "cutoff", "folder"]
+
 Options = argparse.Namespace
 
 
@@ -144,7 +147,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a query on a data folder or a warehouse."""
     query = all_queries()[options.name]
-    given = {name: value for name in ("player", "run_time") if (value := getattr(options, name)) is not None}
+    given = {name: value for name in QUERY_OPTIONS if (value := getattr(options, name)) is not None}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}")
     _deliver(query(spark, options.data, **given), options)
@@ -249,6 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query, data, clock, output, **layout)
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--player", help="for the queries about one player")
+    query.add_argument("--cutoff", type=_time, help="for the models: learn from the games before this ISO time")
+    query.add_argument("--folder", help="where to keep the model or table that the query writes")
 
     add(_sql, warehouse, output).add_argument("statement")
     return parser

@@ -115,7 +115,9 @@ def _features() -> Column:
     return array_to_vector(F.array(*(F.log1p(F.zeroifnull(name)) for name in _COUNTS))).alias("features")
 
 
-def query_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recently active player's chance of playing no game in the 30 held-out days."""
-    games = inputs.silver_games(spark, data_dir)
-    return backtest_churn_model(games, defaults.HOLDOUT_START, scratch_folder(spark, "churn-model"))
+def query_churn_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = defaults.HOLDOUT_START, folder: str | None = None
+) -> DataFrame:
+    """Each recently active player's chance of playing no game in the 30 days from the cutoff."""
+    folder = folder or scratch_folder(spark, "churn-model")
+    return backtest_churn_model(inputs.silver_games(spark, data_dir), cutoff, folder)

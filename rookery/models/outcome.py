@@ -88,7 +88,9 @@ def _features() -> Column:
     return array_to_vector(F.array(gap / RATING_SCALE, F.abs(gap) / RATING_SCALE, expected_score(gap), *classes))
 
 
-def query_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome probabilities for the held-out games, from a model of the earlier ones."""
-    games = inputs.silver_games(spark, data_dir)
-    return backtest_outcome_model(games, defaults.HOLDOUT_START, scratch_folder(spark, "outcome-model"))
+def query_outcome_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = defaults.HOLDOUT_START, folder: str | None = None
+) -> DataFrame:
+    """Outcome probabilities for the games from the cutoff on, from a model of the earlier ones."""
+    folder = folder or scratch_folder(spark, "outcome-model")
+    return backtest_outcome_model(inputs.silver_games(spark, data_dir), cutoff, folder)

@@ -123,7 +123,9 @@ def _indicators(rank_lists: Sequence[np.ndarray], openings: int) -> np.ndarray:
     return matrix
 
 
-def query_opening_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_opening_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: datetime = defaults.HOLDOUT_START, folder: str | None = None
+) -> DataFrame:
     """Five openings for each player to try next."""
-    games = inputs.silver_games(spark, data_dir)
-    return recommend_openings(games, defaults.HOLDOUT_START, scratch_folder(spark, "recommendations"))
+    folder = folder or scratch_folder(spark, "recommendations")
+    return recommend_openings(inputs.silver_games(spark, data_dir), cutoff, folder)

@@ -54,6 +54,7 @@ def player_segments(games: DataFrame, centres: Table, segments: int = SEGMENTS)
     return segmented
 
 
-def query_player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_player_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every regular player's profile and segment."""
-    return player_segments(inputs.silver_games(spark, data_dir), Table(spark, scratch_folder(spark, "segment-centres")))
+    centres = Table(spark, folder or scratch_folder(spark, "segment-centres"))
+    return player_segments(inputs.silver_games(spark, data_dir), centres)

@@ -49,33 +49,30 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 def one_sided_pairs(games: DataFrame) -> DataFrame:
     """Pairs in which one account keeps losing to the other and plays little else, a sign of rating farming."""
-    records = materialize(
-        player_sides(between_players(games.where(is_finished())), F.col("end_time").cast("date").alias("day"))
-        .groupBy(F.col("username").alias("winner"), F.col("opponent").alias("loser"))
-        .agg(
-            F.count("*").alias("games"),
-            F.count_if(F.col("outcome") == "win").alias("wins"),
-            F.count_distinct("day").alias("days"),
-        ),
-        "records",
-    )
+    usable = between_players(games.where(is_finished()))
+
+    def view(winner: str, loser: str) -> Column:
+        names = F.col(f"player_{winner}").alias("winner"), F.col(f"player_{loser}").alias("loser")
+        return F.struct(*names, "games", F.col(f"{winner}_wins").alias("wins"))
 
-    def totals(role: str, column: str) -> DataFrame:
-        return records.groupBy(F.col("winner").alias(role)).agg(F.sum(column).alias(f"{role}_{column}"))
+    records = materialize(head_to_head(usable), "pairs").select(F.inline(F.array(view("a", "b"), view("b", "a"))))
+    totals = materialize(records.groupBy("winner").sum("games", "wins").toDF("player", "games", "wins"), "totals")
+
+    def with_total(pairs: DataFrame, role: str, column: str) -> DataFrame:
+        return join_on_keys(pairs, totals.select("player", column).toDF(role, f"{role}_{column}"), [role])
 
     played, won = F.col("games"), F.col("wins")
     lopsided = records.where((played >= MIN_PAIR_GAMES) & (won * 100 >= played * MIN_WON_PERCENT))
-    devoted = join_on_keys(lopsided, totals("loser", "games"), ["loser"]).where(
-        played * 100 >= F.col("loser_games") * MIN_LOSER_PERCENT
-    )
-    return join_on_keys(devoted, totals("winner", "wins"), ["winner"]).select(
-        "winner",
-        "loser",
-        "games",
-        "wins",
-        (played / F.col("loser_games")).alias("loser_share"),
-        (won / F.col("winner_wins")).alias("winner_share"),
-        "days",
+    devoted = with_total(lopsided, "loser", "games").where(played * 100 >= F.col("loser_games") * MIN_LOSER_PERCENT)
+    shares = {"loser_share": played / F.col("loser_games"), "winner_share": won / F.col("winner_wins")}
+    flagged = with_total(devoted, "winner", "wins").withColumns(shares).select(*records.columns, *shares)
+
+    # Distinct days are costly to count for all pairs, so the games of the few flagged ones are looked up again.
+    days = player_sides(usable, F.col("end_time").cast("date").alias("day")).select("username", "opponent", "day")
+    return (
+        join_on_keys(days.toDF("winner", "loser", "day"), materialize(flagged, "flagged"), ["winner", "loser"])
+        .groupBy(*flagged.columns)
+        .agg(F.count_distinct("day").alias("days"))
     )
 
 

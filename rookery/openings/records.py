@@ -111,9 +111,9 @@ def query_pgn_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_tags(inputs.silver_games(spark, data_dir))
 
 
-def query_pgn_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_pgn_moves(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the table of all moves of all stored games, and return it."""
-    moves = Table(spark, scratch_folder(spark, "moves"))
+    moves = Table(spark, folder or scratch_folder(spark, "moves"))
     moves.replace(record_moves(inputs.spread(inputs.silver_games(spark, data_dir))))
     return moves.read()
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rookery.functions import pgn
 from rookery.functions.results import is_standard
+from rookery.operators.keyed import matched_by_key
 from rookery.operators.projection import with_computed_once
 from rookery.sources import inputs
+from rookery.sources.scratch import materialize
 
 MIN_REPEATED_PLIES = 20
 RUN_PLIES = 4
@@ -23,10 +25,16 @@ def repeated_move_sequences(games: DataFrame, min_plies: int = MIN_REPEATED_PLIE
 
     Sequences are compared by their SHA-256 digest, so the moves themselves are never shuffled.
     """
-    pairings = (
+    sequences = materialize(
         _with_moves(games)
         .withColumns({"plies": F.size("moves"), "digest": F.unhex(F.sha2(F.array_join("moves", " "), 256))})
         .where(F.col("plies") >= min_plies)
+        .select("digest", "plies", "game_id", "end_time", "white_username", "black_username"),
+        "sequences",
+    )
+    repeated = materialize(sequences.groupBy("digest").count().where(F.col("count") > 1), "repeated")
+    pairings = (
+        matched_by_key(sequences, repeated, ["digest"])
         .groupBy("digest", "plies", "white_username", "black_username")
         .agg(F.count("*").alias("games"), F.min(F.struct(F.isnull("end_time"), "end_time", "game_id")).alias("first"))
     )
@@ -40,7 +48,6 @@ def repeated_move_sequences(games: DataFrame, min_plies: int = MIN_REPEATED_PLIE
             F.count_if(is_white).alias("pairings"),
             F.count_distinct("username").alias("players"),
         )
-        .where(F.col("games") > 1)
         .select("first_game_id", "plies", "games", "pairings", "players")
     )
 

@@ -68,12 +68,14 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, with_payloads: bool = True) -> DataFrame:
     """One row per game, and one row with a null ``position`` per response without games.
 
-    ``payload`` is the game's whole document. Only a failed response keeps its ``body``.
+    ``payload`` is the game's whole document, which takes a second parse; it is null unless ``with_payloads``.
+    Only a failed response keeps its ``body``.
     """
-    texts = F.when(F.size("games") > 0, F.from_json("body", "games array<string>")["games"])
+    parsed = F.from_json("body", "games array<string>")["games"]
+    texts = F.when(F.lit(with_payloads) & (F.size("games") > 0), parsed).otherwise(F.array())
     url = F.col("game.games.url").try_cast("string")
     return (
         judge_responses(responses)
@@ -116,7 +118,7 @@ def failed_responses(decoded: DataFrame) -> DataFrame:
 
 def game_sightings(responses: DataFrame) -> DataFrame:
     """One row per game of each good response, with lineage and id; repeated responses count once."""
-    return fetched_games(decode_responses(responses)).drop("payload").distinct()
+    return fetched_games(decode_responses(responses, with_payloads=False)).drop("payload").distinct()
 
 
 def _is_absent_or_string(value: Column) -> Column:

@@ -26,6 +26,7 @@ _BLOCK = "block"
 class OrderedRows:
     """``rows`` in ``order`` within each of their ``keys``. Null is a key like any other.
 
+    Rows that tie in ``order`` stay in one block, so it should tell nearly all rows of a key apart.
     If it ``has_blocks``, the rows of the crowded keys carry the number of their ``block``, and all others null.
     """
 

@@ -11,6 +11,11 @@ from rookery.sources import inputs
 SIDE_ORDER = ["end_time", "game_id", "is_black"]
 
 
+def side_colour() -> Column:
+    """The ``colour`` of a side, ``white`` or ``black``."""
+    return F.when(F.col("is_black"), "black").otherwise("white").alias("colour")
+
+
 def player_sides(games: DataFrame, *carried: str | Column) -> DataFrame:
     """Unfold each game into a White and a Black row, in one scan.
 
@@ -28,7 +33,7 @@ def player_sides(games: DataFrame, *carried: str | Column) -> DataFrame:
     return games.withColumn("is_black", F.explode(F.lit([False, True]))).select(
         *carried,
         "is_black",
-        own(F.lit("white"), F.lit("black")).alias("colour"),
+        side_colour(),
         own(white_name, black_name).alias("username"),
         own(white_rating, black_rating).alias("rating"),
         own(black_name, white_name).alias("opponent"),

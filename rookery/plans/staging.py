@@ -13,7 +13,7 @@ from rookery.operators.requests import normalize_requests, requested_months
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.schemas import CLEAN, PLAYER_MONTH
 from rookery.sources import inputs
-from rookery.sources.scratch import materialize_measured
+from rookery.sources.scratch import discard, materialize_measured
 from rookery.threads import together
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,8 @@ def restage_requested_months(warehouse: Warehouse, run: Run, requests: DataFrame
 def query_clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and stage every bronze document, and return the staged games."""
     warehouse = Warehouse.in_scratch(spark)
-    stage_games(warehouse, warehouse.run(defaults.RUN_TIME), inputs.spread(inputs.raw_games(spark, data_dir)))
+    documents = inputs.spread(inputs.raw_games(spark, data_dir))
+    discard(stage_games(warehouse, warehouse.run(defaults.RUN_TIME), documents).judged)
     return warehouse.staging.read().select("doc_id", *CLEAN.names)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rookery.functions.results import OUTCOMES, is_dated, is_finished
 from rookery.functions.times import DAY_MICROS, MINUTE_MICROS, SECOND_MICROS, epoch_micros, micros_between
 from rookery.operators.ordered import OrderedRows, with_trailing
-from rookery.operators.sides import SIDE_ORDER, player_sides
+from rookery.operators.sides import SIDE_ORDER, player_sides, side_colour
 from rookery.sources import inputs
 
 FORM_GAMES = 10
@@ -30,9 +30,7 @@ def recent_form(games: DataFrame) -> DataFrame:
         return F.struct(at.alias("at"), F.lit(step == 0).alias("is_game"), F.lit(step).alias("step"))
 
     timeline = F.array(event(ended, 0), event(ended + 1, 1), event(ended + WEEK_MICROS + 1, -1))
-    of_game = {name: F.when(F.col("is_game"), F.col(name)) for name in ("game_id", "is_black", "colour", "score")}
-    events = _finished_sides(games).select("username", *of_game, F.inline(timeline)).withColumns(of_game)
-
+    events = _finished_sides(games).select("username", "game_id", "is_black", "score", F.inline(timeline))
     numbered = (
         OrderedRows.of(events, ["username"], ["at", "is_game", "game_id", "is_black"])
         .with_preceding(sums={"games_before": F.col("is_game").cast("int"), "games_last_week": F.col("step")})
@@ -42,7 +40,7 @@ def recent_form(games: DataFrame) -> DataFrame:
     recent = {"form": F.avg("score"), "previous_at": F.max("at")}
     rest = (F.col("at") - F.col("previous_at")) / SECOND_MICROS
     return with_trailing(numbered, ["username"], "game_number", FORM_GAMES, recent).select(
-        "game_id", "colour", "username", "game_number", "form", rest.alias("rest_seconds"), "games_last_week"
+        "game_id", side_colour(), "username", "game_number", "form", rest.alias("rest_seconds"), "games_last_week"
     )
 
 

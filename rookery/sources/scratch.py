@@ -4,6 +4,8 @@ A written result survives the loss of any executor, cuts the lineage of iterativ
 the planner a true size to choose joins by.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -66,6 +68,8 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rookery-"))
+        own_folder = tempfile.mkdtemp(prefix="rookery-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")

@@ -1,9 +1,11 @@
 """What all streaming jobs share: reading a feed, saving progress, and starting again from it."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from datetime import datetime
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,6 +22,20 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
 
 
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each row once, when it first arrives.
+
+    On a stream, Spark sends all copies of a row to one task. So every task first drops the copies
+    within each of its Arrow batches.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 class StreamJob(ABC):
     """A streaming job of a warehouse. Its progress is saved there, so starting it again continues it.
 

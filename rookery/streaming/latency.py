@@ -9,7 +9,7 @@ from rookery import schemas
 from rookery.functions.times import HOUR_MICROS, SECOND_MICROS, micros_between
 from rookery.operators.archives import FIRST_ERROR_STATUS, NO_GAMES_STATUS
 from rookery.schemas import INT, LONG
-from rookery.streaming.base import StreamJob
+from rookery.streaming.base import StreamJob, distinct_rows
 
 # The attempts of one request are spread over this many join keys, in case a client retries without end.
 # The number is part of the saved state and cannot change while a stream's progress is kept.
@@ -36,12 +36,8 @@ class RequestLatencyStream(StreamJob):
         requests, responses = streams
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(ATTEMPT_SHARDS - 1)))
         asked = requests.select("request_id", "requested_at", every_shard.alias("shard"))
-        attempts = (
-            responses.where(F.isnotnull("request_id"))
-            .select("fetch_id", "request_id", "fetched_at", "http_status")
-            .dropDuplicates(["fetch_id"])
-            .withColumn("shard", F.pmod(F.hash("fetch_id"), F.lit(ATTEMPT_SHARDS)))
-        )
+        saved = responses.where(F.isnotnull("request_id")).select("fetch_id", "request_id", "fetched_at", "http_status")
+        attempts = distinct_rows(saved).withColumn("shard", F.pmod(F.hash("fetch_id"), F.lit(ATTEMPT_SHARDS)))
         status, latency = F.col("http_status"), micros_between(F.col("requested_at"), F.col("fetched_at"))
         answered = status.isNotNull() & ((status == NO_GAMES_STATUS) | (status < FIRST_ERROR_STATUS))
         matches = (

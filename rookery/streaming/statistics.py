@@ -16,7 +16,7 @@ from rookery.operators.sides import SIDE_ORDER, rated_sides
 from rookery.plans.warehouse import Warehouse
 from rookery.schemas import INT, LONG, TEXT, TIME
 from rookery.sources.tables import Table
-from rookery.streaming.base import MergingJob
+from rookery.streaming.base import MergingJob, distinct_rows
 
 
 class PlayerStatsStream(MergingJob):
@@ -68,16 +68,14 @@ class HourlyGamesStream(MergingJob):
         # A stream cannot count distinct values, but it can drop repeats and then count. So each game
         # leaves two marks: one that is the same whenever it is fetched, and one for this very sighting.
         marks = F.array(game["url"].try_cast("string"), F.concat_ws(":", "fetch_id", "position"))
-        is_game_mark = F.col("kind") == 0
-        return (
+        marked = (
             judge_responses(stream)
             .select("fetch_id", F.posexplode_outer("games").alias("position", "game"))
             .where(game["url"].isNotNull() & has_ended)
             .select(hour.alias("hour_start"), time_class.alias("time_class"), F.posexplode(marks).alias("kind", "mark"))
-            .dropDuplicates()
-            .groupBy(*self._CELL)
-            .agg(F.count_if(is_game_mark).alias("games"), F.count_if(~is_game_mark).alias("sightings"))
         )
+        counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(["games", "sightings"]))
+        return distinct_rows(marked).groupBy(*self._CELL).agg(*counts)
 
     def _merge(self, rows: DataFrame, delivery: int) -> None:
         self.counts.upsert(rows)

@@ -51,7 +51,7 @@ def test_cleaning_parses_once_without_shuffle_or_python(plan, spark, small_data)
 def test_response_bodies_are_never_shuffled(plan, spark, small_data):
     text = plan(game_sightings(inputs.archive_responses(spark, small_data)))
     (shuffle,) = steps(text, "Exchange")
-    assert "body" not in shuffle and text.count("parseJson") == 1
+    assert "body" not in shuffle and text.count("parseJson") == 1 and "from_json" not in text
 
 
 def test_the_player_filter_reaches_the_scan(plan, games):

@@ -31,7 +31,9 @@ def deliver(job, *rows_per_feed):
     inboxes = [Path(job.folder) / f"inbox-{number}" for number in range(len(job.feeds))]
     for inbox, schema, rows in zip(inboxes, job.feeds, rows_per_feed):
         write_file(inbox / f"{uuid4().hex}.parquet", schema, rows)
-    job.start(*map(str, inboxes)).awaitTermination()
+    query = job.start(*map(str, inboxes))
+    query.awaitTermination()
+    return query
 
 
 def repeat_last_delivery(job):
@@ -126,3 +128,12 @@ def test_requests_and_responses_match_whichever_comes_first(warehouse):
     deliver(job, [request(request_id=2)], later)
     repeat_last_delivery(job)
     assert values(job.result()) == [(1, 2, 404, True, 1.5), (3, 1, None, False, 3600.0)]
+
+
+def test_copies_are_thinned_out_before_they_meet_in_one_task(warehouse):
+    job = RequestLatencyStream(warehouse)
+    attempt = response(request_id=1, fetched_at=END_TIME)
+    (progress,) = deliver(job, [request(request_id=1)], [attempt] * 30_000).recentProgress
+    (dropping,) = [operator for operator in progress.stateOperators if operator.operatorName == "dedupe"]
+    assert dropping.customMetrics["numDroppedDuplicateRows"] < 10
+    assert values(job.result(), "fetch_id") == [attempt["fetch_id"]]
