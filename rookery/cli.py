@@ -15,14 +15,13 @@ from rookery import defaults
 from rookery.operators.silver import BATCH_ID, PLAYER_MONTH_BATCH
 from rookery.plans.export import batches_table, export_batches, publish_layers
 from rookery.plans.loading import expose_layers, load_silver, log_changes
-from rookery.plans.refresh import adopt_layers, download_once, fetch_player_month, refresh_layers
+from rookery.plans.refresh import adopt_layers, download_once, fetch_player_month, import_archives, refresh_layers
 from rookery.plans.staging import restage_requested_months
 from rookery.plans.statistics import load_incrementally, refresh_gold
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.queries import all_queries
 from rookery.session import build_session
 from rookery.sources import inputs
-from rookery.sources.archive_files import as_responses, read_archive_files
 from rookery.sources.relational import Database
 from rookery.sources.service import GameService
 from rookery.sources.staged_files import read_staged_files
@@ -93,8 +92,7 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 def _import(spark: SparkSession, options: Options) -> None:
     """Refresh all layers from a folder tree of saved archives."""
     warehouse, run = _open(spark, options)
-    responses = as_responses(read_archive_files(spark, options.folder))
-    refresh_layers(warehouse, run, requests=responses, responses=responses)
+    import_archives(warehouse, run, options.folder)
     _show_totals(run)
 
 

@@ -1,23 +1,37 @@
-"""Tags, moves and clocks of a game record in Portable Game Notation."""
+"""Tags, moves and clocks of a game record in Portable Game Notation.
+
+The patterns never backtrack over more than one token, so they take linear time and constant stack
+on any text, however long its comments are.
+"""
 
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG_LINE = r"(?dm)^\[.*+"
-# A comment runs to its closing brace or the end of the text. Group 1 is the time of a clock comment.
-_COMMENT = r"\{(?:\[%clk (\d+:\d\d:\d\d(?:\.\d+)?)\]\}|[^}]*+\}?)"
+_TAG_LINE = r"\[(?<![^\n]\[)[^\n]*+"
+# A comment runs to its closing brace or the end of the text. A brace on a tag line does not close it.
+_COMMENT = rf"\{{(?:[^}}\n]++|\n(?:{_TAG_LINE})?+)*+\}}?+"
+_ANY_TOKEN = r"[^\s{]++"
+
 # A move in standard algebraic notation.
-_MOVE = r"(?:[KQRBN]?[a-h]?[1-8]?x?[a-h][1-8](?:=[QRBN])?|O-O(?:-O)?)[+#]?"
+_MOVE = r"(?:[KQRBN]?+[a-h]??[1-8]??x?+[a-h][1-8](?:=[QRBN])?+|O-O(?:-O)?+)[+#]?+"
 # A whole token: an optional move number, the move (group 1) and optional annotation marks.
-_MOVE_TOKEN = rf"(?<!\S)(?:\d++\.++\s*+)?({_MOVE})[!?]*+(?!\S)"
-_MOVE_AND_CLOCK = rf"{_MOVE_TOKEN}(?:\s++\{{([^}}]*+)\}})?"
+_MOVE_TOKEN = rf"(?:\d++\.++\s*+)?+({_MOVE})[!?]*+(?![^\s{{])"
+# A clock comment, with its time as group 2.
+_CLOCK = r"\{\[%clk (\d++:\d\d:\d\d(?:\.\d++)?+)\]\}"
+
+# Whatever lies before the next move, that move, and its clock if one follows.
+_PLY = (
+    rf"\s*+(?>(?:{_TAG_LINE}\s*+)++|(?:{_COMMENT}|{_ANY_TOKEN})\s*+)*?"
+    rf"{_MOVE_TOKEN}\s*+(?:{_TAG_LINE}\s*+)*+(?:{_CLOCK})?+"
+)
 
 
 def tag(pgn: Column, name: str) -> Column:
     """The value of the first whole line ``[name "value"]``, unescaped; null without one."""
-    line = rf'(?dm)^\[{re.escape(name)} (".*)"\](?:\r?\n|\z)'
+    start = rf"\[{re.escape(name)} "
+    line = rf'{start}(?<![^\n]{start})("[^\n]*)"\](?:\r?\n|\z)'
     # The opening quote is captured too, which tells an empty value from a missing tag.
     value = F.substr(F.nullif(F.regexp_extract(pgn, line, 1), F.lit("")), F.lit(2))
     return F.regexp_replace(value, r'\\(["\\])', "$1")
@@ -25,7 +39,12 @@ def tag(pgn: Column, name: str) -> Column:
 
 def moves(pgn: Column) -> Column:
     """The moves of both players in order, without numbers, comments or annotation marks."""
-    return F.regexp_extract_all(_move_text(pgn, comments_as=" "), F.lit(_MOVE_TOKEN), 1)
+    return F.regexp_extract_all(pgn, F.lit(rf"\G{_PLY}"), 1)
+
+
+def first_moves(pgn: Column, count: int) -> Column:
+    """The first ``count`` of ``moves``, wherever in the text they are."""
+    return moves(F.regexp_extract(pgn, rf"\A(?>{_PLY}){{0,{count}}}+", 0))
 
 
 def has_clocks(pgn: Column) -> Column:
@@ -38,8 +57,7 @@ def clocks(pgn: Column) -> Column:
 
     Most records have no clocks at all; they are not parsed and give an empty array.
     """
-    found = F.regexp_extract_all(_move_text(pgn, comments_as=" {$1} "), F.lit(_MOVE_AND_CLOCK), 2)
-    return F.when(has_clocks(pgn), found).otherwise(F.array())
+    return F.when(has_clocks(pgn), F.regexp_extract_all(pgn, F.lit(rf"\G{_PLY}"), 2)).otherwise(F.array())
 
 
 def clock_seconds(clock: Column) -> Column:
@@ -48,8 +66,3 @@ def clock_seconds(clock: Column) -> Column:
     minutes = F.substring(F.substring_index(clock, ":", -2), 1, 2).try_cast("int")
     seconds = F.substring_index(clock, ":", -1).try_cast("double")
     return F.when(clock != "", hours * 3600 + minutes * 60 + seconds)
-
-
-def _move_text(pgn: Column, comments_as: str) -> Column:
-    text = F.regexp_replace(pgn, _TAG_LINE, "")
-    return F.when(pgn.contains("{"), F.regexp_replace(text, _COMMENT, comments_as)).otherwise(text)

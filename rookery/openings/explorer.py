@@ -65,7 +65,7 @@ def opening_positions(games: DataFrame, plies: int = POSITION_PLIES, min_games:
 
 
 def _opening_lines(games: DataFrame, plies: int) -> DataFrame:
-    line = F.array_join(F.slice(pgn.moves(F.col("pgn")), 1, plies), " ")
+    line = F.array_join(pgn.first_moves(F.col("pgn"), plies), " ")
     usable = games.where(is_finished() & is_standard())
     return with_computed_once(usable, line=line).where(F.col("line") != "").groupBy("line").agg(*result_counts())
 

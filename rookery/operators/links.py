@@ -28,8 +28,7 @@ class Links:
         self._hubs, hubs = materialize_measured(shard_counts.where("shards > 1"), "hubs", rows=F.count("*"))
         self._keys = ["source", "shard"] if hubs["rows"] else ["source"]
 
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        partitions = max(size["rows"] // PARTITION_EDGES + 1, min(cores, math.ceil(size["rows"] / shard_edges)))
+        partitions = max(math.ceil(size["rows"] / PARTITION_EDGES), edges.sparkSession.sparkContext.defaultParallelism)
         sharded = self._with_shard(self.edges, F.pmod(F.xxhash64("target"), F.col("shards")))
         self._layout = sharded.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
 

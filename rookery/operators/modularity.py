@@ -22,7 +22,7 @@ def find_communities(edges: DataFrame, levels: int = LEVELS, passes: int = PASSE
     nodes, whole = materialize_measured(volumes, "volumes", volume=F.sum("volume"))
     found = []
     for level in range(1, levels + 1):
-        with Links(edges) as links:
+        with Links(_with_loops_and_volumes(edges, nodes)) as links:
             labels = _settle(links, nodes, whole["volume"] or 1, passes)
             found.append(labels.select("node", "label"))
             if level < levels:
@@ -32,6 +32,12 @@ def find_communities(edges: DataFrame, levels: int = LEVELS, passes: int = PASSE
     return compose_labels(found)
 
 
+def _with_loops_and_volumes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Let the edges bring each node all that it needs to decide: its own community and its own volume."""
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
+    return edges.unionByName(loops).join(nodes.withColumnRenamed("node", "target"), "target")
+
+
 def _settle(links: Links, nodes: DataFrame, whole_volume: int, passes: int) -> DataFrame:
     labels, quiet_passes = nodes.withColumn("label", F.col("node")), 0
     for number in range(passes):
@@ -48,24 +54,17 @@ def _settle(links: Links, nodes: DataFrame, whole_volume: int, passes: int) -> D
 
 def _move(links: Links, labels: DataFrame, whole_volume: int, towards_larger: bool) -> DataFrame:
     """Move every node at once, but in one direction only, or two neighbours would keep swapping places."""
-    offer, own, volume = F.col("offer"), F.col("own"), F.col("volume")
-    sized = join_on_keys(labels, labels.groupBy("label").agg(F.sum(volume).alias("size")), ["label"])
-    members = sized.select("node", volume, F.struct("size", "label").alias("own"))
-    offers = members.select("node", own.alias("offer"))
+    sizes = labels.groupBy("label").agg(F.sum("volume").alias("size"))
     pulls = (
-        links.send(offers)
-        .select("node", offer, "weight")
-        .unionByName(offers.withColumn("weight", F.lit(0)))
-        .groupBy("node", offer)
-        .agg(F.sum("weight").alias("weight"))
+        links.send(join_on_keys(labels.select("node", "label"), sizes, ["label"]))
+        .groupBy("node", "volume", "label", "size")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("source") == F.col("node")).alias("is_own"))
     )
-    stays = offer == own
-    others = offer["size"] - F.when(stays, volume).otherwise(0)
-    gain = F.col("weight") - volume / whole_volume * others
-    best = F.max(F.struct(gain, stays.alias("stays"), offer))
-    return (
-        join_on_keys(pulls, members, ["node"])
-        .where(offer >= own if towards_larger else offer <= own)
-        .groupBy("node", volume)
-        .agg(best["offer"]["label"].alias("label"), (~best["stays"]).alias("has_moved"))
+    community = F.struct("size", "label").alias("community")
+    others = F.col("size") - F.when(F.col("is_own"), F.col("volume")).otherwise(0)
+    gain = F.col("weight") - F.col("volume") / whole_volume * others
+    best, own = F.max(F.struct(gain, "is_own", community))["community"], F.max(F.when(F.col("is_own"), community))
+    has_moved = best > own if towards_larger else best < own
+    return pulls.groupBy("node", "volume").agg(
+        F.when(has_moved, best).otherwise(own)["label"].alias("label"), has_moved.alias("has_moved")
     )

@@ -48,13 +48,14 @@ def merge_games(bronze: Table, games: DataFrame, max_versions: int = MAX_GATHERE
         "urls",
         crowded=F.count_if(is_crowded),
     )
-    versions = versions_of(bronze.lookup(urls), games)
+    stored = bronze.lookup(urls)
+    versions = versions_of(stored.rows, games)
     if measured["crowded"]:
         crowded = materialize(urls.where(is_crowded), "crowded-urls")
-        thinned = drop_superseded(versions_of(bronze.lookup(crowded), matched_by_key(games, crowded, ["url"])))
+        thinned = drop_superseded(matched_by_key(versions, crowded, ["url"]))
         versions = unmatched_by_key(versions, crowded, ["url"]).unionByName(thinned)
-    bronze.upsert(merge_versions(versions))
-    discard(urls)
+    bronze.swap(stored, merge_versions(versions))
+    discard(urls, stored.keys)
 
 
 def _ingested_counts(decoded: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from rookery.plans.statistics import refresh_gold
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.schemas import PLAYER_MONTH, REQUESTS
 from rookery.sources import inputs
-from rookery.sources.scratch import discard
+from rookery.sources.archive_files import as_responses, read_archive_files
+from rookery.sources.scratch import discard, materialize
 from rookery.sources.service import GameService, download_archives
 from rookery.threads import together
 
@@ -92,6 +93,13 @@ def download_once(warehouse: Warehouse, run: Run, requests: DataFrame, service:
     return responses.read().where(F.col("fetch_id").between(first_id, last_id))
 
 
+def import_archives(warehouse: Warehouse, run: Run, folder: str) -> None:
+    """Refresh all layers from a folder tree of saved archives, each of which counts as requested."""
+    responses = materialize(as_responses(read_archive_files(warehouse.spark, folder)), "archives")
+    refresh_layers(warehouse, run, requests=responses, responses=responses)
+    discard(responses)
+
+
 def adopt_layers(warehouse: Warehouse, run: Run, documents: DataFrame, games: DataFrame) -> None:
     """Fill a new warehouse with the bronze documents and silver games of another store, and build gold."""
     if warehouse.bronze.snapshot().version or warehouse.silver.snapshot().version:
@@ -111,11 +119,10 @@ def _single_request(run: Run, request_id: int, username: str, year: str, month:
 
 def _ingest_requested(warehouse: Warehouse, run: Run, requests: DataFrame, responses: DataFrame) -> None:
     normalized = normalize_requests(requests)
-    months = requested_months(normalized)
+    months = run.keep("requested", requested_months(normalized))
     together(
         warehouse.spark,
         lambda: ingest_bronze(warehouse, run, matched_by_key(stamp_lineage(responses), months, PLAYER_MONTH)),
-        lambda: run.keep("requested", months),
         lambda: run.keep("invalid_requests", normalized.where(~F.col("valid"))),
     )
 

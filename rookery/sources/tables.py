@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from rookery.operators.keyed import matched_by_key, unmatched_by_key
 from rookery.sources import files
 from rookery.sources.scratch import discard, materialize_measured
+from rookery.threads import together
 
 # A part that has gathered this many folders is rewritten as one by the next upsert.
 MAX_FOLDERS_PER_PART = 16
@@ -38,6 +39,15 @@ class Snapshot:
     mark: int | None = None
 
 
+@dataclass(frozen=True, eq=False)
+class Match:
+    """The ``rows`` that a lookup has found, in which ``parts``, and their ``keys``, which are scratch data."""
+
+    rows: DataFrame
+    parts: set[str]
+    keys: DataFrame
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table at ``path``.
@@ -85,26 +95,30 @@ class Table:
             return self._scan(chosen, self.schema or StructType.fromJson(snapshot.schema))
         if self.initial is not None:
             rows = self._conform(self.initial)
-            return rows if parts is None or self.part is None else rows.where(self.part.isin(list(parts)))
+            return rows if parts is None else rows.where(self._part_name().isin(list(parts)))
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._scan({}, self.schema)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that ``rows`` belong to."""
-        if self.part is None:
-            return {_ONLY_PART}
-        return {part for (part,) in rows.select(self.part).distinct().collect()}
+        return {part for (part,) in rows.select(self._part_name()).distinct().collect()}
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``wanted``.
+    def lookup(self, wanted: DataFrame) -> Match:
+        """Find the stored rows that share a key with ``wanted``.
 
-        A scan of the keys alone finds the parts that hold any, and only those are read in full.
+        The keys are matched on their own first, in all parts, since a row's new version may belong to
+        another part. Most wanted keys are new, so few remain. Written down, they have a size that lets
+        Spark filter the wide stored rows in place instead of shuffling them.
         """
-        found = self._matches(wanted)
-        if len(self.snapshot().folders) <= 1:
-            return found
-        return matched_by_key(self.read(self.parts_of(found)), wanted, self.key)
+
+        def keys_of(rows: DataFrame, *more: Column) -> DataFrame:
+            keys = rows.select(*self.key, *more)
+            return keys if self.is_key_unique else keys.distinct()
+
+        matches = matched_by_key(self._within_range_of(wanted), keys_of(wanted), self.key)
+        keys, found = materialize_measured(keys_of(matches, self._part_name()), "keys", parts=F.collect_set(_PART))
+        return Match(matched_by_key(self.read(found["parts"]), keys, self.key), set(found["parts"]), keys)
 
     def next_id(self, column: str) -> int:
         """A number above every value of an id column."""
@@ -130,43 +144,38 @@ class Table:
         before = self.snapshot()
         rows = self._conform(rows)
         added = self._write(rows)
-        has_rows = before.version or self.initial is not None
-        kept = self._without_keys_of(self._scan(added, rows.schema), before) if has_rows else {}
+        kept = {}
+        if before.version or self.initial is not None:
+            replaced = self.lookup(self._scan(added, rows.schema))
+            kept = self._without(replaced, before)
+            discard(replaced.keys)
         self._publish(before, rows.schema, None, kept, added)
 
-    def _without_keys_of(self, incoming: DataFrame, before: Snapshot) -> Folders:
-        """Folders that hold the stored rows, less those which ``incoming`` replaces.
+    def swap(self, replaced: Match, rows: DataFrame) -> None:
+        """Like ``upsert``, for ``rows`` whose keys have just been looked up."""
+        before = self.snapshot()
+        rows = self._conform(rows)
+        kept, added = together(self.spark, lambda: self._without(replaced, before), lambda: self._write(rows))
+        self._publish(before, rows.schema, None, kept, added)
 
-        Only the keys are matched at first, in all parts, since a row's new version may belong to
-        another part. Most incoming rows are new, so few keys remain. Written down, they have a size
-        that lets Spark filter the wide stored rows in place instead of shuffling them.
-        """
+    def _without(self, replaced: Match, before: Snapshot) -> Folders:
+        """Folders that hold all stored rows but the replaced ones."""
+        if not before.version:
+            return {} if self.initial is None else self._write(unmatched_by_key(self.read(), replaced.keys, self.key))
+        stale = replaced.parts | {part for part, names in before.folders.items() if len(names) >= MAX_FOLDERS_PER_PART}
+        rewritten = self._write(unmatched_by_key(self.read(stale), replaced.keys, self.key)) if stale else {}
+        return {part: names for part, names in before.folders.items() if part not in stale} | rewritten
 
-        def keys_of(rows: DataFrame, *more: Column) -> DataFrame:
-            keys = rows.select(*self.key, *more)
-            return keys if self.is_key_unique else keys.distinct()
+    def _within_range_of(self, wanted: DataFrame) -> DataFrame:
+        """Game ids grow with time, so the range of the wanted keys rules out most files of the older parts."""
+        if len(self.snapshot().folders) <= 1:
+            return self.read()
+        key = F.col(self.key[0])
+        low, high = wanted.agg(F.min(key), F.max(key)).first()
+        return self.read().where(key.between(low, high) | key.isNull())
 
-        part = (F.lit(_ONLY_PART) if self.part is None else self.part).alias(_PART)
-        matches = keys_of(self._matches(keys_of(incoming)), part)
-        replaced, found = materialize_measured(matches, "replaced", parts=F.collect_set(_PART))
-        untouched = {
-            name: folders
-            for name, folders in before.folders.items()
-            if name not in found["parts"] and len(folders) < MAX_FOLDERS_PER_PART
-        }
-        stale = before.folders.keys() - untouched.keys() if before.version else None
-        rewritten = {} if stale == set() else self._write(unmatched_by_key(self.read(stale), replaced, self.key))
-        discard(replaced)
-        return untouched | rewritten
-
-    def _matches(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows with a wanted key. Game ids grow with time, so their range rules out most older files."""
-        stored = self.read()
-        if len(self.snapshot().folders) > 1:
-            key = F.col(self.key[0])
-            low, high = wanted.agg(F.min(key), F.max(key)).first()
-            stored = stored.where(key.between(low, high) | key.isNull())
-        return matched_by_key(stored, wanted, self.key)
+    def _part_name(self) -> Column:
+        return (F.lit(_ONLY_PART) if self.part is None else self.part).alias(_PART)
 
     def _last_snapshots(self, count: int) -> list[Snapshot]:
         folder = f"{self.path}/versions"

@@ -13,13 +13,17 @@ from pyspark.sql.types import StructType
 from rookery.plans.warehouse import Warehouse
 from rookery.sources.scratch import discard, materialize
 
+# A backlog is worked off in deliveries of about this size, and progress is saved after each.
+MAX_DELIVERY_BYTES = 256 * 2**30
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that are delivered anywhere below ``folder``, as a stream.
 
     Spark by default ignores a file that is a week older than the newest; here a late file still counts.
     """
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": MAX_DELIVERY_BYTES}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:

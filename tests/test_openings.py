@@ -7,7 +7,7 @@ from functools import reduce
 import pytest
 
 from rookery.functions.board import Position, play
-from rookery.openings.explorer import opening_positions, query_opening_positions
+from rookery.openings.explorer import opening_positions, opening_tree, query_opening_positions
 from rookery.openings.records import record_moves, record_tags
 from rookery.schemas import SILVER
 from rookery.statements import statement
@@ -77,6 +77,13 @@ def test_moves_and_clocks_are_read_around_comments_and_junk(spark):
     ]
 
 
+def test_moves_are_found_behind_any_amount_of_other_text(spark):
+    record = "e4 " + "junk " * 50_000 + "{" + "d4\n[}\n" * 50_000 + "} e5" + "\n[c4]" * 50_000 + "\nNf3"
+    games = frame(spark, SILVER, [game(pgn=record)])
+    assert values(record_moves(games), "ply", "move") == [(1, "e4"), (2, "e5"), (3, "Nf3")]
+    assert values(opening_tree(games, min_games=1), "line") == ["e4", "e4 e5", "e4 e5 Nf3"]
+
+
 def test_the_first_whole_tag_line_counts(spark):
     record = '[Event "a \\"b\\" \\\\"]\r\n[Event "second"]\n[ECO ""]\n[Date "2024\n[Result "0-1"]'
     tags = record_tags(frame(spark, SILVER, [game(pgn=record)]))

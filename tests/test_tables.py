@@ -44,7 +44,7 @@ def test_upsert_rewrites_only_the_parts_in_which_it_replaces_rows(table, rows):
     assert after["x"] == before["x"]
     assert set(after["y"]) > set(before["y"])
     assert not set(after["z"]) & set(before["z"])
-    assert values(table.lookup(rows(("c", None, None), ("absent", None, None)))) == [("c", "z", 30)]
+    assert values(table.lookup(rows(("c", None, None), ("absent", None, None))).rows) == [("c", "z", 30)]
 
 
 def test_a_part_with_many_folders_is_compacted(table, rows, monkeypatch):
