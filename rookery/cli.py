@@ -127,7 +127,7 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Upsert silver and gold into a relational database."""
-    publish_layers(Warehouse(spark, options.warehouse), _connect(spark, options), options.since)
+    publish_layers(Warehouse(spark, options.warehouse), _connect(spark, options), options.since, options.schema)
 
 
 def _obsolete(spark: SparkSession, options: Options) -> None:
@@ -236,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = add(_publish, warehouse, database)
     publish.add_argument("--since", type=_time, help="only the rows that were updated at this ISO time or later")
+    publish.add_argument("--schema", default=defaults.SQL_SCHEMA)
 
     add(_obsolete, warehouse).add_argument("--kept-versions", type=int, default=2, help="versions to keep readable")
 

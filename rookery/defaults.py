@@ -10,6 +10,9 @@ MONTH = "01"
 # The default player's name as it is displayed inside games.
 DISPLAY_NAME = "Zorvantide"
 
+# The schema in which SQL clients find silver and gold.
+SQL_SCHEMA = "analytics"
+
 # The clock of the ``query_*`` entry points, fixed so that their results can be reproduced.
 RUN_TIME = datetime(2024, 2, 1)
 

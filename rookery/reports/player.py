@@ -102,9 +102,12 @@ def _best_first() -> list[Column]:
 
 
 def query_player_summary(spark: SparkSession, data_dir: str, player: str = defaults.DISPLAY_NAME) -> DataFrame:
-    """One player's statistics, computed from their silver games and formatted for reading."""
-    plays = (F.col("white_username") == player) | (F.col("black_username") == player)
-    return player_summary(player_stats(inputs.silver_games(spark, data_dir).where(plays)), player)
+    """One player's gold statistics, formatted for reading; without a gold table, from their silver games."""
+    gold = inputs.gold_player_stats(spark, data_dir)
+    if gold is None:
+        plays = (F.col("white_username") == player) | (F.col("black_username") == player)
+        gold = player_stats(inputs.silver_games(spark, data_dir).where(plays))
+    return player_summary(gold, player)
 
 
 def query_time_class_report(spark: SparkSession, data_dir: str, player: str = defaults.USERNAME) -> DataFrame:

@@ -6,6 +6,7 @@ A value too long for one name continues in a subfolder, after ``=/=``.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -33,7 +34,8 @@ def write_archive_files(archives: DataFrame, folder: str) -> None:
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(spark, folder)
-    root = quote(files.qualified(spark, folder), safe=":/@")
+    # Arrow knows Hadoop's S3 scheme by another name.
+    root = re.sub(r"\As3a:", "s3:", quote(files.qualified(spark, folder), safe=":/@"))
     name = F.format_string(
         "year-%s/month-%s/player-%s.json", *(_encoded(F.col(column)) for column in ("year", "month", "username"))
     )

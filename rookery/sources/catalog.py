@@ -20,12 +20,13 @@ def create_schema(spark: SparkSession, schema_name: str, location: str) -> None:
 def expose(table: Table, schema_name: str, table_name: str, defaults: Mapping[str, str | int]) -> None:
     """Make a typed catalog table show the current rows of ``table``, creating it if it is absent.
 
-    The catalog table is external, with one partition per data folder, so no row is copied and
+    The catalog table is external, with one ``data_folder`` partition per folder, so no row is copied and
     dropping it deletes nothing. Call this after each write; between its two catalog updates, SQL
     clients miss the rewritten folders for a moment.
     """
     spark, name = table.spark, f"{_identifier(schema_name)}.{_identifier(table_name)}"
     root = files.qualified(spark, table.path)
+    files.make_folder(spark, f"{root}/catalog")
     columns = [
         f"{_identifier(field.name)} {field.dataType.simpleString()}"
         + (f" DEFAULT {_literal(defaults[field.name])}" if field.name in defaults else "")

@@ -1,4 +1,4 @@
-"""The five input tables of a data folder, read with their declared schemas.
+"""The tables of a data folder, read with their declared schemas.
 
 A data folder holds each table either as plain Parquet, ``<name>.parquet``, or as a ``Table`` named
 ``<name>``. A warehouse is therefore a data folder too, and every report can run on it.
@@ -37,6 +37,12 @@ def silver_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, f"{data_dir}/silver_games", schemas.SILVER)
 
 
+def gold_player_stats(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The gold layer, if the folder is a warehouse in which it has been built."""
+    gold = Table(spark, f"{data_dir}/gold_player_stats", schemas.GOLD)
+    return gold.read() if gold.snapshot().version else None
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly parsing.
 
