@@ -26,10 +26,12 @@ def duplicate_games(games: DataFrame) -> DataFrame:
         "digests",
     )
     preference = F.struct(F.isnull("updated_at"), -epoch_micros(F.col("updated_at")), "game_id")
-    groups = (
+    # Few games have copies. Once that is known, the digests need not be shuffled a second time.
+    groups = materialize(
         digests.groupBy("digest")
         .agg(F.count("*").alias("copies"), F.min(preference)["game_id"].alias("kept_game_id"))
-        .where(F.col("copies") > 1)
+        .where(F.col("copies") > 1),
+        "copies",
     )
     keep = F.col("game_id") == F.col("kept_game_id")
     return join_on_keys(digests, groups, ["digest"]).select("game_id", "kept_game_id", "copies", keep.alias("keep"))

@@ -1,7 +1,7 @@
 """Reading the members of a game document, whatever JSON types they come in.
 
 Most documents are regular: all members are there, with their usual types. A typed parse reads those.
-Only the others go through the variant type, which tells every case apart but costs several times as much.
+Only the others go through the variant type, which tells every case apart but costs more.
 """
 
 import operator
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rookery.functions.json_values import is_empty, json_type, let, member, parse_object, parse_typed, string_value
 from rookery.schemas import GAME_DEFAULTS, NULL_TEXT
 
-COLOURS = ["white", "black"]
+_COLOURS = ["white", "black"]
 
 _LABELS = ["pgn", "time_class", "rules"]
 _PLAYER = "struct<username: string, rating: bigint, result: string>"
@@ -55,7 +55,7 @@ def _read_regular(game: Column) -> Column:
 
     It gives null for absent and null members alike, and the JSON text of any value in place of a string.
     """
-    players = [game[colour] for colour in COLOURS]
+    players = [game[colour] for colour in _COLOURS]
     texts = [game[name] for name in _LABELS] + [player[name] for player in players for name in ("username", "result")]
     conditions = [
         *(~text.isin("true", "false") for text in texts),
@@ -69,7 +69,7 @@ def _read_regular(game: Column) -> Column:
 
 def _read_irregular(game: Column, payload: Column) -> Column:
     texts = F.from_json(payload, _TEXTS)
-    start, end, players = game["start_time"], game["end_time"], [game[colour] for colour in COLOURS]
+    start, end, players = game["start_time"], game["end_time"], [game[colour] for colour in _COLOURS]
     faults = {
         "missing_end_time": is_empty(end),
         "bad_player": operator.or_(*((json_type(player) != "object") & ~is_empty(player) for player in players)),
@@ -81,7 +81,7 @@ def _read_irregular(game: Column, payload: Column) -> Column:
         string_value(game["time_control"]).alias("time_control"),
         _number(start, "double").alias("start_time"),
         _number(end, "decimal(18,6)").alias("end_time"),
-        *(_player(game[colour], texts[colour], colour).alias(colour) for colour in COLOURS),
+        *(_player(game[colour], texts[colour], colour).alias(colour) for colour in _COLOURS),
         F.struct(*(faults[name].alias(name) for name in _FAULTS)).alias("faults"),
     )
 

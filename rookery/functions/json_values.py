@@ -45,7 +45,7 @@ def parse_object(text: Column, shape: str) -> Column:
 def parse_typed(text: Column, members: str) -> Column:
     """The JSON object in ``text`` as a struct of ``members``; null for any other text and if a member does not fit.
 
-    This is much cheaper than ``parse_object``, but a JSON null looks absent, and any value fits a string.
+    This is cheaper than ``parse_object``, but a JSON null looks absent, and any value fits a string.
     """
     schema = f"frame array<struct<{members}, `{_END_MARK}`: boolean>>, fault string"
 
@@ -76,9 +76,9 @@ def string_value(value: Column) -> Column:
     return F.when(json_type(value) == "string", value.try_cast("string"))
 
 
-def number_value(value: Column, sql_type: str = "double") -> Column:
-    """A JSON number as ``sql_type``; null for every other type and if it does not fit."""
-    return F.when(json_type(value) == "number", value.try_cast(sql_type))
+def number_value(value: Column) -> Column:
+    """A JSON number as a double; null for every other type."""
+    return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
 def is_empty(value: Column) -> Column:

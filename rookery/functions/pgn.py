@@ -1,7 +1,6 @@
 """Tags, moves and clocks of a game record in Portable Game Notation.
 
-The patterns never backtrack over more than one token, so they take linear time and constant stack
-on any text, however long its comments are.
+The patterns take linear time and constant stack on any text, however long its comments are.
 """
 
 import re

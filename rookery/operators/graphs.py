@@ -15,6 +15,9 @@ from rookery.sources.scratch import discard, materialize, materialize_measured
 
 ENDS = ("source", "target")
 
+# Long peeling chains run through nodes with few neighbours to spare: at most this many times the k of the core.
+_WEAK_FACTOR = 4
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge as it is and with ``source`` and ``target`` swapped."""
@@ -127,7 +130,7 @@ def core_degrees(links: Links, k: int) -> DataFrame:
 
 def _with_doomed_due(links: Links, nodes: DataFrame, k: int) -> DataFrame:
     """Make every node due that peeling will reach by way of weakly held nodes alone."""
-    weak = nodes.where(~F.col("peeled") & (F.col("core_degree") <= 4 * k))
+    weak = nodes.where(~F.col("peeled") & (F.col("core_degree") <= _WEAK_FACTOR * k))
     thresholds = weak.where(~F.col("is_due")).select("node", (F.col("core_degree") - k + 1).alias("needed"))
     edges = links.send(weak.select("node", F.col("is_due").alias("is_start"))).join(thresholds, "node")
     doomed = follow_cascade(edges.withColumnRenamed("node", "target"))

@@ -10,7 +10,6 @@ from rookery import defaults
 from rookery.functions.exact import decimals_as_doubles
 from rookery.functions.times import instant
 from rookery.operators.archives import decode_responses, fetched_games, stamp_lineage
-from rookery.operators.cleaning import rejected_documents
 from rookery.operators.keyed import matched_by_key
 from rookery.operators.requests import normalize_requests, requested_months
 from rookery.operators.silver import PLAYER_MONTH_BATCH, rows_to_load
@@ -145,28 +144,23 @@ def _summary(run: Run, validation: Validation) -> DataFrame:
     A month without valid games has nothing to load, which is an ``error`` of the load but not a
     failure of the run: players do take months off.
     """
-    mentions = run.record("requested").unionByName(run.record("ingested"), allowMissingColumns=True)
-    marked = {
-        "valid": validation.valid,
-        "rejected": rejected_documents(validation.judged),
-        "violation": run.record("refused_batches"),
-    }
-    for mark, rows in marked.items():
-        mentions = mentions.unionByName(rows.select(*PLAYER_MONTH, F.lit(1).alias(mark)), allowMissingColumns=True)
+    refusals = run.record("refused_batches").select(*PLAYER_MONTH, "bad_rows")
+    mentions = run.record("requested")
+    for counts in (run.record("ingested"), validation.counts, refusals):
+        mentions = mentions.unionByName(counts, allowMissingColumns=True)
 
+    totals = {name: F.zeroifnull(F.sum(name)) for name in ("inserted_count", "validated_count", "invalid_count")}
     load_status = (
         F.when(F.count("inserted_count") == 0, "not_run")
-        .when(F.count("valid") == 0, "error")
-        .when(F.count("violation") > 0, "refused")
+        .when(totals["validated_count"] == 0, "error")
+        .when(F.count("bad_rows") > 0, "refused")
         .otherwise("success")
     )
     return mentions.groupBy(F.col("source_username").alias("username"), F.col("source_period").alias("period")).agg(
         F.when(load_status.isin("not_run", "refused"), "failed").otherwise("success").alias("status"),
-        F.zeroifnull(F.sum("inserted_count")).alias("inserted_count"),
-        F.count("valid").alias("validated_count"),
-        F.count("rejected").alias("invalid_count"),
+        *(total.alias(name) for name, total in totals.items()),
         load_status.alias("load_status"),
-        F.when(load_status == "success", F.count("valid")).otherwise(0).alias("inserted"),
+        F.when(load_status == "success", totals["validated_count"]).otherwise(0).alias("inserted"),
     )
 
 

@@ -32,6 +32,13 @@ class Validation:
         """The clean games."""
         return valid_games(self.judged)
 
+    @property
+    def counts(self) -> DataFrame:
+        """The ``validated_count`` and ``invalid_count`` of each player-month."""
+        return self.judged.groupBy(*PLAYER_MONTH).agg(
+            F.count_if(F.isnull("error")).alias("validated_count"), F.count("error").alias("invalid_count")
+        )
+
     def quarantine(self, run: Run) -> None:
         """Have the run keep the ``rejected_documents``, whole and with their errors."""
         run.keep("rejected_documents", rejected_documents(self.judged))
@@ -56,12 +63,17 @@ def validate_documents(run: Run, documents: DataFrame) -> Validation:
 
 
 def stage_games(warehouse: Warehouse, run: Run, documents: DataFrame) -> Validation:
-    """Validate ``documents`` and quarantine the rejected ones.
+    """Validate ``documents``; each player-month with valid games has its staged rows replaced by them.
 
-    Each player-month with valid games has its staged rows replaced by them.
+    The run keeps the ``rejected_documents`` and the ``validation_counts``.
     """
     validation = validate_documents(run, documents)
-    together(warehouse.spark, lambda: warehouse.staging.upsert(validation.valid), lambda: validation.quarantine(run))
+    together(
+        warehouse.spark,
+        lambda: warehouse.staging.upsert(validation.valid),
+        lambda: validation.quarantine(run),
+        lambda: run.keep("validation_counts", validation.counts),
+    )
     return validation
 
 

@@ -105,6 +105,7 @@ def test_staging_counts_and_keeps_the_rejects(spark, warehouse, run):
     assert (validation.valid_count, validation.invalid_count) == (2, 1)
     assert values(warehouse.staging.read(), "game_id", "source_period") == [("1", "2024-01"), ("2", None)]
     assert values(run.record("rejected_documents"), "game_id", "error") == [("3", "bad_player")]
+    assert values(run.record("validation_counts")) == [("ann", "2024-01", 1, 1), ("ann", None, 1, 0)]
 
 
 def test_restaging_replaces_only_player_months_with_valid_games(spark, warehouse, run):
