@@ -8,6 +8,8 @@ SETTINGS = {
     # One player or batch can hold a large share of a table, so splitting its join
     # partition is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An archive can be megabytes long, and one column of a batch of rows must stay below 2 GB.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Late games always count, so streaming state grows and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

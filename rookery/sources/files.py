@@ -1,5 +1,6 @@
 """Small control files and folder listings, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_names(spark: SparkSession, folder: str, pattern: str, count: int) -> list[str]:
+    """The last ``count`` of the sorted names in a folder that match a glob pattern, however many there are."""
+    system, matcher = locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    matches = system.globStatus(matcher) or []
+    return [matches[index].getPath().getName() for index in range(len(matches))[-count:]]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder, with its parents, unless it exists."""
     system, location = locate(spark, folder)

@@ -179,8 +179,8 @@ class Table:
 
     def _last_snapshots(self, count: int) -> list[Snapshot]:
         folder = f"{self.path}/versions"
-        pointers = [name for name in files.list_names(self.spark, folder) if not name.startswith(".")]
-        return [Snapshot(**json.loads(files.read_text(self.spark, f"{folder}/{name}"))) for name in pointers[-count:]]
+        pointers = files.last_names(self.spark, folder, "*.json", count)
+        return [Snapshot(**json.loads(files.read_text(self.spark, f"{folder}/{name}"))) for name in pointers]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)

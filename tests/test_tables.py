@@ -95,6 +95,15 @@ def test_a_control_file_is_never_overwritten(spark, tmp_path):
     assert files.read_text(spark, path) == "première"
 
 
+def test_the_last_names_are_found_in_a_folder_with_any_name(spark, tmp_path):
+    folder = tmp_path / "odd [1] {a,b} *?"
+    assert files.last_names(spark, str(folder), "*.json", 2) == []
+    folder.mkdir()
+    for name in [*(f"{number:03d}.json" for number in range(200)), "zz.pending"]:
+        (folder / name).touch()
+    assert files.last_names(spark, str(folder), "*.json", 2) == ["198.json", "199.json"]
+
+
 def test_only_scratch_results_can_be_discarded(table, rows):
     written = materialize(rows(("a", "x", 1)), "rows")
     folder = Path.from_uri(written.inputFiles()[0]).parent
