@@ -16,7 +16,7 @@ from rookery.operators.silver import BATCH_ID, PLAYER_MONTH_BATCH
 from rookery.plans.export import batches_table, export_batches, publish_layers
 from rookery.plans.loading import expose_layers, load_silver, log_changes
 from rookery.plans.refresh import adopt_layers, download_once, fetch_player_month, import_archives, refresh_layers
-from rookery.plans.staging import restage_requested_months
+from rookery.plans.staging import restage_requested_months, staged_for
 from rookery.plans.statistics import load_incrementally, refresh_gold
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.queries import all_queries
@@ -103,10 +103,10 @@ def _stage(spark: SparkSession, options: Options) -> None:
 
 
 def _load(spark: SparkSession, options: Options) -> None:
-    """Load a folder of staged files, or by default the warehouse's own staging, into silver and gold."""
+    """Load a folder of staged files, or what `stage` has staged for a table of requests, into silver and gold."""
     warehouse, run = _open(spark, options)
     if options.folder is None:
-        staged, batch = warehouse.staging.read(), PLAYER_MONTH_BATCH
+        staged, batch = staged_for(warehouse, inputs.archive_requests(spark, options.data)), PLAYER_MONTH_BATCH
     else:
         staged, batch = read_staged_files(spark, options.folder), BATCH_ID
 
@@ -225,7 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_stage, warehouse, data, clock, run, output)
 
     load = add(_load, warehouse, clock, run)
-    load.add_argument("folder", nargs="?", help="folder of staged Parquet files")
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("folder", nargs="?", help="folder of staged Parquet files")
+    source.add_argument("--data", help="folder with the requests whose staged games to load")
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--dry-run", action="store_true", help="only log what the load would change")
     mode.add_argument("--incremental", action="store_true", help="update gold from the loaded games alone")

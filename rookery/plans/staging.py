@@ -14,6 +14,7 @@ from rookery.plans.warehouse import Run, Warehouse
 from rookery.schemas import CLEAN, PLAYER_MONTH
 from rookery.sources import inputs
 from rookery.sources.scratch import discard, materialize_measured
+from rookery.sources.tables import Table
 from rookery.threads import together
 
 log = logging.getLogger(__name__)
@@ -46,8 +47,12 @@ class Validation:
 
 def bronze_slices(warehouse: Warehouse, months: DataFrame) -> DataFrame:
     """The bronze documents that belong to the given player-months. Other months are not read."""
-    bronze = warehouse.bronze
-    return matched_by_key(bronze.read(bronze.parts_of(months)), months, PLAYER_MONTH)
+    return _slices(warehouse.bronze, months)
+
+
+def staged_for(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The staged games of the requested player-months. Those of others may be older than silver's."""
+    return _slices(warehouse.staging, requested_months(normalize_requests(requests)))
 
 
 def validate_documents(run: Run, documents: DataFrame) -> Validation:
@@ -97,6 +102,10 @@ def restage_requested_months(warehouse: Warehouse, run: Run, requests: DataFrame
     )
 
 
+def _slices(table: Table, months: DataFrame) -> DataFrame:
+    return matched_by_key(table.read(table.parts_of(months)), months, PLAYER_MONTH)
+
+
 def query_clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and stage every bronze document, and return the staged games."""
     warehouse = Warehouse.in_scratch(spark)

@@ -92,9 +92,9 @@ def test_stage_then_try_and_make_an_incremental_load(spark, command, warehouse,
     data = write_tables(tmp_path / "data", archive_requests=[request()])
     assert "written" in command(f"stage --warehouse {warehouse.root} --data {data}")
 
-    assert "insert" in command(f"load --warehouse {warehouse.root} --dry-run")
+    assert "insert" in command(f"load --warehouse {warehouse.root} --data {data} --dry-run")
     assert warehouse.silver.snapshot().version == 0
-    command(f"load --warehouse {warehouse.root} --incremental")
+    command(f"load --warehouse {warehouse.root} --data {data} --incremental")
     assert values(warehouse.gold.read(), "username", "total_games") == [("Ann", 1), ("Bob", 1)]
     assert "/player_totals/data/" in command(f"obsolete --warehouse {warehouse.root} --kept-versions 1")
 
