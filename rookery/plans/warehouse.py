@@ -69,7 +69,8 @@ class Warehouse:
 
     Game tables are split by ``archive_part``, so a refresh rewrites only the parts in which it corrects
     games, and each file is sorted by player, so a report on one player skips most of it.
-    ``raw_games`` and ``silver_games`` give existing data to start from; the first write takes it over.
+    ``raw_games`` and ``silver_games`` give existing data to start from. A layer's first write takes it
+    over; until then, pass it again whenever the warehouse is opened.
     """
 
     def __init__(
