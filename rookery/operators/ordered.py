@@ -13,12 +13,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rookery.operators.skew import crowded_slots
 from rookery.sources.scratch import materialize
 
-# A key is crowded if it holds over half of one task's share of the rows, and more rows than this.
-MIN_CROWDED_ROWS = 10_000
-
-_SLOTS_PER_TASK = 32
 _BLOCK = "block"
 
 
@@ -38,9 +35,10 @@ class OrderedRows:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut the crowded keys of ``rows`` into blocks. This reads them more than once: write costly input first."""
-        is_crowded = _crowding(rows, keys)
-        if is_crowded is None:
+        slot, crowded = crowded_slots(rows, keys)
+        if not crowded:
             return cls(rows, keys, order)
+        is_crowded = slot.isin(list(crowded))
         cut = rows.where(is_crowded).repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
         # The bounds come from a sample, so the cut is written down for all later steps to share.
         everyone = materialize(cut, "blocks").unionByName(rows.where(~is_crowded), allowMissingColumns=True)
@@ -110,19 +108,6 @@ def with_trailing(
     )
 
 
-def _crowding(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of all crowded keys and few others; None if there is no such key.
-
-    Rows are counted in a fixed number of hash slots, so the counts stay small however many keys there are.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(tasks * _SLOTS_PER_TASK))
-    counts = dict(rows.groupBy(slot).count().collect())
-    limit = max(sum(counts.values()) / (2 * tasks), MIN_CROWDED_ROWS)
-    crowded = sorted(number for number, count in counts.items() if count > limit)
-    return slot.isin(crowded) if crowded else None
-
-
 @dataclass(frozen=True, eq=False)
 class _Measure:
     """``aggregate`` reduces the rows of a group, and ``combine`` the results of two groups, null or not."""

@@ -1,4 +1,4 @@
-"""Finding the package's queries by name.
+"""Finding the queries over game tables by name.
 
 A query is a function ``query_<name>(spark, data_dir)`` beside the code that it runs. It reads the
 tables of a data folder and never changes them: a job that writes does so in a scratch warehouse.
@@ -10,15 +10,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import rookery
-
 _PREFIX = "query_"
+_PACKAGES = ("audits", "models", "network", "openings", "operators", "plans", "reports")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query, by its name without the prefix."""
     found = {}
-    for module in pkgutil.walk_packages(rookery.__path__, f"{rookery.__name__}."):
-        members = vars(importlib.import_module(module.name))
-        found |= {name.removeprefix(_PREFIX): query for name, query in members.items() if name.startswith(_PREFIX)}
+    for package in (importlib.import_module(f"{__package__}.{name}") for name in _PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(module.name))
+            found |= {name.removeprefix(_PREFIX): query for name, query in members.items() if name.startswith(_PREFIX)}
     return found

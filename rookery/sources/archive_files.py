@@ -6,10 +6,7 @@ A value too long for one name continues in a subfolder, after ``=/=``.
 """
 
 import posixpath
-import re
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -31,11 +28,8 @@ def write_archive_files(archives: DataFrame, folder: str) -> None:
     Arrow. A file gets its name only once it is complete, which makes a repeated task harmless.
     """
     spark = archives.sparkSession
-    if files.list_names(spark, folder):
-        raise FileExistsError(f"{folder} is not empty")
-    files.make_folder(spark, folder)
-    # Arrow knows Hadoop's S3 scheme by another name.
-    root = re.sub(r"\As3a:", "s3:", quote(files.qualified(spark, folder), safe=":/@"))
+    files.claim_folder(spark, folder)
+    root = files.arrow_uri(spark, folder)
     name = F.format_string(
         "year-%s/month-%s/player-%s.json", *(_encoded(F.col(column)) for column in ("year", "month", "username"))
     )
@@ -44,11 +38,9 @@ def write_archive_files(archives: DataFrame, folder: str) -> None:
         system, base = pyarrow.fs.FileSystem.from_uri(root)
         for row in rows:
             path = posixpath.join(base, row.name)
-            pending = posixpath.join(posixpath.dirname(path), f".pending-{uuid.uuid4().hex}")
             system.create_dir(posixpath.dirname(path))
-            with system.open_output_stream(pending) as stream:
+            with files.whole_file(system, path) as stream:
                 stream.write(row.body.encode())
-            system.move(pending, path)
 
     archives.select(name.alias("name"), "body").foreachPartition(save)
 

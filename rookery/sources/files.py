@@ -1,8 +1,14 @@
 """Small control files and folder listings, on any file system that Spark can reach."""
 
+import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +39,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def claim_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder for new files. One that holds anything is an error, so nothing is overwritten."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    make_folder(spark, folder)
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address by which a task opens ``path`` through ``pyarrow.fs``."""
+    # Arrow knows Hadoop's S3 scheme by another name.
+    return re.sub(r"\As3a:", "s3:", quote(qualified(spark, path), safe=":/@"))
+
+
+@contextmanager
+def whole_file(system: pyarrow.fs.FileSystem, path: str) -> Iterator[pyarrow.NativeFile]:
+    """Write a file from a task. It gets its name only once it is complete, so a repeated task is harmless."""
+    pending = posixpath.join(posixpath.dirname(path), f".pending-{uuid.uuid4().hex}")
+    with system.open_output_stream(pending, compression=None, buffer_size=1 << 16) as stream:
+        yield stream
+    system.move(pending, path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as the session's default file system resolves it."""
     system, location = locate(spark, path)

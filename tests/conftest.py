@@ -3,11 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from rookery.operators import ordered
+from rookery.operators import skew
 from rookery.plans.warehouse import Warehouse
-from rookery.session import build_session
+from rookery.session import build_session, settings
 from tests.awkward import awkward_tables
-from tests.support import RUN_TIME, settings, write_tables
+from tests.support import RUN_TIME, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +27,7 @@ def spark():
 @pytest.fixture
 def cluster_like(spark, monkeypatch):
     """Make small tables take the paths of large ones: real shuffles, and keys that span several blocks."""
-    monkeypatch.setattr(ordered, "MIN_CROWDED_ROWS", 0)
+    monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 0)
     with settings(
         spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):
@@ -35,13 +35,20 @@ def cluster_like(spark, monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_folders():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def small_data(sample_folders):
+    return str(sample_folders / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(sample_folders):
+    return str(sample_folders / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,6 @@
 import itertools
 import json
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -155,18 +154,6 @@ def assert_same_rows(found, expected):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} instead of {right}"
 
 
-@contextmanager
-def settings(spark, changed):
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _arrow(schema, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

@@ -10,8 +10,9 @@ from rookery.operators.gold import player_stats
 from rookery.operators.keyed import join_on_keys
 from rookery.operators.links import Links
 from rookery.reports.player import best_wins, best_wins_all_players, time_class_report
+from rookery.session import settings
 from rookery.sources import inputs
-from tests.support import RUN_TIME, settings
+from tests.support import RUN_TIME
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
