@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.network.pairs import between_players
-from rookery.operators.graphs import both_directions, connected_components, core_degrees, undirected, with_end_values
-from rookery.operators.keyed import join_on_keys
-from rookery.operators.links import Links
+from rookery.operators.cascades import core_degrees
+from rookery.operators.graphs import both_directions, connected_components, hubs_of, undirected, with_end_values
 from rookery.operators.modularity import find_communities
+from rookery.operators.skew import Crowding, salted_join
 from rookery.sources import inputs
-from rookery.sources.scratch import materialize
+from rookery.sources.scratch import materialize, materialize_measured
 
 MIN_CORE_OPPONENTS = 5
 
@@ -27,18 +27,19 @@ def player_pools(games: DataFrame) -> DataFrame:
     """
     edges = materialize(meetings(games), "meetings")
     sides = both_directions(edges).groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("sides"))
-    players = materialize(connected_components(edges.drop("weight")).join(sides, "node"), "players")
+    players = connected_components(edges.drop("weight")).join(sides, "node")
+    players, size = materialize_measured(players, "players", players=F.count("*"))
     pools = players.groupBy("label").agg(
         F.min("node").alias("pool"), F.count("*").alias("pool_players"), F.expr("sum(sides) div 2").alias("pool_games")
     )
-    return join_on_keys(players, pools, ["label"]).select(F.col("node").alias("username"), *pools.columns[1:])
+    pooled = Crowding.of(players, ["label"], size["players"]).join(players, pools, ["label"], ["node"])
+    return pooled.select(F.col("node").alias("username"), *pools.columns[1:])
 
 
 def established_players(games: DataFrame, min_opponents: int = MIN_CORE_OPPONENTS) -> DataFrame:
     """Mark the largest set of players who have each met ``min_opponents`` other members of it."""
-    with Links(both_directions(meetings(games).drop("weight"))) as links:
-        degrees = core_degrees(links, min_opponents)
-    return degrees.select(
+    edges = both_directions(materialize(meetings(games).drop("weight"), "meetings"))
+    return core_degrees(edges, min_opponents).select(
         F.col("node").alias("username"),
         F.col("degree").alias("opponents"),
         F.col("core_degree").alias("core_opponents"),
@@ -57,7 +58,7 @@ def player_communities(games: DataFrame) -> DataFrame:
     labels = materialize(find_communities(edges), "communities")
     inside_games = F.sum(F.when(F.col("source_label") == F.col("target_label"), F.col("weight")).otherwise(0))
     players = materialize(
-        with_end_values(edges, labels, "label")
+        with_end_values(edges, labels, "label", hubs_of(edges))
         .groupBy(F.col("source").alias("username"), F.col("source_label").alias("label"))
         .agg(F.sum("weight").alias("games"), inside_games.alias("inside_games")),
         "players",
@@ -68,7 +69,7 @@ def player_communities(games: DataFrame) -> DataFrame:
         (F.sum("inside_games") / F.sum("games")).alias("cohesion"),
     )
     inside_share = (F.col("inside_games") / F.col("games")).alias("inside_share")
-    return join_on_keys(players, communities, ["label"]).select(
+    return salted_join(players, communities, ["label"], ["username"]).select(
         "username", "community", "community_players", "games", inside_share, "cohesion"
     )
 

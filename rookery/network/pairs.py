@@ -1,12 +1,15 @@
 """Pairs of players: their records, lopsided pairs, and how rivals fare against the same opponents."""
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.results import is_finished, is_real_name
-from rookery.operators.graphs import triangles
+from rookery.operators.graphs import ENDS, hubs_of, triangles, undirected, with_end_values
 from rookery.operators.keyed import join_on_keys
 from rookery.operators.sides import player_sides
+from rookery.operators.skew import salted_join
 from rookery.sources import inputs
 from rookery.sources.scratch import materialize
 
@@ -81,31 +84,28 @@ def common_opponents(games: DataFrame) -> DataFrame:
 
     A shared opponent closes a triangle in the graph of who met whom.
     """
-    record = F.struct(F.count("*").alias("games"), F.sum("score").alias("a_points"))
-    pairs = materialize(
-        pair_sides(between_players(games.where(is_finished())))
-        .groupBy(F.col("player_a").alias("source"), F.col("player_b").alias("target"))
-        .agg(record.alias("edge")),
-        "pairs",
-    )
-    corners = F.col("corners")
-
-    def comparison(a: int, b: int, shared: int) -> Column:
-        """Corners ``a`` and ``b`` against the third; each one's record is the edge opposite the other."""
-        columns = [corners[a]["node"].alias("player_a"), corners[b]["node"].alias("player_b")]
-        for prefix, player, rival in (("a", a, b), ("b", b, a)):
-            played, points = corners[rival]["opposite"]["games"], corners[rival]["opposite"]["a_points"]
-            own_points = points if player < shared else played - points
-            columns += [played.alias(f"{prefix}_games"), own_points.alias(f"{prefix}_points")]
-        return F.struct(*columns)
-
+    sides = player_sides(between_players(games.where(is_finished()))).groupBy("username", "opponent")
+    records = materialize(sides.agg(F.count("*"), F.sum("score")).toDF(*ENDS, "games", "points"), "records")
+    players = records.select(F.col("source").alias("node")).distinct()
+    numbers = materialize(players.withColumn("id", F.monotonically_increasing_id()), "players")
+    numbered = with_end_values(records, numbers, "id", hubs_of(records))
+    numbered = materialize(numbered.select("source_id", "target_id", "source", "games", "points"), "records")
+    corners = triangles(numbered.where("source_id < target_id").select("source_id", "target_id").toDF(*ENDS))
+
+    # In a triangle, each corner is compared with each other one by its record against the third.
+    roles = "struct<source_id: bigint, rival: bigint, target_id: bigint>"
+    views = (F.struct(*order).cast(roles) for order in permutations(corners.columns))
+    compared = salted_join(corners.select(F.inline(F.array(*views))), numbered, ["source_id", "target_id"], ["rival"])
+    totals = F.expr("struct(source, count(*) AS shared, sum(games) AS games, sum(points) AS points)")
     return (
-        triangles(pairs)
-        .select(F.inline(F.array(comparison(0, 1, 2), comparison(0, 2, 1), comparison(1, 2, 0))))
-        .groupBy("player_a", "player_b")
-        .agg(
-            F.count("*").alias("shared_opponents"),
-            *(F.sum(name).alias(name) for name in ("a_games", "a_points", "b_games", "b_points")),
+        compared.groupBy("source_id", "rival", "source")
+        .agg(totals.alias("totals"))
+        .groupBy(*undirected("source_id", "rival"))
+        .agg(F.min("totals").alias("a"), F.max("totals").alias("b"))
+        .select(
+            *(F.col(f"{side}.source").alias(f"player_{side}") for side in "ab"),
+            F.col("a.shared").alias("shared_opponents"),
+            *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "ab" for name in ("games", "points")),
         )
     )
 

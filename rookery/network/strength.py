@@ -11,6 +11,7 @@ from rookery.network.pairs import between_players
 from rookery.operators.fixed_point import solve_fixed_point
 from rookery.operators.links import Links
 from rookery.operators.sides import player_sides
+from rookery.operators.skew import Crowding
 from rookery.sources import inputs
 from rookery.sources.scratch import discard, materialize, materialize_measured
 
@@ -41,10 +42,11 @@ def fitted_strengths(games: DataFrame, tolerance: float = POINTS_TOLERANCE) -> D
         odds = anchored_points / (F.col("games") + ANCHOR_DRAWS - anchored_points)
         start = START_RATING + RATING_SCALE * F.log10(odds)
         players = materialize(_per_player(links.edges).withColumn("value", start), "players")
+        hubs = Crowding.of(links.edges, ["target"])
 
         def update(rows: DataFrame) -> DataFrame:
             strengths = rows.select("node", "value")
-            rated = links.send(strengths.toDF("node", "source_value")).join(strengths, "node")
+            rated = hubs.join(links.send(strengths.toDF("node", "source_value")), strengths, ["node"], ["source"])
             predicted = F.col("games") * expected_score(F.col("source_value") - value)
             expectations = _per_player(rated.withColumns({"target": F.col("node"), "points": predicted}))
             excess = (F.col("expected") + ANCHOR_DRAWS * expected_score(value - START_RATING)) / anchored_points
@@ -68,23 +70,20 @@ def monthly_elo_replay(games: DataFrame) -> DataFrame:
         months=F.collect_set("month"),
     )
     ratings = results.select("username", F.lit(START_RATING).alias("rating_after")).limit(0)
-    lists = []
+    lists, hubs = [], Crowding.of(results, ["username"])
     for month in sorted(found["months"]) or [None]:
-        ratings = materialize(_rate_month(results.where(F.col("month") == month), ratings), "ratings")
+        ratings = materialize(_rate_month(results.where(F.col("month") == month), ratings, hubs), "ratings")
         lists.append(ratings.where(F.isnotnull("games")).withColumn("month", F.lit(month).cast("string")))
     discard(results)
     columns = ["username", "month", "games", "points", "rating_before", "rating_after"]
     return reduce(DataFrame.unionByName, lists).select(*columns)
 
 
-def _rate_month(results: DataFrame, ratings: DataFrame) -> DataFrame:
+def _rate_month(results: DataFrame, ratings: DataFrame, hubs: Crowding) -> DataFrame:
     """The next rating list. Idle players stay on it, with null ``games``."""
     before = ratings.select("username", F.col("rating_after").alias("rating"))
-    rated = (
-        results.join(before.toDF("opponent", "opposing"), "opponent", "left")
-        .join(before, "username", "left")
-        .fillna(START_RATING, ["rating", "opposing"])
-    )
+    rated = hubs.join(results, before.toDF("opponent", "opposing"), ["opponent"], ["username"], "left")
+    rated = hubs.join(rated, before, ["username"], ["opponent"], "left").fillna(START_RATING, ["rating", "opposing"])
     played, points, rating = F.sum("games"), F.sum("points"), F.max("rating")
     expected = F.sum(F.col("games") * expected_score(F.col("rating") - F.col("opposing")))
     change = F.least(F.lit(K_FACTOR), MAX_MONTHLY_K / played) * (points - expected)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rookery import defaults
 from rookery.network.pairs import between_players
+from rookery.operators.cascades import shortest_paths
 from rookery.operators.fixed_point import solve_fixed_point
-from rookery.operators.graphs import shortest_paths
 from rookery.operators.links import Links
 from rookery.operators.sides import player_sides
 from rookery.sources import inputs
@@ -47,9 +47,9 @@ def win_graph_rank(games: DataFrame, relative_error: float = STANDING_ERROR) ->
 
 def win_chain_distance(games: DataFrame, target: str) -> DataFrame:
     """Each player's shortest chain of wins to ``target``, and ``via`` whom it starts; null if there is none."""
-    with Links(_wins(games)) as links:
-        players = materialize(_records(links.edges).select("node"), "players")
-        chains = shortest_paths(links, players.where(F.col("node") == target))
+    wins = materialize(_wins(games), "wins")
+    players = materialize(_records(wins).select("node"), "players")
+    chains = shortest_paths(wins, players.where(F.col("node") == target))
     return players.join(chains, "node", "left").withColumnRenamed("node", "username")
 
 

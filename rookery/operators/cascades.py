@@ -1,55 +1,158 @@
-"""A short cut through the long, thin tail of a graph job.
+"""Searching and peeling graphs in few passes, however long their chains are.
 
-Searching and peeling advance by one edge per pass. The bulk of a graph is done after a few passes,
-but a single long chain would then cost a pass over all edges for each of its links. So the jobs
-look from time to time at the edges that still matter. If they are few, one task follows them to the end.
+Taken edge by edge, a chain costs a Spark pass for each of its links. Here neighbouring nodes are gathered
+into blocks of bounded size, which grow about threefold with every pass, and a pass follows a cascade to
+its end inside each block. Edges that can change nothing more are dropped as it goes.
 """
 
+import heapq
+import itertools
 from collections import defaultdict
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.operators.graphs import ENDS, both_directions, hubs_of
 from rookery.sources.scratch import discard, materialize, materialize_measured
 
-PASSES_BETWEEN_SHORT_CUTS = 12
-MAX_TAIL_EDGES = 2_000_000
+# No block of several nodes has more ends of edges than this. A hub stays a block of its own.
+BLOCK_ENDS = 200_000
 
+_BLOCKS = [f"{end}_block" for end in ENDS]
 
-def is_short_cut_due(passes: int) -> bool:
-    """Whether a job that has made this many passes should try ``follow_cascade``."""
-    return passes % PASSES_BETWEEN_SHORT_CUTS == 0
+Targets = dict[str, list[str]]
 
 
-def follow_cascade(edges: DataFrame) -> DataFrame | None:
-    """Every ``node`` that a cascade sets off, with the ``step`` and the smallest node ``via`` which it does so.
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``node`` within reach of ``starts``, with its ``distance``.
 
-    The sources for which ``is_start`` holds go off at step 0. A ``target`` goes off once as many of its
-    sources have as are ``needed``. The result is None if the edges are too many for one task.
+    ``via`` is the node before it on a shortest path, the smallest if there are several. A path found inside
+    a block may be beaten later, so a node stays open until no nearer node has news to send.
     """
-    edges = edges.select("source", "target", "is_start", "needed")
-    tail, size = materialize_measured(edges, "tail", edges=F.count("*"))
-    reached = None
-    if size["edges"] <= MAX_TAIL_EDGES:
-        reached = materialize(tail.groupBy().applyInPandas(_follow, "node string, step int, via string"), "cascade")
-    discard(tail)
-    return reached
-
-
-def _follow(edges: pd.DataFrame) -> pd.DataFrame:
-    targets = defaultdict(list)
-    for source, target in zip(edges["source"], edges["target"]):
-        targets[source].append(target)
-    needed = dict(zip(edges["target"], edges["needed"]))
-
-    reached, step, latest = [], 0, set(edges["source"][edges["is_start"]])
-    while latest:
-        step, sources, latest = step + 1, sorted(latest), set()
-        for source in sources:
-            for target in targets[source]:
-                needed[target] -= 1
-                if needed[target] == 0:
-                    reached.append((target, step, source))
-                    latest.add(target)
-    return pd.DataFrame(reached, columns=["node", "step", "via"])
+    graph, settled = _BlockedGraph(edges), []
+    fresh = starts.select("node", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via"))
+    known, nearest = fresh, 0
+    while nearest is not None:
+        settled.append(known.where(F.col("distance") <= nearest))
+        graph.advance(settled[-1], ["target"])
+        offer = F.struct((F.col("distance") + 1).alias("distance"), F.col("source").alias("via"))
+        arrivals = graph.leaving(fresh).groupBy("target_block", "target").agg(F.min(offer).alias("offer"))
+        by_block = arrivals.groupBy("target_block").agg(F.collect_list(F.struct("offer.*", "target")).alias("starts"))
+        offers = graph.inside_blocks(by_block, _search, "node: string, distance: int, via: string")
+
+        both = known.where(F.col("distance") > nearest).withColumn("before", F.col("distance"))
+        both = both.unionByName(offers, allowMissingColumns=True)
+        is_fresh = ~F.min("distance").eqNullSafe(F.min("before"))
+        best = both.groupBy("node").agg(F.min(F.struct("distance", "via")).alias("best"), is_fresh.alias("is_fresh"))
+        nearest_fresh = F.min(F.when(F.col("is_fresh"), F.col("best.distance")))
+        best, measured = materialize_measured(best, "paths", nearest=nearest_fresh)
+        known, fresh = (rows.select("node", "best.*") for rows in (best, best.where("is_fresh")))
+        nearest = measured["nearest"]
+    discard(graph.edges)
+    return reduce(DataFrame.union, settled, known)
+
+
+def core_degrees(edges: DataFrame, k: int) -> DataFrame:
+    """Each ``node`` of a symmetric graph with its ``degree`` and ``core_degree``, its neighbours in the k-core.
+
+    The k-core is what remains when nodes with fewer than ``k`` neighbours are peeled off for as long as
+    there are any.
+    """
+    graph = _BlockedGraph(edges)
+    while True:
+        nodes = graph.edges.groupBy("target_block", "target").agg((F.count("*") - k).alias("spare"))
+        starts = F.collect_list(F.struct("target", "spare")).alias("starts")
+        by_block = nodes.groupBy("target_block").agg(starts, F.min("spare").alias("spare")).where("spare < 0")
+        peeled = graph.inside_blocks(by_block, _peel, "node: string")
+        peeled, measured = materialize_measured(peeled, "peeled", nodes=F.count("*"))
+        if not measured["nodes"]:
+            break
+        graph.advance(peeled, ENDS)
+        discard(peeled)
+    core = graph.edges.select("target", F.lit(True).alias("in_core")).distinct()
+    marked = graph.hubs.join(edges, core, ["target"], ENDS, "left").withColumnRenamed("source", "node")
+    return marked.groupBy("node").agg(F.count("*").alias("degree"), F.count("in_core").alias("core_degree"))
+
+
+class _BlockedGraph:
+    """The ``edges`` that still matter, each with the blocks of its two ends. At first every node is a block."""
+
+    def __init__(self, edges: DataFrame):
+        blocked = edges.select(*ENDS, *ENDS).toDF(*ENDS, *_BLOCKS)
+        self.edges, size = materialize_measured(blocked, "edges", edges=F.count("*"))
+        self.hubs, self._passes = hubs_of(self.edges, size["edges"]), itertools.count()
+
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """The edges out of each ``node``, with its columns."""
+        return self.hubs.join(self.edges, nodes.withColumnRenamed("node", "source"), ["source"], ENDS)
+
+    def inside_blocks(self, blocks: DataFrame, rule: Callable[[list, Targets], Iterable], columns: str) -> DataFrame:
+        """The rows that ``rule`` makes of each ``target_block``'s ``starts`` and the edges inside that block."""
+
+        @F.arrow_udf(f"array<struct<{columns}>>")
+        def follow(starts: pa.Array, inner_edges: pa.Array) -> pa.Array:
+            found = []
+            for own_starts, own_edges in zip(starts, inner_edges):
+                targets = defaultdict(list)
+                for edge in own_edges.as_py() or ():
+                    targets[edge["source"]].append(edge["target"])
+                found.append(list(rule([tuple(start.values()) for start in own_starts.as_py()], targets)))
+            return pa.array(found)
+
+        inner = self.edges.where("source_block = target_block").groupBy("target_block")
+        inner = inner.agg(F.collect_list(F.struct(*ENDS)).alias("inner_edges"))
+        found = blocks.join(inner, "target_block", "left").select(follow("starts", "inner_edges").alias("found"))
+        return found.select(F.inline_outer("found"))
+
+    def advance(self, finished: DataFrame, ends: Iterable[str]) -> None:
+        """Drop the edges that have a finished ``node`` at one of ``ends``, and merge neighbouring blocks."""
+        edges = before = self.edges
+        for end in ends:
+            edges = self.hubs.join(edges, finished.select("node").toDF(end), [end], ENDS, "left_anti")
+
+        # Every block points to its neighbour with the lowest hash, or to itself, and follows those pointers.
+        turn = F.lit([next(self._passes)])
+        lowest = F.min(F.least(*(F.struct(F.xxhash64(end, turn), F.col(end).alias("name")) for end in ENDS)))["name"]
+        neighbours = both_directions(edges.select(*_BLOCKS).toDF(*ENDS)).groupBy(F.col("source").alias("block"))
+        pointers = neighbours.agg(lowest.alias("host"), F.count("*").alias("ends")).where(F.col("ends") <= BLOCK_ENDS)
+        moves = pointers = materialize(pointers, "blocks")
+        for _ in range(2):
+            onward = pointers.select("block", "host").toDF("host", "onward")
+            moves = moves.join(onward, "host").select("block", "ends", F.col("onward").alias("host"))
+        fitting = moves.groupBy("host").agg(F.sum("ends").alias("ends")).where(F.col("ends") <= BLOCK_ENDS)
+        moves = materialize(moves.join(fitting, "host", "left_semi").select("block", "host"), "moves")
+
+        for block in _BLOCKS:
+            edges = self.hubs.join(edges, moves.toDF(block, "host"), [block], ENDS, "left")
+            edges = edges.withColumn(block, F.coalesce("host", block)).drop("host")
+        self.edges = materialize(edges, "edges")
+        discard(before, pointers, moves)
+
+
+def _search(offers: list[tuple[int, str, str]], targets: Targets) -> Iterable[dict]:
+    """The best path to each node of a block from ``offers`` of (distance, via, node)."""
+    heapq.heapify(offers)
+    reached = {}
+    while offers:
+        distance, via, node = heapq.heappop(offers)
+        if node not in reached:
+            reached[node] = {"node": node, "distance": distance, "via": via}
+            for target in targets[node]:
+                heapq.heappush(offers, (distance + 1, node, target))
+    return reached.values()
+
+
+def _peel(nodes: list[tuple[str, int]], targets: Targets) -> Iterable[dict]:
+    """The nodes of a block that fall, given how many neighbours each can spare."""
+    spare = dict(nodes)
+    falling = [node for node, count in nodes if count < 0]
+    while falling:
+        node = falling.pop()
+        yield {"node": node}
+        for target in targets[node]:
+            spare[target] -= 1
+            if spare[target] == -1:
+                falling.append(target)

@@ -5,19 +5,18 @@ Each algorithm runs until it is done, however many passes that takes.
 """
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.cascades import follow_cascade, is_short_cut_due
-from rookery.operators.links import Links
+from rookery.operators.links import PARTITION_EDGES
+from rookery.operators.skew import Crowding
+from rookery.session import settings
 from rookery.sources.scratch import discard, materialize, materialize_measured
 
 ENDS = ("source", "target")
 
-# Long peeling chains run through nodes with few neighbours to spare: at most this many times the k of the core.
-_WEAK_FACTOR = 4
-
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge as it is and with ``source`` and ``target`` swapped."""
@@ -31,16 +30,21 @@ def undirected(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("source"), F.greatest(one, other).alias("target")]
 
 
-def with_end_values(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+def hubs_of(edges: DataFrame, most_edges: float = math.inf) -> Crowding:
+    """The nodes at which too many edges meet for one task. ``most_edges`` is a known bound on any node's edges."""
+    return Crowding.of(both_directions(edges), ["source"], most_edges)
+
+
+def with_end_values(edges: DataFrame, nodes: DataFrame, column: str, hubs: Crowding) -> DataFrame:
     """Look up ``column`` by ``node`` for both ends, as ``source_<column>`` and ``target_<column>``."""
     for end in ENDS:
-        edges = edges.join(nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")), end)
+        edges = hubs.join(edges, nodes.select("node", column).toDF(end, f"{end}_{column}"), [end], ENDS)
     return edges
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel(edges: DataFrame, labels: DataFrame, hubs: Crowding) -> DataFrame:
     """Replace both ends of each edge by the ``label`` of that ``node``; edges within a label vanish."""
-    labelled = with_end_values(edges, labels, "label").drop(*ENDS)
+    labelled = with_end_values(edges, labels, "label", hubs).drop(*ENDS)
     return labelled.withColumnsRenamed({f"{end}_label": end for end in ENDS}).where("source != target")
 
 
@@ -67,10 +71,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if level % 2:
             # All leaves of a hub merge at once. Two lone nodes would only swap names, hence not in every pass.
             label = F.when(F.count("*") == 1, F.min("target")).otherwise(label)
-        labels = both_directions(edges).groupBy(F.col("source").alias("node")).agg(label.alias("label"))
-        levels.append(materialize(labels, "labels"))
+        nodes = both_directions(edges).groupBy(F.col("source").alias("node"))
+        labels = nodes.agg(label.alias("label"), F.count("*").alias("edges"))
+        labels, most = materialize_measured(labels, "labels", edges=F.max("edges"))
+        levels.append(labels.drop("edges"))
 
-        contracted = relabel(edges, levels[-1]).select(*undirected(*ENDS)).distinct()
+        contracted = relabel(edges, labels, hubs_of(edges, most["edges"] or 0)).select(*undirected(*ENDS)).distinct()
         previous = edges
         edges, left = materialize_measured(contracted, "edges", edges=F.count("*"))
         if level:
@@ -79,91 +85,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return compose_labels(levels)
 
 
-def shortest_paths(links: Links, starts: DataFrame) -> DataFrame:
-    """Breadth-first search: each ``node`` within reach of ``starts``, with its ``distance``.
-
-    ``via`` is the node before it on a shortest path, the smallest if there are several.
-    """
-    reached = materialize(starts.withColumns({"distance": F.lit(0), "via": F.lit(None).cast("string")}), "paths")
-    for distance in itertools.count(1):
-        frontier = reached.where(F.col("distance") == distance - 1).select("node")
-        offers = links.send(frontier).select("node", F.lit(distance), "source")
-        best = reached.union(offers).groupBy("node").agg(F.min(F.struct("distance", "via")).alias("best"))
-        previous = reached
-        reached, measured = materialize_measured(best.select("node", "best.*"), "paths", farthest=F.max("distance"))
-        discard(previous)
-        if measured["farthest"] != distance:
-            return reached
-        if is_short_cut_due(distance) and (rest := _remaining_paths(links, reached)) is not None:
-            return reached.union(rest.withColumn("step", F.col("step") + distance))
-
-
-def _remaining_paths(links: Links, reached: DataFrame) -> DataFrame | None:
-    onward = links.edges.join(reached.select(F.col("node").alias("target")), "target", "left_anti")
-    started = onward.join(reached.select(F.col("node").alias("source"), "distance"), "source", "left")
-    return follow_cascade(started.withColumns({"is_start": F.isnotnull("distance"), "needed": F.lit(1)}))
-
-
-def core_degrees(links: Links, k: int) -> DataFrame:
-    """Each ``node`` of a symmetric graph with its ``degree`` and ``core_degree``, its neighbours in the k-core.
-
-    The k-core is what remains when nodes with fewer than ``k`` neighbours are peeled off for as long as
-    there are any. Only the nodes peeled in a pass send anything.
-    """
-    degrees = links.edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
-    start = degrees.withColumns({"core_degree": F.col("degree"), "is_due": F.col("degree") < k, "peeled": F.lit(False)})
-    nodes, measured = materialize_measured(start, "core", due=F.count_if("is_due"))
-    for passes in itertools.count(1):
-        if not measured["due"]:
-            return nodes.select("node", "degree", "core_degree")
-        previous = nodes
-        if is_short_cut_due(passes):
-            nodes = _with_doomed_due(links, nodes, k)
-        losses = links.send(nodes.where("is_due").select("node")).groupBy("node").count()
-        left, peeled = F.col("core_degree") - F.zeroifnull("count"), F.col("peeled") | F.col("is_due")
-        updated = nodes.join(losses, "node", "left").withColumns(
-            {"core_degree": left, "is_due": (left < k) & ~peeled, "peeled": peeled}
-        )
-        nodes, measured = materialize_measured(updated.drop("count"), "core", due=F.count_if("is_due"))
-        discard(previous)
-
-
-def _with_doomed_due(links: Links, nodes: DataFrame, k: int) -> DataFrame:
-    """Make every node due that peeling will reach by way of weakly held nodes alone."""
-    weak = nodes.where(~F.col("peeled") & (F.col("core_degree") <= _WEAK_FACTOR * k))
-    thresholds = weak.where(~F.col("is_due")).select("node", (F.col("core_degree") - k + 1).alias("needed"))
-    edges = links.send(weak.select("node", F.col("is_due").alias("is_start"))).join(thresholds, "node")
-    doomed = follow_cascade(edges.withColumnRenamed("node", "target"))
-    if doomed is None:
-        return nodes
-    marked = nodes.join(doomed, "node", "left").withColumn("is_due", F.col("is_due") | F.isnotnull("step"))
-    return marked.select(*nodes.columns)
-
-
 def triangles(edges: DataFrame) -> DataFrame:
-    """Each triangle of an undirected graph once, as its three ``corners`` in the order of their names.
-
-    A corner is a ``node`` with, as ``opposite``, the ``edge`` value of the side between the other two.
+    """Each triangle of an undirected graph with numbered nodes once, as ``first``, ``second`` and ``third``.
 
     Every edge is kept only at its end with fewer neighbours. No node then keeps more than the square
     root of twice the edges, and hubs keep next to none. The triangles on an edge are the intersection
-    of its two ends' lists, so pairs of neighbours are never enumerated.
+    of its two ends' lists. A list travels once to each partition that holds one of its nodes.
     """
-    degrees = materialize(both_directions(edges).groupBy(F.col("source").alias("node")).count(), "degrees")
-    ranked = with_end_values(edges, degrees.withColumn("rank", F.struct("count", "node")), "rank")
+    degrees = both_directions(edges).groupBy(F.col("source").alias("node")).count()
+    degrees, ends = materialize_measured(degrees, "degrees", total=F.sum("count"), most=F.max("count"))
+    ranks = degrees.withColumn("rank", F.struct("count", "node"))
+    ranked = with_end_values(edges, ranks, "rank", hubs_of(edges, ends["most"] or 0))
     lower, higher = (pick("source_rank", "target_rank")["node"] for pick in (F.least, F.greatest))
-    onward = F.map_from_entries(F.collect_list(F.struct(higher, "edge")))
-    lists = materialize(ranked.groupBy(lower.alias("node")).agg(onward.alias("onward")), "neighbours")
-
-    def corner(node: str, start: str, end: str) -> Column:
-        return F.struct(F.col(node).alias("node"), F.col(f"from_{start}")[F.col(end)].alias("opposite"))
+    lists = materialize(ranked.groupBy(lower.alias("node")).agg(F.collect_list(higher).alias("onward")), "neighbours")
 
-    corners = corner("first", "second", "third"), corner("second", "first", "third"), corner("third", "first", "second")
-    return (
+    spark = edges.sparkSession
+    parts = max(math.ceil((ends["total"] or 0) / PARTITION_EDGES), spark.sparkContext.defaultParallelism)
+    resident = lists.toDF("second", "from_second").withColumn("part", F.expr(f"pmod(hash(second), {parts})"))
+    visiting = (
         lists.where(F.size("onward") > 1)
-        .toDF("first", "from_first")
-        .withColumn("second", F.explode(F.map_keys("from_first")))
-        .join(lists.toDF("second", "from_second"), "second")
-        .withColumn("third", F.explode(F.array_intersect(F.map_keys("from_first"), F.map_keys("from_second"))))
-        .select(F.sort_array(F.array(*corners)).alias("corners"))
+        .withColumn("part", F.expr(f"explode(array_distinct(transform(onward, id -> pmod(hash(id), {parts}))))"))
+        .repartition(parts, "part")
+        .withColumn("second", F.expr(f"explode(filter(onward, id -> pmod(hash(id), {parts}) = part))"))
     )
+    met = visiting.join(resident.repartition(parts, "part").hint("shuffle_hash"), ["part", "second"])
+    found = met.select("node", "second", F.explode(F.array_intersect("onward", "from_second")))
+    # Spark would otherwise shuffle both sides again, by all keys of the join.
+    with settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        found = materialize(found.toDF("first", "second", "third"), "triangles")
+    discard(degrees, lists)
+    return found

@@ -1,35 +1,43 @@
 """Communities of a weighted graph by the Louvain method (Blondel et al., 2008), run in parallel.
 
-Nodes move to the neighbouring community that raises modularity most. After a few passes each
-community becomes one node, and the much smaller graph is treated in the same way.
+Nodes move to the neighbouring community that raises modularity most. Once that gains little, each
+community becomes one node and the much smaller graph is treated in the same way, until a level gains nothing.
 """
 
+import itertools
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.graphs import compose_labels, relabel
+from rookery.operators.graphs import compose_labels, hubs_of, relabel
 from rookery.operators.keyed import join_on_keys
 from rookery.operators.links import Links
 from rookery.sources.scratch import discard, materialize, materialize_measured
 
-LEVELS = 3
-PASSES_PER_LEVEL = 4
+log = logging.getLogger(__name__)
+
+# Modularity is at most 1. A level ends when a pass in each direction gains less than the first figure
+# together, and the search ends when a whole level gains less than the second.
+MIN_PASS_GAIN = 2e-3
+MIN_LEVEL_GAIN = 1e-4
 
 
-def find_communities(edges: DataFrame, levels: int = LEVELS, passes: int = PASSES_PER_LEVEL) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` of symmetric ``edges`` with a ``weight``. The result is deterministic."""
     volumes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("volume"))
     nodes, whole = materialize_measured(volumes, "volumes", volume=F.sum("volume"))
     found = []
-    for level in range(1, levels + 1):
+    while True:
         with Links(_with_loops_and_volumes(edges, nodes)) as links:
-            labels = _settle(links, nodes, whole["volume"] or 1, passes)
+            labels, gain = _settle(links, nodes, whole["volume"] or 1)
             found.append(labels.select("node", "label"))
-            if level < levels:
-                merged = relabel(links.edges, labels).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-                edges = materialize(merged, "edges")
-                nodes = labels.groupBy(F.col("label").alias("node")).agg(F.sum("volume").alias("volume"))
-    return compose_labels(found)
+            log.info("level %d raised modularity by %.5f", len(found), gain)
+            if gain < MIN_LEVEL_GAIN:
+                return compose_labels(found)
+            merged = relabel(links.edges, labels, hubs_of(links.edges)).groupBy("source", "target")
+            edges = materialize(merged.agg(F.sum("weight").alias("weight")), "edges")
+            nodes = labels.groupBy(F.col("label").alias("node")).agg(F.sum("volume").alias("volume"))
 
 
 def _with_loops_and_volumes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -38,33 +46,39 @@ def _with_loops_and_volumes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.unionByName(loops).join(nodes.withColumnRenamed("node", "target"), "target")
 
 
-def _settle(links: Links, nodes: DataFrame, whole_volume: int, passes: int) -> DataFrame:
-    labels, quiet_passes = nodes.withColumn("label", F.col("node")), 0
-    for number in range(passes):
-        previous = labels
-        moved = _move(links, labels, whole_volume, towards_larger=number % 2 == 0)
-        labels, measured = materialize_measured(moved, "communities", moves=F.count_if("has_moved"))
-        if number:
-            discard(previous)
-        quiet_passes = 0 if measured["moves"] else quiet_passes + 1
-        if quiet_passes == 2:
-            break
-    return labels
+def _settle(links: Links, nodes: DataFrame, whole_volume: int) -> tuple[DataFrame, float]:
+    """The best labels that the passes of one level reach, and their gain over leaving every node alone."""
+    labels, states, modularities = nodes.withColumn("label", F.col("node")), [], []
+    for number in itertools.count():
+        states.append(materialize(_move(links, labels, whole_volume, towards_larger=number % 2 == 0), "communities"))
+        modularities.append(round(states[-1].agg(F.sum("share")).first()[0] or 0, 10))
+        # Moves made at the same time can also lose modularity, so the last labels need not be the best.
+        if number >= 2 and max(modularities) - max(modularities[:-2]) < MIN_PASS_GAIN:
+            best = states.pop(modularities.index(max(modularities)))
+            discard(*states)
+            return best, max(modularities) - modularities[0]
+        labels = states[-1].withColumn("label", F.col("next_label"))
 
 
 def _move(links: Links, labels: DataFrame, whole_volume: int, towards_larger: bool) -> DataFrame:
-    """Move every node at once, but in one direction only, or two neighbours would keep swapping places."""
+    """Each node's ``label``, its ``share`` of the modularity with those labels, and its ``next_label``.
+
+    All nodes move at once, but in one direction only, or two neighbours would keep swapping places.
+    """
     sizes = labels.groupBy("label").agg(F.sum("volume").alias("size"))
     pulls = (
         links.send(join_on_keys(labels.select("node", "label"), sizes, ["label"]))
         .groupBy("node", "volume", "label", "size")
         .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("source") == F.col("node")).alias("is_own"))
     )
-    community = F.struct("size", "label").alias("community")
+    # Ties go by hash: by name, all nodes of a chain would step the same way and never meet.
+    community = F.struct("size", F.xxhash64("label"), "label").alias("community")
     others = F.col("size") - F.when(F.col("is_own"), F.col("volume")).otherwise(0)
     gain = F.col("weight") - F.col("volume") / whole_volume * others
     best, own = F.max(F.struct(gain, "is_own", community))["community"], F.max(F.when(F.col("is_own"), community))
     has_moved = best > own if towards_larger else best < own
     return pulls.groupBy("node", "volume").agg(
-        F.when(has_moved, best).otherwise(own)["label"].alias("label"), has_moved.alias("has_moved")
+        own["label"].alias("label"),
+        (F.max(F.when(F.col("is_own"), gain)) / whole_volume).alias("share"),
+        F.when(has_moved, best).otherwise(own)["label"].alias("next_label"),
     )

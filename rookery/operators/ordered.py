@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rookery.operators.skew import crowded_slots
+from rookery.operators.skew import Crowding
 from rookery.sources.scratch import materialize
 
 _BLOCK = "block"
@@ -35,10 +35,10 @@ class OrderedRows:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut the crowded keys of ``rows`` into blocks. This reads them more than once: write costly input first."""
-        slot, crowded = crowded_slots(rows, keys)
-        if not crowded:
+        crowding = Crowding.of(rows, keys)
+        if not crowding.shards:
             return cls(rows, keys, order)
-        is_crowded = slot.isin(list(crowded))
+        is_crowded = crowding.is_crowded(keys)
         cut = rows.where(is_crowded).repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
         # The bounds come from a sample, so the cut is written down for all later steps to share.
         everyone = materialize(cut, "blocks").unionByName(rows.where(~is_crowded), allowMissingColumns=True)

@@ -1,7 +1,9 @@
 """Finding the keys that hold too many rows for one task, and joining on them in shards."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,29 +15,56 @@ _SLOTS_PER_TASK = 32
 _SALT = "join_salt"
 
 
-def crowded_slots(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
-    """The hash slot of a row's key, and for each slot with a crowded key the number of shards it needs.
+@dataclass(frozen=True)
+class Crowding:
+    """Out of so many hash ``slots``, those that hold a crowded key, with the number of ``shards`` each needs.
 
-    Rows are counted in a fixed number of slots, so the counts stay small however many keys there are.
+    Rows are counted by slot, so the counts stay small however many keys there are.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(tasks * _SLOTS_PER_TASK))
-    counts = dict(rows.groupBy(slot).count().collect())
-    limit = max(sum(counts.values()) / (2 * tasks), MIN_CROWDED_ROWS)
-    return slot, {number: math.ceil(count / limit) for number, count in sorted(counts.items()) if count > limit}
 
+    slots: int
+    shards: Mapping[int, int]
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner-join ``lookup``, which has few rows per key, to ``rows``, where one key may hold any share.
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], most_rows: float = math.inf) -> Self:
+        """Count the keys of ``rows``, unless ``most_rows``, a known bound for any one key, rules crowding out."""
+        if most_rows <= MIN_CROWDED_ROWS:
+            return cls(1, {})
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = tasks * _SLOTS_PER_TASK
+        counts = dict(rows.groupBy(_slot(keys, slots)).count().collect())
+        limit = max(sum(counts.values()) / (2 * tasks), MIN_CROWDED_ROWS)
+        # Shards are dealt to tasks by hash, so they have to be small enough for a task to get several.
+        crowded = sorted(slot for slot, count in counts.items() if count > limit)
+        return cls(slots, {slot: math.ceil(4 * counts[slot] / limit) for slot in crowded})
 
-    The rows of a crowded key are dealt to shards by their ``spread_by`` columns, and its lookup rows go
-    to every shard. The keys of ``rows`` are read twice and must have the same types on both sides.
-    """
-    slot, crowded = crowded_slots(rows, keys)
-    if not crowded:
-        return rows.join(lookup, list(keys))
-    shards_of_slot = F.expr(f"map({', '.join(f'{number}L, {shards}L' for number, shards in crowded.items())})")
-    shards = F.coalesce(F.try_element_at(shards_of_slot, slot), F.lit(1))
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), shards))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return dealt.join(copied, [*keys, _SALT]).drop(_SALT)
+    def is_crowded(self, keys: Sequence[str]) -> Column:
+        """A condition that holds for the rows of all crowded keys and few others."""
+        return _slot(keys, self.slots).isin(list(self.shards))
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` with ``lookup``, whose keys must have the same types.
+
+        The rows of a crowded key are dealt to shards by their ``spread_by`` columns, and its lookup rows go
+        to every shard.
+        """
+        if not self.shards:
+            return rows.join(lookup, list(keys), how)
+        by_slot = F.expr(f"map({', '.join(f'{slot}L, {shards}L' for slot, shards in self.shards.items())})")
+        shards = F.coalesce(F.try_element_at(by_slot, _slot(keys, self.slots)), F.lit(1))
+        dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), shards))
+        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shards - 1)))
+        return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``Crowding.join`` for ``rows`` in which one key may hold any share. Their keys are read twice."""
+    return Crowding.of(rows, keys).join(rows, lookup, keys, spread_by, how)
+
+
+def _slot(keys: Sequence[str], slots: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(slots))

@@ -1,6 +1,7 @@
 """The iterative graph jobs against plain Python versions."""
 
 import itertools
+import logging
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -13,6 +14,7 @@ from rookery.network.groups import established_players, player_communities, play
 from rookery.network.strength import fitted_strengths, monthly_elo_replay
 from rookery.network.wins import win_chain_distance, win_graph_rank
 from rookery.operators import cascades
+from rookery.operators.graphs import hubs_of, with_end_values
 from rookery.operators.links import Links
 from rookery.schemas import SILVER
 from rookery.sources import inputs
@@ -41,12 +43,11 @@ def games(spark, rows):
     return frame(spark, SILVER, rows)
 
 
-@pytest.fixture(params=["not due", "taken", "too large"])
-def short_cut(request, monkeypatch):
-    if request.param != "not due":
-        monkeypatch.setattr(cascades, "PASSES_BETWEEN_SHORT_CUTS", 2)
-    if request.param == "too large":
-        monkeypatch.setattr(cascades, "MAX_TAIL_EDGES", 0)
+@pytest.fixture(params=["usual blocks", "small blocks around a crowded hub"])
+def block_size(request, monkeypatch):
+    if request.param != "usual blocks":
+        monkeypatch.setattr(cascades, "BLOCK_ENDS", 30)
+        request.getfixturevalue("cluster_like")
 
 
 def sides(rows):
@@ -75,6 +76,15 @@ def test_a_hubs_value_reaches_all_its_shards(spark):
         assert max(values(sent.groupBy(F.spark_partition_id()).count(), "count")) < 50
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_the_edges_of_a_dominant_hub_are_joined_in_many_tasks(spark):
+    edges = spark.range(1, 3001).selectExpr("id AS source", "if(id % 3 > 0, 0, id - 1) AS target")
+    nodes = spark.range(3001).selectExpr("id AS node", "-id AS value")
+    joined = with_end_values(edges, nodes, "value", hubs_of(edges))
+    assert joined.where("source_value = -source AND target_value = -target").count() == 3000
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1000
+
+
 def test_standings_solve_their_equation(games, rows):
     wins = [(player, opponent) for player, opponent, score, _ in sides(rows) if score == 1]
     names = sorted(set(itertools.chain(*wins)))
@@ -90,7 +100,7 @@ def test_standings_solve_their_equation(games, rows):
 
 
 @pytest.mark.parametrize("target", ["Hub", "nobody"])
-@pytest.mark.usefixtures("short_cut")
+@pytest.mark.usefixtures("block_size")
 def test_win_chains_are_shortest(games, rows, target):
     wins = [(player, opponent) for player, opponent, score, _ in sides(rows) if score == 1]
     chains = {target: (0, None)}
@@ -130,7 +140,7 @@ def test_elo_replay_equals_a_month_by_month_calculation(games, rows):
     assert_same_rows(values(monthly_elo_replay(games)), expected)
 
 
-@pytest.mark.usefixtures("short_cut")
+@pytest.mark.usefixtures("block_size")
 def test_the_core_is_what_peeling_leaves(games, rows):
     met = defaultdict(set)
     for player, opponent, *_ in sides(rows):
@@ -150,7 +160,9 @@ def test_a_long_chain_is_one_pool(spark):
     assert values(members) == [("a", 2, 1, 2), ("n000", 301, 300, 301)]
 
 
-def test_a_band_of_thousands_is_searched_and_peeled_to_its_end(spark):
+def test_a_band_of_thousands_is_searched_and_peeled_to_its_end(spark, monkeypatch):
+    # The band does not fit into one block.
+    monkeypatch.setattr(cascades, "BLOCK_ENDS", 12_000)
     band = [game(f"n{number + ahead:04d}", f"n{number:04d}") for number in range(3000) for ahead in (1, 2, 3)]
     games = frame(spark, SILVER, band)
     chains = by(win_chain_distance(games, "n0000"), "username")
@@ -169,6 +181,15 @@ def test_clubs_that_are_linked_by_single_games_are_told_apart(spark):
     assert found["a0"][2:] == (6, 6, 5 / 6, 30 / 31)
 
 
+def test_a_ring_is_merged_for_as_many_levels_as_gain_modularity(spark, caplog):
+    ring = [game(f"n{number}", f"n{(number + 1) % 1600}") for number in range(1600)]
+    with caplog.at_level(logging.INFO, "rookery"):
+        sizes = Counter(values(player_communities(frame(spark, SILVER, ring)), "community")).values()
+    assert "level 5 " in caplog.text
+    # Forty arcs of forty players reach the maximum, 0.95.
+    assert sum((size - 1) / 1600 - (size / 1600) ** 2 for size in sizes) > 0.945
+
+
 def test_communities_are_nearly_as_modular_as_those_of_greedy_merging(spark, small_data):
     games = inputs.silver_games(spark, small_data)
     weights = Counter(side[:2] for side in sides(row.asDict() for row in games.drop("pgn").collect()))
