@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.json_values import number_value, string_value
-from rookery.functions.results import both_rated, expected_score, is_finished, rating_gap
+from rookery.functions.results import both_rated, expected_score, is_finished, is_real_name, rating_gap
 from rookery.network.pairs import between_players
 from rookery.openings.records import clocked_sides
 from rookery.operators.keyed import join_on_keys
@@ -19,11 +19,11 @@ from rookery.sources.scratch import materialize
 
 SIGNALS = ["results", "rating_climb", "even_pace", "accuracy"]
 
-MIN_GAMES = 10
-MIN_TIMED_MOVES = 10
 LEVEL_WIDTH = 400
-# A level with fewer accounts than this is too small to set a norm, and everyone's norm applies.
-MIN_PEERS = 30
+# With this many well-observed accounts, a level's own norm counts half, and everyone's the other half.
+HALF_WEIGHT_PEERS = 30
+# For its pace, a game with this many timed moves after the first counts as half a game.
+HALF_WEIGHT_MOVES = 5
 # A signal seen in this many games counts half; with more it counts nearly in full.
 HALF_WEIGHT_GAMES = 5
 FLAG_SCORE = 3.0
@@ -37,7 +37,7 @@ _ACCURACY_FIELDS = """struct<
 
 
 def fair_play_anomalies(games: DataFrame, documents: DataFrame) -> DataFrame:
-    """Score each account with enough rated games, by four signals for which higher is more suspicious.
+    """Score every account, by four signals for which higher is more suspicious.
 
     ``results`` is the score above what the ratings predicted, ``rating_climb`` the rating gained,
     ``even_pace`` how little the time per move varies, and ``accuracy`` the site's own analysis. Each
@@ -45,8 +45,7 @@ def fair_play_anomalies(games: DataFrame, documents: DataFrame) -> DataFrame:
     deviations, shrunk towards 0 when few games back it, and null without any. ``anomaly_score`` is the
     length of the positive ones together.
     """
-    games = between_players(games)
-    accounts = materialize(_results(games).where(F.col("games") >= MIN_GAMES), "accounts")
+    accounts, games = materialize(_results(games), "accounts"), between_players(games)
     others = _rating_climbs(games).unionByName(_paces(games)).unionByName(_accuracies(documents))
     signals = accounts.unionByName(others.join(accounts.select("username", "level"), "username"))
 
@@ -58,7 +57,7 @@ def fair_play_anomalies(games: DataFrame, documents: DataFrame) -> DataFrame:
         _compare_with_peers(materialize(signals, "signals"))
         .groupBy("username", "level")
         .agg(
-            of_signal("results", "games").alias("games"),
+            of_signal("results", "games").cast("bigint").alias("games"),
             *(of_signal(name, "z").alias(f"{name}_z") for name in SIGNALS),
             score.alias("anomaly_score"),
             F.max(F.when(F.col("z") > 0, F.struct("z", "signal")))["signal"].alias("main_signal"),
@@ -68,14 +67,21 @@ def fair_play_anomalies(games: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _compare_with_peers(signals: DataFrame) -> DataFrame:
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
-    of_level = signals.groupBy("signal", "level").agg(F.when(F.count("*") >= MIN_PEERS, quartiles).alias("of_level"))
-    of_everyone = signals.groupBy("signal").agg(quartiles.alias("of_everyone"), F.stddev_pop("value").alias("spread"))
-    norm = F.coalesce("of_level", "of_everyone")
-    deviation = F.coalesce(F.nullifzero(norm[2] - norm[0]) / _QUARTILE_DISTANCE, "spread")
+    """Add ``z``. An account shapes the norms the more, the more games back its value."""
     weight = F.col("games") / (F.col("games") + HALF_WEIGHT_GAMES)
-    compared = join_on_keys(signals, of_level.join(of_everyone, "signal"), ["signal", "level"])
-    return compared.withColumn("z", F.zeroifnull(F.try_divide(F.col("value") - norm[1], deviation)) * weight)
+    # Rounding to three digits bounds the number of distinct values that the quartiles have to hold.
+    rounded = F.format_string("%.2e", "value").cast("double")
+    quartiles = F.percentile(rounded, [0.25, 0.5, 0.75], F.ceil(1000 * weight**4))
+    seen = signals.where(F.isnotnull("value"))
+    of_level = seen.groupBy("signal", "level").agg(quartiles.alias("of_level"), F.sum(weight**4).alias("peers"))
+    of_everyone = seen.groupBy("signal").agg(quartiles.alias("of_everyone"), F.stddev_pop("value").alias("spread"))
+
+    trust = F.col("peers") / (F.col("peers") + HALF_WEIGHT_PEERS)
+    blend = F.zip_with("of_level", "of_everyone", lambda own, overall: overall + trust * (own - overall))
+    norms, norm = of_level.join(of_everyone, "signal").withColumn("norm", blend), F.col("norm")
+    deviation = F.coalesce(F.nullifzero(norm[2] - norm[0]) / _QUARTILE_DISTANCE, "spread")
+    z = F.zeroifnull(F.try_divide(F.col("value") - norm[1], deviation)) * weight
+    return join_on_keys(signals, norms, ["signal", "level"], "left").withColumn("z", F.when(F.isnotnull("value"), z))
 
 
 def _signal(name: str, value: Column, games: Column) -> list[Column]:
@@ -83,12 +89,14 @@ def _signal(name: str, value: Column, games: Column) -> list[Column]:
 
 
 def _results(games: DataFrame) -> DataFrame:
-    """Points above expectation, in standard deviations of luck; also each account's ``level``."""
-    expected = expected_score(rating_gap(F.col("rating"), F.col("opponent_rating")))
+    """Points above expectation, in standard deviations of luck, and the ``level``; null without rated games."""
+    is_rated = is_finished() & both_rated() & (F.col("white_username") != F.col("black_username"))
+    counts = F.col("is_rated") & is_real_name("opponent")
+    expected = F.when(counts, expected_score(rating_gap(F.col("rating"), F.col("opponent_rating"))))
     excess = F.sum(F.col("score") - expected) / F.sqrt(F.sum(expected * (1 - expected)))
-    level = (F.floor(F.avg("rating") / LEVEL_WIDTH) * LEVEL_WIDTH).cast("int")
-    sides = player_sides(games.where(is_finished() & both_rated()))
-    return sides.groupBy("username").agg(level.alias("level"), *_signal("results", excess, F.count("*")))
+    level = (F.floor(F.avg(F.when(counts, F.col("rating"))) / LEVEL_WIDTH) * LEVEL_WIDTH).cast("int")
+    sides = player_sides(games, is_rated.alias("is_rated")).where(is_real_name("username"))
+    return sides.groupBy("username").agg(level.alias("level"), *_signal("results", excess, F.count(expected)))
 
 
 def _rating_climbs(games: DataFrame) -> DataFrame:
@@ -104,13 +112,12 @@ def _paces(games: DataFrame) -> DataFrame:
     """Per game, the mean over the root mean square of the thinking times: 1 if all moves take equally long."""
     total = F.aggregate("thinking", F.lit(0.0), lambda so_far, seconds: so_far + seconds)
     squares = F.aggregate("thinking", F.lit(0.0), lambda so_far, seconds: so_far + seconds * seconds)
-    return (
-        clocked_sides(games)
-        .where(F.size("clocks") >= MIN_TIMED_MOVES)
-        .select("username", F.try_divide(total, F.sqrt(squares * F.size("thinking"))).alias("evenness"))
-        .groupBy("username")
-        .agg(*_signal("even_pace", F.avg("evenness"), F.count("evenness")))
-    )
+    evenness = F.try_divide(total, F.sqrt(squares * F.size("thinking"))).alias("evenness")
+    sides = clocked_sides(games).select("username", evenness, (F.size("thinking") - 1).alias("later_moves"))
+    # A single move is always even, so only the moves after it are evidence.
+    moves = F.when(F.isnotnull("evenness"), F.col("later_moves"))
+    mean = F.try_divide(F.sum(moves * F.col("evenness")), F.sum(moves))
+    return sides.groupBy("username").agg(*_signal("even_pace", mean, F.sum(moves / (moves + HALF_WEIGHT_MOVES))))
 
 
 def _accuracies(documents: DataFrame) -> DataFrame:
@@ -132,5 +139,5 @@ def _accuracies(documents: DataFrame) -> DataFrame:
 
 
 def query_fair_play_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every regular account's anomaly score, with the signals behind it."""
+    """Every account's anomaly score, with the signals behind it."""
     return fair_play_anomalies(inputs.silver_games(spark, data_dir), inputs.raw_games(spark, data_dir))

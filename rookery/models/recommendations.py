@@ -1,17 +1,13 @@
 """Recommending openings by item-based collaborative filtering.
 
 Two openings are alike if largely the same players choose them, and a player is recommended the
-openings most alike to their own. The model covers the most played openings, four times as many as
-there are standard opening codes. Whoever has played nearly all of those is served from the complete
-popularity ranking, so every player gets a full list whenever there is one.
+openings most alike to their own. Likeness is a sparse table over all openings. A list that it cannot fill
+is completed from the popularity ranking, so every player gets a full list whenever there is one.
 """
 
-from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery import defaults
@@ -19,20 +15,21 @@ from rookery.functions.results import is_dated, is_standard
 from rookery.functions.times import instant
 from rookery.models.quality import report_quality
 from rookery.openings.records import with_opening
+from rookery.operators.keyed import top_per_key
 from rookery.operators.ordered import OrderedRows
 from rookery.operators.sides import player_sides
+from rookery.operators.skew import salted_join
 from rookery.sources import inputs
 from rookery.sources.scratch import materialize, materialize_measured, scratch_folder
 
 RECOMMENDATIONS = 5
 MIN_OPENINGS = 3
-# Bounds the likeness matrix that every task holds to 32 MB.
-MODELLED_OPENINGS = 2000
 
+# Likeness is kept in whole billionths, so that sums and their ties do not depend on the order of adding.
+_LIKENESS_UNITS = 10**9
 
-def recommend_openings(
-    games: DataFrame, cutoff: datetime, folder: str, count: int = RECOMMENDATIONS, modelled: int = MODELLED_OPENINGS
-) -> DataFrame:
+
+def recommend_openings(games: DataFrame, cutoff: datetime, folder: str, count: int = RECOMMENDATIONS) -> DataFrame:
     """Recommend ``count`` unplayed openings to each player, learning from the games before ``cutoff``.
 
     ``folder`` gets the hit rates on the later games, of the model and of recommending by popularity.
@@ -41,19 +38,19 @@ def recommend_openings(
     catalogue, size = materialize_measured(_by_popularity(choices), "catalogue", openings=F.count("*"))
     players = materialize(_repertoires(choices, catalogue), "players")
 
-    alike = _most_alike(games.sparkSession, _likeness(players, min(size["openings"], modelled)), count)
+    eligible = players.where(F.size("played") >= MIN_OPENINGS)
+    eligible = eligible.join(_most_alike(eligible, _likeness(players), count), "username", "left")
+    alike = F.coalesce("alike", F.array())
     unplayed = F.array_except(F.sequence(F.lit(0), F.size("played") + count), "played")
     popular = F.filter(unplayed, lambda rank: rank < size["openings"])
     picks = {"model": F.slice(F.array_union(alike, popular), 1, count), "baseline": F.slice(popular, 1, count)}
-    lists = materialize(players.where(F.size("played") >= MIN_OPENINGS).withColumns(picks), "recommendations")
+    lists = materialize(eligible.withColumns(picks), "recommendations")
 
     hit_rates = (F.avg(F.arrays_overlap(name, "adopted").cast("int")).alias(f"{name}_hit_rate") for name in picks)
     report_quality(lists.where("is_testable").agg(F.count("*").alias("testable_players"), *hit_rates), folder)
-    return (
-        lists.select("username", F.posexplode("model").alias("index", "rank"))
-        .join(catalogue, "rank")
-        .select("username", (F.col("index") + 1).alias("place"), "eco")
-    )
+    picked = lists.select("username", F.posexplode("model").alias("index", "rank"))
+    named = salted_join(picked, catalogue, ["rank"], ["username"])
+    return named.select("username", (F.col("index") + 1).alias("place"), "eco")
 
 
 def _choices(games: DataFrame, cutoff: datetime) -> DataFrame:
@@ -83,44 +80,27 @@ def _repertoires(choices: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _likeness(players: DataFrame, openings: int) -> np.ndarray:
-    """The cosine similarity of the first ``openings`` by their players, summed from per-task matrices."""
-
-    def count_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        together = np.zeros((openings, openings))
-        for batch in batches:
-            chosen = _indicators(batch["played"], openings)
-            together += chosen.T @ chosen
-        cells = np.flatnonzero(together)
-        yield pd.DataFrame({"cell": cells, "players": together.flat[cells]})
-
-    partial_sums = players.select("played").mapInPandas(count_together, "cell long, players double")
-    cells = partial_sums.groupBy("cell").agg(F.sum("players").alias("players")).toArrow()
-    shared = np.zeros((openings, openings))
-    shared.flat[cells["cell"].to_numpy()] = cells["players"].to_numpy()
-    norms = np.sqrt(np.diag(shared))
-    return shared / np.outer(norms, norms)
+def _likeness(players: DataFrame) -> DataFrame:
+    """The cosine, by their players, of each ``rank`` and ``other`` that someone has played both of."""
+    together = players.select(F.explode("played").alias("rank"), "played").withColumn("other", F.explode("played"))
+    pairs = shared = materialize(together.groupBy("rank", "other").count(), "shared-players")
+    for name in ("rank", "other"):
+        pairs = pairs.join(shared.where("rank = other").select("rank", "count").toDF(name, f"{name}_players"), name)
+    cosine = F.col("count") / F.sqrt("rank_players") / F.sqrt("other_players")
+    return pairs.select("rank", "other", F.round(cosine * _LIKENESS_UNITS).cast("bigint").alias("likeness"))
 
 
-def _most_alike(spark: SparkSession, likeness: np.ndarray, count: int) -> Column:
-    """The ranks of up to ``count`` modelled openings outside ``played`` that are most like those in it."""
-    shared_likeness = spark.sparkContext.broadcast(likeness)
-
-    def choose(played: pd.Series) -> pd.Series:
-        chosen = _indicators(played, len(shared_likeness.value))
-        # Rounded, so that ties go to the more popular opening whatever the order of summation.
-        scores = np.where(chosen > 0, -1, np.round(chosen @ shared_likeness.value, 9))
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count].astype("int32")
-        return pd.Series([ranks[row[ranks] >= 0] for row, ranks in zip(scores, best)])
-
-    return F.pandas_udf(choose, "array<int>")("played")
-
-
-def _indicators(rank_lists: Sequence[np.ndarray], openings: int) -> np.ndarray:
-    matrix = np.zeros((len(rank_lists), openings))
-    for row, ranks in zip(matrix, rank_lists):
-        row[ranks[ranks < openings]] = 1
-    return matrix
+def _most_alike(players: DataFrame, likeness: DataFrame, count: int) -> DataFrame:
+    """Per player, in ``alike``, up to ``count`` openings outside ``played`` that are most like those in it."""
+    played = players.select("username", F.explode("played").alias("rank"))
+    scores = (
+        salted_join(played, likeness, ["rank"], ["username"])
+        .groupBy("username", "other")
+        .agg(F.sum("likeness").alias("score"), F.bool_or(F.col("rank") == F.col("other")).alias("is_played"))
+    )
+    best = top_per_key(scores.where("NOT is_played"), ["username"], [F.desc("score"), "other"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "other")))
+    return best.groupBy("username").agg(in_order["other"].alias("alike"))
 
 
 def query_opening_recommendations(

@@ -122,13 +122,22 @@ def test_recommendations_are_new_and_hit_as_often_as_popular_openings(spark, gam
     assert values(blind) == recommended
 
 
-def test_openings_beyond_the_model_fill_up_the_lists(spark, tmp_path):
-    rows = played("Ann", *"ABC") + played("Bob", *"ABCDEFG") + played("Cy", "A", "H", "I") + played("Dee", *"AB")
-    recommended = recommend_openings(frame(spark, SILVER, rows), HOLDOUT_START, str(tmp_path), modelled=3)
+def test_popular_openings_fill_up_the_lists(spark, tmp_path):
+    rows = played("Ann", *"ABC") + played("Bob", *"ABCDEFG") + played("Cy", *"HIJ") + played("Dee", *"AB")
+    alone = [row | {"black_username": row["white_username"]} for row in rows]
     lists = defaultdict(str)
-    for name, _, opening in values(recommended):
+    for name, _, opening in values(recommend_openings(frame(spark, SILVER, alone), HOLDOUT_START, str(tmp_path))):
         lists[name] += opening
-    assert lists == {"Ann": "DEFGH", "Bob": "HI", "Cy": "BCDEF"}
+    assert lists == {"Ann": "DEFGH", "Bob": "HIJ", "Cy": "ABCDE"}
+
+
+def test_the_rarest_of_thousands_of_openings_are_learnt_from(spark, tmp_path):
+    choices = [(f"fan{number}-{fan}", f"A{number:04d}") for number in range(2000) for fan in range(5)]
+    choices += [(name, f"Z{number}") for name in ("Bob", "Cy", "Dee") for number in range(8)]
+    choices += [("Ann", f"Z{number}") for number in range(3)]
+    rows = [game(name, name, pgn=f'[ECO "{opening}"]', end_time=EARLIER) for name, opening in choices]
+    recommended = recommend_openings(frame(spark, SILVER, rows), HOLDOUT_START, str(tmp_path))
+    assert values(recommended.where("username = 'Ann'"), "eco") == ["Z3", "Z4", "Z5", "Z6", "Z7"]
 
 
 def test_neighbours_are_nearly_the_most_similar(spark, large_data):
@@ -170,9 +179,11 @@ def test_an_assisted_account_tops_the_fair_play_queue(spark):
             accuracy = 97 if assisted else chance.gauss(70, 8)
             documents.append(stored(document(white_username=name, accuracies={"white": accuracy, "black": "n/a"})))
 
+    games.append(game("Unrated", "unknown", "aborted", white_rating=0))
     scored = fair_play_anomalies(frame(spark, SILVER, games), frame(spark, BRONZE, documents))
+    assert values(scored.where("level IS NULL"), "username", "games", "anomaly_score") == [("Unrated", 0, 0.0)]
     top, runner_up, *others = sorted(scored.collect(), key=lambda row: -row.anomaly_score)
-    assert len(others) == 39 and not any(row.flagged for row in others)
+    assert len(others) == 39 + 41 * 20 + 1 and not any(row.flagged for row in others)
     assert (top.username, top.flagged) == ("Assisted", True) and top.anomaly_score > 3 * runner_up.anomaly_score
     assert all(top[f"{signal}_z"] > 2 for signal in SIGNALS)
 
