@@ -4,6 +4,7 @@ A variant tells an absent member (SQL null) from a JSON null and 1500 from ``"15
 which validation and merging both depend on.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
@@ -18,12 +19,19 @@ _JSON_TYPES = """map(
 
 _EMPTY_VALUES = ["null", "0", "0.0", "-0.0", "false", '""', "[]", "{}"]
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end_of_the_text"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|[^"\d-]+'
+# All up to the next number that is no plain 64-bit integer, and that number.
+_NEXT_FRAGILE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,18}+(?![\d.eE]))*+)(-?\d[\d.eE+-]*+)'
+
+# Marks that are put into JSON text while it is parsed. They are random, so no data can imitate them.
+_FRAME, _END_MARK, _NUMBER_MARK = (f"m{uuid.uuid4().hex[-16:]}" for _ in range(3))
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
-    """Let the last of a repeated member name count. Spark offers this only as a session setting."""
+    """Let the last of a repeated member name count.
+
+    Spark offers this only as a session setting, and reads it when a query runs. So it stays changed.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -36,8 +44,8 @@ def parse_object(text: Column, shape: str) -> Column:
     """The JSON object in ``text`` as ``shape``, a struct or map of variants; null for any other text."""
 
     def unframed(frame: Column) -> Column:
-        is_whole = member(frame, f"frame[1].{_END_MARK}").isNotNull()
-        return F.when(is_whole, F.try_variant_get(frame, "$.frame[0]", shape))
+        is_whole = member(frame, f"{_FRAME}[1].{_END_MARK}").isNotNull()
+        return F.when(is_whole, F.try_variant_get(frame, f"$.{_FRAME}[0]", shape))
 
     return let(F.try_parse_json(_framed(text)), unframed)
 
@@ -47,15 +55,25 @@ def parse_typed(text: Column, members: str) -> Column:
 
     This is cheaper than ``parse_object``, but a JSON null looks absent, and any value fits a string.
     """
-    schema = f"frame array<struct<{members}, `{_END_MARK}`: boolean>>, fault string"
+    schema = f"{_FRAME} array<struct<{members}, `{_END_MARK}`: boolean>>, fault string"
 
     def unframed(parsed: Column) -> Column:
-        is_whole = parsed["fault"].isNull() & F.get(parsed["frame"], 1)[_END_MARK]
-        return F.when(is_whole, parsed["frame"][0].dropFields(_END_MARK))
+        is_whole = parsed["fault"].isNull() & F.get(parsed[_FRAME], 1)[_END_MARK]
+        return F.when(is_whole, parsed[_FRAME][0].dropFields(_END_MARK))
 
     return let(F.from_json(_framed(text), schema, _STRICT | {"columnNameOfCorruptRecord": "fault"}), unframed)
 
 
+def quote_numbers(text: Column) -> Column:
+    """Turn the numbers of valid JSON that a parser might round or respell into marked strings."""
+    return F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquote_numbers(text: Column) -> Column:
+    """Undo ``quote_numbers``, which gives back every number exactly as it was written."""
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*+)"', "$1")
+
+
 def is_object(text: Column) -> Column:
     """The text is one whole JSON object."""
     return parse_typed(text, "url: string").isNotNull()
@@ -106,4 +124,4 @@ def comparable_text(value_text: Column) -> Column:
 
 def _framed(text: Column) -> Column:
     """Spark's parsers stop after the first value. Inside an array, trailing text is an error instead."""
-    return F.concat(F.lit('{"frame":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    return F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.functions.json_values import json_type, string_value
+from rookery.functions.json_values import json_type, quote_numbers, string_value, unquote_numbers
 from rookery.operators.projection import with_object
 from rookery.operators.requests import period
 from rookery.schemas import LINEAGE
@@ -71,10 +71,10 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 def decode_responses(responses: DataFrame, with_payloads: bool = True) -> DataFrame:
     """One row per game, and one row with a null ``position`` per response without games.
 
-    ``payload`` is the game's whole document, which takes a second parse; it is null unless ``with_payloads``.
-    Only a failed response keeps its ``body``.
+    ``payload`` is the game's whole document, with its members in order and its numbers as written. That takes
+    a second parse, so it is null unless ``with_payloads``. Only a failed response keeps its ``body``.
     """
-    parsed = F.from_json("body", "games array<string>")["games"]
+    parsed = F.from_json(quote_numbers(F.col("body")), "games array<string>")["games"]
     texts = F.when(F.lit(with_payloads) & (F.size("games") > 0), parsed).otherwise(F.array())
     url = F.col("game.games.url").try_cast("string")
     return (
@@ -92,7 +92,7 @@ def decode_responses(responses: DataFrame, with_payloads: bool = True) -> DataFr
             {
                 "url": url,
                 "game_id": derive_game_id(url, string_value(F.col("game.games.game_id"))),
-                "payload": F.col("game.texts"),
+                "payload": unquote_numbers(F.col("game.texts")),
             }
         )
         .drop("pairs", "game")

@@ -10,7 +10,9 @@ from rookery.functions.json_values import (
     is_object,
     number_value,
     parse_object,
+    quote_numbers,
     string_value,
+    unquote_numbers,
 )
 from rookery.operators.keyed import last_per_key, matched_by_key
 from rookery.operators.projection import with_object
@@ -136,7 +138,7 @@ def _claims(version: Column) -> Column:
 
 def _merged_text(newest_first: Column) -> Column:
     def add_missing(fields: Column, payload: Column) -> Column:
-        missing = F.map_filter(parse_object(payload, MEMBERS), lambda name, _: ~F.map_contains_key(fields, name))
-        return F.map_concat(fields, missing)
+        members = parse_object(quote_numbers(payload), MEMBERS)
+        return F.map_concat(fields, F.map_filter(members, lambda name, _: ~F.map_contains_key(fields, name)))
 
-    return F.to_json(F.aggregate(newest_first, F.create_map().cast(MEMBERS), add_missing))
+    return unquote_numbers(F.to_json(F.aggregate(newest_first, F.create_map().cast(MEMBERS), add_missing)))

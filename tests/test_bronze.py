@@ -100,3 +100,24 @@ def test_refetched_fields_compare_as_json_values(spark):
     documents = frame(spark, BRONZE, [stored(before, url="u")])
     changes = refetch_changes(documents, frame(spark, RESPONSES, [response(body=f'{{"games": [{after}]}}')] * 2))
     assert values(changes, "field", "change") == [("c", "changed"), ("e", "changed"), ("f", "added")]
+
+
+def test_numbers_are_stored_and_compared_as_they_were_written(spark, warehouse, run):
+    numbers = f"[1704067800.123456789,0.12345678901234567891,100000000000000000000.0,-1E-7,1.50,{'9' * 45},1e400]"
+    text = f'{{"url":"u","z":"1.50 \\" 2.50","numbers":{numbers},"last":0.12345678901234567891}}'
+    refetches = [response(body=f'{{"games": [{fetched}]}}') for fetched in (text, text.replace("891}", "892}"))]
+    changes = refetch_changes(frame(spark, BRONZE, [stored(text, url="u")]), frame(spark, RESPONSES, refetches))
+    assert values(changes, "fetch_id", "field") == [(refetches[1]["fetch_id"], "last")]
+
+    assert ingest(warehouse, run, refetches[0])["u"][0].payload == text
+    merged, fields = ingest(warehouse, run, response({"url": "u", "added": 1}))["u"]
+    assert numbers in merged.payload and fields == json.loads(text) | {"added": 1}
+
+
+def test_no_text_can_pass_for_the_end_of_a_parse(spark, warehouse, run):
+    bodies = ['{"games":[{"url":"a"}]},{"end_of_the_text":1}', '1],"frame":[{"games":[{"url":"a"}]}']
+    kept = {"url": "u", "end_of_the_text": "text", "frame": [], "fault": "none"}
+    warehouse.bronze.replace(frame(spark, BRONZE, [stored(kept)]))
+    merged = ingest(warehouse, run, response({"url": "u", "added": 1}), *(response(body=body) for body in bodies))
+    assert [fields for _, fields in merged.values()] == [kept | {"added": 1}]
+    assert values(run.record("failed_responses"), "error") == ["bad_json"] * 2
