@@ -18,3 +18,10 @@ RUN_TIME = datetime(2024, 2, 1)
 
 # Models learn from the games before this time and are measured on the games from it on.
 HOLDOUT_START = datetime(2023, 12, 1)
+
+# The accounts that the erasure query removes.
+CLOSED_ACCOUNTS = ("quillowrook", "brenwyx_owl")
+
+# The later clock and the waived rules under which the readmission query judges rejects again.
+READMISSION_TIME = datetime(2034, 1, 1)
+WAIVED_RULES = ("bad_rating", "bad_start_time")

@@ -4,6 +4,7 @@ Everything here is a projection: it needs no shuffle, works on streams as well a
 no document, however malformed, can fail the job.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +19,26 @@ from rookery.schemas import BRONZE, CLEAN, GAME_DEFAULTS, NULL_TEXT
 # Epoch seconds of the start of year 1 and of year 10000.
 _FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
 
+# The columns that a broken rule leaves null, and that an absent field makes 0.
+_ZERO_IF_WAIVED = {"bad_rating": ["white_rating", "black_rating"], "bad_time_control": ["duration_minutes"]}
 
-def judge_documents(documents: DataFrame, run_time: datetime | None) -> DataFrame:
+
+def judge_documents(documents: DataFrame, run_time: datetime | None, waived: Collection[str] = ()) -> DataFrame:
     """Add to each bronze document its typed game columns and ``error``, null if it is valid.
 
     Only rejected documents keep their ``payload``. Pass the result to ``valid_games`` and
     ``rejected_documents``; write it first if both are needed, so that the JSON is parsed once.
+
+    A field that breaks one of the ``waived`` rules counts as absent. No game can do without its end time.
     """
     accept_repeated_names(documents.sparkSession)
     game = F.col("game")
     return (
         with_computed_once(documents, game=read_document(F.col("payload")))
         .withColumns(_game_columns(game))
-        .withColumn("error", _first_error(game["faults"], run_time))
+        .withColumns({name: F.zeroifnull(name) for rule in waived for name in _ZERO_IF_WAIVED.get(rule, ())})
+        .withColumn("rating_diff", F.try_subtract("white_rating", "black_rating"))
+        .withColumn("error", _first_error(game["faults"], run_time, waived))
         .withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
         .drop("game")
     )
@@ -41,9 +49,10 @@ def valid_games(judged: DataFrame) -> DataFrame:
     return with_default_keys(judged.where(F.isnull("error")).select("doc_id", *CLEAN.names))
 
 
-def with_default_keys(judged: DataFrame) -> DataFrame:
-    """Give documents without a game id or url the values that stand for them in silver."""
-    return judged.fillna({"game_id": GAME_DEFAULTS["game_id"], "url": NULL_TEXT})
+def with_default_keys(judged: DataFrame, only: Column | bool = True) -> DataFrame:
+    """Give documents without a game id or url, ``only`` those that meet a condition, their values in silver."""
+    values = {"game_id": GAME_DEFAULTS["game_id"], "url": NULL_TEXT}
+    return judged.withColumns({name: F.coalesce(name, F.when(F.lit(only), value)) for name, value in values.items()})
 
 
 def rejected_documents(judged: DataFrame) -> DataFrame:
@@ -63,13 +72,12 @@ def _game_columns(game: Column) -> dict[str, Column]:
         "time_class": F.lower(game["time_class"]),
         "rules": game["rules"],
         "end_time": _end_time(game["end_time"]),
-        "rating_diff": F.try_subtract(white["rating"], black["rating"]),
         "outcome": _outcome(white["result"], black["result"]),
         "duration_minutes": _duration_minutes(game["start_time"], game["end_time"], game["time_control"]),
     }
 
 
-def _first_error(faults: Column, run_time: datetime | None) -> Column:
+def _first_error(faults: Column, run_time: datetime | None, waived: Collection[str]) -> Column:
     """The first rule, in this order, that a document breaks."""
     rules = {
         "missing_end_time": faults["missing_end_time"],
@@ -81,6 +89,12 @@ def _first_error(faults: Column, run_time: datetime | None) -> Column:
         "bad_start_time": faults["bad_start_time"],
         "bad_time_control": F.isnull("duration_minutes"),
     }
+    if unknown := set(waived) - rules.keys():
+        raise ValueError(f"there is no rule {' or '.join(sorted(unknown))}; the rules are {', '.join(rules)}")
+    for rule in set(waived) - {"missing_end_time"}:
+        is_broken = rules.pop(rule)
+        if rule.endswith("end_time"):
+            rules["missing_end_time"] |= is_broken
     return F.coalesce(*(F.when(is_broken, error) for error, is_broken in rules.items()))
 
 

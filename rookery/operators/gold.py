@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from rookery.functions.exact import ratio
 from rookery.operators.sides import player_sides
-from rookery.schemas import GOLD
+from rookery.schemas import GOLD, LONG, TEXT, struct
 
 TOTALS = ["total_games", "rated_games", "rating_sum", "wins", "losses", "draws", "timed_games", "minutes"]
 
@@ -18,7 +19,8 @@ MEASURES = {
     "avg_duration_minutes": ("minutes", "timed_games"),
 }
 
-_MINUTES = "decimal(24,2)"
+_MINUTES = DecimalType(24, 2)
+PLAYER_TOTALS = struct(username=TEXT, **dict.fromkeys(TOTALS, LONG) | {"minutes": _MINUTES})
 
 
 def player_totals(games: DataFrame) -> DataFrame:
@@ -59,8 +61,8 @@ def totals_difference(loaded: DataFrame, replaced: DataFrame) -> DataFrame:
 def stats_from_totals(totals: DataFrame) -> DataFrame:
     """The gold measures, each rounded once from its exact value. A mean of nothing is 0.
 
-    Silver accepts ratings whose mean gold's type cannot hold. Such a mean is null, so that one absurd
-    rating does not hold up everyone else's statistics.
+    Silver accepts ratings whose mean gold's type cannot hold. Such a mean is an error, which leaves a
+    stored gold table as it was.
     """
     return totals.select("username", "total_games", *(_measure(name) for name in MEASURES))
 
@@ -91,4 +93,6 @@ def changed_players(before: DataFrame, after: DataFrame) -> DataFrame:
 def _measure(name: str) -> Column:
     total, count = MEASURES[name]
     stored_type = GOLD[name].dataType
-    return F.zeroifnull(ratio(F.col(total), F.col(count), stored_type.scale)).try_cast(stored_type).alias(name)
+    stored = F.zeroifnull(ratio(F.col(total), F.col(count), stored_type.scale)).try_cast(stored_type)
+    refusal = F.raise_error(F.format_string(f"the {name} of %s does not fit the gold table", "username"))
+    return F.coalesce(stored, refusal).alias(name)

@@ -8,7 +8,7 @@ WITH totals AS (
     FROM ${sides} GROUP BY username
 )
 SELECT username, n AS total_games,
-       CASE WHEN abs(mean_rating) < 1e8 THEN mean_rating END AS avg_rating,
+       CASE WHEN abs(mean_rating) < 1e8 THEN mean_rating ELSE error('the mean does not fit') END AS avg_rating,
        ((20000 * wins + n) // (2 * n)) / 10000 AS win_rate,
        ((20000 * losses + n) // (2 * n)) / 10000 AS loss_rate,
        ((20000 * draws + n) // (2 * n)) / 10000 AS draw_rate,

@@ -12,9 +12,9 @@ from rookery.functions.times import instant
 from rookery.operators.archives import decode_responses, fetched_games, stamp_lineage
 from rookery.operators.keyed import matched_by_key
 from rookery.operators.requests import normalize_requests, requested_months
-from rookery.operators.silver import PLAYER_MONTH_BATCH, rows_to_load
+from rookery.operators.silver import PLAYER_MONTH_BATCH
 from rookery.plans.ingest import ingest_bronze, merge_games
-from rookery.plans.loading import check_batches
+from rookery.plans.loading import check_batches, store_accepted
 from rookery.plans.staging import Validation, bronze_slices, validate_documents
 from rookery.plans.statistics import refresh_gold
 from rookery.plans.warehouse import Run, Warehouse
@@ -131,7 +131,7 @@ def _load_ingested(warehouse: Warehouse, run: Run) -> None:
     accepted = check_batches(run, validation.valid, PLAYER_MONTH_BATCH)
     together(
         warehouse.spark,
-        lambda: warehouse.silver.upsert(rows_to_load(accepted, run.time, PLAYER_MONTH_BATCH)),
+        lambda: store_accepted(warehouse, run, accepted, PLAYER_MONTH_BATCH),
         lambda: validation.quarantine(run),
         lambda: run.keep("summary", _summary(run, validation)),
     )

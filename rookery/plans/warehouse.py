@@ -2,19 +2,26 @@
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.schemas import BRONZE, CLEAN, GOLD, LONG, PLAYER_MONTH, REQUESTS, RESPONSES, SILVER, struct
-from rookery.sources import files
+from rookery.functions.times import EPOCH
+from rookery.operators.bronze import VERSIONED_BRONZE
+from rookery.operators.gold import PLAYER_TOTALS
+from rookery.schemas import CLEAN, GOLD, LONG, PLAYER_MONTH, REQUESTS, RESPONSES, SILVER, struct
+from rookery.sources import catalog, files
 from rookery.sources.scratch import scratch_folder
 from rookery.sources.tables import Table
 
-STAGING = struct(CLEAN, doc_id=LONG)
+STAGING = struct(CLEAN, doc_id=LONG, batch_id=LONG)
+
+# Silver remembers the highest batch from which a game was loaded, so that a late, older one can be told.
+VERSIONED_SILVER = struct(SILVER, batch_id=LONG)
 
 _BUCKETS_FILE = "player_buckets"
 
@@ -41,12 +48,16 @@ class Run:
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a record of this run and return it as written."""
-        Table(self.spark, f"{self.folder}/{name}").replace(rows)
+        self.table(name).replace(rows)
         return self.record(name)
 
     def record(self, name: str) -> DataFrame:
         """A record that this run has kept."""
-        return Table(self.spark, f"{self.folder}/{name}").read()
+        return self.table(name).read()
+
+    def table(self, name: str) -> Table:
+        """The table that holds a record."""
+        return Table(self.spark, f"{self.folder}/{name}")
 
     def remember(self, name: str, compute: Callable[[], int]) -> int:
         """A number that is computed by the first start of this run, and stays the same for later ones."""
@@ -67,10 +78,10 @@ class Run:
 class Warehouse:
     """The layers under one root folder.
 
-    Game tables are split by ``archive_part``, so a refresh rewrites only the parts in which it corrects
-    games, and each file is sorted by player, so a report on one player skips most of it.
-    ``raw_games`` and ``silver_games`` give existing data to start from. A layer's first write takes it
-    over; until then, pass it again whenever the warehouse is opened.
+    Game tables are split by ``archive_part``, so a refresh reads only the months that it is for,
+    and each file is sorted by player, so a report on one player skips most of it.
+    ``raw_games``, ``staged_games`` and ``silver_games`` give existing data to start from. A layer's first
+    write takes it over; until then, pass it again whenever the warehouse is opened.
     """
 
     def __init__(
@@ -79,6 +90,7 @@ class Warehouse:
         root: str,
         *,
         raw_games: DataFrame | None = None,
+        staged_games: DataFrame | None = None,
         silver_games: DataFrame | None = None,
     ):
         self.spark = spark
@@ -87,12 +99,15 @@ class Warehouse:
         self.responses = Table(spark, f"{root}/archive_responses", RESPONSES)
         buckets_file = f"{root}/{_BUCKETS_FILE}"
         buckets = int(files.read_text(spark, buckets_file)) if files.exists(spark, buckets_file) else 1
-        layout = {"part": archive_part(buckets), "has_many_parts": buckets > 1, "sort_by": ["source_username"]}
-        self.bronze = Table(spark, f"{root}/raw_games", BRONZE, ["url"], initial=raw_games, **layout)
-        self.staging = Table(spark, f"{root}/staging", STAGING, PLAYER_MONTH, is_key_unique=False, **layout)
-        self.silver = Table(spark, f"{root}/silver_games", SILVER, ["game_id"], initial=silver_games, **layout)
+        layer = partial(Table, spark, part=archive_part(buckets), has_many_parts=buckets > 1, sort_by=PLAYER_MONTH[:1])
+        versions, batch = ["version", "sources"], ["batch_id"]
+        self.bronze = layer(f"{root}/raw_games", VERSIONED_BRONZE, ["url"], hidden=versions, initial=raw_games)
+        self.staging = layer(
+            f"{root}/staging", STAGING, PLAYER_MONTH, is_key_unique=False, hidden=batch, initial=staged_games
+        )
+        self.silver = layer(f"{root}/silver_games", VERSIONED_SILVER, ["game_id"], hidden=batch, initial=silver_games)
         self.gold = Table(spark, f"{root}/gold_player_stats", GOLD, ["username"])
-        self.player_totals = Table(spark, f"{root}/player_totals")
+        self.player_totals = Table(spark, f"{root}/player_totals", PLAYER_TOTALS, ["username"])
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, player_buckets: int) -> Self:
@@ -112,12 +127,18 @@ class Warehouse:
         """A new warehouse in the shared checkpoint folder, for running a job without touching its input."""
         return cls(spark, scratch_folder(spark, "warehouse"), **existing)
 
-    def obsolete_folders(self, kept_versions: int = 2) -> list[str]:
-        """The data folders that the last versions of the tables no longer use. No job deletes them."""
+    def obsolete_files(self, kept_versions: int = 2) -> list[str]:
+        """The data files that the last versions of the tables no longer use. No job deletes them."""
         tables = (table for table in vars(self).values() if isinstance(table, Table))
-        return [folder for table in tables for folder in table.obsolete_folders(kept_versions)]
+        lists = [table.obsolete_files(kept_versions) for table in tables]
+        lists += [catalog.obsolete_copies(table, kept_versions) for table in (self.silver, self.gold)]
+        return [path for paths in lists for path in paths]
 
     def run(self, time: datetime, run_id: str | None = None) -> Run:
-        """A new run, or, given the id of an earlier one, that run again."""
+        """A new run, or, given the id of an earlier one, that run again with the time at which it began."""
         name = run_id or f"{time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        return Run(self.spark, f"{self.root}/runs/{name}", time)
+        run = Run(self.spark, f"{self.root}/runs/{name}", time)
+        if run_id is None:
+            return run
+        microseconds = run.remember("time", lambda: (time - EPOCH) // timedelta.resolution)
+        return replace(run, time=EPOCH + microseconds * timedelta.resolution)

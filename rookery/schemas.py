@@ -101,6 +101,9 @@ GAME_DEFAULTS = {
     "duration_minutes": 0,
 }
 
+# In SQL tables, these columns default to the current time.
+UPDATE_TIMES = ["updated_at", "last_updated"]
+
 GOLD_DEFAULTS = {name: 0 for name in GOLD.names if name not in ("username", "last_updated")}
 
 # The longest text, in code points, that each silver column accepts.

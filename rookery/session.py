@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An archive can be megabytes long, and one column of a batch of rows must stay below 2 GB.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A table is read as a list of files. Spark would start a job just to look at more than 32 of them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Late games always count, so streaming state grows and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -31,7 +31,7 @@ def write_archive_files(archives: DataFrame, folder: str) -> None:
     files.claim_folder(spark, folder)
     root = files.arrow_uri(spark, folder)
     name = F.format_string(
-        "year-%s/month-%s/player-%s.json", *(_encoded(F.col(column)) for column in ("year", "month", "username"))
+        "year-%s/month-%s/player-%s.json", *(safe_name(F.col(column)) for column in ("year", "month", "username"))
     )
 
     def save(rows: Iterator[Row]) -> None:
@@ -82,7 +82,8 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def _encoded(value: Column) -> Column:
+def safe_name(value: Column) -> Column:
+    """Any text as part of a path, in the encoding described above."""
     escaped = F.translate(F.replace(F.url_encode(value), F.lit("*"), F.lit("%2A")), "%", "~")
     return F.regexp_replace(escaped, f"(.{{{_NAME_LENGTH}}})", f"$1{_CONTINUED}")
 

@@ -1,14 +1,15 @@
 """Offering tables to SQL clients through Spark's catalog."""
 
+import posixpath
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from rookery.schemas import UPDATE_TIMES
 from rookery.sources import files
 from rookery.sources.tables import Table
 
-FOLDER_COLUMN = "data_folder"
+_NOW = "convert_timezone('UTC', localtimestamp())"
 
 
 def create_schema(spark: SparkSession, schema_name: str, location: str) -> None:
@@ -20,33 +21,48 @@ def create_schema(spark: SparkSession, schema_name: str, location: str) -> None:
 def expose(table: Table, schema_name: str, table_name: str, defaults: Mapping[str, str | int]) -> None:
     """Make a typed catalog table show the current rows of ``table``, creating it if it is absent.
 
-    The catalog table is external, with one ``data_folder`` partition per folder, so no row is copied and
-    dropping it deletes nothing. Call this after each write; between its two catalog updates, SQL
-    clients miss the rewritten folders for a moment.
+    Clients can insert into a catalog table only if it is a single folder. So it shows a copy, which is made
+    anew if ``table`` has changed, and is switched in one catalog step. Rows that clients have inserted are
+    first taken into ``table``, unless it has their key.
     """
-    spark, name = table.spark, f"{_identifier(schema_name)}.{_identifier(table_name)}"
-    root = files.qualified(spark, table.path)
-    files.make_folder(spark, f"{root}/catalog")
+    spark, copy = table.spark, _copy_of(table)
+    if inserted := _inserted_files(copy):
+        table.insert_missing(spark.read.schema(copy.schema).parquet(*inserted))
+    if copy.snapshot().mark != (version := table.snapshot().version):
+        copy.replace(table.read(), version)
+
+    values = {name: _literal(value) for name, value in defaults.items()} | dict.fromkeys(UPDATE_TIMES, _NOW)
     columns = [
         f"{_identifier(field.name)} {field.dataType.simpleString()}"
-        + (f" DEFAULT {_literal(defaults[field.name])}" if field.name in defaults else "")
-        for field in table.schema
+        + (f" DEFAULT {values[field.name]}" if field.name in values else "")
+        for field in copy.schema
     ]
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet "
-        f"PARTITIONED BY ({FOLDER_COLUMN} string) LOCATION {_literal(f'{root}/catalog')}"
-    )
-
-    def partition(folder: str) -> str:
-        return f"PARTITION ({FOLDER_COLUMN} = {_literal(folder)})"
-
-    listed = {unquote(spec.partition("=")[2]) for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    current = {folder for folders in table.snapshot().folders.values() for folder in folders}
-    if outdated := sorted(listed - current):
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, outdated))}")
-    if fresh := sorted(current - listed):
-        located = (f"{partition(folder)} LOCATION {_literal(f'{root}/{folder}')}" for folder in fresh)
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
+    name = f"{_identifier(schema_name)}.{_identifier(table_name)}"
+    location = _literal(files.qualified(spark, _folder_of(copy)))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet LOCATION {location}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+
+
+def obsolete_copies(table: Table, kept_versions: int) -> list[str]:
+    """The files of the earlier copies that ``expose`` made of ``table``."""
+    copy = _copy_of(table)
+    return sorted(set(copy.obsolete_files(kept_versions)) - _inserted_files(copy))
+
+
+def _copy_of(table: Table) -> Table:
+    return Table(table.spark, f"{table.path}/sql", table.read().schema)
+
+
+def _folder_of(copy: Table) -> str:
+    return f"{copy.path}/{posixpath.dirname(next(iter(copy.snapshot().files)))}"
+
+
+def _inserted_files(copy: Table) -> set[str]:
+    if not (own := copy.snapshot().files):
+        return set()
+    folder = _folder_of(copy)
+    present = {f"{folder}/{name}" for name in files.sizes_below(copy.spark, folder, ".parquet")}
+    return present - {f"{copy.path}/{name}" for name in own}
 
 
 def _identifier(name: str) -> str:

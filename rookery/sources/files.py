@@ -26,6 +26,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def sizes_below(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
+    """The bytes of each file with this suffix, by its path below the folder. Spark's hidden folders are skipped."""
+    system, location = locate(spark, folder)
+    sizes, pending = {}, [("", location)] if system.exists(location) else []
+    while pending:
+        prefix, location = pending.pop()
+        for status in system.listStatus(location):
+            path = status.getPath()
+            if (name := path.getName()).endswith(suffix):
+                sizes[prefix + name] = status.getLen()
+            elif not name.startswith(("_", ".")) and status.isDirectory():
+                pending.append((f"{prefix}{name}/", path))
+    return sizes
+
+
 def last_names(spark: SparkSession, folder: str, pattern: str, count: int) -> list[str]:
     """The last ``count`` of the sorted names in a folder that match a glob pattern, however many there are."""
     system, matcher = locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")

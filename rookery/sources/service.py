@@ -22,7 +22,7 @@ from rookery.operators.archives import judge_responses
 from rookery.operators.keyed import unmatched_by_key
 from rookery.operators.requests import normalize_requests
 from rookery.schemas import RESPONSES
-from rookery.sources.scratch import discard, materialize_measured
+from rookery.sources.scratch import discard, materialize, materialize_measured
 from rookery.sources.tables import Table
 
 Answer = tuple[int | None, str | None]
@@ -105,10 +105,13 @@ def download_archives(
 def _fetch_in_waves(archives: DataFrame, count: int, service: GameService, responses: Table, next_id: int) -> int:
     """Try each of the ``count`` archives once, saving as it goes, and return the next free ``fetch_id``."""
     waves = math.ceil(count / (service.concurrency * service.archives_per_task))
+    dealt = archives.withColumn("wave", F.pmod(F.xxhash64(*_ARCHIVE), F.lit(waves)))
+    dealt = materialize(dealt.repartition("wave"), "waves", split_by=["wave"])
     for wave in range(waves):
-        due = archives.where(F.pmod(F.xxhash64(*_ARCHIVE), F.lit(waves)) == wave)
+        due = dealt.where(F.col("wave") == wave).drop("wave")
         (last_id,) = responses.append(_fetch_once(due, service, next_id)).agg(F.max("fetch_id")).first()
         next_id = next_id if last_id is None else last_id + 1
+    discard(dealt)
     return next_id
 
 

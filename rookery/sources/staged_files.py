@@ -1,9 +1,18 @@
 """Staged Parquet files whose layouts differ."""
 
+import posixpath
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from rookery.schemas import GAME_DEFAULTS, STAGED
+from rookery.schemas import GAME_DEFAULTS, STAGED, TEXT, struct
+from rookery.sources import files
+from rookery.sources.inputs import spread
 
 
 def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +25,42 @@ def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
+def read_staged_paths(folder: str, paths: DataFrame) -> DataFrame:
+    """The games in the files at each ``path`` below ``folder``, with the other columns of ``paths``.
+
+    Tasks open the files, so there may be any number of them. Absent columns take their defaults. A game has
+    a null ``path``. Each file also gives one row with its path, and a ``reason`` if it is not there
+    (``file_not_found``) or is no Parquet file (``unreadable``).
+    """
+    root = files.arrow_uri(paths.sparkSession, folder)
+    schema = struct(STAGED, reason=TEXT, **{field.name: field.dataType for field in paths.schema})
+    arrow_schema = to_arrow_schema(schema)
+
+    def filled(columns: dict[str, pa.Array], values: dict, rows: int) -> pa.RecordBatch:
+        constants = (pa.repeat(pa.scalar(values.get(field.name), field.type), rows) for field in arrow_schema)
+        return pa.record_batch(dict(zip(arrow_schema.names, constants)) | columns).cast(arrow_schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = pyarrow.fs.FileSystem.from_uri(root)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            path = posixpath.join(base, file["path"])
+            if not system.get_file_info(path).is_file:
+                yield filled({}, file | {"reason": "file_not_found"}, 1)
+                continue
+            try:
+                stored = pq.ParquetFile(path, filesystem=system)
+            except pa.ArrowInvalid:
+                yield filled({}, file | {"reason": "unreadable"}, 1)
+                continue
+            yield filled({}, file, 1)
+            with stored:
+                for games in stored.iter_batches(4096, columns=[name for name in STAGED.names if name not in file]):
+                    columns = dict(zip(games.schema.names, games.columns))
+                    yield filled(columns, GAME_DEFAULTS | file | {"path": None}, games.num_rows)
+
+    return spread(paths).mapInArrow(read, schema)
+
+
 def _with_default(field: StructField) -> StructField:
     """Attach the metadata that a ``DEFAULT`` clause gives a column; the Parquet reader acts on it."""
     if field.name not in GAME_DEFAULTS:

@@ -1,13 +1,15 @@
 """Parquet tables that change all at once or not at all.
 
-Data is only ever written to new folders. A write ends by creating a numbered pointer file that
-lists the folders which make up the table, and readers follow the highest pointer. So a failed
+Data is only ever written to new files. A write ends by creating a numbered pointer file that
+lists the files which make up the table, and readers follow the highest pointer. So a failed
 write leaves the earlier table in use, and running queries keep their files. A table has one
 writer at a time.
 """
 
 import json
+import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -15,18 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rookery.operators.keyed import matched_by_key, unmatched_by_key
+from rookery.operators.keyed import last_per_key, matched_by_key, unmatched_by_key
 from rookery.sources import files
 from rookery.sources.scratch import discard, materialize_measured
 from rookery.threads import together
 
-# A part that has gathered this many folders is rewritten as one by the next upsert.
-MAX_FOLDERS_PER_PART = 16
+# Once this many writes have left small files in a part, the next write merges those files.
+MAX_SMALL_WRITES = 16
+SMALL_FILE_BYTES = 16 << 20
 
-_PART = "part"
-_ONLY_PART = "all"
+_PART, _FILE = "part", "stored_file"
+_FILE_NAME = rf"data/[0-9a-f]{{32}}/({_PART}=[^/]*/)?[^/]*\z"
 
-Folders = dict[str, list[str]]
+# Sizes in bytes, by path below the table.
+Files = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -34,30 +38,30 @@ class Snapshot:
     """The content of a pointer file. Version 0 is a table that was never written."""
 
     version: int = 0
-    folders: Folders = field(default_factory=dict)
+    files: Files = field(default_factory=dict)
     schema: dict | None = None
     mark: int | None = None
 
 
 @dataclass(frozen=True, eq=False)
 class Match:
-    """The ``rows`` that a lookup has found, in which ``parts``, and their ``keys``, which are scratch data."""
+    """The stored ``rows`` that a lookup has found, in which ``files``, and their ``keys``, which are scratch data."""
 
     rows: DataFrame
-    parts: set[str]
+    files: set[str]
     keys: DataFrame
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table at ``path``.
+    """A table at ``path``. A change rewrites only the files in which it replaces or deletes rows.
 
     Attributes:
         schema: the declared columns; without it, those of the rows that were last written.
         key: the columns by which ``lookup`` and ``upsert`` match rows.
         is_key_unique: false if a key names a whole group of rows, which are replaced together.
+        hidden: columns of ``schema`` that every write preserves but ``read`` leaves out, such as versions.
         part: names each row's part, out of a fixed set of names that are safe in a path.
-            An upsert rewrites only the parts in which it replaces rows.
         has_many_parts: rows are brought together by part before a write, or each task would write to every part.
         sort_by: files are sorted by these columns, so that filters on them skip most of a file.
         initial: the rows of the table until its first write, for taking over existing data.
@@ -68,6 +72,7 @@ class Table:
     schema: StructType | None = None
     key: Sequence[str] = ()
     is_key_unique: bool = True
+    hidden: Sequence[str] = ()
     part: Column | None = None
     has_many_parts: bool = False
     sort_by: Sequence[str] = ()
@@ -77,48 +82,54 @@ class Table:
         """What the table consists of now."""
         return next(iter(self._last_snapshots(1)), Snapshot())
 
-    def obsolete_folders(self, kept_versions: int = 2) -> list[str]:
-        """The data folders that none of the last versions uses: outdated ones, and those of failed writes.
+    def obsolete_files(self, kept_versions: int = 2) -> list[str]:
+        """The data files that none of the last versions uses: outdated ones, and those of failed writes.
 
         A write in progress looks like a failed one, so delete them only if this ran while no job was writing.
         """
-        snapshots = self._last_snapshots(max(kept_versions, 1))
-        used = {name for snapshot in snapshots for names in snapshot.folders.values() for name in names}
-        written = (self._folders_of(f"data/{entry}") for entry in files.list_names(self.spark, f"{self.path}/data"))
-        return [f"{self.path}/{name}" for folders in written for (name,) in folders.values() if name not in used]
+        used = {name for snapshot in self._last_snapshots(max(kept_versions, 1)) for name in snapshot.files}
+        return [f"{self.path}/{name}" for name in sorted(self._files_below("data").keys() - used)]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the named ones. Later writes do not affect them."""
+        rows = self.read_stored(parts)
+        return rows.drop(*self.hidden) if self.hidden else rows
+
+    def read_stored(self, parts: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with the hidden columns."""
         snapshot = self.snapshot()
         if snapshot.version:
-            chosen = {part: names for part, names in snapshot.folders.items() if parts is None or part in parts}
+            chosen = [name for name in snapshot.files if parts is None or _part_of(name) in parts]
             return self._scan(chosen, self.schema or StructType.fromJson(snapshot.schema))
         if self.initial is not None:
             rows = self._conform(self.initial)
-            return rows if parts is None else rows.where(self._part_name().isin(list(parts)))
+            return rows if parts is None else rows.where(self.part.isin(list(parts)))
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._scan({}, self.schema)
+        return self._scan([], self.schema)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that ``rows`` belong to."""
-        return {part for (part,) in rows.select(self._part_name()).distinct().collect()}
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
 
     def lookup(self, wanted: DataFrame) -> Match:
         """Find the stored rows that share a key with ``wanted``.
 
         The keys are matched on their own first, in all parts, since a row's new version may belong to
         another part. Most wanted keys are new, so few remain. Written down, they have a size that lets
-        Spark filter the wide stored rows in place instead of shuffling them.
+        Spark filter the wide rows of their files in place instead of shuffling them.
         """
 
-        def keys_of(rows: DataFrame, *more: Column) -> DataFrame:
+        def keys_of(rows: DataFrame, *more: Column | str) -> DataFrame:
             keys = rows.select(*self.key, *more)
             return keys if self.is_key_unique else keys.distinct()
 
-        matches = matched_by_key(self._within_range_of(wanted), keys_of(wanted), self.key)
-        keys, found = materialize_measured(keys_of(matches, self._part_name()), "keys", parts=F.collect_set(_PART))
-        return Match(matched_by_key(self.read(found["parts"]), keys, self.key), set(found["parts"]), keys)
+        stored, has_files = self.read_stored(), bool(self.snapshot().files)
+        located = stored.withColumn(_FILE, F.col("_metadata.file_path") if has_files else F.lit(None).cast("string"))
+        matches = keys_of(matched_by_key(located, keys_of(wanted), self.key), _FILE)
+        keys, found = materialize_measured(matches, "keys", files=_file_names(_FILE))
+        holding = self._scan(found["files"], stored.schema) if has_files else stored
+        return Match(matched_by_key(holding, keys, self.key), set(found["files"]), keys)
 
     def next_id(self, column: str) -> int:
         """A number above every value of an id column."""
@@ -127,94 +138,116 @@ class Table:
     def replace(self, rows: DataFrame, mark: int | None = None) -> None:
         """Make ``rows`` the whole table. ``mark`` is published with them, to say what they reflect."""
         rows = self._conform(rows)
-        self._publish(self.snapshot(), rows.schema, mark, self._write(rows))
+        self._publish(self.snapshot(), self._write(rows), rows.schema, mark)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as they were written."""
-        before = self.snapshot()
-        rows = self._conform(rows)
-        taken_over = before.version == 0 and self.initial is not None
-        stored = self._write(self._conform(self.initial)) if taken_over else before.folders
+        before, rows = self.snapshot(), self._conform(rows)
         added = self._write(rows)
-        self._publish(before, rows.schema, None, stored, added)
+        self._publish(before, self._without(None, before) | added, rows.schema)
         return self._scan(added, rows.schema)
 
+    def insert_missing(self, rows: DataFrame) -> DataFrame:
+        """Append one row for each key that the table lacks, and return those rows."""
+        stored = self.lookup(rows)
+        added = self.append(last_per_key(unmatched_by_key(rows, stored.keys, self.key), self.key, rows.columns))
+        discard(stored.keys)
+        return added
+
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows that share a key with one of them."""
-        before = self.snapshot()
-        rows = self._conform(rows)
-        added = self._write(rows)
-        kept = {}
+        before, rows = self.snapshot(), self._conform(rows)
+        added, kept = self._write(rows), {}
         if before.version or self.initial is not None:
             replaced = self.lookup(self._scan(added, rows.schema))
             kept = self._without(replaced, before)
             discard(replaced.keys)
-        self._publish(before, rows.schema, None, kept, added)
+        self._publish(before, kept | added, rows.schema)
 
-    def swap(self, replaced: Match, rows: DataFrame) -> None:
-        """Like ``upsert``, for ``rows`` whose keys have just been looked up."""
-        before = self.snapshot()
-        rows = self._conform(rows)
+    def swap(self, replaced: Match, rows: DataFrame, mark: int | None = None) -> None:
+        """Put ``rows`` in place of those that have just been looked up."""
+        before, rows = self.snapshot(), self._conform(rows)
         kept, added = together(self.spark, lambda: self._without(replaced, before), lambda: self._write(rows))
-        self._publish(before, rows.schema, None, kept, added)
+        self._publish(before, kept | added, rows.schema, mark)
+
+    def delete(self, condition: Column) -> None:
+        """Leave the rows for which ``condition`` is true out of the next version."""
+        before, stored, stays = self.snapshot(), self.read_stored(), ~condition.eqNullSafe(True)
+        if not before.version:
+            self.replace(stored.where(stays))
+        elif before.files and (stale := stored.where(condition).agg(_file_names("_metadata.file_path")).first()[0]):
+            kept = {name: before.files[name] for name in before.files.keys() - stale}
+            self._publish(before, kept | self._write(self._scan(stale, stored.schema).where(stays)), stored.schema)
+
+    def _without(self, replaced: Match | None, before: Snapshot) -> Files:
+        """Files that hold all stored rows but the replaced ones."""
+
+        def others(rows: DataFrame) -> DataFrame:
+            return unmatched_by_key(rows, replaced.keys, self.key) if replaced else rows
 
-    def _without(self, replaced: Match, before: Snapshot) -> Folders:
-        """Folders that hold all stored rows but the replaced ones."""
         if not before.version:
-            return {} if self.initial is None else self._write(unmatched_by_key(self.read(), replaced.keys, self.key))
-        stale = replaced.parts | {part for part, names in before.folders.items() if len(names) >= MAX_FOLDERS_PER_PART}
-        rewritten = self._write(unmatched_by_key(self.read(stale), replaced.keys, self.key)) if stale else {}
-        return {part: names for part, names in before.folders.items() if part not in stale} | rewritten
-
-    def _within_range_of(self, wanted: DataFrame) -> DataFrame:
-        """Game ids grow with time, so the range of the wanted keys rules out most files of the older parts."""
-        if len(self.snapshot().folders) <= 1:
-            return self.read()
-        key = F.col(self.key[0])
-        low, high = wanted.agg(F.min(key), F.max(key)).first()
-        return self.read().where(key.between(low, high) | key.isNull())
-
-    def _part_name(self) -> Column:
-        return (F.lit(_ONLY_PART) if self.part is None else self.part).alias(_PART)
+            return {} if self.initial is None else self._write(others(self.read_stored()))
+        scattered = _scattered(before.files)
+        stale = scattered | (replaced.files if replaced else set())
+        if not stale:
+            return before.files
+        rows = others(self._scan(stale, self.schema or StructType.fromJson(before.schema)))
+        return {name: before.files[name] for name in before.files.keys() - stale} | self._write(rows, bool(scattered))
 
     def _last_snapshots(self, count: int) -> list[Snapshot]:
         folder = f"{self.path}/versions"
-        pointers = files.last_names(self.spark, folder, "*.json", count)
-        return [Snapshot(**json.loads(files.read_text(self.spark, f"{folder}/{name}"))) for name in pointers]
+        return [self._snapshot_at(f"{folder}/{name}") for name in files.last_names(self.spark, folder, "*.json", count)]
+
+    def _snapshot_at(self, path: str) -> Snapshot:
+        content = json.loads(files.read_text(self.spark, path))
+        # Pointers of version 0.1 list whole folders.
+        for folder in (folder for folders in content.pop("folders", {}).values() for folder in folders):
+            content.setdefault("files", {}).update(self._files_below(folder))
+        return Snapshot(**content)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
 
-    def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{name}" for names in folders.values() for name in names]
-        if not paths:
+    def _scan(self, names: Collection[str], schema: StructType) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in sorted(names)))
 
-    def _write(self, rows: DataFrame) -> Folders:
-        name = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, gather: bool = False) -> Files:
+        folder = f"data/{uuid.uuid4().hex}"
         split = [] if self.part is None else [_PART]
         if split:
             rows = rows.withColumn(_PART, self.part)
-        if self.has_many_parts:
+        if gather or self.has_many_parts:
             # Unlike repartitioning, rebalancing splits a crowded part over several tasks.
-            rows = rows.hint("rebalance", _PART)
+            rows = rows.hint("rebalance", *split)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*split, *self.sort_by)
-        rows.write.partitionBy(*split).parquet(f"{self.path}/{name}")
-        return self._folders_of(name)
-
-    def _folders_of(self, write: str) -> Folders:
-        """The folder of each part that one write has produced."""
-        if self.part is None:
-            return {_ONLY_PART: [write]}
-        prefix, entries = f"{_PART}=", files.list_names(self.spark, f"{self.path}/{write}")
-        return {entry.removeprefix(prefix): [f"{write}/{entry}"] for entry in entries if entry.startswith(prefix)}
-
-    def _publish(self, before: Snapshot, schema: StructType, mark: int | None, *groups: Folders) -> None:
-        folders: Folders = {}
-        for group in groups:
-            for part, names in group.items():
-                folders.setdefault(part, []).extend(names)
-        after = Snapshot(before.version + 1, folders, schema.jsonValue(), mark)
+        rows.write.partitionBy(*split).parquet(f"{self.path}/{folder}")
+        return self._files_below(folder)
+
+    def _files_below(self, folder: str) -> Files:
+        sizes = files.sizes_below(self.spark, f"{self.path}/{folder}", ".parquet")
+        return {f"{folder}/{name}": size for name, size in sizes.items()}
+
+    def _publish(self, before: Snapshot, content: Files, schema: StructType, mark: int | None = None) -> None:
+        after = Snapshot(before.version + 1, content, schema.jsonValue(), mark)
         files.create_text(self.spark, f"{self.path}/versions/{after.version:010d}.json", json.dumps(asdict(after)))
+
+
+def _file_names(path: str) -> Column:
+    return F.transform(F.collect_set(path), lambda whole: F.regexp_extract(whole, _FILE_NAME, 0))
+
+
+def _part_of(name: str) -> str:
+    return posixpath.dirname(name).partition(f"/{_PART}=")[2]
+
+
+def _scattered(content: Files) -> set[str]:
+    """The small files of the parts to which many writes have added some."""
+    small = defaultdict(list)
+    for name, size in content.items():
+        if size < SMALL_FILE_BYTES:
+            small[_part_of(name)].append(name)
+    crowded = (names for names in small.values() if len(set(map(posixpath.dirname, names))) >= MAX_SMALL_WRITES)
+    return set().union(*crowded)

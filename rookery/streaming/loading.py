@@ -1,6 +1,5 @@
 """Keeping bronze, the cleaned games and silver current as their inputs arrive, in any order."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rookery import schemas
+from rookery.functions.times import clock
 from rookery.operators.archives import decode_responses, failed_responses, fetched_games
-from rookery.operators.bronze import VERSIONED_BRONZE, describe_documents
-from rookery.operators.cleaning import judge_documents, rejected_documents, valid_games
-from rookery.operators.silver import broken_rules, conform, rows_to_load
+from rookery.operators.bronze import describe_documents
+from rookery.operators.cleaning import judge_documents, rejected_documents, valid_games, with_default_keys
+from rookery.operators.keyed import last_per_key
+from rookery.operators.silver import broken_rules, conform
 from rookery.plans.ingest import merge_games
 from rookery.plans.warehouse import Warehouse
 from rookery.schemas import LONG, TEXT
+from rookery.sources.scratch import discard
 from rookery.sources.tables import Table
 from rookery.streaming.base import MergingJob, StreamJob
 from rookery.threads import together
@@ -32,7 +34,7 @@ class BronzeStream(MergingJob):
 
     def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
         super().__init__(warehouse, run_time)
-        self.bronze = replace(warehouse.bronze, schema=VERSIONED_BRONZE)
+        self.bronze = warehouse.bronze
         self.failures = Table(self.spark, f"{self.folder}/failed_responses", key=["fetch_id"])
 
     def result(self) -> DataFrame:
@@ -80,7 +82,7 @@ class CleaningStream(StreamJob):
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         sink = F.when(F.isnull("error"), "clean").otherwise("quarantine")
-        judged = judge_documents(*streams, self.run_time).withColumn("sink", sink)
+        judged = with_default_keys(judge_documents(*streams, self.run_time), F.isnull("error")).withColumn("sink", sink)
         return judged.writeStream.format("parquet").partitionBy("sink").option("path", f"{self.folder}/documents")
 
 
@@ -97,11 +99,11 @@ class SilverStream(MergingJob):
 
     def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
         super().__init__(warehouse, run_time)
-        self.silver = replace(warehouse.silver, schema=schemas.struct(schemas.SILVER, batch_id=LONG))
+        self.silver = warehouse.silver
         self.quarantine = Table(self.spark, f"{self.folder}/quarantine", key=self._PRECEDENCE)
 
     def result(self) -> DataFrame:
-        return self.silver.read()
+        return self.silver.read_stored()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("broken_rules", broken_rules())
@@ -115,7 +117,9 @@ class SilverStream(MergingJob):
         )
 
     def _load(self, sound: DataFrame) -> None:
-        precedence = F.struct(*self._PRECEDENCE)
-        stored = self.silver.read().where(F.isnotnull("batch_id")).select("game_id", precedence.alias("stored"))
-        newest = rows_to_load(sound, self.run_time, self._PRECEDENCE).join(stored, "game_id", "left")
-        self.silver.upsert(newest.where(F.isnull("stored") | (precedence > F.col("stored"))))
+        stored = self.silver.lookup(sound.select("game_id").distinct())
+        # A stored row wins a tie, so a repeated delivery changes nothing, not even the time of the update.
+        arrived = sound.withColumns({"updated_at": clock(self.run_time), "is_stored": F.lit(False)})
+        versions = stored.rows.withColumn("is_stored", F.lit(True)).unionByName(arrived.drop("broken_rules"))
+        self.silver.swap(stored, last_per_key(versions, ["game_id"], [*self._PRECEDENCE, "is_stored"]))
+        discard(stored.keys)

@@ -10,19 +10,21 @@ from rookery import schemas
 from rookery.functions.json_values import number_value, string_value
 from rookery.functions.times import SECOND_MICROS, clock, epoch_micros, from_epoch_seconds
 from rookery.operators.archives import judge_responses
-from rookery.operators.gold import player_stats
 from rookery.operators.keyed import top_per_key
 from rookery.operators.sides import SIDE_ORDER, rated_sides
+from rookery.plans.statistics import append_games
 from rookery.plans.warehouse import Warehouse
 from rookery.schemas import INT, LONG, TEXT, TIME
+from rookery.sources.scratch import discard
 from rookery.sources.tables import Table
 from rookery.streaming.base import MergingJob, distinct_rows
 
 
 class PlayerStatsStream(MergingJob):
-    """New silver games to gold. Each game must come once; corrections need ``load_incrementally``.
+    """New games to silver and gold, on top of what the warehouse holds.
 
-    The stream's state is the exact totals, so rounding never accumulates.
+    Each delivery is added to the warehouse's exact player totals, so rounding never accumulates and gold
+    always covers all of silver. A game that silver has already is skipped; corrections need ``load_incrementally``.
     """
 
     name = "player-stats"
@@ -30,16 +32,16 @@ class PlayerStatsStream(MergingJob):
 
     def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
         super().__init__(warehouse, run_time)
-        self.gold = warehouse.gold
+        self.warehouse = warehouse
 
     def result(self) -> DataFrame:
-        return self.gold.read().drop("last_updated")
+        return self.warehouse.gold.read().drop("last_updated")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return player_stats(stream)
+        return stream
 
     def _merge(self, rows: DataFrame, delivery: int) -> None:
-        self.gold.upsert(rows.withColumn("last_updated", clock(self.run_time)))
+        append_games(self.warehouse, rows, self.run_time)
 
 
 class HourlyGamesStream(MergingJob):
@@ -96,7 +98,7 @@ class CurrentRatingsStream(MergingJob):
         super().__init__(warehouse, run_time)
         side = schemas.struct(end_time=TIME, game_id=TEXT, is_black=BooleanType(), rating=INT)
         schema = schemas.struct(username=TEXT, time_class=TEXT, games=LONG, peak_rating=INT, latest=ArrayType(side))
-        self.ratings = Table(self.spark, f"{self.folder}/ratings", schema)
+        self.ratings = Table(self.spark, f"{self.folder}/ratings", schema, self._LADDER)
 
     def result(self) -> DataFrame:
         last, before_last = F.get("latest", 0), F.get("latest", 1)
@@ -120,9 +122,9 @@ class CurrentRatingsStream(MergingJob):
         newest = top_per_key(rows, self._LADDER, [F.desc(column) for column in SIDE_ORDER], 2).select(
             *self._LADDER, F.array(F.struct(*SIDE_ORDER, "rating")).alias("latest")
         )
+        stored = self.ratings.lookup(totals)
         merged = (
-            self.ratings.read()
-            .unionByName(totals, allowMissingColumns=True)
+            stored.rows.unionByName(totals, allowMissingColumns=True)
             .unionByName(newest, allowMissingColumns=True)
             .groupBy(*self._LADDER)
             .agg(
@@ -131,4 +133,5 @@ class CurrentRatingsStream(MergingJob):
                 F.slice(F.sort_array(F.flatten(F.collect_list("latest")), asc=False), 1, 2).alias("latest"),
             )
         )
-        self.ratings.replace(merged, mark=delivery)
+        self.ratings.swap(stored, merged, mark=delivery)
+        discard(stored.keys)

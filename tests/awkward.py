@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.support import ABSENT, END_SECONDS, URL, document, game
+from tests.support import ABSENT, END_SECONDS, URL, document, game, stored
 
 NAMES = ["zorvantide", "Ann", "ann", " Ann ", "Bob", "unknown", "None", "", "007", "Øy", "øy", "ｚ", "😀", "Cy", "Dee"]
 OWNERS = ["zorvantide", "Zorvantide", "ann", "007", "7", "a/b c", "øy"]
@@ -86,7 +86,7 @@ def awkward_tables(seed):
     return {
         "archive_requests": [_request(chance, number) for number in range(60)],
         "archive_responses": _with_copies(chance, [_response(chance, number) for number in range(120)]),
-        "raw_games": [_stored(chance, number) for number in range(250)],
+        "raw_games": [_stored(chance, number) for number in range(250)] + _tournament_documents(),
         "staged_games": _with_copies(chance, [_staged(chance, number) for number in range(200)], copies=3),
         "silver_games": [_game(chance, str(number)) for number in range(600)] + _planted_games(),
     }
@@ -130,7 +130,7 @@ def _record(chance):
 
 def _game(chance, game_id):
     def rating():
-        return _seldom(chance, chance.choice([799, 1400, 1500, 1600, 1601, 2500]), [None, 0, 0, -5, 2**31 - 1])
+        return _seldom(chance, chance.choice([799, 1400, 1500, 1600, 1601, 2500]), [None, 0, 0, -5, 10**8 - 1])
 
     return game(
         _often(chance, "Zorvantide", NAMES),
@@ -154,7 +154,21 @@ def _planted_games():
     """A pair that hands over wins, stored as copies of one game, and a game that agrees with its document."""
     load_times = [_STARTS[n % 2] if n else None for n in range(6)]
     handed_over = [game("Farmer", "Seed", game_id=f"farm{n}", updated_at=time) for n, time in enumerate(load_times)]
-    return [*handed_over, game(game_id="")]
+    # Only a player with many games can have the largest rating without a mean that gold refuses.
+    extreme = game("Zorvantide", game_id="extreme", white_rating=2**31 - 1, black_rating=-5)
+    closed = [game(" QuilloWrook ", "Lone", game_id="closed"), game(game_id="owned", source_username="brenwyx_owl")]
+    return [*handed_over, game(game_id=""), extreme, *closed]
+
+
+def _tournament_documents():
+    """Tournaments with repeated pairings, ties, links that are none, and a player whose account is closed."""
+    chance, rows = random.Random(0), []
+    for number in range(1000, 1080):
+        white, black = chance.choices([*NAMES, "Brenwyx_Owl"], k=2)
+        link, result = _often(chance, "cup", ["Cup", "cup ", "", None, 7]), chance.choice(["win", "agreed"])
+        played = document(number, tournament=link, white_username=white, black_username=black, white_result=result)
+        rows.append(stored(played, doc_id=number))
+    return rows
 
 
 def _document(chance, url):

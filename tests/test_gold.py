@@ -8,6 +8,7 @@ from rookery.plans.loading import load_silver
 from rookery.plans.statistics import load_incrementally, refresh_gold
 from rookery.reports.player import best_wins, player_summary, time_class_report
 from rookery.schemas import SILVER, STAGED
+from rookery.session import settings
 from tests.support import RUN_TIME, by, frame, game, staged, values
 
 
@@ -42,9 +43,13 @@ def test_means_are_rounded_once(spark, others, mean):
     assert by(player_stats(frame(spark, SILVER, rows)), "username")["Ann"].avg_rating == Decimal(mean)
 
 
-def test_an_absurd_rating_costs_only_its_own_mean(spark):
-    stats = player_stats(frame(spark, SILVER, [game(white_rating=2**31 - 1)]))
-    assert values(stats, "username", "total_games", "avg_rating") == [("Ann", 1, None), ("Bob", 1, 1400)]
+def test_a_mean_that_does_not_fit_fails_the_job_and_leaves_gold_unchanged(spark, warehouse, run):
+    warehouse.silver.replace(frame(spark, SILVER, [game(white_rating=10**8 - 1)]))
+    refresh_gold(warehouse, run)
+    warehouse.silver.append(frame(spark, SILVER, [game(white_rating=10**8 + 1)]))
+    with pytest.raises(Exception, match="avg_rating of Ann does not fit"):
+        refresh_gold(warehouse, run)
+    assert values(warehouse.gold.read(), "total_games", "avg_rating") == [(1, 1400), (1, 10**8 - 1)]
 
 
 def test_player_summary(games):
@@ -102,3 +107,15 @@ def test_incremental_load_notices_that_silver_moved_on_without_it(spark, warehou
     load_silver(warehouse, run, frame(spark, STAGED, [staged(2, "2", outcome="draw")]))
     load_incrementally(warehouse, run, frame(spark, STAGED, [staged(3, "3", outcome="loss")]))
     assert_totals_equal_a_rebuild(warehouse)
+
+
+def test_one_corrected_game_rewrites_only_the_files_of_that_game_and_its_players(spark, warehouse, run):
+    rows = [staged(1, str(number), white_username=f"w{number}", black_username=f"b{number}") for number in range(20)]
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        load_incrementally(warehouse, run, frame(spark, STAGED, rows))
+    most_rewritten = {warehouse.silver: 1, warehouse.gold: 2, warehouse.player_totals: 2}
+    before = {table: table.snapshot().files.keys() for table in most_rewritten}
+    load_incrementally(warehouse, run, frame(spark, STAGED, [rows[7] | {"batch_id": 2, "outcome": "draw"}]))
+    for table, most in most_rewritten.items():
+        assert len(before[table]) >= 10 and 1 <= len(before[table] - table.snapshot().files.keys()) <= most
+    assert_totals_equal_a_rebuild(warehouse)

@@ -6,7 +6,12 @@ from decimal import Decimal
 from pathlib import Path
 from uuid import uuid4
 
-from rookery.schemas import BRONZE, SILVER
+from rookery.operators.silver import PLAYER_MONTH_BATCH
+from rookery.plans.ingest import ingest_bronze
+from rookery.plans.loading import load_silver
+from rookery.plans.statistics import refresh_gold
+from rookery.schemas import BRONZE, RESPONSES, SILVER, STAGED
+from rookery.session import settings
 from rookery.streaming.latency import RequestLatencyStream
 from rookery.streaming.loading import BronzeStream, CleaningStream, SilverStream
 from rookery.streaming.statistics import CurrentRatingsStream, HourlyGamesStream, PlayerStatsStream
@@ -95,6 +100,54 @@ def test_gold_follows_each_delivery_without_accumulating_error(warehouse):
     assert values(job.result(), "username", "total_games", "avg_rating") == expected
 
 
+def test_streamed_games_add_to_a_filled_warehouse(spark, warehouse, run):
+    earlier = [game() for _ in range(50)]
+    warehouse.silver.replace(frame(spark, SILVER, earlier))
+    refresh_gold(warehouse, run)
+    job = PlayerStatsStream(warehouse, RUN_TIME)
+    deliver(job, [game(), earlier[0]])
+    repeat_last_delivery(job)
+    assert values(job.result(), "total_games") == [51, 51]
+
+    load_silver(warehouse, run, frame(spark, STAGED, [staged(1, "loaded")]))
+    deliver(job, [game()])
+    assert values(job.result(), "total_games") == [53, 53]
+
+
+def test_a_batch_load_between_deliveries_lets_no_older_game_win(spark, warehouse, run):
+    job = SilverStream(warehouse, RUN_TIME)
+    deliver(job, [staged(9, "1"), staged(9, "2")])
+    corrected = frame(spark, STAGED, [staged(None, "2", outcome="draw")])
+    load_silver(warehouse, run, corrected, PLAYER_MONTH_BATCH)
+    deliver(job, [staged(3, "1", outcome="loss"), staged(3, "2", outcome="loss")])
+    assert values(job.result(), "game_id", "outcome", "batch_id") == [("1", "win", 9), ("2", "draw", 9)]
+
+
+def test_a_batch_ingest_between_deliveries_lets_no_older_document_win(spark, warehouse, run):
+    job = BronzeStream(warehouse)
+    deliver(job, [response({"url": "u", "a": 8}, {"url": "v", "a": 8}, day=8)])
+    ingest_bronze(warehouse, run, frame(spark, RESPONSES, [response({"url": "v", "a": 9}, day=9)]))
+    deliver(job, [response({"url": "u", "a": 3}, {"url": "v", "a": 3}, day=3)])
+    assert [json.loads(payload)["a"] for _, payload in values(warehouse.bronze.read(), "url", "payload")] == [8, 9]
+
+
+def test_stored_clean_rows_have_cleaned_keys_and_rejects_their_own(spark, warehouse):
+    job = CleaningStream(warehouse, RUN_TIME)
+    deliver(job, [stored(document(url=ABSENT)), stored(document(url=ABSENT, end_time=None))])
+    written = spark.read.parquet(f"{job.folder}/documents")
+    assert values(written, "sink", "url", "game_id") == [("clean", "None", ""), ("quarantine", None, None)]
+
+
+def test_a_delivery_rewrites_only_the_ratings_of_its_players(spark, warehouse):
+    job = CurrentRatingsStream(warehouse)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        deliver(job, [game(f"w{number}", f"b{number}") for number in range(10)])
+    before = job.ratings.snapshot().files.keys()
+    deliver(job, [game("w3", "newcomer")])
+    assert len(before) >= 10 and len(before - job.ratings.snapshot().files.keys()) == 1
+    assert values(job.result(), "games") == [1] * 20 + [2]
+
+
 def test_a_game_counts_once_however_often_it_is_fetched(warehouse):
     job = HourlyGamesStream(warehouse, RUN_TIME)
     first = response(document(1), document(1), document(url=ABSENT), document(2, end_time="60"))

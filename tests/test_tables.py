@@ -1,3 +1,4 @@
+import json
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -33,28 +34,39 @@ def test_upsert_matches_null_keys_and_moves_rows_between_parts(table, rows):
     table.replace(rows(("a", "x", 1), (None, "y", 2), ("", "y", 3)))
     table.upsert(rows(("a", "y", 10), (None, "y", 20)))
     assert values(table.read()) == [("", "y", 3), ("a", "y", 10), (None, "y", 20)]
-    assert set(table.snapshot().folders) == {"y"}
+    assert table.read(["x"]).inputFiles() == []
 
 
-def test_upsert_rewrites_only_the_parts_in_which_it_replaces_rows(table, rows):
-    table.replace(rows(("a", "x", 1), ("b", "y", 2), ("c", "z", 3), ("d", "z", 4)))
-    before = table.snapshot().folders
-    table.upsert(rows(("new", "y", 5), ("c", "z", 30)))
-    after = table.snapshot().folders
-    assert after["x"] == before["x"]
-    assert set(after["y"]) > set(before["y"])
-    assert not set(after["z"]) & set(before["z"])
-    assert values(table.lookup(rows(("c", None, None), ("absent", None, None))).rows) == [("c", "z", 30)]
+def test_a_change_rewrites_only_the_files_that_hold_its_rows(table, rows):
+    for row in (("a", "x", 1), ("b", "x", 2), ("c", "x", 3), ("d", "z", None)):
+        table.append(rows(row))
+    before = table.snapshot().files.keys()
+    table.upsert(rows(("new", "z", 5), ("c", "x", 30)))
+    assert len(before - table.snapshot().files.keys()) == 1
+    assert values(table.lookup(rows(("c", None, None), ("absent", None, None))).rows) == [("c", "x", 30)]
+    table.delete(F.col("amount") == 1)
+    assert len(before - table.snapshot().files.keys()) == 2
+    assert values(table.read(), "name") == ["b", "c", "d", "new"]
 
 
-def test_a_part_with_many_folders_is_compacted(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PART", 2)
+@pytest.mark.parametrize("write", [Table.upsert, Table.append])
+def test_the_small_files_of_many_writes_are_merged(table, rows, monkeypatch, write):
+    monkeypatch.setattr(tables, "MAX_SMALL_WRITES", 2)
     for amount in range(4):
-        table.upsert(rows((str(amount), "x", amount)))
-    assert len(table.snapshot().folders["x"]) == 2
+        write(table, rows((str(amount), "x", amount)))
+    assert len(table.snapshot().files) == 2
     assert values(table.read(), "amount") == [0, 1, 2, 3]
 
 
+def test_a_pointer_that_lists_folders_is_still_understood(table, rows):
+    folder = f"data/{'0' * 32}/part=x"
+    rows(("a", "x", 1), ("b", "x", 2)).write.parquet(f"{table.path}/{folder}")
+    pointer = {"version": 1, "folders": {"x": [folder]}, "schema": SCHEMA.jsonValue(), "mark": None}
+    files.create_text(table.spark, f"{table.path}/versions/0000000001.json", json.dumps(pointer))
+    table.upsert(rows(("a", "x", 10)))
+    assert values(table.read(), "amount") == [2, 10]
+
+
 @pytest.mark.parametrize("write", [Table.upsert, Table.append])
 def test_the_first_write_takes_over_the_initial_rows(table, rows, write):
     write(replace(table, initial=rows(("a", "x", 1))), rows(("b", "y", 2)))
@@ -77,12 +89,12 @@ def test_a_reader_keeps_its_rows_while_the_table_changes(table, rows):
     assert values(reader, "amount") == [1]
 
 
-def test_the_table_is_whole_without_its_obsolete_folders(table, rows):
+def test_the_table_is_whole_without_its_obsolete_files(table, rows):
     table.replace(rows(("a", "x", 1), ("b", "y", 2)))
     table.upsert(rows(("a", "x", 10)))
-    assert table.obsolete_folders(kept_versions=2) == []
+    assert table.obsolete_files(kept_versions=2) == []
 
-    (outdated,) = table.obsolete_folders(kept_versions=1)
+    (outdated,) = table.obsolete_files(kept_versions=1)
     assert values(table.spark.read.parquet(outdated)) == [("a", "x", 1)]
     assert not any(outdated in path for path in table.read().inputFiles())
 
