@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from rookery import defaults
 from rookery.operators.silver import BATCH_ID, PLAYER_MONTH_BATCH
+from rookery.plans.erasure import erase_players
 from rookery.plans.export import batches_table, export_batches, publish_layers
-from rookery.plans.loading import expose_layers, load_silver, log_changes
+from rookery.plans.loading import expose_layers, load_paths, load_silver, log_changes
+from rookery.plans.readmission import readmit_rejects
 from rookery.plans.refresh import adopt_layers, download_once, fetch_player_month, import_archives, refresh_layers
 from rookery.plans.staging import restage_requested_months, staged_for
 from rookery.plans.statistics import load_incrementally, refresh_gold
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.queries import all_queries
 from rookery.session import build_session
-from rookery.sources import inputs
+from rookery.sources import files, inputs
 from rookery.sources.relational import Database
 from rookery.sources.service import GameService
 from rookery.sources.staged_files import read_staged_files
@@ -107,8 +109,13 @@ def _load(spark: SparkSession, options: Options) -> None:
     warehouse, run = _open(spark, options)
     if options.folder is None:
         staged, batch = staged_for(warehouse, inputs.archive_requests(spark, options.data)), PLAYER_MONTH_BATCH
-    else:
+    elif files.exists(spark, options.folder):
         staged, batch = read_staged_files(spark, options.folder), BATCH_ID
+    else:
+        raise SystemExit(f"error: file_not_found: {options.folder}")
+    if staged.isEmpty():
+        print("skipped: no games are staged")
+        return
 
     if options.dry_run:
         log_changes(warehouse, run, staged, batch).groupBy("action", "changed_columns").count().show(truncate=False)
@@ -120,20 +127,44 @@ def _load(spark: SparkSession, options: Options) -> None:
     run.record("refused_batches").show()
 
 
+def _load_files(spark: SparkSession, options: Options) -> None:
+    """Load staged files, each as one batch and in the given order, and report how each load ended."""
+    warehouse, run = _open(spark, options)
+    paths = spark.createDataFrame(list(enumerate(options.names, 1)), "turn int, path string")
+    statuses = load_paths(warehouse, run, options.folder, paths, paths.columns)
+    refresh_gold(warehouse, run)
+    _deliver(statuses.orderBy("turn"), options)
+
+
+def _readmit(spark: SparkSession, options: Options) -> None:
+    """Judge the documents that an earlier run rejected again, and load those that now pass."""
+    warehouse, run = _open(spark, options)
+    quarantine = warehouse.run(run.time, options.from_run).table("rejected_documents")
+    readmit_rejects(warehouse, run, quarantine, options.waive).groupBy("state", "error").count().show()
+    refresh_gold(warehouse, run)
+
+
+def _erase(spark: SparkSession, options: Options) -> None:
+    """Erase closed accounts and their games from all layers, and list the old files that are left to delete."""
+    warehouse, run = _open(spark, options)
+    erase_players(warehouse, run, options.players).groupBy("layer").sum("games_removed").show()
+    print(*warehouse.obsolete_files(kept_versions=1), sep="\n")
+
+
 def _export(spark: SparkSession, options: Options) -> None:
     """Insert the sound batches of a folder of staged files into a table of a relational database."""
     export_batches(read_staged_files(spark, options.folder), batches_table(_connect(spark, options), options.table))
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
-    """Upsert silver and gold into a relational database."""
-    publish_layers(Warehouse(spark, options.warehouse), _connect(spark, options), options.since, options.schema)
+    """Upsert the new and changed rows of silver and gold into a relational database."""
+    warehouse, database = Warehouse(spark, options.warehouse), _connect(spark, options)
+    publish_layers(warehouse, database, options.since, options.schema).groupBy("layer", "action").count().show()
 
 
 def _obsolete(spark: SparkSession, options: Options) -> None:
-    """List the data folders that the tables no longer use."""
-    for folder in Warehouse(spark, options.warehouse).obsolete_folders(options.kept_versions):
-        print(folder)
+    """List the data files that the tables no longer use."""
+    print(*Warehouse(spark, options.warehouse).obsolete_files(options.kept_versions), sep="\n")
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -152,8 +183,12 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Run Spark SQL on analytics.silver_games and analytics.gold_player_stats."""
-    expose_layers(Warehouse(spark, options.warehouse))
+    """Run Spark SQL on the views silver_games and gold_player_stats, or on their writable copies in analytics."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.silver.read().createOrReplaceTempView("silver_games")
+    warehouse.gold.read().createOrReplaceTempView("gold_player_stats")
+    if defaults.SQL_SCHEMA in options.statement.lower():
+        expose_layers(warehouse)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -203,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *parents: argparse.ArgumentParser, **settings) -> argparse.ArgumentParser:
-        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        name, purpose = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         added = commands.add_parser(name, parents=parents, help=purpose, description=purpose, **settings)
         added.set_defaults(command=command)
         return added
@@ -232,6 +267,16 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--dry-run", action="store_true", help="only log what the load would change")
     mode.add_argument("--incremental", action="store_true", help="update gold from the loaded games alone")
 
+    load_files = add(_load_files, warehouse, clock, run, output)
+    load_files.add_argument("folder", help="folder of the staged files")
+    load_files.add_argument("names", nargs="+", help="Parquet files below that folder")
+
+    readmit = add(_readmit, warehouse, clock, run)
+    readmit.add_argument("--from-run", required=True, help="id of the run that rejected the documents")
+    readmit.add_argument("--waive", nargs="*", default=[], metavar="RULE", help="rules whose fields count as absent")
+
+    add(_erase, warehouse, clock, run).add_argument("players", nargs="+", help="names, in any case")
+
     export = add(_export, database)
     export.add_argument("folder", help="folder of staged Parquet files")
     export.add_argument("--table", default="exported_games")

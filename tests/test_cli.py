@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -104,3 +105,32 @@ def test_export_staged_files(spark, command, tmp_path):
     database = Database.embedded(spark)
     command(f"export --jdbc-url {database.url} --table games {tmp_path}/staged")
     assert values(batches_table(database, "games").read(), "batch_id", "game_id") == [(1, "3")]
+
+
+def test_load_reports_a_missing_or_empty_staging_path(command, warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="file_not_found"):
+        command(f"load --warehouse {warehouse.root} {tmp_path}/staged")
+    write_file(tmp_path / "staged/empty.parquet", STAGED, [])
+    assert "skipped" in command(f"load --warehouse {warehouse.root} {tmp_path}/staged")
+    assert warehouse.silver.snapshot().version == 0
+    report = command(f"load-files --warehouse {warehouse.root} {tmp_path}/staged empty.parquet other.parquet")
+    assert "skipped" in report and "file_not_found" in report
+
+
+def test_a_run_keeps_its_clock_when_it_is_started_again(command, warehouse, tmp_path):
+    load = f"load --warehouse {warehouse.root} {tmp_path}/staged --run-id nightly"
+    with pytest.raises(SystemExit):
+        command(f"{load} --run-time 2024-02-01T01:00+01:00")
+    write_file(tmp_path / "staged/batch.parquet", STAGED, [staged(1, "1")])
+    command(load)
+    assert values(warehouse.silver.read(), "updated_at") == [datetime(2024, 2, 1)]
+
+
+def test_readmit_a_rejected_game_and_erase_its_player(spark, command, warehouse, tmp_path):
+    warehouse.bronze.replace(frame(spark, BRONZE, [stored(document(white_rating="n/a"))]))
+    data = write_tables(tmp_path / "data", archive_requests=[request()])
+    command(f"stage --warehouse {warehouse.root} --data {data} --run-id first")
+    assert "loaded" in command(f"readmit --warehouse {warehouse.root} --from-run first --waive bad_rating")
+    assert "Bob" in command(f"sql --warehouse {warehouse.root}", "SELECT username FROM gold_player_stats")
+    assert "/raw_games/data/" in command(f"erase --warehouse {warehouse.root} BOB")
+    assert warehouse.bronze.read().count() == warehouse.silver.read().count() == warehouse.gold.read().count() == 0
