@@ -60,7 +60,7 @@ def opening_positions(games: DataFrame, plies: int = POSITION_PLIES, min_games:
         .groupBy("board", "to_move")
         .agg(*_summed_counts(), F.count("*").alias("move_orders"))
         .where(F.col("games") >= min_games)
-        .select(_placement(F.col("board")).alias("placement"), "to_move", *_COUNTS, "move_orders")
+        .select(placement_text(F.col("board")).alias("placement"), "to_move", *_COUNTS, "move_orders")
     )
 
 
@@ -96,7 +96,7 @@ def _boards_along(lines: pd.Series) -> pd.Series:
     return lines.map(replay)
 
 
-def _placement(board: Column) -> Column:
+def placement_text(board: Column) -> Column:
     """Write 64 squares in Forsyth-Edwards Notation: ranks between slashes, empty runs as their length."""
     placement = F.regexp_replace(board, "(.{8})(?=.)", "$1/")
     for length in range(8, 0, -1):

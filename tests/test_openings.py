@@ -1,13 +1,16 @@
 """Reading game records and replaying them. The records are made up, some of them garbled on purpose."""
 
+import hashlib
 import re
 from collections import defaultdict
 from functools import reduce
 
 import pytest
 
-from rookery.functions.board import Position, play
+from rookery.functions.board import Position, ending, play
+from rookery.openings.endgames import final_positions
 from rookery.openings.explorer import opening_positions, opening_tree, query_opening_positions
+from rookery.openings.pgn_files import export_pgn_files
 from rookery.openings.records import record_moves, record_tags
 from rookery.schemas import SILVER
 from rookery.statements import statement
@@ -121,3 +124,44 @@ def test_positions_equal_a_replay_of_every_single_game(spark, request, tables):
         if len(reached) >= 5:
             expected.append((*key, len(reached), *map(outcomes.count, ("win", "draw", "loss")), len(set(orders))))
     assert values(query_opening_positions(spark, data_dir)) == sorted(expected) != []
+
+
+def test_games_are_replayed_to_their_end(spark):
+    stalemate = "e3 a5 Qh5 Ra6 Qxa5 h5 h4 Rah6 Qxc7 f6 Qxd7+ Kf7 Qxb7 Qd3 Qxb8 Qh7 Qxc8 Kg6 Qe6"
+    full = "KQRRBBNNPPPPPPPP"
+    cases = {
+        ("f3 e5 g4 Qh4", "loss"): (4, 4, f"{full}v{full}", "checkmate", True),
+        ("e4 e5 Bc4 a6 Qh5 a5 Qxf7#", "draw"): (7, 7, f"{full}v{full[:-1]}", "checkmate", False),
+        (stalemate, "draw"): (19, 19, f"{full}vKQRRBNPPPP", "stalemate", True),
+        (stalemate, None): (19, 19, f"{full}vKQRRBNPPPP", "stalemate", None),
+        ("e4 f5 Qh5+", "win"): (3, 3, f"{full}v{full}", "open", None),
+        ("e4 e5 Ke3 d6", "win"): (4, 2, f"{full}v{full}", "illegal", None),
+        (None, "win"): (0, 0, f"{full}v{full}", "open", None),
+    }
+    rows = [game(pgn=record, outcome=outcome) for record, outcome in cases] + [game(rules="chess960")]
+    found = final_positions(frame(spark, SILVER, rows))
+    assert [row[1:] for row in values(found.drop("placement"))] == list(cases.values())
+    assert values(found)[0][3] == "rnb1kbnr/pppp1ppp/8/4p3/6Pq/5P2/PPPPP2P/RNBQKBNR"
+
+
+def test_capturing_en_passant_can_be_the_only_way_out_of_check():
+    ranks = ["........", ".....N..", "R.......", ".......k", ".....pPp", ".......P", ".......K", "........"]
+    trapped = Position("".join(ranks), white_to_move=False, unmoved=frozenset())
+    assert (ending(trapped), ending(trapped._replace(en_passant=46))) == ("checkmate", "open")
+
+
+def test_records_are_exported_in_order_and_replaced_whole(spark, tmp_path, caplog):
+    rows = [
+        game(pgn=" last\r\nline\r\n", end_time=None),
+        game(pgn="é second", game_id="9"),
+        game(pgn="first", game_id="10"),
+        *(game(pgn=record) for record in (None, " \n", "None")),
+        game(pgn="other", source_username="Ann", source_period=None),
+    ]
+    for exported in (rows, rows[:-1]):
+        report = export_pgn_files(frame(spark, SILVER, exported), str(tmp_path))
+    content = "first\n\né second\n\nlast\nline\n\n".encode()
+    path = "period-2024-01/player-ann.pgn"
+    assert values(report) == [(path, "ann", "2024-01", 3, len(content), hashlib.sha256(content).hexdigest())]
+    assert (tmp_path / path).read_bytes() == content
+    assert (tmp_path / "no-period/player-Ann.pgn").read_text() == "other\n\n" and "1 outdated" in caplog.text
