@@ -5,9 +5,10 @@ import pytest
 
 from rookery.operators import skew
 from rookery.plans.warehouse import Warehouse
+from rookery.queries import all_queries
 from rookery.session import build_session, settings
 from tests.awkward import awkward_tables
-from tests.support import RUN_TIME, write_tables
+from tests.support import RUN_TIME, values, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +62,12 @@ def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """The sorted rows of a named query over tables that are given as rows."""
+    return lambda name, **tables: values(all_queries()[name](spark, write_tables(tmp_path, **tables)))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
