@@ -17,18 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.llm.corpus import checkpointed, table
+from rookery.llm.ranking import seeded_sample
 from rookery.llm.texts import offsets_of, unfold
-from rookery.llm.vectors import (
-    NEIGHBOURS,
-    Matches,
-    finite_vectors,
-    in_chunks,
-    is_query,
-    matrix,
-    ranked,
-    search_cells,
-    seeded_sample,
-)
+from rookery.llm.vectors import NEIGHBOURS, Matches, finite_vectors, in_chunks, is_query, matrix, ranked, search_cells
 
 SAMPLE_VECTORS = 16_384
 MAX_PIVOTS = 1_024
@@ -75,7 +66,7 @@ class PivotIndex:
     def build(cls, vectors: DataFrame, sample_vectors: int = SAMPLE_VECTORS, cell_vectors: int = CELL_VECTORS) -> Self:
         """Index every row of ``quantised`` vectors. Only the pivots come from a sample, of ``sample_vectors``."""
         count, dimension = vectors.select(F.count("*"), F.max(F.size("embedding"))).first()
-        sample = matrix(seeded_sample(vectors, sample_vectors)["embedding"], dimension or 0)
+        sample = matrix(seeded_sample(vectors, "vec_id", sample_vectors).toArrow()["embedding"], dimension or 0)
         pivots = _choose_pivots(sample.astype(float), min(math.isqrt(count) // 2 + 1, MAX_PIVOTS))
         entries = checkpointed(_keyed(vectors, pivots), "index")
         measures = F.count("*"), F.min("distance"), F.max("distance"), F.max("length")

@@ -14,17 +14,8 @@ from pyspark.sql import functions as F
 
 from rookery.llm.corpus import checkpointed, table
 from rookery.llm.polytope_hash import PolytopeHash
-from rookery.llm.vectors import (
-    NEIGHBOURS,
-    Matches,
-    finite_vectors,
-    in_chunks,
-    is_query,
-    matrix,
-    ranked,
-    search_cells,
-    seeded_sample,
-)
+from rookery.llm.ranking import seeded_sample
+from rookery.llm.vectors import NEIGHBOURS, Matches, finite_vectors, in_chunks, is_query, matrix, ranked, search_cells
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +138,7 @@ def _cosines(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 def _calibrate(entries: DataFrame, family: PolytopeHash, k: int, target: float, size: int) -> tuple[int, float]:
     """The fewest probes that meet the share ``target`` of a sample's true neighbours, and the share they meet."""
-    sample = seeded_sample(entries, size).sort_by("vec_id")
+    sample = seeded_sample(entries, "vec_id", size).toArrow().sort_by("vec_id")
     truth = exact_neighbours(entries, sample, family.dimension, k)
     # There are at most k rows for each sampled vector.
     wanted = entries.join(F.broadcast(truth), "vec_id").groupBy("query_id").agg(F.collect_list("buckets")).collect()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rookery.llm.corpus import in_fold, table
 from rookery.llm.factorisation import FactorisationMachine, SparseRows
+from rookery.llm.ranking import seeded_sample
 from rookery.llm.texts import apply_to_texts, flat_bytes, offsets_of, split_words
 from rookery.sources.inputs import spread
 
@@ -65,8 +66,8 @@ class QualityModel:
         score is one half.
         """
         known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-        drawn = F.xxhash64(F.lit(seed), "doc_id")
-        sample = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(drawn).limit(max_examples)
+        present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+        sample = seeded_sample(present, "doc_id", max_examples, seed)
         texts = docs.select("doc_id", "text", _hashed(metadata).alias("metadata")).join(F.broadcast(sample), "doc_id")
         example = F.struct(apply_to_texts(_describe, _FEATURES, "text").alias("features"), "metadata", "label")
         examples = texts.select("doc_id", example.alias("example")).groupBy("doc_id").agg(F.max("example"))

@@ -1,4 +1,4 @@
-"""Running totals along an order whose values spread evenly, such as a seeded shuffle."""
+"""Seeded shuffles and samples, and running totals along an order whose values spread evenly."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,12 @@ def shuffle_point(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
+def seeded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` rows, the same for any partitioning. Only about twice as many ever leave their tasks."""
+    point = shuffle_point(F.lit(seed), key)
+    return rows.where(point < 2 * size / max(rows.count(), 1)).orderBy(point).limit(size)
+
+
 def with_total_before(
     rows: DataFrame, name: str, weight: Column, keys: Sequence[str], point: str, ties: Sequence[str] = ()
 ) -> DataFrame:

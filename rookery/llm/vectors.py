@@ -64,11 +64,6 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     return one_per_id(finite, "vec_id", "embedding")
 
 
-def seeded_sample(vectors: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` rows, the same ones for any partitioning."""
-    return vectors.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
-
-
 def matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """One row per vector. Missing components are zero, so those beyond ``dimension`` add nothing to a product."""
     embeddings = embeddings.combine_chunks() if isinstance(embeddings, pa.ChunkedArray) else embeddings
