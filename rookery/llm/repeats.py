@@ -13,7 +13,7 @@ array over the corpus would shuffle many times its size, so it is built in indep
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,18 +54,21 @@ def repeat_groups(
     return _repeat_groups(_texts(docs), window, covering_only, bucket_suffixes)
 
 
-def cut_repeats(docs: DataFrame, window: int = WINDOW, bucket_suffixes: int = BUCKET_SUFFIXES) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, window: int = WINDOW, bucket_suffixes: int = BUCKET_SUFFIXES, whole_characters: bool = False
+) -> DataFrame:
     """Remove each byte that lies in a string of ``window`` bytes which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before it in the same one. There is one row per
     document, as ``repeat_groups`` counts them: all its columns in the struct ``document``, the maximal runs
     ``removed`` (``start``, ``stop``), and the bytes that are ``kept``. An empty table gives no rows.
+    With ``whole_characters``, a character that a run goes through is removed whole, so the rest is valid text.
     """
     texts = _texts(docs)
     later = _repeat_groups(texts, window, True, bucket_suffixes).where("doc_id != first_doc_id OR start != first_start")
     spans = checkpointed(_per_document(later, F.struct("start", "length"), "spans"), "spans")
     returns = "struct<removed: array<struct<start: bigint, stop: bigint>>, kept: binary>"
-    cut = apply_to_texts(_cut_out, returns, "document.text", F.col("spans"))
+    cut = apply_to_texts(partial(_cut_out, whole_characters), returns, "document.text", F.col("spans"))
     return texts.join(spans, "doc_id", "left").select("document", cut.alias("cut")).select("document", "cut.*")
 
 
@@ -74,18 +77,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A character that a cut goes through is removed whole, and a document of which nothing is left is dropped.
     """
-
-    def decoded(texts: pa.Array) -> pa.Array:
-        return pa.array([text.decode(errors="ignore") for text in texts.to_pylist()], pa.string())
-
-    cut = cut_repeats(docs, window).withColumn("is_cut", F.size("removed") > 0)
-    remainder = F.when(F.col("is_cut"), F.col("kept").cast("string"))
-    cut = cut.withColumn("text", apply_to_texts(decoded, "string", remainder))
-    changed = F.col("document").withField("text", F.col("text"))
+    is_cut, text = F.size("removed") > 0, F.col("kept").cast("string")
+    changed = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    document = F.when(F.col("is_cut"), changed).otherwise(F.col("document"))
-    return cut.where("NOT is_cut OR text != ''").select(document.alias("document")).select("document.*")
+        changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    remaining = cut_repeats(docs, window, whole_characters=True).where(~is_cut | (text != ""))
+    return remaining.select(F.when(is_cut, changed).otherwise(F.col("document")).alias("row")).select("row.*")
 
 
 def query_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,14 +239,20 @@ def _scan_segments(segments: pa.RecordBatch, window: int, covering_only: bool) -
     return members.filter(is_needed)
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_out(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Merge each text's spans into maximal runs and take those out."""
     data, offsets = flat_bytes(texts)
     owners = spans.value_parent_indices().to_numpy()
     starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
-    order = np.argsort(offsets[owners] + starts)
-    owners, starts = owners[order], (offsets[owners] + starts)[order]
-    reach = np.maximum.accumulate(starts + lengths[order])
+    starts, stops = offsets[owners] + starts, offsets[owners] + starts + lengths
+    if whole_characters:
+        is_inside = np.append(data & 0xC0 == 0x80, False)
+        is_inside[offsets] = False
+        # A character has up to three bytes after its first.
+        for _ in range(3):
+            starts, stops = starts - is_inside[starts], stops + is_inside[stops]
+    order = np.argsort(starts)
+    owners, starts, reach = owners[order], starts[order], np.maximum.accumulate(stops[order])
     opens = (starts > np.roll(reach, 1)) | (np.diff(owners, prepend=-1) > 0)
     owners, starts, stops = owners[opens], starts[opens], reach[np.roll(opens, -1)]
 

@@ -35,7 +35,8 @@ def apply_to_texts(
             for rows in slices(batch.field(0), limit):
                 yield compute(*batch[rows].flatten())
 
-    return by_slice(F.struct(text_bytes(text), *others))
+    # The function is deterministic, but Spark would then copy it into every filter on its result.
+    return by_slice.asNondeterministic()(F.struct(text_bytes(text), *others))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -114,10 +114,10 @@ def test_a_group_lists_all_its_occurrences(spark):
 
 def test_dropping_passages_leaves_valid_text_and_every_column(spark):
     passage = prose(7, 60)
-    docs = with_clashes(documents(spark, [passage + "é", f"own {passage}è end", passage, None, "clean"]))
+    docs = with_clashes(documents(spark, [f"é{passage}é", f"own ©{passage}è end", passage, None, "clean"]))
     kept = repeats.drop_repeated_passages(docs)
     assert kept.dtypes == docs.dtypes and set(values(kept, "kept")) == {"extra"}
-    expected = [(0, passage + "é", len(passage) + 1), (1, "own  end", 8), (3, None, None), (4, "clean", 5)]
+    expected = [(0, f"é{passage}é", len(passage) + 2), (1, "own  end", 8), (3, None, None), (4, "clean", 5)]
     assert values(kept, "doc_id", "text", "n_chars") == expected
 
 
