@@ -139,7 +139,8 @@ def test_the_most_used_spelling_is_preferred_and_ties_go_by_code_point(ask):
 
 
 def test_an_owner_who_returns_starts_a_new_spell(ask):
-    responses = [response({"url": "u"}, {}, username=name, day=day) for day, name in enumerate(["ann", "Ann", "ann"], 2)]
+    owners = {2: "ann", 3: "Ann", 4: "ann"}
+    responses = [response({"url": "u"}, {}, username=name, day=day) for day, name in owners.items()]
     third, fourth = datetime(2024, 1, 3), datetime(2024, 1, 4)
     assert ask("ownership_history", raw_games=[stored({"url": "u"})], archive_responses=responses * 2) == [
         ("u", 1, "ann", END_TIME, third, 2),

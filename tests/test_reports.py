@@ -149,7 +149,8 @@ def test_activity_has_every_hour_of_the_week(report):
 
 def test_a_player_returns_only_after_a_month_off(report):
     played = [("Ann", 2023, 11), ("Bob", 2023, 11), ("Ann", 2023, 12), ("Ann", 2024, 1), *[("Bob", 2024, 1)] * 2]
-    assert report("cohort_retention", [game(name, "None", end_time=datetime(*month, 1)) for name, *month in played]) == [
+    games = [game(name, "None", end_time=datetime(*month, 1)) for name, *month in played]
+    assert report("cohort_retention", games) == [
         ("2023-11", 0, 2, 2, 1.0, 0),
         ("2023-11", 1, 2, 1, 0.5, 0),
         ("2023-11", 2, 2, 2, 1.0, 1),
