@@ -1,12 +1,15 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from rookery.llm.texts import WordMemo, cut_bytes, flat_bytes, offsets_of, slices, text_bytes, unfold
@@ -15,6 +18,7 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _SLICE_BYTES = 4 << 20
 _ENCODED_AT_ONCE = 64 << 10
+_JOINED_WORDS = 128
 
 
 def vocabulary_file(name: str) -> str:
@@ -51,44 +55,66 @@ def token_pieces(docs: DataFrame, max_length: int, tokenizer_file: str | None =
                     }
                 )
 
-    return docs.select(docs["doc_id"].cast("bigint"), text_bytes("text").alias("text")).mapInArrow(cut, PIECES)
+    texts = docs.select(docs["doc_id"].cast("bigint"), text_bytes(F.make_valid_utf8("text")).alias("text"))
+    return texts.mapInArrow(cut, PIECES)
 
 
 class _Encoder:
     """Gives a tokenizer's ids, but asks it about each distinct word only once where that changes nothing.
 
-    A byte-level tokenizer never merges across a space that follows a printable ASCII character. Texts are
-    cut there; any other kind of tokenizer sees them whole.
+    A byte-level tokenizer never merges an ASCII letter with an ASCII non-letter after it, nor a printable
+    ASCII character with white space after it. Texts are cut at those seams. Any other kind of tokenizer
+    sees them whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._tokenizer, self._memo = tokenizer, WordMemo(self._ask)
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+        self._tokenizer, self._memo = tokenizer, WordMemo(self._word_ids)
         self._by_word = (
             tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not splitter.add_prefix_space
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
         )
+        # A byte-level token is spelt with one character per byte.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+        self._is_seam = np.zeros((256, 256), bool)
+        letters = list(string.ascii_letters.encode())
+        self._is_seam[np.ix_(letters, np.setdiff1d(range(0x80), letters))] = True
+        self._is_seam[0x21:0x7F, list(b" \t\r\n")] = True
+        for pair in (pair for token in added.values() for pair in pairwise(token.content.encode())):
+            self._is_seam[pair] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
+        if not self._by_word:
+            return self._ask(texts)
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        is_cut[offsets] = True
+        is_cut[1:-1], is_cut[offsets] = self._is_seam[data[:-1], data[1:]], True
         cuts = np.flatnonzero(is_cut)
         ids = self._memo(cut_bytes(data, cuts))
-        return ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-    def _ask(self, words: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.large_list(pa.uint32()))]
-        for rows in slices(words, _ENCODED_AT_ONCE):
-            strings = [word.decode(errors="replace") for word in words[rows].to_numpy(zero_copy_only=False)]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            parts.append(pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, ids), np.int64)), flat))
-        return pa.concat_arrays(parts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words are joined wherever that makes a seam, and parted by their bytes."""
+        data, offsets = flat_bytes(words)
+        joints, is_cut = offsets[1:-1], np.ones(len(offsets), bool)
+        is_cut[1:-1], is_cut[::_JOINED_WORDS] = ~self._is_seam[data[joints - 1], data[joints]], True
+        ids, _ = self._ask(cut_bytes(data, offsets[is_cut]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = array("I"), [0]
+        for rows in slices(texts, _ENCODED_AT_ONCE):
+            strings = texts[rows].cast(pa.string()).to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return np.asarray(ids, "<u4"), np.array(offsets)
