@@ -12,10 +12,11 @@ from rookery.functions.exact import decimals_as_doubles
 from rookery.functions.json_values import accept_repeated_names, let, parse_object, string_value
 from rookery.operators.gold import player_totals, stats_from_totals
 from rookery.operators.keyed import matched_by_key
+from rookery.plans.loading import expose_layers
 from rookery.plans.statistics import stamped
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.schemas import PLAYER_MONTH
-from rookery.sources import inputs
+from rookery.sources import catalog, inputs
 from rookery.sources.scratch import discard, materialize
 from rookery.sources.tables import Table
 from rookery.threads import together
@@ -54,6 +55,8 @@ def erase_players(warehouse: Warehouse, run: Run, players: Sequence[str]) -> Dat
         partial(_erase, "staging", warehouse.staging, in_game, batch),
         partial(_erase, "silver", warehouse.silver, in_game, F.col("game_id")),
     )
+    if catalog.is_exposed(warehouse.silver):
+        expose_layers(warehouse)
     return run.keep("erasures", reduce(DataFrame.union, erased).unionByName(corrected, allowMissingColumns=True))
 
 

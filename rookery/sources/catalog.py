@@ -43,6 +43,11 @@ def expose(table: Table, schema_name: str, table_name: str, defaults: Mapping[st
     spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
 
+def is_exposed(table: Table) -> bool:
+    """Whether ``expose`` has ever made a copy of ``table``."""
+    return _copy_of(table).snapshot().version > 0
+
+
 def obsolete_copies(table: Table, kept_versions: int) -> list[str]:
     """The files of the earlier copies that ``expose`` made of ``table``."""
     copy = _copy_of(table)

@@ -95,8 +95,9 @@ def test_stage_then_try_and_make_an_incremental_load(spark, command, warehouse,
 
     assert "insert" in command(f"load --warehouse {warehouse.root} --data {data} --dry-run")
     assert warehouse.silver.snapshot().version == 0
-    command(f"load --warehouse {warehouse.root} --data {data} --incremental")
-    assert values(warehouse.gold.read(), "username", "total_games") == [("Ann", 1), ("Bob", 1)]
+    for _ in range(2):
+        command(f"load --warehouse {warehouse.root} --data {data} --incremental")
+        assert values(warehouse.gold.read(), "username", "total_games") == [("Ann", 1), ("Bob", 1)]
     assert "/player_totals/data/" in command(f"obsolete --warehouse {warehouse.root} --kept-versions 1")
 
 
