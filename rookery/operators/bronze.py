@@ -44,7 +44,8 @@ def versions_of(documents: DataFrame, games: DataFrame) -> DataFrame:
 
     Every payload is a JSON object; a stored one that is not counts as an empty object.
     """
-    payload = F.when(is_object(F.col("payload")), F.col("payload")).otherwise("{}")
+    # A document with a version has come out of a merge, and need not be parsed to know that it is an object.
+    payload = F.when(F.isnotnull("version") | is_object(F.col("payload")), F.col("payload")).otherwise("{}")
     stored = (
         documents.to(VERSIONED_BRONZE)
         .withColumn("source", F.explode_outer("sources"))
