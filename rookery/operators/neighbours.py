@@ -12,7 +12,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.graphs import both_directions, undirected, with_end_values
+from rookery.operators.graphs import both_directions, hubs_of, undirected, with_end_values
 from rookery.operators.ordered import OrderedRows
 from rookery.sources.scratch import discard, materialize, materialize_measured
 
@@ -82,4 +82,5 @@ def _adjacent_pairs(sets: DataFrame, number: int) -> DataFrame:
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("source_items", "target_items"))
     similarity = shared / (F.size("source_items") + F.size("target_items") - shared)
-    return with_end_values(pairs, sets, "items").select("source", "target", "half", similarity.alias("similarity"))
+    with_items = with_end_values(pairs, sets, "items", hubs_of(pairs, most_edges=2 * ORDERS_PER_PASS))
+    return with_items.select("source", "target", "half", similarity.alias("similarity"))
