@@ -1,12 +1,11 @@
 """A second-order factorisation machine with a logistic link (Rendle, "Factorization machines", 2010)."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
-from rookery.llm.texts import offsets_of, unfold
-
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.03
 
@@ -19,13 +18,6 @@ class SparseRows:
     features: np.ndarray
     values: np.ndarray
 
-    def take(self, rows: np.ndarray) -> Self:
-        """The chosen rows, in the given order."""
-        counts = self.offsets[rows + 1] - self.offsets[rows]
-        row, place = unfold(counts)
-        entries = self.offsets[rows][row] + place
-        return type(self)(offsets_of(counts), self.features[entries], self.values[entries])
-
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Add up one term per entry, along the last axis, to one sum per row."""
         return np.add.reduceat(terms, self.offsets[:-1], axis=-1)
@@ -40,8 +32,19 @@ class FactorisationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, rank: int, steps: int, seed: int) -> Self:
-        """Minimise the log loss by Adam on small batches. ``penalties`` holds each feature's L2 penalty."""
+    def fit(
+        cls,
+        rows_at: Callable[[np.ndarray], SparseRows],
+        labels: np.ndarray,
+        penalties: np.ndarray,
+        rank: int,
+        steps: int,
+        seed: int,
+    ) -> Self:
+        """Minimise the log loss by Adam. ``penalties`` holds each feature's L2 penalty.
+
+        ``rows_at`` gives the rows with the given numbers, so only one small batch is spelt out at a time.
+        """
         random = np.random.default_rng(seed)
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
         factors = random.normal(0, 0.01 if len(labels) else 0, (rank, len(penalties)))
@@ -51,7 +54,7 @@ class FactorisationMachine:
         for step in range(1, steps + 1) if len(labels) else ():
             batch = random.integers(len(labels), size=_BATCH_ROWS)
             rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            gradients = model.gradients(rows.take(batch), labels[batch], penalties)
+            gradients = model.gradients(rows_at(batch), labels[batch], penalties)
             for values, gradient, (mean, square) in zip(parameters, gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)

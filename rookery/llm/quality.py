@@ -70,15 +70,19 @@ class QualityModel:
         sample = seeded_sample(present, "doc_id", max_examples, seed)
         texts = docs.select("doc_id", "text", _hashed(metadata).alias("metadata")).join(F.broadcast(sample), "doc_id")
         example = F.struct(apply_to_texts(_describe, _FEATURES, "text").alias("features"), "metadata", "label")
-        examples = texts.select("doc_id", example.alias("example")).groupBy("doc_id").agg(F.max("example"))
-        features, hashed, truth = examples.toArrow().sort_by("doc_id")[1].combine_chunks().flatten()
+        examples = texts.select("doc_id", example.alias("example")).groupBy("doc_id").agg(F.max("example")).toArrow()
+        order = np.argsort(examples["doc_id"].to_numpy())
+        features, hashed, truth = examples[1].combine_chunks().flatten()
 
-        statistics = _statistics(features) if len(truth) else np.zeros((1, _STATISTICS))
+        statistics = _statistics(features)[order] if len(order) else np.zeros((1, _STATISTICS))
         centre, scale = statistics.mean(axis=0), statistics.std(axis=0) + 0.01
+
+        def rows_at(batch: np.ndarray) -> SparseRows:
+            return _sparse_rows(features.take(order[batch]), hashed.take(order[batch]), centre, scale)
+
         # Words are many and each is rare, so they need the stronger prior.
-        priors = np.repeat([1.0, 20.0], [_STATISTICS, _METADATA_BUCKETS + _WORD_BUCKETS])
-        rows, penalties = _sparse_rows(features, hashed, centre, scale), priors / max(len(truth), 1)
-        machine = FactorisationMachine.fit(rows, truth.to_numpy(), penalties, rank, steps, seed)
+        penalties = np.repeat([1.0, 20.0], [_STATISTICS, _METADATA_BUCKETS + _WORD_BUCKETS]) / max(len(order), 1)
+        machine = FactorisationMachine.fit(rows_at, truth.to_numpy()[order], penalties, rank, steps, seed)
         return cls(machine, centre, scale, metadata)
 
     def score(self) -> Column:

@@ -46,10 +46,10 @@ def test_gradients_match_finite_differences(machine_and_rows):
 
 
 def test_an_interaction_that_no_linear_model_can_express_is_learnt():
-    rows = sparse(np.array([[1, 0, 1, 0], [1, 0, 0, 1], [0, 1, 1, 0], [0, 1, 0, 1]], float))
+    dense = np.array([[1, 0, 1, 0], [1, 0, 0, 1], [0, 1, 1, 0], [0, 1, 0, 1]], float)
     labels = np.array([1.0, 0, 0, 1])
-    machine = FactorisationMachine.fit(rows, labels, np.zeros(4), rank=2, steps=300, seed=0)
-    assert machine.probabilities(rows) == pytest.approx(labels, abs=0.05)
+    machine = FactorisationMachine.fit(lambda rows: sparse(dense[rows]), labels, np.zeros(4), rank=2, steps=300, seed=0)
+    assert machine.probabilities(sparse(dense)) == pytest.approx(labels, abs=0.05)
 
 
 def test_held_out_sample_documents_are_classified_well(spark, small_data):
