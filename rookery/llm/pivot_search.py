@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 from rookery.llm.corpus import checkpointed, table
 from rookery.llm.ranking import seeded_sample
 from rookery.llm.texts import offsets_of, unfold
-from rookery.llm.vectors import NEIGHBOURS, Matches, finite_vectors, in_chunks, is_query, matrix, ranked, search_cells
+from rookery.llm.vectors import (
+    NEIGHBOURS,
+    Matches,
+    finite_vectors,
+    in_chunks,
+    is_query,
+    leading_copies,
+    matrix,
+    ranked,
+    search_cells,
+)
 
 SAMPLE_VECTORS = 16_384
 MAX_PIVOTS = 1_024
@@ -51,7 +61,7 @@ class _Annuli(NamedTuple):
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Integer vectors with their keys, and for each pivot its shell and how many vectors it has.
+    """Integer vectors with their keys, and for each pivot its shell and about how many different vectors it has.
 
     The pivots' vectors lie end to end along one line that is cut into cells of ``cell_vectors``. So small
     pivots share a cell, and a crowded one spreads over many.
@@ -69,7 +79,8 @@ class PivotIndex:
         sample = matrix(seeded_sample(vectors, "vec_id", sample_vectors).toArrow()["embedding"], dimension or 0)
         pivots = _choose_pivots(sample.astype(float), min(math.isqrt(count) // 2 + 1, MAX_PIVOTS))
         entries = checkpointed(_keyed(vectors, pivots), "index")
-        measures = F.count("*"), F.min("distance"), F.max("distance"), F.max("length")
+        different = F.approx_count_distinct(F.xxhash64("embedding"))
+        measures = different, F.min("distance"), F.max("distance"), F.max("length")
         directory = np.zeros((len(pivots), len(measures)))
         for pivot, *measured in entries.groupBy("pivot").agg(*measures).collect():
             directory[pivot] = measured
@@ -81,7 +92,8 @@ class PivotIndex:
         A query never finds the row with its own id, and ties go to the smaller id. Vectors of different
         lengths count as padded with zeros, and a score beyond 64 bits is the nearest one within them.
         """
-        stored, search = self.entries.withColumn("cell", self._cell()), _cell_search(self.shells.centres, k + 1)
+        stored = leading_copies(self.entries, k + 1).withColumn("cell", self._cell())
+        search = _cell_search(self.shells.centres, k + 1)
         homed = _keyed(queries, self.shells.centres).select("vec_id", "embedding", self._cell().alias("cell"))
         homed = checkpointed(homed, "queries")
         at_home = ranked(search_cells(stored, homed.withColumn("floor", F.lit(-math.inf)), search, "bigint"), k)

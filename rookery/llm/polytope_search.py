@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from rookery.llm.corpus import checkpointed, table
 from rookery.llm.polytope_hash import PolytopeHash
 from rookery.llm.ranking import seeded_sample
-from rookery.llm.vectors import NEIGHBOURS, Matches, finite_vectors, in_chunks, is_query, matrix, ranked, search_cells
+from rookery.llm.vectors import (
+    NEIGHBOURS,
+    Matches,
+    finite_vectors,
+    in_chunks,
+    is_query,
+    leading_copies,
+    matrix,
+    ranked,
+    search_cells,
+)
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +91,8 @@ class PolytopeIndex:
         A query never finds the row with its own id, and ties go to the smaller id. One that meets fewer
         than ``k`` candidates probes further, until it has enough or has seen every bucket.
         """
-        stored = self.entries.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
+        candidates = leading_copies(self.entries, self.k + 1)
+        stored = candidates.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
         stored = stored.withColumn("cell", F.expr(f"bucket div {_CELL_BUCKETS}"))
         rerank = _reranker(self.family.dimension, self.k + 1)
         queries, probes, answers = _directions(queries), self.probes, []

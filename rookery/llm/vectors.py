@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.llm.corpus import checkpointed, one_per_id
+from rookery.operators.keyed import top_per_key
 
 NEIGHBOURS = 5
 
@@ -64,6 +65,15 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     return one_per_id(finite, "vec_id", "embedding")
 
 
+def leading_copies(entries: DataFrame, count: int) -> DataFrame:
+    """Of the rows that have the same ``embedding``, the ``count`` with the smallest ids.
+
+    Equal vectors tie for every query and ties go to the smaller id, so no later copy is among any query's best
+    ``count``. Without them, the queries of a large group of copies do not meet all its members.
+    """
+    return checkpointed(top_per_key(entries, ["embedding"], ["vec_id"], count).drop("place"), "candidates")
+
+
 def matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """One row per vector. Missing components are zero, so those beyond ``dimension`` add nothing to a product."""
     embeddings = embeddings.combine_chunks() if isinstance(embeddings, pa.ChunkedArray) else embeddings

@@ -101,6 +101,23 @@ def test_clustered_vectors_need_few_probes_and_copies_tie_by_id(spark):
     assert_same_rows(*([row for row in side if row[0] % 3 == 0] for side in (found, expected)))
 
 
+def test_a_group_of_copies_is_not_compared_with_itself(spark, monkeypatch):
+    points, candidates = {key: [0.5, 2.0] if key % 100 else [1.0, key / 256] for key in range(400)}, []
+    rows = embeddings(spark, points.items())
+
+    def watching(stored, *rest):
+        candidates.append(set(values(stored, "vec_id")))
+        return vectors.search_cells(stored, *rest)
+
+    for module in (pivot_search, polytope_search):
+        monkeypatch.setattr(module, "search_cells", watching)
+    assert exact_search(rows) == brute_force(points, product, 1)
+    index = polytope_search.PolytopeIndex.build(rows, target_recall=1, sample_vectors=400)
+    assert_same_rows(values(index.search(rows)), brute_force(points, cosine, 1))
+    assert index.entries.count() == 400
+    assert all(met == {0, 100, 200, 300, 1, 2, 3, 4, 5, 6} for met in candidates)
+
+
 def test_a_query_with_too_few_candidates_probes_further(spark):
     points = dict(enumerate([[1.0, 0.0], [-1.0, 0.25], [0.5], [2.0**100, -(2.0**100), 2.0**99]]))
     rows = with_clashes(embeddings(spark, [*points.items(), (0, points[0]), (8, [0.0, -0.0]), (9, []), *UNUSABLE]))
