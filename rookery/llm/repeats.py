@@ -17,7 +17,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookery.llm.corpus import checkpointed, one_per_id, table
@@ -36,6 +36,7 @@ _ANCHOR_SHARES = (0.32, 0.64, 0.88, 1)
 _SORTED_BYTES = 256 << 10
 _EMITTED_SEGMENTS = 20_000
 _SEGMENT_KEY = ["anchor", "digest"]
+_GROUP_KEY = ["first_doc_id", "first_start", "length"]
 _MEMBERS = "anchor long, digest long, offset long, first_doc_id long, first_start long, length long"
 
 
@@ -46,7 +47,8 @@ def repeat_groups(
 
     A group is named by its earliest occurrence (``first_doc_id``, ``first_start``) and its ``length``.
     Repeats are maximal within segments, which are shorter than two windows; a longer passage comes as a chain
-    of overlapping groups. With ``covering_only``, occurrences that add no repeated byte may be left out.
+    of overlapping groups, which ``repeated_passages`` joins. With ``covering_only``, occurrences that add no
+    repeated byte may be left out.
 
     Texts are UTF-8 bytes, null counts as empty, and no repeat crosses documents. Rows that share an id are
     one document, rows without one are dropped, and other columns are ignored.
@@ -54,6 +56,29 @@ def repeat_groups(
     return _repeat_groups(_texts(docs), window, covering_only, bucket_suffixes)
 
 
+def repeated_passages(docs: DataFrame, window: int = WINDOW, bucket_suffixes: int = BUCKET_SUFFIXES) -> DataFrame:
+    """Like ``repeat_groups``, with each chain joined into one passage of any length, and its count of ``occurrences``.
+
+    A passage goes on for as long as the same places share it. Where further places share only a part, that part
+    is a passage of its own, which may interrupt the longer one. Odd rows are treated as in ``repeat_groups``.
+    """
+    occurrences = repeat_groups(docs, window, bucket_suffixes=bucket_suffixes)
+    # The groups of one chain have their occurrences in the same documents, at the same distances from the first.
+    layout = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start")))
+    groups = occurrences.groupBy(*_GROUP_KEY).agg(F.count("*").alias("occurrences"), layout.alias("layout"))
+
+    chain, stop = ["first_doc_id", "occurrences", "layout"], F.col("first_start") + F.col("length")
+    along = Window.partitionBy(*chain).orderBy("first_start", "length")
+    follows_gap = F.col("first_start") > F.max(stop).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = groups.withColumn("gap", follows_gap).withColumn("passage", F.count_if("gap").over(along))
+    passages = numbered.groupBy(*chain, "passage").agg(
+        F.min(F.struct("first_start", "length")).alias("head"), (F.max(stop) - F.min("first_start")).alias("whole")
+    )
+    heads = passages.select("first_doc_id", "head.*", "whole", "occurrences")
+    joined = salted_join(occurrences, heads, _GROUP_KEY, ["doc_id", "start"])
+    return joined.withColumn("length", F.col("whole")).drop("whole")
+
+
 def cut_repeats(
     docs: DataFrame, window: int = WINDOW, bucket_suffixes: int = BUCKET_SUFFIXES, whole_characters: bool = False
 ) -> DataFrame:

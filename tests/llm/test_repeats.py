@@ -112,6 +112,28 @@ def test_a_group_lists_all_its_occurrences(spark):
     assert all(places[0] == group[:2] and len(places) > 1 for group, places in found.items())
 
 
+def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
+    long, other = prose(8, 900), prose(9, 70)
+    texts = [*ODD_TEXTS[:-1], f"1{long}2{other}3", f"44{long}5{long}", f"6{long}7{other}8"]
+    found = repeats.repeated_passages(with_clashes(documents(spark, texts)))
+    assert found.columns == ["first_doc_id", "first_start", "length", "doc_id", "start", "occurrences"]
+    expected = [(8, 1, len(long), *place, 4) for place in [(8, 1), (9, 2), (9, len(long) + 3), (10, 1)]]
+    expected += [(8, len(long) + 2, len(other), doc_id, len(long) + 2, 2) for doc_id in (8, 10)]
+    assert values(found) == expected
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_passages_are_equal_everywhere_and_cover_every_repeated_byte(spark):
+    texts = patchwork(4, 60) + [f"{prose(10, 30)}{edit}{prose(11, 30)}" for edit in "XY"]
+    data = [text.encode() for text in texts]
+    covered = [np.zeros(len(text), bool) for text in data]
+    for first, at, length, doc_id, start, _ in values(repeats.repeated_passages(documents(spark, texts), 25)):
+        assert length >= 25 and data[doc_id][start : start + length] == data[first][at : at + length]
+        covered[doc_id][start : start + length] |= (doc_id, start) != (first, at)
+    kept = [np.frombuffer(text, np.uint8)[~removed].tobytes() for text, removed in zip(data, covered)]
+    assert kept == [rest for _, rest in plain_cut(dict(enumerate(texts)), 25).values()]
+
+
 def test_dropping_passages_leaves_valid_text_and_every_column(spark):
     passage = prose(7, 60)
     docs = with_clashes(documents(spark, [f"é{passage}é", f"own ©{passage}è end", passage, None, "clean"]))
@@ -123,3 +145,4 @@ def test_dropping_passages_leaves_valid_text_and_every_column(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert repeats.drop_repeated_passages(documents(spark, [])).collect() == []
+    assert repeats.repeated_passages(documents(spark, [])).collect() == []
