@@ -169,7 +169,10 @@ def _obsolete(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job over the files that are delivered to folders."""
-    job = STREAMS[options.name](Warehouse(spark, options.warehouse))
+    promises = {"unique_ids": True} if options.unique_ids else {}
+    if promises and options.name != PlayerStatsStream.name:
+        raise SystemExit(f"{options.name} takes no --unique-ids")
+    job = STREAMS[options.name](Warehouse(spark, options.warehouse), **promises)
     job.start(*options.folders, every=options.every).awaitTermination()
 
 
@@ -291,6 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("folders", nargs="+", help="one folder per feed")
     stream.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+    stream.add_argument("--unique-ids", action="store_true", help="for player-stats: every game is new and comes once")
 
     queries = all_queries()
     listing = "\n".join(f"  {name:26}{query.__doc__}" for name, query in sorted(queries.items()))

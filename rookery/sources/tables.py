@@ -10,8 +10,9 @@ import json
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from rookery.operators.keyed import last_per_key, matched_by_key, unmatched_by_key
 from rookery.sources import files
-from rookery.sources.scratch import discard, materialize_measured
+from rookery.sources.scratch import discard, materialize, materialize_measured
 from rookery.threads import together
 
 # Once this many writes have left small files in a part, the next write merges those files.
@@ -131,6 +132,14 @@ class Table:
         holding = self._scan(found["files"], stored.schema) if has_files else stored
         return Match(matched_by_key(holding, keys, self.key), set(found["files"]), keys)
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """One of ``rows`` for each key that the table lacks, as scratch data."""
+        stored = self.lookup(rows)
+        unknown = last_per_key(unmatched_by_key(rows, stored.keys, self.key), self.key, rows.columns)
+        written = materialize(unknown, "missing")
+        discard(stored.keys)
+        return written
+
     def next_id(self, column: str) -> int:
         """A number above every value of an id column."""
         return self.read().agg(F.zeroifnull(F.max(column)) + 1).first()[0]
@@ -147,12 +156,11 @@ class Table:
         self._publish(before, self._without(None, before) | added, rows.schema)
         return self._scan(added, rows.schema)
 
-    def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Append one row for each key that the table lacks, and return those rows."""
-        stored = self.lookup(rows)
-        added = self.append(last_per_key(unmatched_by_key(rows, stored.keys, self.key), self.key, rows.columns))
-        discard(stored.keys)
-        return added
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append one row for each key that the table lacks."""
+        missing = self.missing(rows)
+        self.append(missing)
+        discard(missing)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows that share a key with one of them."""
@@ -166,9 +174,13 @@ class Table:
 
     def swap(self, replaced: Match, rows: DataFrame, mark: int | None = None) -> None:
         """Put ``rows`` in place of those that have just been looked up."""
+        self.prepare_swap(replaced, rows)(mark)
+
+    def prepare_swap(self, replaced: Match, rows: DataFrame) -> Callable[..., None]:
+        """Write the files of a ``swap``. The table changes when the result is called, with a mark if there is one."""
         before, rows = self.snapshot(), self._conform(rows)
         kept, added = together(self.spark, lambda: self._without(replaced, before), lambda: self._write(rows))
-        self._publish(before, kept | added, rows.schema, mark)
+        return partial(self._publish, before, kept | added, rows.schema)
 
     def delete(self, condition: Column) -> None:
         """Leave the rows for which ``condition`` is true out of the next version."""

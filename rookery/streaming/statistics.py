@@ -12,9 +12,10 @@ from rookery.functions.times import SECOND_MICROS, clock, epoch_micros, from_epo
 from rookery.operators.archives import judge_responses
 from rookery.operators.keyed import top_per_key
 from rookery.operators.sides import SIDE_ORDER, rated_sides
-from rookery.plans.statistics import append_games
+from rookery.plans.statistics import append_games, append_unknown_games
 from rookery.plans.warehouse import Warehouse
 from rookery.schemas import INT, LONG, TEXT, TIME
+from rookery.sources import files
 from rookery.sources.scratch import discard
 from rookery.sources.tables import Table
 from rookery.streaming.base import MergingJob, distinct_rows
@@ -25,14 +26,18 @@ class PlayerStatsStream(MergingJob):
 
     Each delivery is added to the warehouse's exact player totals, so rounding never accumulates and gold
     always covers all of silver. A game that silver has already is skipped; corrections need ``load_incrementally``.
+
+    A feed with ``unique_ids`` promises that each game comes once and is not in silver yet. Then not even the ids
+    of earlier games are read, except to finish a delivery that was interrupted.
     """
 
     name = "player-stats"
     feeds = (schemas.SILVER,)
 
-    def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
+    def __init__(self, warehouse: Warehouse, run_time: datetime | None = None, unique_ids: bool = False):
         super().__init__(warehouse, run_time)
         self.warehouse = warehouse
+        self.unique_ids = unique_ids
 
     def result(self) -> DataFrame:
         return self.warehouse.gold.read().drop("last_updated")
@@ -41,7 +46,11 @@ class PlayerStatsStream(MergingJob):
         return stream
 
     def _merge(self, rows: DataFrame, delivery: int) -> None:
-        append_games(self.warehouse, rows, self.run_time)
+        begun = f"{self.folder}/begun/{delivery}"
+        if is_first_try := not files.exists(self.spark, begun):
+            files.create_text(self.spark, begun, "")
+        append = append_games if self.unique_ids and is_first_try else append_unknown_games
+        append(self.warehouse, rows, self.run_time)
 
 
 class HourlyGamesStream(MergingJob):

@@ -6,7 +6,7 @@ import pytest
 
 from rookery import cli
 from rookery.plans.export import batches_table, gold_table
-from rookery.schemas import BRONZE, RESPONSES, STAGED
+from rookery.schemas import BRONZE, RESPONSES, SILVER, STAGED
 from rookery.sources.archive_files import write_archive_files
 from rookery.sources.relational import Database
 from rookery.sources.service import GameService
@@ -77,6 +77,14 @@ def test_stream_runs_until_the_folder_is_worked_off(command, warehouse, tmp_path
     assert values(warehouse.silver.read(), "game_id") == ["1"]
 
 
+def test_only_the_statistics_stream_takes_the_promise_of_unique_ids(command, warehouse, tmp_path):
+    write_file(tmp_path / "inbox/games.parquet", SILVER, [game()])
+    command(f"stream player-stats --unique-ids --warehouse {warehouse.root} {tmp_path}/inbox")
+    assert values(warehouse.gold.read(), "username", "total_games") == [("Ann", 1), ("Bob", 1)]
+    with pytest.raises(SystemExit, match="takes no --unique-ids"):
+        command(f"stream silver --unique-ids --warehouse {warehouse.root} {tmp_path}/inbox")
+
+
 def test_import_saved_archives_and_publish_the_layers(spark, command, warehouse, tmp_path):
     archives = [response(document(1), document(2)), response(username="bob", body="<html>")]
     write_archive_files(frame(spark, RESPONSES, archives), f"{tmp_path}/archives")

@@ -6,12 +6,16 @@ from decimal import Decimal
 from pathlib import Path
 from uuid import uuid4
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from rookery.operators.silver import PLAYER_MONTH_BATCH
 from rookery.plans.ingest import ingest_bronze
 from rookery.plans.loading import load_silver
 from rookery.plans.statistics import refresh_gold
 from rookery.schemas import BRONZE, RESPONSES, SILVER, STAGED
 from rookery.session import settings
+from rookery.sources.tables import Table
 from rookery.streaming.latency import RequestLatencyStream
 from rookery.streaming.loading import BronzeStream, CleaningStream, SilverStream
 from rookery.streaming.statistics import CurrentRatingsStream, HourlyGamesStream, PlayerStatsStream
@@ -114,6 +118,37 @@ def test_streamed_games_add_to_a_filled_warehouse(spark, warehouse, run):
     assert values(job.result(), "total_games") == [53, 53]
 
 
+def test_a_feed_of_unique_ids_reads_no_earlier_game(warehouse, monkeypatch):
+    job, read_stored, tables_read = PlayerStatsStream(warehouse, RUN_TIME, unique_ids=True), Table.read_stored, set()
+
+    def watching(table, *parts):
+        tables_read.add(table)
+        return read_stored(table, *parts)
+
+    monkeypatch.setattr(Table, "read_stored", watching)
+    deliver(job, [game(), game()])
+    deliver(job, [game()])
+    assert tables_read == {warehouse.gold, warehouse.player_totals}
+    repeat_last_delivery(job)
+    assert values(job.result(), "total_games") == [3, 3] and warehouse.silver.read().count() == 3
+
+
+@pytest.mark.parametrize("stopped_at", ["silver", "gold", "player_totals"])
+def test_an_interrupted_delivery_of_unique_ids_counts_once(warehouse, monkeypatch, stopped_at):
+    job, publish = PlayerStatsStream(warehouse, RUN_TIME, unique_ids=True), Table._publish
+
+    def failing(table, *content):
+        if table is getattr(warehouse, stopped_at):
+            raise OSError("stopped")
+        publish(table, *content)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Table, "_publish", failing)
+        deliver(job, [game(), game()])
+    deliver(job)
+    assert values(job.result(), "total_games") == [2, 2] and warehouse.silver.read().count() == 2
+
+
 def test_a_batch_load_between_deliveries_lets_no_older_game_win(spark, warehouse, run):
     job = SilverStream(warehouse, RUN_TIME)
     deliver(job, [staged(9, "1"), staged(9, "2")])
