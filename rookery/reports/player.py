@@ -1,5 +1,9 @@
 """The three standard reports on one player, and two of them for all tracked players at once."""
 
+import operator
+from functools import reduce
+from itertools import product, takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,10 @@ BEST_WINS = 10
 
 _WIN_COLUMNS = ["game_id", "opponent", "opponent_rating", "time_class", "end_time"]
 
+# The two capitals outside ASCII whose lower case starts with an ASCII letter.
+_OTHER_CAPITALS = {"i": "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "k": "\N{KELVIN SIGN}"}
+_PUSHED_LETTERS = 3
+
 
 def player_summary(gold: DataFrame, username: str) -> DataFrame:
     """The gold row of exactly this name, rounded further and with its rates as percentages."""
@@ -66,7 +74,7 @@ def player_wins(games: DataFrame, player: str) -> DataFrame:
     outcome = F.col("outcome")
     won = (is_player("white_username") & (outcome == "win")) | (is_player("black_username") & (outcome == "loss"))
     return (
-        games.where(is_player("source_username") & won)
+        games.where(_starts_like("source_username", player) & is_player("source_username") & won)
         .withColumns({"opponent": of_opponent("username"), "opponent_rating": of_opponent("rating")})
         .select(*_WIN_COLUMNS)
     )
@@ -93,6 +101,13 @@ def best_wins_all_players(games: DataFrame, count: int = BEST_WINS) -> DataFrame
     return best.join(tracked, "player").select("player", "place", *_WIN_COLUMNS)
 
 
+def _starts_like(column: str, name: str) -> Column:
+    """True for ``name`` in any case. Unlike a comparison in lower case, this lets a scan skip other players."""
+    letters = "".join(takewhile(str.isascii, name[:_PUSHED_LETTERS])).lower()
+    cases = (sorted({letter, letter.upper(), _OTHER_CAPITALS.get(letter, letter)}) for letter in letters)
+    return reduce(operator.or_, (F.col(column).startswith("".join(start)) for start in product(*cases)))
+
+
 def _mean(column: str, places: int) -> Column:
     return ratio(F.sum(column), F.count(column), places)
 

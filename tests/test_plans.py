@@ -10,9 +10,10 @@ from rookery.operators.gold import player_stats
 from rookery.operators.keyed import join_on_keys
 from rookery.operators.links import Links
 from rookery.reports.player import best_wins, best_wins_all_players, time_class_report
+from rookery.schemas import SILVER
 from rookery.session import settings
 from rookery.sources import inputs
-from tests.support import RUN_TIME
+from tests.support import RUN_TIME, frame, game
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -57,6 +58,15 @@ def test_response_bodies_are_never_shuffled(plan, spark, small_data):
 
 def test_the_player_filter_reaches_the_scan(plan, games):
     assert "EqualTo(source_username,ann)" in plan(time_class_report(games, "ann"))
+    assert "StringStartsWith(source_username,ANN)" in plan(best_wins(games, "ann"))
+
+
+@pytest.mark.parametrize(
+    ("asked", "stored"), [("ann", "aNN"), ("Kai", "\N{KELVIN SIGN}ai"), ("i\u0307z", "İz"), ("Éa", "éA"), ("", "")]
+)
+def test_the_pushed_filter_loses_no_spelling(spark, asked, stored):
+    games = frame(spark, SILVER, [game(stored, source_username=stored), game("other", source_username="other")])
+    assert best_wins(games, asked).count() == 1
 
 
 def test_best_wins_are_limited_before_any_shuffle(plan, games):
