@@ -10,6 +10,7 @@ from rookery.llm.ranking import shuffle_point, with_total_before
 from rookery.operators.skew import salted_join
 
 SHARDS = 8
+FILE_ROWS = 100_000
 
 
 def assign_shards(
@@ -43,15 +44,24 @@ def assign_shards(
 
 
 def write_shards(
-    docs: DataFrame, folder: str, shards: int = SHARDS, strata: Sequence[str] = ("source",), seed: int = 0
+    docs: DataFrame,
+    folder: str,
+    shards: int = SHARDS,
+    strata: Sequence[str] = ("source",),
+    seed: int = 0,
+    file_rows: int = FILE_ROWS,
 ) -> None:
-    """Write each shard, in slot order, as one Parquet file below a new ``folder``. Only ids and strata are ranked.
+    """Write each shard below a new ``folder``, as Parquet files whose names and rows ascend in slot order.
 
-    A shard is one task's work, so choose their number by the size of the corpus.
+    A task writes one file of at most ``file_rows``, however few the shards. Only ids and strata are ranked.
+    Rows that share an id are one document, and rows without one are dropped.
     """
     docs = one_per_id(docs.drop("shard", "slot"), "doc_id", "text")
     places = assign_shards(docs.select("doc_id", *strata), shards, strata, seed).select("doc_id", "shard", "slot")
-    placed = docs.join(checkpointed(places, "places"), "doc_id").repartitionById(shards, "shard")
+    places = checkpointed(places, "places")
+    files_per_shard = places.agg(F.zeroifnull(F.max("slot"))).first()[0] // file_rows + 1
+    file = F.expr(f"int(shard * {files_per_shard} + slot div {file_rows})")
+    placed = docs.join(places, "doc_id").repartitionById(shards * files_per_shard, file)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

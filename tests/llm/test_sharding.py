@@ -60,5 +60,11 @@ def test_a_shard_is_one_file_in_slot_order(spark, tmp_path):
     assert slots == [list(range(10))] * 3
 
 
+def test_a_large_shard_is_many_files_whose_names_keep_the_order(spark, tmp_path):
+    sharding.write_shards(documents(spark, ["text"] * 21, source=source_of), f"{tmp_path}/out", 2, file_rows=5)
+    slots = [pq.read_table(path)["slot"].to_pylist() for path in sorted(tmp_path.glob("out/shard=*/*.parquet"))]
+    assert slots == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [10], [0, 1, 2, 3, 4], [5, 6, 7, 8, 9]]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert sharding.assign_shards(documents(spark, [])).collect() == []
