@@ -51,7 +51,8 @@ def place_pieces(
 
     dealt = partial.select("number", "length", F.pmod(F.xxhash64("number"), F.lit(groups)).alias("group"))
     # A stated number of partitions keeps Spark from merging the groups, whose rows are small, into one task.
-    grouped = dealt.repartition(groups, "group").groupBy("group")
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    grouped = dealt.repartition(tasks, "group").groupBy("group")
     places = grouped.applyInArrow(pack_group, "number bigint, sequence_id bigint, offset bigint")
     packed = partial.join(places, "number").select("row.*", "sequence_id", "offset")
     return packed.union(numbered.where(is_full).select("row.*", "number", F.lit(0)))
