@@ -13,9 +13,10 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.functions.json_values import let
 from rookery.llm.corpus import checkpointed, one_per_id, table
 from rookery.llm.ranking import shuffle_point, with_total_before
 from rookery.llm.texts import word_count
@@ -30,6 +31,8 @@ BLOCK_WORDS = 2048
 # This bounds the table of sources, which is collected and broadcast. More are an error, never left out.
 MAX_SOURCES = 1_000_000
 
+_WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+
 Source = str | None
 
 
@@ -97,6 +100,25 @@ class Mixture:
             (end - begin).alias("words"),
         )
 
+    def blocks(self) -> DataFrame:
+        """The mix as text: each ``slot`` with its ``source``, its number of ``words`` and its ``parts`` in order.
+
+        A part has a ``doc_id`` and the ``text`` taken from it, every word with the white space that follows it.
+        """
+
+        def cut(words: Column) -> Column:
+            def text(piece: Column) -> Column:
+                return F.array_join(F.slice(words, piece["first_word"].cast("int") + 1, piece["words"].cast("int")), "")
+
+            return F.transform("pieces", lambda piece: piece.withField("text", text(piece)))
+
+        # A long document has many pieces. Gathered, they let its text be shuffled and split only once.
+        pieces = F.collect_list(F.struct("slot", "offset", "source", "first_word", "words")).alias("pieces")
+        texts = self._docs.select("doc_id", "text").join(self.pieces().groupBy("doc_id").agg(pieces), "doc_id")
+        taken = texts.select("doc_id", F.inline(let(F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0), cut)))
+        parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+        return taken.groupBy("slot", "source").agg(F.sum("words").alias("words"), parts.alias("parts"))
+
     def usage(self) -> DataFrame:
         """Per document: its ``size``, its source's size and ``target``, and the words ``taken``, repeats counted."""
         taken = self.pieces().groupBy("doc_id").agg(F.sum("words").alias("taken"))
