@@ -25,6 +25,9 @@ from rookery.sources.scratch import materialize, materialize_measured, scratch_f
 RECOMMENDATIONS = 5
 MIN_OPENINGS = 3
 
+# A task holds about this many sums, one for each of its players and each opening that they could be offered.
+SCORES_PER_TASK = 250_000
+
 # Likeness is kept in whole billionths, so that sums and their ties do not depend on the order of adding.
 _LIKENESS_UNITS = 10**9
 
@@ -36,10 +39,12 @@ def recommend_openings(games: DataFrame, cutoff: datetime, folder: str, count: i
     """
     choices = materialize(_choices(games, cutoff), "choices")
     catalogue, size = materialize_measured(_by_popularity(choices), "catalogue", openings=F.count("*"))
-    players = materialize(_repertoires(choices, catalogue), "players")
+    is_eligible = F.size("played") >= MIN_OPENINGS
+    players, found = materialize_measured(_repertoires(choices, catalogue), "players", eligible=F.count_if(is_eligible))
 
-    eligible = players.where(F.size("played") >= MIN_OPENINGS)
-    eligible = eligible.join(_most_alike(eligible, _likeness(players), count), "username", "left")
+    eligible, likeness = players.where(is_eligible), _likeness(players)
+    blocks = _blocks_needed(likeness, found["eligible"], size["openings"])
+    eligible = eligible.join(_most_alike(eligible, likeness, count, blocks), "username", "left")
     alike = F.coalesce("alike", F.array())
     unplayed = F.array_except(F.sequence(F.lit(0), F.size("played") + count), "played")
     popular = F.filter(unplayed, lambda rank: rank < size["openings"])
@@ -87,20 +92,40 @@ def _likeness(players: DataFrame) -> DataFrame:
     for name in ("rank", "other"):
         pairs = pairs.join(shared.where("rank = other").select("rank", "count").toDF(name, f"{name}_players"), name)
     cosine = F.col("count") / F.sqrt("rank_players") / F.sqrt("other_players")
-    return pairs.select("rank", "other", F.round(cosine * _LIKENESS_UNITS).cast("bigint").alias("likeness"))
+    likeness = F.round(cosine * _LIKENESS_UNITS).cast("bigint")
+    return pairs.select("rank", "other", "rank_players", likeness.alias("likeness"))
+
 
+def _blocks_needed(likeness: DataFrame, players: int, openings: int) -> int:
+    """Enough blocks of players for each to stay within ``SCORES_PER_TASK``.
+
+    A player has at most one score per opening. Where likeness is sparse, the terms of all sums are fewer still.
+    """
+    terms = likeness.agg(F.zeroifnull(F.sum("rank_players"))).first()[0]
+    return min(players * openings, terms) // SCORES_PER_TASK + 1
 
-def _most_alike(players: DataFrame, likeness: DataFrame, count: int) -> DataFrame:
-    """Per player, in ``alike``, up to ``count`` openings outside ``played`` that are most like those in it."""
-    played = players.select("username", F.explode("played").alias("rank"))
+
+def _most_alike(players: DataFrame, likeness: DataFrame, count: int, blocks: int) -> DataFrame:
+    """Per player, in ``alike``, up to ``count`` openings outside ``played`` that are most like those in it.
+
+    The scores far outnumber the rows that they come from, by whose bytes Spark would size its tasks. So the
+    players are dealt to ``blocks``, and a task gets one block with the likeness of the openings played in it.
+    Every later key includes the block, so scores are added up and ranked there and never shuffled.
+    """
+    block = F.pmod(F.xxhash64("username"), F.lit(blocks)).cast("int")
+    dealt = players.select(block.alias("block"), "username", "played").repartitionById(blocks, "block")
+    played = dealt.select("block", "username", F.explode("played").alias("rank"))
+    wanted = played.select("block", "rank").distinct().repartition(blocks, "rank")
+    # Both joins multiply their rows. Merging keeps them in the tasks that they were dealt to.
+    copies = wanted.join(likeness.repartition(blocks, "rank").hint("merge"), "rank")
     scores = (
-        salted_join(played, likeness, ["rank"], ["username"])
-        .groupBy("username", "other")
+        played.join(copies.repartitionById(blocks, "block").hint("merge"), ["block", "rank"])
+        .groupBy("block", "username", "other")
         .agg(F.sum("likeness").alias("score"), F.bool_or(F.col("rank") == F.col("other")).alias("is_played"))
     )
-    best = top_per_key(scores.where("NOT is_played"), ["username"], [F.desc("score"), "other"], count)
+    best = top_per_key(scores.where("NOT is_played"), ["block", "username"], [F.desc("score"), "other"], count)
     in_order = F.sort_array(F.collect_list(F.struct("place", "other")))
-    return best.groupBy("username").agg(in_order["other"].alias("alike"))
+    return best.groupBy("block", "username").agg(in_order["other"].alias("alike")).drop("block")
 
 
 def query_opening_recommendations(

@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rookery.defaults import HOLDOUT_START
+from rookery.models import recommendations
 from rookery.models.churn import backtest_churn_model
 from rookery.models.fair_play import SIGNALS, fair_play_anomalies
 from rookery.models.outcome import backtest_outcome_model
@@ -15,6 +17,7 @@ from rookery.models.quality import read_quality
 from rookery.models.recommendations import recommend_openings
 from rookery.models.repertoires import query_similar_repertoires, similar_repertoires
 from rookery.models.segments import FEATURES, player_segments
+from rookery.operators.keyed import top_per_key
 from rookery.queries import all_queries
 from rookery.schemas import BRONZE, SILVER
 from rookery.sources import inputs
@@ -140,6 +143,28 @@ def test_the_rarest_of_thousands_of_openings_are_learnt_from(spark, tmp_path):
     assert values(recommended.where("username = 'Ann'"), "eco") == ["Z3", "Z4", "Z5", "Z6", "Z7"]
 
 
+@pytest.mark.parametrize("players", [150, 600])
+def test_more_players_give_no_task_more_scores_and_all_get_their_best_openings(spark, tmp_path, monkeypatch, players):
+    chosen = np.random.default_rng(3).random((players, 30)).argsort(axis=1) < 4
+    chosen = chosen[:, np.argsort(-chosen.sum(axis=0))].astype(int)
+    shared = chosen.T @ chosen
+    norms = np.sqrt(shared.diagonal())
+    scores = np.where(chosen, -1, chosen @ np.round(shared / norms[:, None] / norms * 10**9))
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    scores_by_task = []
+
+    def count_then_rank(rows, *ranking):
+        scores_by_task.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return top_per_key(rows, *ranking)
+
+    monkeypatch.setattr(recommendations, "top_per_key", count_then_rank)
+    monkeypatch.setattr(recommendations, "SCORES_PER_TASK", 1000)
+    rows = [game(f"p{n:03d}", f"p{n:03d}", pgn=f'[ECO "A{k:02d}"]', end_time=EARLIER) for n, k in np.argwhere(chosen)]
+    recommended = values(recommend_openings(frame(spark, SILVER, rows), HOLDOUT_START, str(tmp_path)))
+    assert recommended == [(f"p{n:03d}", index + 1, f"A{k:02d}") for (n, index), k in np.ndenumerate(best)]
+    assert sum(scores_by_task) == (scores > 0).sum() and max(scores_by_task) <= 1500
+
+
 def test_neighbours_are_nearly_the_most_similar(spark, large_data):
     eligible = f"""SELECT username, list(DISTINCT colour || eco) AS entries FROM ({statement("opening_sides")})
                    WHERE username NOT IN ('unknown', 'None') GROUP BY username HAVING len(entries) >= 10"""
