Replay moves with less than half the CPU

Symptom: final_positions took 3,235 CPU seconds a GB over 300,000 games.
Evidence: Python took 2,451 of them; each move was parsed again, all lines around its target and its king were searched, and each position went through a cache.
Fix: Parse a written move once, try only the squares its piece can come from, and test king safety on the lines the move changes; the position cache is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2594 -> 986 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 230 -> 84 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 14846 -> 5806 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 362 -> 144 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2471 -> 1090 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 214 -> 93 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,5 @@
 """Replaying whole games, to find illegal records and contradicted results and to index endgames."""
 
-import functools
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,13 +44,10 @@ def _men(board: Column, letters: str) -> Column:
 
 
 def _replay(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    # Most games begin alike.
-    play_cached = functools.lru_cache(maxsize=1 << 15)(play)
-
     def replay(moves: list[str]) -> tuple[int, int, str, str]:
         position = Position()
         for played, move in enumerate(moves):
-            if (after := play_cached(position, move)) is None:
+            if (after := play(position, move)) is None:
                 return len(moves), played, position.squares, "illegal"
             position = after
         return len(moves), len(moves), position.squares, ending(position)

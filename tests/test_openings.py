@@ -4,9 +4,11 @@ import hashlib
 import re
 from collections import defaultdict
 from functools import reduce
+from unittest.mock import Mock
 
 import pytest
 
+from rookery.functions import board
 from rookery.functions.board import Position, ending, play
 from rookery.openings.endgames import final_positions
 from rookery.openings.explorer import opening_positions, opening_tree, query_opening_positions
@@ -69,6 +71,37 @@ def test_capture_and_check_marks_need_not_be_right():
     assert after("e4+ d5 ed5 Nxf6#") == after("e4 d5 exd5 Nf6")
 
 
+@pytest.mark.parametrize(
+    ("start", "moves"),
+    [
+        pytest.param("4k3/p7/8/8/8/8/8/3R2K1", "Re1", id="direct"),
+        pytest.param("4k3/p7/8/8/4N3/8/8/4R1K1", "Nc3", id="discovered"),
+        pytest.param("4k3/p6P/8/8/8/8/8/6K1", "h8=R", id="promotion"),
+        pytest.param("5k2/p7/8/8/8/8/8/4K2R", "O-O", id="castling"),
+        pytest.param("6k1/p2p4/8/4P3/8/8/8/1B4K1", "Ba2 d5 exd6", id="en passant"),
+    ],
+)
+def test_a_check_must_be_answered_however_it_was_given(start, moves):
+    checked = reduce(play, moves.split(), from_placement(start))
+    assert ending(checked) == "open" and play(checked, "a6") is None
+
+
+def test_a_written_move_is_parsed_once_whatever_the_position(monkeypatch):
+    after("e4 e5 Nf3 Nc6")
+    monkeypatch.setattr(board, "_MOVE", Mock(wraps=board._MOVE))
+    assert after("Nf3 Nc6 e4 e5")
+    assert board._MOVE.fullmatch.call_count == 0
+
+
+def test_a_quiet_move_is_checked_along_three_lines_at_most(monkeypatch):
+    position = after("e4")
+    monkeypatch.setattr(board, "_is_attacked", looks := Mock(wraps=board._is_attacked))
+    for move in "e5 Nf3 Nc6 Bb5 a6 Ba4 Nf6 d3 b5 Bb3 Be7 c3 d6 Nbd2 Bg4".split():
+        looks.reset_mock()
+        position = play(position, move)
+        assert position and sum(len(look.args[1]) for look in looks.call_args_list) <= 3
+
+
 def test_moves_and_clocks_are_read_around_comments_and_junk(spark):
     record = '[Event "e4"]\r\n\r\n1.e4!? {[%clk 0:02:59.5]} 1... e5 {d4} {[%clk 0:01:00]} $1 Nf3{x}Nc6 Zz9 O-O+ {cut a6'
     assert values(record_moves(frame(spark, SILVER, [game(pgn=record), game(pgn=None)])).drop("game_id")) == [
@@ -144,6 +177,17 @@ def test_games_are_replayed_to_their_end(spark):
     assert values(found)[0][3] == "rnb1kbnr/pppp1ppp/8/4p3/6Pq/5P2/PPPPP2P/RNBQKBNR"
 
 
+def test_repeated_and_empty_games_are_each_replayed(spark):
+    twice = game(game_id="twice", pgn="e4 e5 e8=Q")
+    rows = [twice, twice, game(game_id="", pgn=""), game(game_id=None, pgn="junk"), game(rules=None)]
+    assert values(final_positions(frame(spark, SILVER, rows)), "game_id", "plies", "legal_plies", "ending") == [
+        ("", 0, 0, "open"),
+        ("twice", 3, 2, "illegal"),
+        ("twice", 3, 2, "illegal"),
+        (None, 0, 0, "open"),
+    ]
+
+
 def test_capturing_en_passant_can_be_the_only_way_out_of_check():
     ranks = ["........", ".....N..", "R.......", ".......k", ".....pPp", ".......P", ".......K", "........"]
     trapped = Position("".join(ranks), white_to_move=False, unmoved=frozenset())
