@@ -10,7 +10,7 @@ from rookery.operators.keyed import matched_by_key, unmatched_by_key
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.schemas import PLAYER_MONTH
 from rookery.sources import inputs
-from rookery.sources.scratch import discard, materialize, materialize_measured
+from rookery.sources.scratch import discard, materialize, materialize_measured, split_without_sorting
 from rookery.sources.tables import Table
 from rookery.threads import together
 
@@ -24,12 +24,15 @@ def ingest_bronze(warehouse: Warehouse, run: Run, responses: DataFrame) -> None:
     The run keeps ``failed_responses``, with their reasons, and ``ingested``, which has the number
     of games for each player-month with a good response.
     """
-    decoded = materialize(decode_responses(responses), "responses")
+    flagged = decode_responses(responses).withColumn("is_failed", F.isnotnull("error"))
+    with split_without_sorting(warehouse.spark):
+        decoded = materialize(flagged, "responses", split_by=["is_failed"])
+    good, failed = decoded.where("NOT is_failed"), decoded.where("is_failed")
     together(
         warehouse.spark,
-        lambda: merge_games(warehouse.bronze, fetched_games(decoded)),
-        lambda: run.keep("failed_responses", failed_responses(decoded)),
-        lambda: run.keep("ingested", _ingested_counts(decoded)),
+        lambda: merge_games(warehouse.bronze, fetched_games(good)),
+        lambda: run.keep("failed_responses", failed_responses(failed)),
+        lambda: run.keep("ingested", _ingested_counts(good)),
     )
     discard(decoded)
 
@@ -37,18 +40,21 @@ def ingest_bronze(warehouse: Warehouse, run: Run, responses: DataFrame) -> None:
 def merge_games(bronze: Table, games: DataFrame, max_versions: int = MAX_GATHERED_VERSIONS) -> None:
     """Merge fetched games with the stored documents of their urls; no other document is parsed."""
     mentions = games.select("url", F.lit(True).alias("is_fetched"))
-    if not bronze.snapshot().version:
+    is_takeover = bronze.initial is not None and not bronze.snapshot().version
+    if is_takeover:
         # Documents that are taken over from another store may repeat a url, and are then merged too.
         mentions = mentions.union(bronze.read().select("url", F.lit(False)))
     is_crowded = F.col("versions") > max_versions
     urls, measured = materialize_measured(
         mentions.groupBy("url")
-        .agg(F.count("*").alias("versions"), F.bool_or("is_fetched").alias("is_fetched"))
-        .where("is_fetched OR versions > 1"),
+        .agg(F.count("*").alias("versions"), F.count_if("is_fetched").alias("fetches"))
+        .where("fetches > 0 OR versions > 1"),
         "urls",
         crowded=F.count_if(is_crowded),
     )
-    stored = bronze.lookup(urls)
+    # In a takeover, the counts already tell which urls are stored.
+    wanted = materialize(urls.where("versions > fetches").select("url"), "keys") if is_takeover else urls
+    stored = bronze.lookup(wanted, match_keys=not is_takeover)
     versions = versions_of(stored.rows, games)
     if measured["crowded"]:
         crowded = materialize(urls.where(is_crowded), "crowded-urls")

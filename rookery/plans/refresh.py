@@ -12,7 +12,7 @@ from rookery.functions.times import instant
 from rookery.operators.archives import decode_responses, fetched_games, stamp_lineage
 from rookery.operators.keyed import matched_by_key
 from rookery.operators.requests import normalize_requests, requested_months
-from rookery.operators.silver import PLAYER_MONTH_BATCH
+from rookery.operators.silver import PLAYER_MONTH_BATCH, broken_rules
 from rookery.plans.ingest import ingest_bronze, merge_games
 from rookery.plans.loading import check_batches, store_accepted
 from rookery.plans.staging import Validation, bronze_slices, validate_documents
@@ -127,8 +127,9 @@ def _ingest_requested(warehouse: Warehouse, run: Run, requests: DataFrame, respo
 
 
 def _load_ingested(warehouse: Warehouse, run: Run) -> None:
-    validation = validate_documents(run, bronze_slices(warehouse, run.record("ingested")))
-    accepted = check_batches(run, validation.valid, PLAYER_MONTH_BATCH)
+    documents = bronze_slices(warehouse, run.record("ingested"))
+    validation = validate_documents(run, documents, is_unsound=F.size(broken_rules()) > 0)
+    accepted = check_batches(run, validation.valid, PLAYER_MONTH_BATCH, validation.by_soundness)
     together(
         warehouse.spark,
         lambda: store_accepted(warehouse, run, accepted, PLAYER_MONTH_BATCH),

@@ -3,17 +3,17 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery import defaults
-from rookery.operators.cleaning import judge_documents, rejected_documents, valid_games
+from rookery.operators.cleaning import judge_documents, rejected_documents, valid_games, with_default_keys
 from rookery.operators.keyed import matched_by_key
 from rookery.operators.requests import normalize_requests, requested_months
 from rookery.plans.warehouse import Run, Warehouse
 from rookery.schemas import CLEAN, PLAYER_MONTH
 from rookery.sources import inputs
-from rookery.sources.scratch import discard, materialize_measured
+from rookery.sources.scratch import discard, materialize_measured, split_without_sorting
 from rookery.sources.tables import Table
 from rookery.threads import together
 
@@ -31,7 +31,12 @@ class Validation:
     @property
     def valid(self) -> DataFrame:
         """The clean games."""
-        return valid_games(self.judged)
+        return valid_games(self.judged.where("kind != 'rejected'"))
+
+    @property
+    def by_soundness(self) -> tuple[DataFrame, DataFrame]:
+        """The sound and the unsound ones of the clean games."""
+        return valid_games(self.judged.where("kind = 'sound'")), valid_games(self.judged.where("kind = 'unsound'"))
 
     @property
     def counts(self) -> DataFrame:
@@ -42,7 +47,7 @@ class Validation:
 
     def quarantine(self, run: Run) -> None:
         """Have the run keep the ``rejected_documents``, whole and with their errors."""
-        run.keep("rejected_documents", rejected_documents(self.judged))
+        run.keep("rejected_documents", rejected_documents(self.judged.where("kind = 'rejected'")))
 
 
 def bronze_slices(warehouse: Warehouse, months: DataFrame) -> DataFrame:
@@ -55,14 +60,21 @@ def staged_for(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return _slices(warehouse.staging, requested_months(normalize_requests(requests)))
 
 
-def validate_documents(run: Run, documents: DataFrame) -> Validation:
-    """Judge each document once, by the run's clock, and count the valid and the invalid ones."""
-    judged, counts = materialize_measured(
-        judge_documents(documents, run.time),
-        "documents",
-        valid_count=F.count_if(F.col("error").isNull()),
-        invalid_count=F.count("error"),
-    )
+def validate_documents(run: Run, documents: DataFrame, is_unsound: Column | bool = False) -> Validation:
+    """Judge each document once, by the run's clock, and count the valid and the invalid ones.
+
+    The invalid ones, and the clean games for which ``is_unsound`` holds, get files of their own, so that
+    reading them takes no pass over the others.
+    """
+    kind = F.when(F.isnotnull("error"), "rejected").when(F.lit(is_unsound), "unsound").otherwise("sound")
+    with split_without_sorting(run.spark):
+        judged, counts = materialize_measured(
+            with_default_keys(judge_documents(documents, run.time), F.isnull("error")).withColumn("kind", kind),
+            "documents",
+            split_by=["kind"],
+            valid_count=F.count_if(F.col("error").isNull()),
+            invalid_count=F.count("error"),
+        )
     log.info("%(valid_count)d valid and %(invalid_count)d invalid documents", counts)
     return Validation(judged, **counts)
 

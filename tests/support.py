@@ -5,10 +5,13 @@ import json
 import math
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rookery import schemas
@@ -132,6 +135,26 @@ def by(rows, column):
     return {row[column]: row for row in rows.collect()}
 
 
+def rows_scanned(action):
+    """The rows of the files that the writes of ``action`` plan to read, counted once for each scan."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def each(sequence):
+        return map(sequence.apply, range(sequence.size()))
+
+    def watching(writer, path):
+        for leaf in each(writer._df._jdf.queryExecution().sparkPlan().collectLeaves()):
+            if leaf.nodeName().startswith("Scan parquet"):
+                splits = each(leaf.inputRDD().filePartitions())
+                scanned = {file.urlEncodedPath() for split in splits for file in split.files()}
+                sizes.extend([pq.read_metadata(Path.from_uri(uri)).num_rows for uri in scanned])
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", watching):
+        action()
+    return sum(sizes)
+
+
 def run_sql(data_dir, sql):
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:

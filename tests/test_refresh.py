@@ -2,11 +2,25 @@ from pathlib import Path
 
 import pytest
 
+from rookery.plans.ingest import ingest_bronze
 from rookery.plans.refresh import refresh_layers, refresh_player_month
+from rookery.plans.statistics import refresh_gold
 from rookery.plans.warehouse import Warehouse
-from rookery.schemas import REQUESTS, RESPONSES, SILVER
-from rookery.sources import files
-from tests.support import RUN_TIME, document, frame, game, request, response, values
+from rookery.schemas import BRONZE, REQUESTS, RESPONSES, SILVER
+from rookery.sources import files, inputs
+from tests.support import (
+    ABSENT,
+    RUN_TIME,
+    document,
+    frame,
+    game,
+    request,
+    response,
+    rows_scanned,
+    stored,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -84,6 +98,51 @@ def test_a_stopped_run_continues_from_stored_state(spark, warehouse, requests, r
     assert layers(reopened) == layers(undisturbed)
 
 
+def test_what_is_set_aside_is_found_without_passes_over_the_sound_games(spark, warehouse, run):
+    games = 1000
+    # Made-up games, two of them broken on purpose.
+    sound = response(*map(document, range(games)), document("rejected", end_time=0))
+    refused = response(document("refused", white_rating=2**31), username="bob")
+    responses = frame(spark, RESPONSES, [sound, refused, response(http_status=500)]).coalesce(1)
+    requests = frame(spark, REQUESTS, [request(), request("bob")])
+
+    def passes(stage):
+        return rows_scanned(lambda: refresh_layers(warehouse, run, requests, responses, until=stage)) // games
+
+    assert (passes("bronze"), passes("silver")) == (3, 4)
+    assert values(run.record("failed_responses"), "error") == ["http_error"]
+    assert values(run.record("rejected_documents"), "game_id") == ["rejected"]
+    assert values(run.record("refused_batches"), "source_username", "rule") == [("bob", "out_of_range")]
+
+
+def test_keys_that_are_known_to_be_stored_are_not_searched_for(spark, tmp_path):
+    count = 1000
+    documents, games = [stored(document(n)) for n in range(count)], [game(f"player{n}") for n in range(count)]
+    data_dir = write_tables(tmp_path, raw_games=documents)
+    warehouse = Warehouse.in_scratch(
+        spark, raw_games=inputs.raw_games(spark, data_dir), silver_games=frame(spark, SILVER, games)
+    )
+    run, responses = warehouse.run(RUN_TIME), frame(spark, RESPONSES, [response(document(1))])
+    refresh_gold(warehouse, run)
+    bronze_rows = rows_scanned(lambda: ingest_bronze(warehouse, run, responses))
+    gold_rows = rows_scanned(lambda: refresh_gold(warehouse, run))
+    assert (bronze_rows // count, gold_rows // count) == (3, 2)
+    assert (warehouse.bronze.read().count(), warehouse.gold.read().count()) == (count, count + 1)
+
+
+def test_null_and_repeated_urls_are_merged_when_bronze_is_taken_over(spark):
+    twice, nameless = stored(document(1)), stored(document(url=ABSENT, pgn="kept"))
+    warehouse = Warehouse.in_scratch(spark, raw_games=frame(spark, BRONZE, [twice, twice, nameless]))
+    run, answer = warehouse.run(RUN_TIME), response(document(url=ABSENT, pgn=ABSENT, white_rating=1600), document(2))
+    refresh_layers(warehouse, run, frame(spark, REQUESTS, [request()]), frame(spark, RESPONSES, [answer, answer]))
+    assert values(warehouse.silver.read(), "game_id", "pgn", "white_rating") == [
+        ("", "kept", 1600),
+        ("1", "1. e4 e5", 1500),
+        ("2", "1. e4 e5", 1500),
+    ]
+    assert all(run.record(name).isEmpty() for name in ("failed_responses", "rejected_documents", "refused_batches"))
+
+
 def test_empty_parameters_are_refused_before_any_write(warehouse, run, responses):
     with pytest.raises(ValueError, match="must not be empty"):
         refresh_player_month(warehouse, run, responses, year="")
