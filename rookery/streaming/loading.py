@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -96,6 +96,7 @@ class SilverStream(MergingJob):
     feeds = (schemas.STAGED,)
 
     _PRECEDENCE = ("batch_id", "url")
+    _batches: Observation
 
     def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
         super().__init__(warehouse, run_time)
@@ -108,18 +109,31 @@ class SilverStream(MergingJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("broken_rules", broken_rules())
 
+    def _on_delivery(self, rows: DataFrame, delivery: int) -> None:
+        # The oldest batch is noted while the delivery is written down. A null batch is older than any other.
+        all_numbered = F.count_if(_is_sound() & F.isnull("batch_id")) == 0
+        oldest = F.when(all_numbered, F.min(F.when(_is_sound(), F.col("batch_id"))))
+        self._batches = Observation()
+        super()._on_delivery(rows.observe(self._batches, oldest.alias("oldest")), delivery)
+
     def _merge(self, rows: DataFrame, delivery: int) -> None:
-        is_sound = F.size("broken_rules") == 0
+        is_sound = _is_sound()
         together(
             self.spark,
-            lambda: self._load(conform(rows.where(is_sound))),
+            lambda: self._load(conform(rows.where(is_sound)), self._batches.get["oldest"]),
             lambda: self.quarantine.upsert(rows.where(~is_sound).distinct()),
         )
 
-    def _load(self, sound: DataFrame) -> None:
+    def _load(self, sound: DataFrame, oldest_batch: int | None) -> None:
         stored = self.silver.lookup(sound.select("game_id").distinct())
+        # A stored row that is older than all arrivals cannot win, and Parquet skips the files that have no others.
+        rivals = stored.rows if oldest_batch is None else stored.rows.where(F.col("batch_id") >= oldest_batch)
         # A stored row wins a tie, so a repeated delivery changes nothing, not even the time of the update.
         arrived = sound.withColumns({"updated_at": clock(self.run_time), "is_stored": F.lit(False)})
-        versions = stored.rows.withColumn("is_stored", F.lit(True)).unionByName(arrived.drop("broken_rules"))
+        versions = rivals.withColumn("is_stored", F.lit(True)).unionByName(arrived.drop("broken_rules"))
         self.silver.swap(stored, last_per_key(versions, ["game_id"], [*self._PRECEDENCE, "is_stored"]))
         discard(stored.keys)
+
+
+def _is_sound() -> Column:
+    return F.size("broken_rules") == 0

@@ -13,6 +13,7 @@ from rookery.operators.silver import PLAYER_MONTH_BATCH
 from rookery.plans.ingest import ingest_bronze
 from rookery.plans.loading import load_silver
 from rookery.plans.statistics import refresh_gold
+from rookery.plans.warehouse import VERSIONED_SILVER
 from rookery.schemas import BRONZE, RESPONSES, SILVER, STAGED
 from rookery.session import settings
 from rookery.sources.tables import Table
@@ -94,6 +95,36 @@ def test_an_older_version_never_replaces_a_newer_one(spark, warehouse):
     assert values(job.quarantine.read(), "batch_id", "broken_rules") == [(9, [("white_rating", "out_of_range")])]
 
 
+def test_stored_games_that_cannot_win_are_skipped_in_the_scan(spark, warehouse, monkeypatch, capsys):
+    warehouse.silver.replace(frame(spark, SILVER, [game(game_id="1")]))
+    job, swap = SilverStream(warehouse, RUN_TIME), Table.swap
+
+    def explaining(table, replaced, rows):
+        rows.explain("formatted")
+        swap(table, replaced, rows)
+
+    monkeypatch.setattr(Table, "swap", explaining)
+    deliver(job, [staged(7, "1"), staged(5, "2"), staged(1, "3", white_rating=2**31)])
+    assert "GreaterThanOrEqual(batch_id,5)" in capsys.readouterr().out
+    assert values(job.result(), "game_id", "batch_id") == [("1", 7), ("2", 5)]
+
+
+def test_ties_null_batches_and_repeated_ids_keep_their_precedence(spark, warehouse):
+    twice, tied = game(game_id="twice", batch_id=9), game(game_id="tied", batch_id=5)
+    warehouse.silver.replace(frame(spark, VERSIONED_SILVER, [twice, twice, tied, game(game_id="1"), game(game_id="2")]))
+    job = SilverStream(warehouse, RUN_TIME)
+    deliver(job, [staged(6, "twice"), staged(5, "tied"), staged(5, "tied")])
+    deliver(job, [staged(None, "1", url="a"), staged(None, "2", url="z"), staged(3, "new")])
+    deliver(job, [])
+    assert values(job.result(), "game_id", "batch_id", "updated_at") == [
+        ("1", None, END_TIME),
+        ("2", None, RUN_TIME),
+        ("new", 3, RUN_TIME),
+        ("tied", 5, END_TIME),
+        ("twice", 9, END_TIME),
+    ]
+
+
 def test_gold_follows_each_delivery_without_accumulating_error(warehouse):
     job = PlayerStatsStream(warehouse, RUN_TIME)
     deliver(job, [game(white_rating=1501), *(game() for _ in range(199))])
